@@ -26,10 +26,10 @@ def _list_slots(facts: DataFrame) -> DataFrame:
 def _count_in_periods(facts: DataFrame) -> DataFrame:
     """Slots are counted per hour first, and each hour is added to the day's periods that contain it."""
     by_hour = facts.groupBy("day", "route_id", slot_hour(F.col("slot")).alias("hour"))
-    last_hours = "sequence(greatest(hour, 24 * unix_date(day)), least(hour, 24 * unix_date(day)) + 23)"
     return (
         by_hour.agg(F.count_distinct("slot").alias("slots"))
-        .withColumn("last_hour", F.explode(F.expr(last_hours)))
+        .withColumn("last_hour", F.expr("explode(sequence(hour, hour + 23))"))
+        .where("floor(last_hour / 24) = unix_date(day)")
         .groupBy("day", "route_id", hour_start(F.col("last_hour") + 1).alias("period_end"))
         .agg(F.sum("slots").alias("found_slots"))
         .withColumn("result", pass_or_fail(F.col("found_slots") == SLOTS_PER_DAY))

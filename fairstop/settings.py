@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -54,5 +55,20 @@ class Settings:
     amenities_recent_from: date = date(2024, 3, 12)
     coverage_margin: float = 0.05
 
+    @classmethod
+    def from_toml(cls, path: str) -> Settings:
+        """The defaults, overridden by the keys of a local TOML file; `[routes]` holds the route selection."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        if "redesign_at" in values:
+            values["redesign_at"] = utc_instant(str(values["redesign_at"]))
+        return cls(routes=RouteSelection(**values.pop("routes", {})), **values)
+
+
+def utc_instant(text: str) -> datetime:
+    """Read an ISO 8601 date or time. Without an offset it is taken as UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
 
 DEFAULTS = Settings()

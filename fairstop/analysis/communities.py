@@ -84,7 +84,8 @@ def compare_methods(graph: DataFrame, served: DataFrame, margin: float) -> Clust
 
 def choose_primary(scored: DataFrame, margin: float) -> DataFrame:
     """Add `is_primary` to the two rows of `method` and `coverage`."""
-    lead = F.sum(F.expr("if(method = 'leiden', coverage, -coverage)")).over(Window.partitionBy())
+    signed = F.expr("if(method = 'leiden', coverage, -coverage)")
+    lead = F.round(F.sum(signed).over(Window.partitionBy()), 12)
     return scored.withColumn("is_primary", F.col("method") == F.when(lead > margin, "leiden").otherwise("louvain"))
 
 

@@ -24,7 +24,7 @@ from fairstop.sources.scratch import materialize, materialize_measured
 
 PROFILE_PERIODS = 8
 # A day's say in a forecast halves with this age, and shrinks further if it is the other kind of day.
-HALF_LIFE_DAYS = 2.0
+HALF_LIFE_DAYS = 1.0
 OTHER_DAY_TYPE_WEIGHT = 0.1
 
 

@@ -100,10 +100,13 @@ def served_stops(stops: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def index_boroughs(boroughs: DataFrame, only: str | None = None) -> PolygonIndex:
-    """Index all boundary features, or `only` those with exactly this name."""
+    """Index all boundary features, or `only` those with exactly this name.
+
+    A feature without an id is told from the others by its geometry.
+    """
     chosen = boroughs if only is None else boroughs.where(F.col("boroname") == only)
-    named = chosen.selectExpr("struct(feature_id, boroname AS borough) AS feature", "geometry")
-    return PolygonIndex.build(with_geometry(named), "feature")
+    feature = "struct(coalesce(feature_id, xxhash64(geometry)) AS feature_id, boroname AS borough) AS feature"
+    return PolygonIndex.build(with_geometry(chosen.selectExpr(feature, "geometry").distinct()), "feature")
 
 
 def with_borough(points: DataFrame, borough_index: PolygonIndex) -> DataFrame:

@@ -7,12 +7,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.functions.values import evaluate_once, with_json
+from fairstop.functions.values import evaluate_once
 from fairstop.schemas import SHAPE
 
 EARTH_RADIUS_METERS = 6_371_008.8
 METERS_PER_DEGREE = math.radians(EARTH_RADIUS_METERS)
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def on_globe(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """True if both coordinates are present and in range, otherwise false."""
@@ -44,19 +46,17 @@ def with_geometry(frame: DataFrame, geojson: str = "geometry") -> DataFrame:
     A Polygon becomes a shape of one piece. All three columns are null if the text is cut off, empty, of
     another type, or has any position that is not a pair of WGS84 coordinates.
     """
-    nested = F.expr(
-        f"""CASE try_variant_get(_json, '$.type', 'string')
-              WHEN 'MultiPolygon' THEN try_variant_get(_json, '$.coordinates', '{SHAPE}')
-              WHEN 'Polygon' THEN array(try_variant_get(_json, '$.coordinates', 'array<array<array<double>>>'))
-              WHEN 'Point' THEN array(array(array(try_variant_get(_json, '$.coordinates', 'array<double>'))))
-            END"""
-    )
+    # Spark's parser ignores text after a value, so an envelope proves that the geometry was all of it.
+    envelope = F.concat(F.lit('{"geometry":'), geojson, F.lit(',"closed":true}'))
+    document = F.from_json(envelope, "geometry struct<type: string, coordinates: string>, closed boolean", _STRICT_JSON)
+    missing_levels = "CASE _json.geometry.type WHEN 'MultiPolygon' THEN 0 WHEN 'Polygon' THEN 1 WHEN 'Point' THEN 3 END"
+    deepened = F.expr(f"repeat('[', {missing_levels}) || _json.geometry.coordinates || repeat(']', {missing_levels})")
     readable_type = F.expr(
-        """CASE WHEN array_size(flatten(flatten(_nested))) > 0
+        """CASE WHEN _json.closed AND array_size(flatten(flatten(_nested))) > 0
                  AND forall(flatten(flatten(_nested)), v -> abs(get(v, 0)) <= 180 AND abs(get(v, 1)) <= 90)
-                THEN try_variant_get(_json, '$.type', 'string') END"""
+                THEN _json.geometry.type END"""
     )
-    parsed = evaluate_once(with_json(frame, "_json", F.col(geojson)), "_nested", nested)
+    parsed = evaluate_once(evaluate_once(frame, "_json", document), "_nested", F.from_json(deepened, SHAPE))
     places = {
         "point": F.expr(
             """CASE WHEN geometry_type = 'Point'

@@ -35,7 +35,7 @@ class PolygonIndex:
 
     @classmethod
     def build(cls, shapes: DataFrame, key: str, per_degree: int = CELLS_PER_DEGREE) -> PolygonIndex:
-        """Index the `shape` of every row under `key`. Null shapes contain nothing."""
+        """Index the `shape` of every row under its unique `key`. Null shapes contain nothing."""
         band = [key, "piece", "_cell_y"]
         outline = (
             _edges_by_cell(shapes, key, per_degree)

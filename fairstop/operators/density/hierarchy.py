@@ -61,7 +61,7 @@ def select_clusters(links: DataFrame, region_masks: Sequence[int], min_size: int
     passes = []
     while left["links"] or not passes:
         fits_one_task = left["links"] <= links_per_task
-        whole_map = len(passes) >= len(region_masks) or (passes and fits_one_task)
+        whole_map = len(passes) >= len(region_masks) or (len(passes) > 0 and fits_one_task)
         mask = 0 if whole_map else region_masks[len(passes)]
         passes.append(_merge_in_regions(links, mask, min_size, None if fits_one_task else links_per_task, len(passes)))
         if whole_map and fits_one_task:

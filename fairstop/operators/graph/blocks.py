@@ -42,14 +42,16 @@ class Block:
         """The community of each node of `ids`."""
         return self.names[self.community[: len(self.ids)]]
 
-    def move_nodes(self, toward_larger: bool = True) -> float:
-        """Move nodes to the neighbouring community that gains most, until none gains. Returns the gain.
+    def move_nodes(self, toward_larger: bool = True) -> tuple[float, float]:
+        """Move nodes to the neighbouring community that gains most, until none gains.
 
         Other blocks move their nodes at the same time. So that two nodes cannot swap places for ever, moves
-        into another block's community all go one way: to larger communities, or to smaller ones.
+        into another block's community all go one way: to larger communities, or to smaller ones. Returns the
+        gain made, and the gain withheld because it lay the other way.
         """
         community, total, size = self.community, self.total, len(self.ids)
-        local, origin, gained = set(community[:size]), community[:size], 0.0
+        local, origin = set(community[:size]), community[:size]
+        gained, withheld = 0.0, [0.0] * size
         rank = np.argsort(np.argsort(total, kind="stable")).tolist()
         queue, queued = deque(range(size)), [True] * len(community)
         while queue:
@@ -60,12 +62,10 @@ class Block:
             for end, weight in self.links[node]:
                 weight_to[community[end]] += weight
             total[home] -= strength
-            gains = {
-                other: weight - self.scale * strength * total[other]
-                for other, weight in weight_to.items()
-                if other in local or (rank[other] > rank[origin[node]]) == toward_larger
-            }
-            best = max(gains, key=gains.get)
+            gains = {other: weight - self.scale * strength * total[other] for other, weight in weight_to.items()}
+            allowed = (to for to in gains if to in local or (rank[to] > rank[origin[node]]) == toward_larger)
+            best = max(allowed, key=gains.get)
+            withheld[node] = max(gains.values()) - gains[best]
             total[best] += strength
             if best != home:
                 community[node] = best
@@ -74,7 +74,7 @@ class Block:
                     if not queued[end] and community[end] != best:
                         queued[end] = True
                         queue.append(end)
-        return gained
+        return gained, sum(withheld)
 
     def refine(self) -> pd.Index:
         """Leiden's refinement: grow pieces inside each community by adding lone, well-connected nodes.

@@ -27,9 +27,7 @@ from fairstop.sources.scratch import materialize, materialize_measured
 
 ARCS_PER_BLOCK = 200_000
 _MIN_BLOCKS = 4
-# The first sweeps only gather nodes into larger communities; later ones alternate the direction.
-_GATHERING_SWEEPS = 3
-# A level ends when a sweep adds little modularity, or after many sweeps; the next level carries on.
+# A level ends when a sweep finds little modularity to add, or after many sweeps; the next level carries on.
 _SETTLED_GAIN = 0.01
 _MAX_SWEEPS = 12
 
@@ -94,12 +92,15 @@ class _Level:
     has_hubs: bool
 
     def move(self, members: DataFrame, settled_gain: float) -> DataFrame:
-        schema = "node string, community string, strength long, degree long, gain double"
+        schema = "node string, community string, strength long, degree long, gained double, withheld double"
+        toward_larger = True
         for sweep in range(_MAX_SWEEPS):
-            task = partial(_move_block, self.scale, sweep)
-            members, swept = materialize_measured(self._per_block(members, sweep, task, schema), gain=F.sum("gain"))
-            if swept["gain"] == 0 or (sweep >= _GATHERING_SWEEPS and swept["gain"] < settled_gain):
+            moved = self._per_block(members, sweep, partial(_move_block, self.scale, sweep, toward_larger), schema)
+            members, swept = materialize_measured(moved, gained=F.sum("gained"), withheld=F.sum("withheld"))
+            if swept["gained"] + swept["withheld"] < settled_gain:
                 break
+            if swept["withheld"] > swept["gained"]:
+                toward_larger = not toward_larger
         return members
 
     def refine(self, members: DataFrame) -> DataFrame:
@@ -146,11 +147,11 @@ class _Level:
         return arcs.where(~is_hub).unionByName(condensed, allowMissingColumns=True)
 
 
-def _move_block(scale: float, sweep: int, arcs: pd.DataFrame) -> pd.DataFrame:
+def _move_block(scale: float, sweep: int, toward_larger: bool, arcs: pd.DataFrame) -> pd.DataFrame:
     block = Block(arcs, scale, seed=sweep)
-    gain = block.move_nodes(toward_larger=sweep < _GATHERING_SWEEPS or sweep % 2 == 0)
+    gained, withheld = (total / len(block.ids) for total in block.move_nodes(toward_larger))
     nodes = arcs.groupby("src")[["strength", "degree"]].first().loc[block.ids]
-    return nodes.assign(node=block.ids, community=block.communities(), gain=gain / len(nodes))
+    return nodes.assign(node=block.ids, community=block.communities(), gained=gained, withheld=withheld)
 
 
 def _refine_block(scale: float, arcs: pd.DataFrame) -> pd.DataFrame:

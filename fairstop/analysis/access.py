@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.analysis.amenities import LAYERS
-from fairstop.analysis.census import with_food_access
 from fairstop.functions.geometry import on_globe
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.proximity import nearest_within, within_distance
+from fairstop.operators.proximity import PlaceIndex, nearest_within
 from fairstop.schemas import PROXIMITY_SCORES
 from fairstop.sources.scratch import materialize
 
@@ -27,11 +26,13 @@ SERVICE_TYPES = {
 # Scores are compared at this many decimals, so that rounding noise never decides a flag.
 SCORE_DECIMALS = 9
 
+_SPOT = ["latitude", "longitude"]
+
 
 def stop_amenity_pairs(stops: DataFrame, amenities: DataFrame, meters: float) -> DataFrame:
     """Every located stop and amenity within `meters` of each other, with their distance."""
-    pairs = within_distance(located(stops), amenities.select("amenity_id", "layer", "point", "shape"), meters)
-    return pairs.select("stop_id", "amenity_id", "layer", "meters")
+    index = PlaceIndex.build(amenities.select("amenity_id", "layer", "point", "shape"), meters)
+    return index.pairs(located(stops)).select("stop_id", "amenity_id", "layer", "meters")
 
 
 def nearest_amenities(stops: DataFrame, amenities: DataFrame, meters: float) -> DataFrame:
@@ -56,29 +57,21 @@ def bus_access(amenities: DataFrame, stops: DataFrame, stop_routes: DataFrame, m
     return everywhere.fillna(0, ["stop_count", "route_count"])
 
 
-def with_amenity_counts(stops: DataFrame, amenities: DataFrame, meters: float) -> DataFrame:
-    """Add `<layer>_count`, the amenities within `meters`; null for a stop that is not located.
+def count_nearby(stops: DataFrame, amenities: DataFrame, meters: float) -> DataFrame:
+    """`<layer>_count`, the amenities within `meters`, for the distinct coordinates of `stops` that have any.
 
     Stops at one spot are measured once, and so are amenities at one spot, so crowded hubs stay cheap.
     """
-    spot = ["latitude", "longitude"]
-    sites = amenities.groupBy("layer", "point", "shape").count()
-    spots = located(stops).select(spot).distinct()
-    counts = (
-        within_distance(spots, sites, meters)
-        .groupBy(spot)
-        .agg(*(F.expr(f"sum(if(layer = '{layer}', count, 0)) AS {layer}_count") for layer in LAYERS))
-    )
-    counted = lookup_join(stops, counts, spot, sized_like=stops).withColumn("located", on_globe())
-    filled = (f"if(located, coalesce({layer}_count, 0), NULL) AS {layer}_count" for layer in LAYERS)
-    return counted.selectExpr(*stops.columns, *filled)
+    sites = PlaceIndex.build(amenities.groupBy("layer", "point", "shape").count(), meters)
+    counts = (F.expr(f"sum(if(layer = '{layer}', count, 0)) AS {layer}_count") for layer in LAYERS)
+    return sites.pairs(located(stops).select(_SPOT).distinct()).groupBy(_SPOT).agg(*counts)
 
 
-def proximity_scores(
-    stop_tracts: DataFrame, amenities: DataFrame, food_atlas: DataFrame, meters: float, weights: Mapping[str, float]
-) -> DataFrame:
-    """The proximity table, for stops that carry their coordinates and `tract_id`."""
-    measures = materialize(with_food_access(with_amenity_counts(stop_tracts, amenities, meters), food_atlas))
+def proximity_scores(stops: DataFrame, nearby: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """The proximity table, for `stops` with coordinates and `food_access_score`. Unlocated stops have no counts."""
+    counted = lookup_join(stops, nearby, _SPOT).withColumn("located", on_globe())
+    counts = (f"if(located, coalesce({layer}_count, 0), NULL) AS {layer}_count" for layer in LAYERS)
+    measures = materialize(counted.selectExpr("stop_id", *counts, "food_access_score"))
     return with_score(measures, "composite_score", weights).select(*PROXIMITY_SCORES.columns)
 
 

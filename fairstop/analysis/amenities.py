@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairstop.functions.geometry import point_of, with_geometry
 from fairstop.functions.values import finite_number, with_json
 from fairstop.operators.containment import PolygonIndex
+from fairstop.operators.sizing import spread
 from fairstop.sources.scratch import materialize
 
 # Per source list: the layer it becomes, and the attribute that names a site.
@@ -59,7 +60,7 @@ def audit_layers(records: DataFrame, nta_index: PolygonIndex, recent_from: date)
 
 def _with_place(records: DataFrame) -> DataFrame:
     """Distinct records with parsed `details` and their place. Libraries keep theirs among the attributes."""
-    parsed = with_json(with_geometry(records.distinct()), "details", F.col("attributes"))
+    parsed = with_json(with_geometry(spread(records.distinct())), "details", F.col("attributes"))
     axes = {axis: finite_number(F.try_variant_get("details", f"$.{axis}", "string")) for axis in ("latitude", "longitude")}
     library = F.col("layer") == "library"
     return parsed.withColumns(axes).withColumns(

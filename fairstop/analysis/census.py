@@ -10,6 +10,7 @@ from fairstop.operators.containment import PolygonIndex
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.overlay import area_shares
 from fairstop.operators.ranking import exact_median
+from fairstop.operators.sizing import spread
 from fairstop.schemas import CENSUS_TRACTS
 
 # Each percentage, with the count and the total it is taken from.
@@ -57,7 +58,7 @@ def tract_table(tracts: DataFrame) -> DataFrame:
 
 def index_layer(features: DataFrame, key: str) -> PolygonIndex:
     """Index features that have a `key` and GeoJSON `geometry`."""
-    return PolygonIndex.build(with_geometry(features.select(key, "geometry")), key)
+    return PolygonIndex.build(with_geometry(spread(features.select(key, "geometry"))), key)
 
 
 def with_tract(stops: DataFrame, tract_index: PolygonIndex) -> DataFrame:
@@ -72,8 +73,8 @@ def with_food_access(stop_tracts: DataFrame, food_atlas: DataFrame) -> DataFrame
 
 def tract_overlaps(acs: DataFrame, ntas: DataFrame) -> DataFrame:
     """The proportion, 0 to 1, of each tract's area that lies in each neighbourhood it overlaps."""
-    tracts = with_geometry(acs.select("tract_id", "geometry"))
-    neighbourhoods = with_geometry(ntas.selectExpr("struct(nta_code, nta_name) AS nta", "geometry"))
+    tracts = with_geometry(spread(acs.select("tract_id", "geometry")))
+    neighbourhoods = with_geometry(spread(ntas.selectExpr("struct(nta_code, nta_name) AS nta", "geometry")))
     shares = area_shares(tracts, "tract_id", neighbourhoods, "nta").where(F.col("share") >= MIN_OVERLAP)
     return shares.selectExpr("tract_id", "nta.*", "share AS overlap_pct")
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fairstop.analysis.positions import active_routes, on_active_routes, on_days
 from fairstop.analysis.sightings import with_slot
 from fairstop.analysis.validation import VALUE_RULES
-from fairstop.functions.slots import SLOTS_PER_DAY, slot_day, slot_of, slot_start
+from fairstop.functions.slot_sets import SLOTS_PER_MASK, merge_masks, unbroken_spans, with_slot_bit
+from fairstop.functions.slots import SLOTS_PER_DAY, slot_of, slot_start
 from fairstop.functions.values import pass_or_fail
 from fairstop.sources.scratch import materialize
 from fairstop.sources.siri import parse_responses
@@ -46,18 +47,28 @@ def check_row_count(positions: DataFrame, routes: DataFrame, as_of: datetime | N
 
 def check_gaps(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """Every run of slots without a row, per active route and, with a null route, for all routes together."""
-    seen = materialize(with_slot(positions).select(_route_and_overall(), "slot").distinct())
+    by_route = merge_masks(with_slot_bit(with_slot(positions)), "route_id")
+    spans = materialize(unbroken_spans(merge_masks(_also_overall(by_route), "route_id")))
     # A sighting just outside either end of the period turns leading and trailing holes into inner ones.
-    fences = seen.selectExpr("array(min(slot) - 1, max(slot) + 1)").scalar()
-    posts = _scopes(routes).withColumn("fences", fences).selectExpr("route_id", "explode(fences) AS slot")
-    checked = on_active_routes(seen, routes).union(seen.where("route_id IS NULL")).union(posts)
-    following = F.lead("slot").over(Window.partitionBy("route_id").orderBy("slot"))
-    return checked.select(
+    outside = spans.selectExpr("array(min(first_slot) - 1, max(last_slot) + 1)").scalar()
+    fences = _scopes(routes).withColumn("outside", outside).selectExpr("route_id", "explode(outside) AS slot")
+    checked = on_active_routes(spans, routes).union(spans.where("route_id IS NULL"))
+    holes = holes_after(checked.union(fences.select("route_id", "slot", "slot")))
+    return holes.where("next_slot > slot").select(
         "route_id",
-        slot_start(F.col("slot") + 1).alias("gap_start"),
-        slot_start(following).alias("gap_end"),
-        (following - F.col("slot") - 1).alias("missed_slots"),
-    ).where("missed_slots > 0")
+        slot_start(F.col("slot")).alias("gap_start"),
+        slot_start(F.col("next_slot")).alias("gap_end"),
+        F.expr("next_slot - slot AS missed_slots"),
+    )
+
+
+def holes_after(spans: DataFrame) -> DataFrame:
+    """The `slot` after each of a route's collected spans, and the `next_slot` it was collected in, if any.
+
+    A route has at most 48 spans a day, so its window stays small.
+    """
+    following = F.lead("first_slot").over(Window.partitionBy("route_id").orderBy("first_slot"))
+    return spans.select("route_id", F.expr("last_slot + 1 AS slot"), following.alias("next_slot"))
 
 
 def daily_checks(
@@ -71,21 +82,27 @@ def daily_checks(
     if days is not None:
         positions = on_days(positions, days)
     out_of_range = F.expr(f"{VALUE_RULES['coordinate_range']} OR {VALUE_RULES['bearing_range']}")
-    by_slot = with_slot(positions).groupBy("route_id", "slot").agg(F.count_if(out_of_range).alias("bad"))
+    by_route = (
+        with_slot_bit(with_slot(positions))
+        .groupBy("route_id", "half_day")
+        .agg(F.bit_or("bits").alias("bits"), F.count_if(out_of_range).alias("bad"))
+    )
     observed = materialize(
-        by_slot.select(_route_and_overall(), slot_day(F.col("slot")).alias("day"), "slot", "bad")
-        .groupBy("route_id", "day")
-        .agg(F.expr(f"sort_array(collect_set(pmod(slot, {SLOTS_PER_DAY}))) AS slots"), F.sum("bad").alias("bad"))
+        _also_overall(by_route)
+        .groupBy("route_id", F.expr("floor(half_day / 2) AS day"))
+        .agg(
+            F.expr("bit_or(if(half_day % 2 = 0, bits, 0)) AS early"),
+            F.expr("bit_or(if(half_day % 2 = 0, 0, bits)) AS late"),
+            F.sum("bad").alias("bad"),
+        )
     )
     if days is None:
         calendar = observed.selectExpr("sequence(min(day), max(day))").scalar()
     else:
         calendar = F.lit(sorted({(day - date(1970, 1, 1)).days for day in days})).cast("array<bigint>")
     due = _scopes(routes).withColumn("days", calendar).selectExpr("route_id AS scope", "explode(days) AS due")
-    found = due.join(observed, F.expr("scope <=> route_id AND due = day"), "left").selectExpr(
-        "scope AS route_id", "due", "coalesce(slots, array()) AS slots", "coalesce(bad, 0) AS bad"
-    )
-    return _log_rows(found, max_gap_slots)
+    found = due.join(observed, F.expr("scope <=> route_id AND due = day"), "left")
+    return _log_rows(found.selectExpr("scope AS route_id", "due", "early", "late", "bad").fillna(0), max_gap_slots)
 
 
 def sweep_health(responses: DataFrame, routes: DataFrame, late_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
@@ -119,7 +136,7 @@ def sweep_health(responses: DataFrame, routes: DataFrame, late_minutes: int = LA
 
 
 def _log_rows(found: DataFrame, max_gap_slots: int) -> DataFrame:
-    """Turn each scope's sorted `slots` of a day and its `bad` rows into checks."""
+    """Turn each scope's `early` and `late` slot masks of a day, and its `bad` rows, into checks."""
 
     def check(check_type: str, number: str, passed: Column, detail: Column) -> Column:
         return F.struct(
@@ -130,8 +147,12 @@ def _log_rows(found: DataFrame, max_gap_slots: int) -> DataFrame:
             F.col(number).alias("found"),
         )
 
-    holes = f"zip_with(array_prepend(slots, -1), array_append(slots, {SLOTS_PER_DAY}), (a, b) -> b - a - 1)"
-    measured = found.selectExpr("*", "bigint(size(slots)) AS filled", f"array_max({holes}) AS gap")
+    digits = f"lpad(bin(late), {SLOTS_PER_MASK}, '0') || lpad(bin(early), {SLOTS_PER_MASK}, '0')"
+    measured = found.selectExpr(
+        "*",
+        "bigint(bit_count(early) + bit_count(late)) AS filled",
+        f"bigint(length(array_max(split({digits}, '1+')))) AS gap",
+    )
     volume = check("row_count", "filled", F.col("filled") >= SLOTS_PER_DAY, _volume_detail("filled"))
     gap_detail = F.format_string(f"Expected at most {max_gap_slots} missed slots in a row, found %s", "gap")
     gaps = check("gap_detection", "gap", F.col("gap") <= max_gap_slots, gap_detail)
@@ -147,9 +168,9 @@ def _volume_detail(found: str) -> Column:
     return F.format_string(f"Expected {SLOTS_PER_DAY} rows in last 24h, found %s", found)
 
 
-def _route_and_overall() -> Column:
-    """Count a row for its route and again for the whole data set, whose `route_id` is null."""
-    return F.expr("explode(array_distinct(array(route_id, NULL))) AS route_id")
+def _also_overall(by_route: DataFrame) -> DataFrame:
+    """Repeat each row for the whole data set, whose `route_id` is null."""
+    return by_route.withColumn("route_id", F.expr("explode(array_distinct(array(route_id, NULL)))"))
 
 
 def _scopes(routes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairstop.analysis.access import located
 from fairstop.analysis.service import MAX_PAUSE_MINUTES, follows_closely
-from fairstop.analysis.sightings import approaches, with_slot
+from fairstop.analysis.sightings import approaches
 from fairstop.analysis.timetable import exits
 from fairstop.functions.slots import slot_hour
 from fairstop.operators.graph.components import connected_components
@@ -16,7 +16,7 @@ from fairstop.operators.graph.hops import hops_to_targets
 from fairstop.operators.graph.pagerank import pagerank
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.linking import link_nearby
-from fairstop.operators.sequences import successive_pairs
+from fairstop.operators.sequences import Sequences
 from fairstop.sources.scratch import materialize
 
 REGULAR_TRANSITIONS = 3
@@ -24,12 +24,12 @@ REGULAR_TRANSITIONS = 3
 
 def stop_graph(positions: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUTES) -> DataFrame:
     """Undirected edges between stops, weighted by how often a bus on one route heads for one, then the other."""
-    bus, fields = ["route_id", "vehicle_id"], ["collected_at", "position_id", "stop_id"]
-    rows = with_slot(approaches(positions).select(*bus, *fields).distinct())
+    fields = ["collected_at", "position_id", "stop_id", "slot"]
     previous, current = F.col("previous"), F.col("current")
     ends = (previous["stop_id"], current["stop_id"])
     return (
-        successive_pairs(rows, bus, [*fields, "slot"], slot_hour(F.col("slot")))
+        Sequences.of(approaches(positions), ["route_id", "vehicle_id"], fields, slot_hour(F.col("slot")))
+        .pairs()
         .where((ends[0] != ends[1]) & follows_closely(previous, current, max_pause_minutes))
         .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
         .agg(F.count("*").alias("weight"))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstop.analysis.positions import active_routes
-from fairstop.analysis.sightings import approaches, count_sightings, frequency, observed_slots, with_slot
+from fairstop.analysis.sightings import approaches, count_sightings, frequency, with_slot
 from fairstop.functions.slots import SLOT_MINUTES, day_type, local_clock, slot_date, slot_hour, slot_start
 from fairstop.operators.ranking import with_tier
-from fairstop.operators.sequences import number_runs
+from fairstop.operators.sequences import Sequences
 from fairstop.sources.scratch import materialize
 
 MAX_PAUSE_MINUTES = 30
@@ -31,16 +31,18 @@ def buses_per_slot(slotted: DataFrame) -> DataFrame:
 
 def route_activity(positions: DataFrame, route: str | None = None) -> DataFrame:
     """Each route's buses in every slot of the history. `polled` tells a route at rest from an outage."""
+    counts = materialize(buses_per_slot(with_slot(positions)))
     calendar = (
-        observed_slots(positions)
+        counts.select("slot")
+        .distinct()
         .agg(F.expr("collect_list(slot) AS seen"), F.expr("sequence(min(slot), max(slot)) AS due"))
         .selectExpr(
             """concat(transform(seen, s -> struct(s AS slot, true AS polled)),
                       transform(array_except(due, seen), s -> struct(s AS slot, false AS polled)))"""
         )
     )
-    chosen = positions if route is None else positions.where(F.col("route_id") == route)
-    series = for_every_route(chosen, calendar).join(buses_per_slot(with_slot(chosen)), ["route_id", "slot"], "left")
+    chosen = counts if route is None else counts.where(F.col("route_id") == route)
+    series = for_every_route(chosen, calendar).join(chosen, ["route_id", "slot"], "left")
     return series.select(
         "route_id",
         slot_start(F.col("slot")).alias("collected_at"),
@@ -53,8 +55,9 @@ def hourly_profile(positions: DataFrame, time_zone: str) -> DataFrame:
     """Each route's mean number of buses by local hour and kind of day, over the slots that were observed."""
     clock = local_clock(F.col("slot"), time_zone)
     hour = [day_type(clock).alias("day_type"), F.hour(clock).alias("local_hour")]
-    hours = observed_slots(positions).groupBy(*hour).agg(F.count("*").alias("observed_slots"))
-    seen = buses_per_slot(with_slot(positions)).groupBy("route_id", *hour).agg(F.sum("vehicle_count").alias("seen"))
+    counts = materialize(buses_per_slot(with_slot(positions)))
+    hours = counts.select("slot").distinct().groupBy(*hour).agg(F.count("*").alias("observed_slots"))
+    seen = counts.groupBy("route_id", *hour).agg(F.sum("vehicle_count").alias("seen"))
     return (
         for_every_route(positions, hours.selectExpr("collect_list(struct(*))"))
         .join(seen, ["route_id", "day_type", "local_hour"], "left")
@@ -65,9 +68,8 @@ def hourly_profile(positions: DataFrame, time_zone: str) -> DataFrame:
 
 def for_every_route(frame: DataFrame, calendar: DataFrame) -> DataFrame:
     """Give each distinct route of `frame` the entries of `calendar`, a single array bounded by the time span."""
-    return frame.select("route_id").distinct().select("route_id", calendar.scalar().alias("entries")).selectExpr(
-        "route_id", "inline(entries)"
-    )
+    routes = frame.select("route_id").distinct()
+    return routes.withColumn("entries", calendar.scalar()).selectExpr("route_id", "inline(entries)")
 
 
 def stop_sightings(positions: DataFrame) -> DataFrame:
@@ -141,9 +143,10 @@ def vehicle_runs(positions: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUTE
     def continues(previous: Column, current: Column) -> Column:
         return (previous["route_id"] == current["route_id"]) & follows_closely(previous, current, max_pause_minutes)
 
-    fields = ["collected_at", "position_id", "route_id"]
-    rows = with_slot(positions.where("vehicle_id IS NOT NULL").select("vehicle_id", *fields).distinct())
-    return number_runs(rows, ["vehicle_id"], [*fields, "slot"], slot_hour(F.col("slot")), continues).selectExpr(
+    rows = with_slot(positions.where("vehicle_id IS NOT NULL"))
+    fields = ["collected_at", "position_id", "route_id", "slot"]
+    runs = Sequences.of(rows, ["vehicle_id"], fields, slot_hour(F.col("slot"))).runs(continues)
+    return runs.selectExpr(
         "vehicle_id",
         "run_no",
         "first.route_id",

@@ -9,6 +9,7 @@ from fairstop.functions.geometry import on_globe, point_of, with_geometry
 from fairstop.functions.values import finite_number
 from fairstop.operators.containment import PolygonIndex
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import spread
 from fairstop.schemas import STOPS
 from fairstop.settings import RouteSelection
 
@@ -106,7 +107,7 @@ def index_boroughs(boroughs: DataFrame, only: str | None = None) -> PolygonIndex
     """
     chosen = boroughs if only is None else boroughs.where(F.col("boroname") == only)
     feature = "struct(coalesce(feature_id, xxhash64(geometry)) AS feature_id, boroname AS borough) AS feature"
-    return PolygonIndex.build(with_geometry(chosen.selectExpr(feature, "geometry").distinct()), "feature")
+    return PolygonIndex.build(with_geometry(spread(chosen.selectExpr(feature, "geometry").distinct())), "feature")
 
 
 def with_borough(points: DataFrame, borough_index: PolygonIndex) -> DataFrame:

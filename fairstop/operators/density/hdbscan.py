@@ -20,6 +20,7 @@ from fairstop.functions.grid import CELL, POINT_BOUNDS, Grid
 from fairstop.operators.density.forest import LINK_SCHEMA, tile_links
 from fairstop.operators.density.hierarchy import LINKS_PER_TASK, NOISE, select_clusters
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import shuffle_partitions
 from fairstop.sources.scratch import materialize
 
 # A place's id packs its latitude (high 32 bits) and longitude (low 32 bits) in steps of about 1 cm.
@@ -75,8 +76,7 @@ def _spanning_links(sites: DataFrame, tiles: Grid, min_samples: int, min_size: i
         f"{EARTH_RADIUS_METERS}D * sin(radians(latitude)) AS z",
     )
     # Tiles are small in bytes and heavy in work, so their tasks must not be merged by size.
-    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_tile = in_space.repartition(tasks, *CELL).groupBy(*CELL)
+    by_tile = in_space.repartition(shuffle_partitions(sites), *CELL).groupBy(*CELL)
     return by_tile.applyInPandas(lambda tile: tile_links(tile, min_samples, min_size, max_meters), LINK_SCHEMA)
 
 

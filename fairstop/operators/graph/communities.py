@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fairstop.operators.graph.blocks import Block, finish_levels
 from fairstop.operators.graph.edges import both_ways, follow_labels, relabel
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import shuffle_partitions
 from fairstop.sources.scratch import materialize, materialize_measured
 
 ARCS_PER_BLOCK = 200_000
@@ -127,7 +128,7 @@ class _Level:
         arcs = lookup_join(arcs, ends, "dst", "inner", sized_like=members)
         if self.has_hubs:
             arcs = self._condense_hubs(arcs)
-        tasks = min(blocks, int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(blocks, shuffle_partitions(arcs))
         return arcs.repartitionById(tasks, "block").groupBy("block").applyInPandas(lambda rows: task(rows), schema)
 
     def _condense_hubs(self, arcs: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.operators.graph.edges import both_ways
-from fairstop.operators.joins import fits_broadcast, lookup_join
+from fairstop.operators.joins import lookup_join
 from fairstop.sources.scratch import materialize, materialize_measured
 
-ARCS_PER_SHARD = 100_000
-_STEPS_PER_WRITE = 8
+ARCS_PER_SHARD = 50_000
+_STEPS_PER_WRITE = 6
 
 
 def pagerank(
@@ -20,48 +20,53 @@ def pagerank(
 
     Each score is within the relative `tolerance` of the exact solution. The walk on an undirected graph has
     real eigenvalues, so Chebyshev acceleration (Golub and Varga 1961) applies and needs about a third of the
-    steps of power iteration. The arcs of a hub are spread over shards.
+    steps of power iteration. Each step is one shuffle. The arcs of a hub are spread over shards.
     """
-    arcs = both_ways(edges).selectExpr("src AS node", "dst", "weight")
-    totals = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    nodes, measured = materialize_measured(
-        totals.withColumn("shards", F.ceil(F.col("degree") / arcs_per_shard)), count=F.count("*")
+    arcs = both_ways(edges)
+    totals = arcs.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes, graph = materialize_measured(
+        totals.selectExpr("*", f"ceil(degree / {arcs_per_shard}) AS shards", "monotonically_increasing_id() AS id"),
+        nodes=F.count("*"),
+        hubs=F.expr("count_if(shards > 1)"),
     )
-    outgoing = lookup_join(arcs, nodes, "node", "inner").selectExpr(
-        "node", "pmod(xxhash64(dst), shards) AS shard", "dst", "weight / strength AS share"
+    ends = lookup_join(arcs, nodes.selectExpr("src AS dst", "id AS to"), "dst", "inner")
+    outgoing = materialize(
+        lookup_join(ends, nodes, "src", "inner")
+        .groupBy("id", F.expr("pmod(xxhash64(dst), shards) AS shard"))
+        .agg(F.expr("collect_list(struct(to, weight / strength AS share)) AS arcs"))
+        # An arc without a share leads back to the node and carries its own state through a step.
+        .withColumn("arcs", F.expr("array_append(arcs, struct(id AS to, double(NULL) AS share))"))
     )
-    # An arc without a share leads each node to itself and carries its own state through the step.
-    routes = materialize(outgoing.union(nodes.selectExpr("node", "0", "node", "NULL")))
-    routes = F.broadcast(routes) if fits_broadcast(routes) else routes.hint("merge")
 
     # Scores are kept at a mean of 1 while iterating.
-    state = nodes.selectExpr("node", "shards", "1D AS score", "1D AS earlier", "double(NULL) AS boost")
+    state = nodes.selectExpr("id", "shards", "1D AS score", "1D AS earlier", "double(NULL) AS boost")
     while True:
         for _ in range(_STEPS_PER_WRITE):
-            state = _step(state, routes, damping)
+            state = _step(state, outgoing, damping, sharded=graph["hubs"] > 0)
         # Residuals below `tolerance` times the teleport term bound every relative error by `tolerance`.
         # The part of a residual that is mere rounding of a large score is set aside.
         state, worst = materialize_measured(state, residual=F.expr("coalesce(max(residual - 1e-12 * score), 0D)"))
         if worst["residual"] <= tolerance * (1 - damping):
             break
-    scores = state.select("node", (F.col("earlier") / measured["count"]).alias("score"))
-    return nodes.drop("shards").join(scores, "node")
+    score = (F.col("earlier") / graph["nodes"]).alias("score")
+    return nodes.join(state, "id").select(F.expr("src AS node"), "degree", "strength", score)
 
 
-def _step(state: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+def _step(state: DataFrame, outgoing: DataFrame, damping: float, sharded: bool) -> DataFrame:
     """Pass scores along the arcs once. `residual` is that of the incoming score, which becomes `earlier`."""
-    own = (F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in ("shards", "score", "earlier", "boost"))
+    if sharded:
+        state = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    own = (f"max({name}) FILTER (WHERE share IS NULL) AS {name}" for name in ("shards", "score", "earlier", "boost"))
     target = f"({1 - damping}D + {damping}D * inflow)"
-    boost = "coalesce(boost, 1D)"
     return (
-        state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(routes, ["node", "shard"])
-        .groupBy("dst")
-        .agg(F.expr("sum(score * share) AS inflow"), *own)
+        outgoing.join(state.hint("shuffle_hash"), ["id", "shard"] if sharded else "id")
+        .selectExpr("*", "inline(arcs)")
+        .groupBy("to")
+        .agg(F.expr("sum(score * share) AS inflow"), *map(F.expr, own))
         .selectExpr(
-            "dst AS node",
+            "to AS id",
             "shards",
-            f"earlier + {boost} * ({target} - earlier) AS score",
+            f"earlier + coalesce(boost, 1D) * ({target} - earlier) AS score",
             "score AS earlier",
             f"1 / (1 - {damping**2 / 4}D * coalesce(boost, 2D)) AS boost",
             f"abs({target} - score) AS residual",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairstop.operators.sizing import fits_broadcast
 from fairstop.sources.scratch import materialize
 
 ROWS_PER_SALT = 2_000_000
@@ -36,12 +37,6 @@ def lookup_join(
     return salted_join(facts, table, keys, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size Spark reports for `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -8,6 +8,7 @@ in a plane laid at the point's latitude.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,29 +18,41 @@ from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_
 from fairstop.functions.grid import CELL, Grid
 from fairstop.functions.values import evaluate_once
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import spread
 from fairstop.schemas import POINT, SHAPE
 from fairstop.sources.scratch import materialize
 
 
-def within_distance(points: DataFrame, places: DataFrame, meters: float, on: Sequence[str] = ()) -> DataFrame:
-    """One row per point and place at most `meters` apart that agree in the columns `on`, with their `meters`.
+@dataclass(frozen=True)
+class PlaceIndex:
+    """Places, each listed in every grid cell that it can reach within `meters`.
 
-    A place is listed in every cell it can reach and a point lies in one cell, so each pair arises once and
-    no deduplication follows the join.
+    A point lies in one cell, so each pair of point and place arises once and no deduplication follows.
     """
-    grid, places = Grid(max(meters, 1.0)), _with_both_kinds(places)
-    labels = [name for name in places.columns if name not in ("point", "shape", *on)]
-    outlines = F.expr(f"transform(shape, piece -> flatten(transform(piece, ring -> {ring_edges('ring')})))")
-    boxed = places.withColumns({**bounds(vertices()), "outlines": outlines}).drop("shape")
-    cells = materialize(grid.explode_cells(boxed, meters))
-    candidates = lookup_join(grid.with_cell(points), cells, [*CELL, *on], "inner")
-    reach = f"{meters / METERS_PER_DEGREE + 1e-9}D"
-    near = candidates.withColumn("_shrink", F.expr("cos(radians(latitude))")).where(
-        f"""greatest(min_lat - latitude, latitude - max_lat) <= {reach}
-            AND (outlines IS NULL OR greatest(min_lon - longitude, longitude - max_lon) * _shrink <= {reach})"""
-    )
-    measured = evaluate_once(near, "meters", _distance())
-    return measured.where(F.col("meters") <= meters).select(*points.columns, *labels, "meters")
+
+    cells: DataFrame
+    labels: list[str]
+    grid: Grid
+    meters: float
+
+    @classmethod
+    def build(cls, places: DataFrame, meters: float) -> PlaceIndex:
+        """Index `places`. Their columns other than `point` and `shape` are passed on to the pairs."""
+        grid = Grid(max(meters, 1.0))
+        outlines = F.expr(f"transform(shape, piece -> flatten(transform(piece, ring -> {ring_edges('ring')})))")
+        boxed = _with_both_kinds(places).withColumns({**bounds(vertices()), "outlines": outlines}).drop("shape")
+        return cls(materialize(grid.explode_cells(boxed, meters)), places.drop("point", "shape").columns, grid, meters)
+
+    def pairs(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """One row per point and place in reach that agree in the columns `on`, with their distance in `meters`."""
+        candidates = lookup_join(self.grid.with_cell(spread(points)), self.cells, [*CELL, *on], "inner")
+        reach = f"{self.meters / METERS_PER_DEGREE + 1e-9}D"
+        near = candidates.withColumn("_shrink", F.expr("cos(radians(latitude))")).where(
+            f"""greatest(min_lat - latitude, latitude - max_lat) <= {reach}
+                AND (outlines IS NULL OR greatest(min_lon - longitude, longitude - max_lon) * _shrink <= {reach})"""
+        )
+        pairs = evaluate_once(near, "meters", _distance()).where(F.col("meters") <= self.meters)
+        return pairs.select(*points.columns, *(name for name in self.labels if name not in on), "meters")
 
 
 def nearest_within(
@@ -54,9 +67,9 @@ def nearest_within(
     columns = points.columns
     pending, settled, radius = points, [], min(first_meters, meters)
     while True:
-        found = within_distance(pending, sites, radius, on).select(*columns, F.struct("meters", key).alias("best"))
-        offers = found.unionByName(pending, allowMissingColumns=True)
-        nearest = offers.groupBy(*columns).agg(F.min("best").alias("best"))
+        found = PlaceIndex.build(spread(sites), radius).pairs(pending, on)
+        offers = found.select(*columns, F.struct("meters", key).alias("best"))
+        nearest = offers.unionByName(pending, allowMissingColumns=True).groupBy(*columns).agg(F.min("best").alias("best"))
         if radius >= meters:
             return reduce(DataFrame.union, settled, nearest).select(*columns, f"best.{key}", "best.meters")
         nearest = materialize(nearest)

@@ -1,70 +1,83 @@
-"""Order-dependent work per key, cut into stretches so that a busy key never fills one task.
+"""Order-dependent work per key, arranged so that a busy key never fills one task.
 
-`stretch` is a coarse, non-decreasing function of the order, such as the hour. Rows are sorted within one
-key and stretch; only the ends of the stretches are then brought together per key.
+Rows are ordered by `fields`, whose leading members must tell different rows apart; identical rows count once.
+If every key is small, one window per key does the work. Otherwise rows are sorted within one key and
+`stretch`, a coarse non-decreasing function of the order such as the hour, and only the ends of the
+stretches are brought together per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_KEY = 250_000
 
-def successive_pairs(frame: DataFrame, keys: Sequence[str], fields: Sequence[str], stretch: Column) -> DataFrame:
-    """Every two neighbouring rows of a key, as structs `previous` and `current` of `fields`.
 
-    Rows are ordered by `fields`, whose leading members must tell any two rows apart.
-    """
-    inside = Window.partitionBy(*keys, "_stretch").orderBy(*fields)
-    row = F.struct(*fields)
-    placed = frame.select(*keys, *fields, stretch.alias("_stretch")).select(
-        *keys,
-        F.lag(row).over(inside).alias("previous"),
-        row.alias("current"),
-        F.lead("_stretch").over(inside).isNull().alias("_last"),
-    )
-    ends = placed.where("previous IS NULL OR _last").withColumn("_first", F.isnull("previous"))
-    across = ends.withColumn("previous", F.lag("current").over(Window.partitionBy(*keys).orderBy("current")))
-    columns = [*keys, "previous", "current"]
-    return placed.select(columns).union(across.where("_first").select(columns)).where("previous IS NOT NULL")
+@dataclass(frozen=True)
+class Sequences:
+    """The distinct `rows` of every key, in `parts` that are each sorted by one task."""
 
+    rows: DataFrame
+    keys: list[str]
+    fields: list[str]
+    parts: list[str]
 
-def number_runs(
-    frame: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str],
-    stretch: Column,
-    continues: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Cut each key's rows into runs, numbered from 1: `run_no`, `first` and `last` struct, and `size`.
+    @classmethod
+    def of(
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        fields: Sequence[str],
+        stretch: Column,
+        rows_per_key: int = ROWS_PER_KEY,
+    ) -> Sequences:
+        """Count the rows per key, which reads only the key columns, and choose the parts."""
+        keys, fields, rows = list(keys), list(fields), frame.select(*keys, *fields)
+        if rows.groupBy(keys).count().where(F.col("count") > rows_per_key).isEmpty():
+            return cls(rows.repartition(*keys).distinct(), keys, fields, keys)
+        return cls(rows.distinct().withColumn("_stretch", stretch), keys, fields, [*keys, "_stretch"])
 
-    Rows are ordered by `fields`. A row stays in the run while `continues(previous, current)` holds.
-    """
+    def pairs(self) -> DataFrame:
+        """Every two neighbouring rows of a key, as structs `previous` and `current`."""
+        inside, row = Window.partitionBy(self.parts).orderBy(self.fields), F.struct(self.fields)
+        placed = self.rows.withColumns({"previous": F.lag(row).over(inside), "current": row})
+        columns = [*self.keys, "previous", "current"]
+        if self.parts == self.keys:
+            return placed.select(columns).where("previous IS NOT NULL")
+        marks = {"_first": F.isnull("previous"), "_last": F.isnull(F.lead("_stretch").over(inside))}
+        ends = placed.withColumns(marks).where("_first OR _last")
+        across = ends.withColumn("previous", F.lag("current").over(Window.partitionBy(self.keys).orderBy("current")))
+        return placed.select(columns).union(across.where("_first").select(columns)).where("previous IS NOT NULL")
 
-    def starts_run(previous: Column, current: Column) -> Column:
-        return F.when(continues(previous, current), 0).otherwise(1)
+    def runs(self, continues: Callable[[Column, Column], Column]) -> DataFrame:
+        """Cut each key's rows into runs, numbered from 1: `run_no`, the `first` and `last` row, and `size`.
 
-    part = [*keys, "_stretch"]
-    inside = Window.partitionBy(*part).orderBy(*fields)
-    row = F.struct(*fields)
-    fragments = (
-        frame.select(*keys, *fields, stretch.alias("_stretch"))
-        .withColumn("_starts", starts_run(F.lag(row).over(inside), row))
-        .withColumn("_fragment", F.sum("_starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*part, "_fragment")
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("size"))
-    )
-    across = Window.partitionBy(*keys).orderBy("_stretch")
-    offsets = (
-        fragments.groupBy(*part)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("fragments"))
-        .withColumn("runs", F.col("fragments") - 1 + starts_run(F.lag("last").over(across), F.col("first")))
-        .select(*part, (F.sum("runs").over(across) - F.col("fragments")).alias("_offset"))
-    )
-    return (
-        fragments.join(offsets, part)
-        .groupBy(*keys, F.expr("_offset + _fragment AS run_no"))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("size"))
-    )
+        A row stays in the run while `continues(previous, current)` holds.
+        """
+
+        def starts_run(previous: Column, current: Column) -> Column:
+            return F.when(continues(previous, current), 0).otherwise(1)
+
+        inside, row = Window.partitionBy(self.parts).orderBy(self.fields), F.struct(self.fields)
+        ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+        fragments = (
+            self.rows.withColumns({"_starts": starts_run(F.lag(row).over(inside), row), "first": row, "last": row})
+            .withColumn("run_no", F.sum("_starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*self.parts, "run_no")
+            .agg(*ends, F.count("*").alias("size"))
+        )
+        if self.parts == self.keys:
+            return fragments
+        across = Window.partitionBy(self.keys).orderBy("_stretch")
+        offsets = (
+            fragments.groupBy(self.parts)
+            .agg(*ends, F.count("*").alias("fragments"))
+            .withColumn("runs", F.col("fragments") - 1 + starts_run(F.lag("last").over(across), F.col("first")))
+            .select(*self.parts, (F.sum("runs").over(across) - F.col("fragments")).alias("_offset"))
+        )
+        numbered = fragments.join(offsets, self.parts).groupBy(*self.keys, F.expr("_offset + run_no AS run_no"))
+        return numbered.agg(*ends, F.sum("size").alias("size"))

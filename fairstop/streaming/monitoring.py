@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fairstop.analysis.monitoring import holes_after
 from fairstop.analysis.positions import on_active_routes
-from fairstop.functions.slots import SLOTS_PER_DAY, hour_start, slot_hour, slot_of, slot_start, utc_date
+from fairstop.analysis.sightings import with_slot
+from fairstop.functions.slot_sets import merge_masks, slots_between, unbroken_spans, with_slot_bit
+from fairstop.functions.slots import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_start, utc_date
 from fairstop.functions.values import pass_or_fail
 from fairstop.schemas import TableSpec
 from fairstop.sources.tables import StoredTable
@@ -19,32 +22,34 @@ from fairstop.streaming.runs import StreamRun
 ALERT_SLOTS = 4
 
 
-def _list_slots(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("day", "route_id").agg(F.collect_set("slot").alias("slots"))
+def _list_spans(masks: DataFrame) -> DataFrame:
+    return unbroken_spans(merge_masks(masks, "day", "route_id"))
 
 
-def _count_in_periods(facts: DataFrame) -> DataFrame:
-    """Slots are counted per hour first, and each hour is added to the day's periods that contain it."""
-    by_hour = facts.groupBy("day", "route_id", slot_hour(F.col("slot")).alias("hour"))
+def _count_in_periods(masks: DataFrame) -> DataFrame:
+    midnight = f"bigint(unix_date(day)) * {SLOTS_PER_DAY}"
+    ends = f"sequence({midnight} + {SLOTS_PER_HOUR}, {midnight} + {SLOTS_PER_DAY}, {SLOTS_PER_HOUR})"
     return (
-        by_hour.agg(F.count_distinct("slot").alias("slots"))
-        .withColumn("last_hour", F.expr("explode(sequence(hour, hour + 23))"))
-        .where("floor(last_hour / 24) = unix_date(day)")
-        .groupBy("day", "route_id", hour_start(F.col("last_hour") + 1).alias("period_end"))
-        .agg(F.sum("slots").alias("found_slots"))
+        merge_masks(masks, "day", "route_id")
+        .withColumn("stop", F.explode(F.expr(ends)))
+        .groupBy("day", "route_id", slot_start(F.col("stop")).alias("period_end"))
+        .agg(F.sum(slots_between(f"stop - {SLOTS_PER_DAY}", "stop")).alias("found_slots"))
+        .where("found_slots > 0")
         .withColumn("result", pass_or_fail(F.col("found_slots") == SLOTS_PER_DAY))
     )
 
 
-COLLECTED_SLOTS = Ledger(
-    "collected_slots",
-    facts={"route_id": "string", "slot": "bigint"},
-    summary={"route_id": "string", "slots": "array<bigint>"},
-    summarize=_list_slots,
+_MASKS = {"route_id": "string", "half_day": "bigint", "bits": "bigint"}
+
+COLLECTED_SPANS = Ledger(
+    "collected_spans",
+    facts=_MASKS,
+    summary={"route_id": "string", "first_slot": "bigint", "last_slot": "bigint"},
+    summarize=_list_spans,
 )
 ROLLING_VOLUME = Ledger(
     "rolling_volume",
-    facts={"route_id": "string", "slot": "bigint"},
+    facts=_MASKS,
     summary={"route_id": "string", "period_end": "timestamp", "found_slots": "bigint", "result": "string"},
     summarize=_count_in_periods,
 )
@@ -58,12 +63,11 @@ def start_rolling_volume(positions: DataFrame, out_dir: str, run: StreamRun) ->
 
     A period is filed under the day of its last hour, so a slot matters to its own day and the next.
     """
-    facts = positions.select("route_id", slot_of().alias("slot"), utc_date().alias("date"))
 
     def record(batch: DataFrame) -> None:
-        ROLLING_VOLUME.record(batch.distinct().selectExpr("*", "explode(array(date, date + 1)) AS day"), out_dir)
+        ROLLING_VOLUME.record(_masks(batch).withColumn("day", F.expr("explode(array(day, day + 1))")), out_dir)
 
-    return run.start(facts, record)
+    return run.start(positions.select("route_id", "collected_at"), record)
 
 
 def read_rolling_volume(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,16 +80,17 @@ def start_gap_alerts(
 ) -> StreamingQuery:
     """Keep the table of alerts for active routes that, once seen, go `min_slots` or more without a row.
 
-    Alerts are derived anew from one row per route and day, so late rows shorten, split or remove them.
+    Alerts are derived anew from the spans in which each route was collected, a few a day,
+    so late rows shorten, split or remove them.
     """
 
     def update(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        COLLECTED_SLOTS.record(batch, out_dir)
-        alerts = _standing_alerts(COLLECTED_SLOTS.read(spark, out_dir), read_routes(), min_slots)
+        COLLECTED_SPANS.record(_masks(batch), out_dir)
+        alerts = _standing_alerts(COLLECTED_SPANS.read(spark, out_dir), read_routes(), min_slots)
         StoredTable.under(spark, out_dir, GAP_ALERTS).replace(alerts)
 
-    return run.start(positions.select("route_id", slot_of().alias("slot"), utc_date().alias("day")), update)
+    return run.start(positions.select("route_id", "collected_at"), update)
 
 
 def read_gap_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -93,13 +98,16 @@ def read_gap_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return StoredTable.under(spark, out_dir, GAP_ALERTS).read()
 
 
-def _standing_alerts(collected: DataFrame, routes: DataFrame, min_slots: int) -> DataFrame:
-    stream_end = collected.selectExpr("max(array_max(slots)) + 1").scalar()
-    seen = on_active_routes(collected, routes).selectExpr("route_id", "explode(slots) AS slot")
-    followed = seen.withColumn("next_slot", F.lead("slot").over(Window.partitionBy("route_id").orderBy("slot")))
-    return followed.select(
+def _masks(positions: DataFrame) -> DataFrame:
+    return merge_masks(with_slot_bit(with_slot(positions)), utc_date().alias("day"), "route_id")
+
+
+def _standing_alerts(spans: DataFrame, routes: DataFrame, min_slots: int) -> DataFrame:
+    stream_end = spans.selectExpr("max(last_slot) + 1").scalar()
+    holes = holes_after(on_active_routes(spans, routes)).select(
         "route_id",
-        slot_start(F.col("slot") + 1).alias("gap_start"),
-        (F.coalesce("next_slot", stream_end) - F.col("slot") - 1).alias("missed_slots"),
+        slot_start(F.col("slot")).alias("gap_start"),
+        (F.coalesce("next_slot", stream_end) - F.col("slot")).alias("missed_slots"),
         F.isnull("next_slot").alias("ongoing"),
-    ).where(F.col("missed_slots") >= min_slots)
+    )
+    return holes.where(F.col("missed_slots") >= min_slots)

@@ -116,14 +116,18 @@ class Study:
 
     @_layer
     def amenities(self) -> DataFrame:
-        return materialize(amenities.amenity_table(self.read("amenity_records")))
+        return amenities.amenity_table(self.read("amenity_records"))
+
+    @_layer
+    def nearby_amenities(self) -> DataFrame:
+        return materialize(access.count_nearby(self.feed_stops, self.amenities, self.settings.walk_meters))
 
     @_layer
     def scores(self) -> DataFrame:
         """The proximity table."""
-        stop_tracts, stop_routes, places = self.layers("stop_tracts", "stop_routes", "amenities")
-        served, food = timetable.served_stops(stop_tracts, stop_routes), self.read("food_atlas")
-        return access.proximity_scores(served, places, food, self.settings.walk_meters, self.settings.access_weights)
+        nearby, stop_tracts, stop_routes = self.layers("nearby_amenities", "stop_tracts", "stop_routes")
+        stops = census.with_food_access(timetable.served_stops(stop_tracts, stop_routes), self.read("food_atlas"))
+        return access.proximity_scores(stops, nearby, self.settings.access_weights)
 
     @_layer
     def overlay(self) -> DataFrame:

@@ -7,9 +7,10 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from fairstop.operators.joins import fits_broadcast, lookup_join, salted_join
+from fairstop.operators.joins import lookup_join, salted_join
 from fairstop.operators.ranking import distribution, exact_median, gini_of_distribution, with_priority, with_tier
-from fairstop.operators.sequences import number_runs, successive_pairs
+from fairstop.operators.sequences import Sequences
+from fairstop.operators.sizing import fits_broadcast
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
@@ -67,17 +68,17 @@ def test_a_tier_is_chosen_after_grading(spark):
         with_tier(counts, F.col("count"), only="medium")
 
 
-@pytest.mark.parametrize("stretch", [1, 7, 1000])
-def test_pairs_and_runs_do_not_depend_on_the_stretch(spark, stretch):
+@pytest.mark.parametrize(("stretch", "rows_per_key"), [(1, 50), (7, 50), (1000, 50), (7, 1000)])
+def test_pairs_and_runs_do_not_depend_on_how_keys_are_cut(spark, stretch, rows_per_key):
     rng = random.Random(stretch)
     rows = sorted((rng.choice("aaaab"), time, rng.choice("xxxxxy")) for time in rng.sample(range(400), 150))
-    events = frame(spark, "key string, time int, kind string", rng.sample(rows, len(rows)))
-    layout = (["key"], ["time", "kind"], F.floor(F.col("time") / stretch))
+    events = frame(spark, "key string, time int, kind string", rng.sample(rows, len(rows)) + rows[:20])
+    sequences = Sequences.of(events, ["key"], ["time", "kind"], F.floor(F.col("time") / stretch), rows_per_key)
 
-    pairs = successive_pairs(events, *layout).selectExpr("key", "previous.time AS a", "current.time AS b")
+    pairs = sequences.pairs().selectExpr("key", "previous.time AS a", "current.time AS b")
     assert_rows(pairs, [(a[0], a[1], b[1]) for a, b in pairwise(rows) if a[0] == b[0]])
 
-    runs = number_runs(events, *layout, lambda previous, current: previous["kind"] == current["kind"])
+    runs = sequences.runs(lambda previous, current: previous["kind"] == current["kind"])
     expected = [
         (key, number, run[0][1], run[-1][1], len(run))
         for key, own in groupby(rows, key=lambda row: row[0])

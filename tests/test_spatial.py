@@ -10,7 +10,7 @@ from fairstop.functions.geometry import METERS_PER_DEGREE, with_geometry
 from fairstop.operators.containment import PolygonIndex
 from fairstop.operators.linking import link_nearby
 from fairstop.operators.overlay import area_shares
-from fairstop.operators.proximity import nearest_within, within_distance
+from fairstop.operators.proximity import PlaceIndex, nearest_within
 from fairstop.schemas import POINT, SHAPE
 from tests import brute_force
 from tests.building import box, frame, geojson
@@ -123,7 +123,7 @@ def test_distance_joins_equal_all_pairs_anywhere_on_the_globe(spark):
     points = frame(spark, POINTS, numbered(stops.tolist()))
     places = frame(spark, f"site int, point {POINT}", [(n, {"lat": a, "lon": o}) for n, (a, o) in enumerate(sites)])
 
-    pairs = within_distance(points, places, 700).select("id", "site", "meters")
+    pairs = PlaceIndex.build(places, 700).pairs(points).select("id", "site", "meters")
     assert_rows(pairs, [(int(i), int(j), float(meters[i, j])) for i, j in np.argwhere(meters <= 700)])
 
     nearest = nearest_within(points.where("latitude < 89"), places, "site", 900, first_meters=100)
@@ -140,7 +140,8 @@ def test_distance_to_a_shape_is_zero_inside_and_to_the_edge_outside(spark):
     park = [[box(0, 0, 30 * step, 30 * step), box(10 * step, 10 * step, 20 * step, 20 * step)]]
     spots = [(5, 5), (0, 7), (12, 15), (15, 15), (-3.99, 5), (-4.01, 5), (-2, -2)]
     points = frame(spark, POINTS, numbered((lat * step, lon * step) for lat, lon in spots))
-    found = dict(rows_of(within_distance(points, frame(spark, SHAPES, [("park", park)]), 400), "id", "meters"))
+    index = PlaceIndex.build(frame(spark, SHAPES, [("park", park)]), 400)
+    found = dict(rows_of(index.pairs(points), "id", "meters"))
     assert found == pytest.approx({0: 0, 1: 0, 2: 200, 4: 399, 6: math.hypot(200, 200)})
 
 

@@ -59,21 +59,18 @@ class PolygonIndex:
 
     def matches(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
         """One row per point and polygon piece that holds its `latitude` and `longitude`."""
-        candidates = lookup_join(self._with_cell(points), self.cells, _CELL, "inner")
-        return candidates.where(self._holds(include_outline)).select(*points.columns, self.key)
+        return self._candidates(points, "inner").where(self._holds(include_outline)).select(*points.columns, self.key)
 
     def locate(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
         """The distinct rows of `points`, each with the smallest key that holds it, or null."""
-        candidates = lookup_join(self._with_cell(points), self.cells, _CELL, "left")
         holder = F.when(self._holds(include_outline), F.col(self.key))
-        tested = candidates.select(*points.columns, holder.alias(self.key))
+        tested = self._candidates(points, "left").select(*points.columns, holder.alias(self.key))
         return tested.groupBy(*points.columns).agg(F.min(self.key).alias(self.key))
 
-    def _with_cell(self, points: DataFrame) -> DataFrame:
+    def _candidates(self, points: DataFrame, how: str) -> DataFrame:
         axes = zip(_CELL, ("latitude", "longitude"))
-        return points.withColumns(
-            {name: F.when(on_globe(), F.expr(f"floor({axis} * {self.per_degree})")) for name, axis in axes}
-        )
+        cell = {name: F.when(on_globe(), F.expr(f"floor({axis} * {self.per_degree})")) for name, axis in axes}
+        return lookup_join(points.withColumns(cell), self.cells, _CELL, how, sized_like=self.cells)
 
     def _holds(self, include_outline: bool) -> Column:
         side = "(e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1)"

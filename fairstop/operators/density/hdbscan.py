@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fairstop.functions.geometry import EARTH_RADIUS_METERS, METERS_PER_DEGREE
 from fairstop.functions.grid import CELL, POINT_BOUNDS, Grid
 from fairstop.operators.density.forest import LINK_SCHEMA, tile_links
-from fairstop.operators.density.hierarchy import LINKS_PER_TASK, NOISE, select_clusters
+from fairstop.operators.density.hierarchy import LINKS_PER_TASK, select_clusters
+from fairstop.operators.density.merging import NOISE
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import shuffle_partitions
 from fairstop.sources.scratch import materialize
@@ -43,7 +44,7 @@ def hdbscan(
     tile_meters = _TILE_REACHES * max_meters
     links = _spanning_links(places.where("place = site"), Grid(tile_meters), min_samples, min_cluster_size, max_meters)
     first_bits = math.ceil(math.log2(tile_meters / METERS_PER_DEGREE * _STEPS_PER_DEGREE))
-    regions = [_region_mask(bits) for bits in range(first_bits, 32, 2)]
+    regions = [_region_mask(bits) for bits in range(first_bits, 32, 4)]
     clusters = select_clusters(links, regions, min_cluster_size, links_per_task)
     by_place = lookup_join(places, clusters, "site", "inner", sized_like=places).select("place", "cluster_id")
     labelled = lookup_join(placed, by_place, "place", sized_like=places)

@@ -2,71 +2,46 @@
 
 Links are merged from short to long within map regions. A group stops growing in its region at the first
 link that leaves it, so every merge made is one of the true hierarchy. A group is then just four numbers
-(`_Group`), and the links still open go on to larger regions. A region with more open links than a task
+(see `merging`), and the links still open go on to larger regions. A region with more open links than a task
 should hold takes its shortest ones, and the others wait for the next pass.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairstop.operators.density.merging import ENDS, NOISE, OUTCOME_SCHEMA, STATE, merge_region
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.ranking import distribution
+from fairstop.operators.sizing import shuffle_partitions
 from fairstop.sources.scratch import materialize, materialize_measured
 
-NOISE = -1
 LINKS_PER_TASK = 500_000
 
-_ENDS = ("src", "dst")
-_STATE = ("size", "level", "stability", "inherited")
-_OUTCOME_SCHEMA = (
-    "site long, cluster long, closed_at double, joined_at double, "
-    "label long, size long, level double, stability double, inherited double"
-)
-
-
-class _Group(NamedTuple):
-    """Linked sites as of the link length `level`, named `label` after one of them.
-
-    `stability` is that of the cluster the group is now, and `inherited` the best total of the clusters it
-    was merged from.
-    """
-
-    label: int
-    size: int
-    level: float
-    stability: float
-    inherited: float
-
-    @property
-    def worth(self) -> float:
-        """Positive once the group has been a cluster for more than an instant, so equal links act together."""
-        return max(self.stability, self.inherited)
-
-    def aged(self, level: float, min_size: int) -> _Group:
-        gained = self.size * (1 / self.level - 1 / level) if self.size >= min_size else 0.0
-        return _Group(self.label, self.size, level, self.stability + gained, self.inherited)
-
 
 def select_clusters(links: DataFrame, region_masks: Sequence[int], min_size: int, links_per_task: int) -> DataFrame:
-    """The `cluster_id` of every linked `site`. Pass n works in the regions `site & region_masks[n]`."""
-    fresh = {f"{end}_{name}": F.lit(0.0) for end in _ENDS for name in ("stability", "inherited")}
+    """The `cluster_id` of every linked `site`. A site's regions, small to large, are `site & mask`."""
+    fresh = {f"{end}_{name}": F.lit(0.0) for end in ENDS for name in ("stability", "inherited")}
     links, left = materialize_measured(links.withColumns(fresh), links=F.count("*"))
-    passes = []
+    masks, passes = iter(region_masks), []
+    mask = next(masks, 0)
     while left["links"] or not passes:
-        fits_one_task = left["links"] <= links_per_task
-        whole_map = len(passes) >= len(region_masks) or (len(passes) > 0 and fits_one_task)
-        mask = 0 if whole_map else region_masks[len(passes)]
-        passes.append(_merge_in_regions(links, mask, min_size, None if fits_one_task else links_per_task, len(passes)))
-        if whole_map and fits_one_task:
+        before = left["links"]
+        dealt = links.selectExpr("*", f"explode(array_distinct(array(src & {mask}, dst & {mask}))) AS region")
+        oversized = dealt.groupBy("region").count().where(F.col("count") > links_per_task)
+        crowded = before > links_per_task and not oversized.isEmpty()
+        merged = _merge(_shortest(dealt, links_per_task, len(passes)) if crowded else dealt, mask, min_size)
+        passes.append(_with_waiting_sites(merged, links) if crowded else merged)
+        if mask == 0 and not crowded:
             break
         links, left = materialize_measured(_open_links(links, passes[-1]), links=F.count("*"))
+        if left["links"] <= links_per_task:
+            mask = 0
+        elif not crowded or before - left["links"] < links_per_task / 2:
+            mask = next(masks, 0)
     # A point that arrives by the very link that ends a cluster was never part of it.
     cluster = f"""CASE WHEN size >= {min_size} AND inherited = 0 THEN label
                        WHEN closed_at > joined_at THEN cluster
@@ -74,76 +49,31 @@ def select_clusters(links: DataFrame, region_masks: Sequence[int], min_size: int
     return _final_outcomes(passes).selectExpr("site", f"{cluster} AS cluster_id")
 
 
-def _merge_in_regions(links: DataFrame, mask: int, min_size: int, limit: int | None, seed: int) -> DataFrame:
-    """One pass: the outcome of every site that is an end of `links`."""
-    dealt = links.selectExpr("*", f"explode(array_distinct(array(src & {mask}, dst & {mask}))) AS region")
-    crowded = limit is not None and not dealt.groupBy("region").count().where(F.col("count") > limit).isEmpty()
-    if crowded:
-        ranks = distribution(dealt, F.col("meters"), ["region"]).withColumnRenamed("value", "meters")
-        ranked = lookup_join(dealt, ranks, ["region", "meters"], "inner")
-        dealt = ranked.where(f"below + pmod(xxhash64(src, dst, {seed}), ties) < {limit}").select(dealt.columns)
-    by_region = dealt.groupBy("region")
-    merged = materialize(by_region.applyInPandas(lambda rows: _merge_region(rows, mask, min_size), _OUTCOME_SCHEMA))
-    if not crowded:
-        return merged
-    src, dst = (
-        links.selectExpr(end, f"{NOISE}L", "0D", "0D", end, *(f"{end}_{name}" for name in _STATE)) for end in _ENDS
-    )
-    waiting = src.union(dst).toDF(*merged.columns).distinct().join(merged, "site", "left_anti")
-    return materialize(merged.union(waiting))
+def _merge(dealt: DataFrame, mask: int, min_size: int) -> DataFrame:
+    by_region = dealt.repartition(shuffle_partitions(dealt), "region").groupBy("region")
+    return materialize(by_region.applyInPandas(lambda links: merge_region(links, mask, min_size), OUTCOME_SCHEMA))
+
 
+def _shortest(dealt: DataFrame, limit: int, seed: int) -> DataFrame:
+    """About `limit` links per region, none longer than one that is left to wait."""
+    ranks = distribution(dealt, F.col("meters"), ["region"]).withColumnRenamed("value", "meters")
+    ranked = lookup_join(dealt, ranks.where(F.col("below") < limit), ["region", "meters"], "inner")
+    return ranked.where(f"below + pmod(xxhash64(src, dst, {seed}), ties) < {limit}").select(dealt.columns)
 
-def _merge_region(links: pd.DataFrame, mask: int, min_size: int) -> pd.DataFrame:
-    """Merge what can be merged in one region.
-
-    Each of its sites gets the group it ends up in, the last `cluster` on its way there that beat its own
-    children, the level at which that one closed, and the last level at which the site's side was no cluster.
-    """
-    links = links.sort_values(["meters", "src", "dst"])
-    ends = pd.concat(links[[end, *(f"{end}_{x}" for x in _STATE)]].set_axis(_Group._fields, axis=1) for end in _ENDS)
-    numbers, sites = pd.factorize(ends["label"])
-    groups = [_Group(*row) for row in ends.drop_duplicates("label").itertuples(index=False, name=None)]
-    own = (sites.to_numpy() & mask) == links["region"].iloc[0]
-    grows_until = [math.inf if inside else 0.0 for inside in own]
-    top, steps = list(range(len(groups))), []
-
-    def find(part: int) -> int:
-        while top[part] != part:
-            top[part] = top[top[part]]
-            part = top[part]
-        return part
-
-    for src, dst, level in zip(*numbers.reshape(2, -1).tolist(), links["meters"].tolist()):
-        a, b = find(src), find(dst)
-        limit = min(grows_until[a], grows_until[b])
-        if a != b and level > limit:
-            grows_until[a], grows_until[b] = min(grows_until[a], level), min(grows_until[b], level)
-        elif a != b:
-            x, y = groups[a].aged(level, min_size), groups[b].aged(level, min_size)
-            split = x.worth > 0 and y.worth > 0
-            for part, side in ((a, x), (b, y)):
-                selected = (side.label, level) if split and side.stability >= side.inherited else (NOISE, 0.0)
-                steps.append((part, len(groups), selected, 0.0 if side.worth > 0 else level))
-            totals = (0.0, x.worth + y.worth) if split else (x.stability + y.stability, x.inherited + y.inherited)
-            top[a] = top[b] = len(groups)
-            top.append(len(groups))
-            grows_until.append(limit)
-            groups.append(_Group(min(x.label, y.label), x.size + y.size, level, *totals))
-
-    fates = [(NOISE, 0.0, 0.0)] * len(groups)
-    for part, parent, selected, joined_at in reversed(steps):
-        *later, joined_later = fates[parent]
-        fates[part] = (*(selected if later[0] == NOISE else later), max(joined_at, joined_later))
-    rows = [(groups[part].label, *fates[part], *groups[find(part)]) for part in own.nonzero()[0].tolist()]
-    return pd.DataFrame(rows, columns=["site", "cluster", "closed_at", "joined_at", *_Group._fields])
+
+def _with_waiting_sites(merged: DataFrame, links: DataFrame) -> DataFrame:
+    """Add an unchanged outcome for each site all of whose links had to wait."""
+    src, dst = (links.selectExpr(end, f"{NOISE}L", "0D", "0D", end, *(f"{end}_{x}" for x in STATE)) for end in ENDS)
+    waiting = src.union(dst).toDF(*merged.columns).distinct().join(merged, "site", "left_anti")
+    return materialize(merged.union(waiting))
 
 
 def _open_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The links between different groups, with the groups as their new ends."""
-    links = links.select(*_ENDS, "meters")
-    for end in _ENDS:
-        state = outcomes.selectExpr(f"site AS {end}", "label", *(f"{name} AS {end}_{name}" for name in _STATE))
-        links = lookup_join(links, state, end, "inner").drop(end).withColumnRenamed("label", end)
+    links = links.select(*ENDS, "meters")
+    for end in ENDS:
+        state = outcomes.selectExpr(f"site AS {end}", "label", *(f"{name} AS {end}_{name}" for name in STATE))
+        links = lookup_join(links, state, end, "inner", sized_like=outcomes).drop(end).withColumnRenamed("label", end)
     return links.where("src != dst")
 
 

@@ -18,7 +18,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def relabel(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their `label` in `groups`, which has one row per `node`."""
     for end in ("src", "dst"):
-        labelled = lookup_join(edges, groups.selectExpr(f"node AS {end}", "label"), end, "inner")
+        labelled = lookup_join(edges, groups.selectExpr(f"node AS {end}", "label"), end, "inner", sized_like=groups)
         edges = labelled.drop(end).withColumnRenamed("label", end)
     return edges
 

@@ -29,9 +29,9 @@ def pagerank(
         nodes=F.count("*"),
         hubs=F.expr("count_if(shards > 1)"),
     )
-    ends = lookup_join(arcs, nodes.selectExpr("src AS dst", "id AS to"), "dst", "inner")
+    ends = lookup_join(arcs, nodes.selectExpr("src AS dst", "id AS to"), "dst", "inner", sized_like=nodes)
     outgoing = materialize(
-        lookup_join(ends, nodes, "src", "inner")
+        lookup_join(ends, nodes, "src", "inner", sized_like=nodes)
         .groupBy("id", F.expr("pmod(xxhash64(dst), shards) AS shard"))
         .agg(F.expr("collect_list(struct(to, weight / strength AS share)) AS arcs"))
         # An arc without a share leads back to the node and carries its own state through a step.

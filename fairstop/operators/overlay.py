@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import ring_edges
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import spread
 from fairstop.session import run_together
 from fairstop.sources.scratch import materialize
 
@@ -35,8 +36,9 @@ def area_shares(
         lambda: materialize(_strips(right, right_key, per_degree)),
     )
     theirs = theirs.selectExpr("strip", "row", right_key, "edges AS other_edges", "first_row AS other_first_row")
+    met = lookup_join(spread(ours), theirs, ["strip", "row"], "inner", sized_like=theirs)
     # Two strips may share several rows; the first shared row stands for them all.
-    met = lookup_join(ours, theirs, ["strip", "row"], "inner").where("row = greatest(first_row, other_first_row)")
+    met = met.where("row = greatest(first_row, other_first_row)")
     pair = [left_key, right_key, "area"]
     spans = (
         met.selectExpr(*pair, "south", "other_edges", "explode(edges) AS a")

@@ -45,7 +45,8 @@ class PlaceIndex:
 
     def pairs(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """One row per point and place in reach that agree in the columns `on`, with their distance in `meters`."""
-        candidates = lookup_join(self.grid.with_cell(spread(points)), self.cells, [*CELL, *on], "inner")
+        placed = self.grid.with_cell(spread(points))
+        candidates = lookup_join(placed, self.cells, [*CELL, *on], "inner", sized_like=self.cells)
         reach = f"{self.meters / METERS_PER_DEGREE + 1e-9}D"
         near = candidates.withColumn("_shrink", F.expr("cos(radians(latitude))")).where(
             f"""greatest(min_lat - latitude, latitude - max_lat) <= {reach}

@@ -38,14 +38,17 @@ def tract_indicators(acs: DataFrame) -> DataFrame:
     return acs.withColumns({"median_income": income, **shares})
 
 
-def with_dependency(tracts: DataFrame, area_median_income: float) -> DataFrame:
-    """Add `transit_dependent`: more carless than the median tract, with low income and high housing costs.
+def with_dependency(tracts: DataFrame, area_median_income: float, carless_cutoff: float | None = None) -> DataFrame:
+    """Add `transit_dependent`: many carless households, low income and high housing costs.
 
-    It is false as soon as one known value fails, and null if unknown values leave it open.
+    "Many" is above `carless_cutoff` percent, by default the median tract's share. The flag is false as soon
+    as one known value fails, and null if unknown values leave it open.
     """
+    if carless_cutoff is None:
+        carless_cutoff = exact_median(tracts, "zero_vehicle_pct")
     return tracts.withColumn(
         "transit_dependent",
-        (F.col("zero_vehicle_pct") > exact_median(tracts, "zero_vehicle_pct"))
+        (F.col("zero_vehicle_pct") > carless_cutoff)
         & (F.col("median_income") < area_median_income * LOW_INCOME_PCT / 100)
         & (F.col("housing_cost_burden_pct") > HIGH_BURDEN_PCT),
     )

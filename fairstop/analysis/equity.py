@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairstop.analysis.access import SCORE_DECIMALS, is_low
+from fairstop.analysis.access import SCORE_DECIMALS, is_low, located
+from fairstop.functions.geometry import bounds, point_of, vertices, with_geometry
+from fairstop.operators.containment import PolygonIndex
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.proximity import PlaceIndex
 from fairstop.operators.ranking import distribution, gini_of_distribution, median_of_distribution
+from fairstop.operators.sizing import spread
+from fairstop.sources.scratch import materialize
 
 THRESHOLD_PERCENTS = range(0, 101, 5)
+# About one probe every 100 m.
+PROBES_PER_DEGREE = 1024
 
 
 def stop_dependency(stop_tracts: DataFrame, tracts: DataFrame) -> DataFrame:
@@ -120,6 +127,38 @@ def redesign_impact(changes: DataFrame, dependency: DataFrame) -> DataFrame:
     )
 
 
+def walk_coverage(
+    tracts: DataFrame, tract_index: PolygonIndex, stops: DataFrame, meters: float, per_degree: int = PROBES_PER_DEGREE
+) -> DataFrame:
+    """The share of each tract's land within `meters` of one of `stops`, and the carless households beyond it.
+
+    Land is probed on a regular lattice, and households are taken to be spread evenly. A tract without a
+    shape, or too small to hold a probe, has nulls.
+    """
+
+    def lattice(low: str, high: str) -> Column:
+        return F.explode(F.expr(f"sequence(floor({low} * {per_degree}), floor({high} * {per_degree}))"))
+
+    boxes = with_geometry(spread(tracts.select("tract_id", "geometry"))).withColumns(bounds(vertices()))
+    grid = boxes.withColumn("y", lattice("min_lat", "max_lat")).withColumn("x", lattice("min_lon", "max_lon"))
+    tried = grid.selectExpr(
+        "tract_id AS owner", f"(y + 0.5D) / {per_degree} AS latitude", f"(x + 0.5D) / {per_degree} AS longitude"
+    )
+    probes = materialize(tract_index.matches(tried, include_outline=True).where("owner = tract_id").drop("owner"))
+    sites = PlaceIndex.build(located(stops).select(point_of().alias("point")).distinct(), meters)
+    reached = sites.pairs(probes).drop("meters").distinct().groupBy("tract_id").agg(F.count("*").alias("reached"))
+    return (
+        tracts.join(probes.groupBy("tract_id").count(), "tract_id", "left")
+        .join(reached, "tract_id", "left")
+        .selectExpr(
+            "tract_id",
+            "transit_dependent",
+            "coalesce(reached, 0) / count AS covered_share",
+            "(1 - covered_share) * zero_vehicle_households AS carless_households_beyond_walk",
+        )
+    )
+
+
 def _dependency() -> Column:
     group = "CASE transit_dependent WHEN true THEN 'dependent' WHEN false THEN 'not_dependent' ELSE 'unknown' END"
     return F.expr(group).alias("dependency")

@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstop.analysis.positions import active_routes, on_active_routes, on_days
+from fairstop.analysis.service import follows_closely
 from fairstop.analysis.sightings import with_slot
 from fairstop.analysis.validation import VALUE_RULES
+from fairstop.functions.geometry import has_fix
 from fairstop.functions.slot_sets import SLOTS_PER_MASK, merge_masks, unbroken_spans, with_slot_bit
-from fairstop.functions.slots import SLOTS_PER_DAY, slot_of, slot_start
+from fairstop.functions.slots import SLOT_MINUTES, SLOTS_PER_DAY, slot_hour, slot_of, slot_start
 from fairstop.functions.values import pass_or_fail
+from fairstop.operators.sequences import Sequences
 from fairstop.sources.scratch import materialize
 from fairstop.sources.siri import parse_responses
 
 MAX_GAP_SLOTS = 2
 LATE_AFTER_MINUTES = 30
+FROZEN_AFTER_MINUTES = 60
 
 
 def check_row_count(positions: DataFrame, routes: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -135,6 +139,30 @@ def sweep_health(responses: DataFrame, routes: DataFrame, late_minutes: int = LA
     )
 
 
+def frozen_buses(positions: DataFrame, min_minutes: int = FROZEN_AFTER_MINUTES) -> DataFrame:
+    """Spells of `min_minutes` or more in which a bus keeps reporting exactly the same coordinates.
+
+    A parked bus still jitters, so these are stuck receivers, and their sightings overstate one stop's service.
+    """
+
+    def stuck(previous: Column, current: Column) -> Column:
+        same_spot = (previous["latitude"] == current["latitude"]) & (previous["longitude"] == current["longitude"])
+        return same_spot & follows_closely(previous, current)
+
+    fixes = with_slot(positions.where(F.col("vehicle_id").isNotNull() & has_fix()))
+    fields = ["collected_at", "position_id", "slot", "route_id", "latitude", "longitude"]
+    spells = Sequences.of(fixes, ["vehicle_id"], fields, slot_hour(F.col("slot"))).runs(stuck)
+    return spells.where(F.expr("last.slot - first.slot") * SLOT_MINUTES >= min_minutes).selectExpr(
+        "vehicle_id",
+        "first.collected_at AS started_at",
+        "last.collected_at AS ended_at",
+        "first.route_id",
+        "first.latitude",
+        "first.longitude",
+        "size AS position_count",
+    )
+
+
 def _log_rows(found: DataFrame, max_gap_slots: int) -> DataFrame:
     """Turn each scope's `early` and `late` slot masks of a day, and its `bad` rows, into checks."""
 

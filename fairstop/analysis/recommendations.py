@@ -41,14 +41,14 @@ def frequency_needs(route_tiers: DataFrame, stop_routes: DataFrame, dependency:
     return route_tiers.where("service_quality_tier = 'Low'").drop("service_quality_tier").join(counts, "route_id")
 
 
-def coverage_gaps(tracts: DataFrame, stop_tracts: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Category 2: mapped, transit-dependent tracts in which no stop sees a bus."""
+def coverage_gaps(tracts: DataFrame, stop_tracts: DataFrame, frequencies: DataFrame, min_stops: int = 1) -> DataFrame:
+    """Category 2: mapped, transit-dependent tracts in which fewer than `min_stops` stops see a bus."""
     stops = frequencies.join(stop_tracts, "stop_id").groupBy("tract_id")
-    service = stops.agg(F.count("*").alias("stop_count"), F.sum("sightings").alias("sightings"))
+    service = stops.agg(F.count("*").alias("stop_count"), F.expr("count_if(sightings > 0) AS in_service"))
     return (
         tracts.where("transit_dependent AND geometry IS NOT NULL")
         .join(service, "tract_id", "left")
-        .where("coalesce(sightings, 0) = 0")
+        .where(F.expr("coalesce(in_service, 0)") < min_stops)
         .selectExpr("tract_id", "coalesce(stop_count, 0) AS stop_count", "zero_vehicle_households")
     )
 

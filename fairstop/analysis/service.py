@@ -132,6 +132,21 @@ def scheduled_vs_observed(calls: DataFrame, positions: DataFrame) -> DataFrame:
     return scheduled.join(observed, pair, "full").withColumn("status", F.expr(status)).fillna(0)
 
 
+def bunching(positions: DataFrame) -> DataFrame:
+    """Per route: the share of sightings in which another of its buses heads the same way for the same stop."""
+    approach = approaches(positions).groupBy("route_id", "direction_ref", "stop_id", "slot")
+    return (
+        approach.agg(F.count_distinct("vehicle_id").alias("buses"))
+        .groupBy("route_id")
+        .agg(
+            F.sum("buses").alias("sightings"),
+            F.expr("sum(if(buses > 1, buses, 0)) AS bunched_sightings"),
+            F.max("buses").alias("largest_bunch"),
+        )
+        .withColumn("bunched_share", F.expr("bunched_sightings / sightings"))
+    )
+
+
 def follows_closely(previous: Column, current: Column, max_pause_minutes: int = MAX_PAUSE_MINUTES) -> Column:
     """Whether the slots of two rows start at most `max_pause_minutes` apart."""
     return (current["slot"] - previous["slot"]) * SLOT_MINUTES <= max_pause_minutes

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import on_globe, point_of, with_geometry
@@ -58,12 +58,44 @@ def merge_route_editions(stored: DataFrame, edition: DataFrame) -> DataFrame:
 def scheduled_calls(
     feed_routes: DataFrame, trips: DataFrame, stop_times: DataFrame, selection: RouteSelection
 ) -> DataFrame:
-    """The distinct (`route_id`, `trip_id`, `stop_id`) of the studied routes. Ids match across feeds."""
-    routes = select_routes(feed_routes, selection).select("timetable_id", "route_id").distinct()
-    runs = trips.selectExpr("trip_id", "route_id AS timetable_id").distinct()
-    studied = lookup_join(runs, routes, "timetable_id", "inner").select("trip_id", "route_id")
-    calls = _complete_calls(stop_times).select("trip_id", "stop_id").distinct()
-    return lookup_join(calls, studied, "trip_id", "inner", sized_like=trips)
+    """The distinct (`route_id`, `trip_id`, `stop_id`) of the studied routes."""
+    scope = ["feed_rank"] if selection.scope_by_feed else []
+    routes = select_routes(feed_routes, selection).select("timetable_id", "route_id", *scope).distinct()
+    runs = trips.selectExpr("trip_id", "route_id AS timetable_id", *scope).distinct()
+    studied = lookup_join(runs, routes, ["timetable_id", *scope], "inner").drop("timetable_id")
+    calls = _complete_calls(stop_times).select("trip_id", "stop_id", *scope).distinct()
+    return lookup_join(calls, studied, ["trip_id", *scope], "inner")
+
+
+def scheduled_headways(
+    feed_routes: DataFrame, trips: DataFrame, stop_times: DataFrame, selection: RouteSelection
+) -> DataFrame:
+    """Planned departures, span of service and waits, per route, direction, stop and service day.
+
+    Times mean something only within their feed, so ids are matched there. Hours may pass 24. Departures are
+    made distinct first, so a window holds at most one row per second of the day.
+    """
+    routes = select_routes(feed_routes, selection).select("feed_rank", "timetable_id", "route_id").distinct()
+    runs = trips.selectExpr("feed_rank", "trip_id", "route_id AS timetable_id", "direction_id", "service_id")
+    studied = lookup_join(runs.distinct(), routes, ["feed_rank", "timetable_id"], "inner")
+    timed = _complete_calls(stop_times).where(F.col("departure_time").rlike(r"^ *\d{1,2}:[0-5]\d:[0-5]\d *$"))
+    second = " + ".join(f"{60 ** (3 - n)} * try_cast(split_part(departure_time, ':', {n}) AS int)" for n in (1, 2, 3))
+    calls = timed.selectExpr("feed_rank", "trip_id", "stop_id", f"{second} AS second").distinct()
+    line = ["route_id", "direction_id", "stop_id", "service_id"]
+    wait = (F.col("second") - F.lag("second").over(Window.partitionBy(line).orderBy("second"))) / 60
+    return (
+        lookup_join(calls, studied, ["feed_rank", "trip_id"], "inner")
+        .select(*line, "second")
+        .distinct()
+        .withColumn("wait", wait)
+        .groupBy(line)
+        .agg(
+            F.count("*").alias("departures"),
+            F.expr("(max(second) - min(second)) / 3600 AS span_hours"),
+            F.avg("wait").alias("mean_headway_minutes"),
+            F.max("wait").alias("max_headway_minutes"),
+        )
+    )
 
 
 def stop_routes(
@@ -82,7 +114,7 @@ def stop_routes_by_feed(
     studied = lookup_join(runs, routes.distinct(), "timetable_id", "inner").drop("timetable_id")
     calls = _complete_calls(stop_times).select("trip_id", "stop_id", "feed_rank").distinct()
     return (
-        lookup_join(calls, studied, "trip_id", "inner", sized_like=trips)
+        lookup_join(calls, studied, "trip_id", "inner")
         .groupBy("stop_id", "route_id")
         .agg(F.expr("bool_or(route_feed = trip_feed AND trip_feed = feed_rank) AS within_feed"))
     )

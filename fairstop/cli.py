@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +33,7 @@ STREAMS = {
     "positions": (position_streams.start_collection, "vehicle_responses", "routes"),
     "latest-positions": (position_streams.start_latest_positions, "vehicle_positions", None),
     "route-activity": (service_streams.start_route_activity, "vehicle_positions", None),
+    "closed-slots": (service_streams.start_closed_slots, "vehicle_positions", None),
     "stop-frequency": (service_streams.start_stop_frequency, "vehicle_responses", "routes"),
     "neighborhood-service": (service_streams.start_neighborhood_service, "vehicle_positions", "ntas"),
     "gap-alerts": (monitoring_streams.start_gap_alerts, "vehicle_positions", "routes"),
@@ -44,6 +44,7 @@ OPTIONS = {
     "feeds": {"nargs": "+", "help": "GTFS feed folders; earlier feeds win"},
     "pattern": {"default": DEFAULTS.routes.pattern, "help": "regular expression that studied route ids start with"},
     "exclude": {"nargs": "*", "default": DEFAULTS.routes.excluded, "help": "route ids to leave out"},
+    "scope_by_feed": {"action": "store_true", "help": "match ids only within their own feed"},
     "study_area": {"default": DEFAULTS.study_area, "help": "name of the studied borough"},
     "boundaries": {"help": "GeoJSON of the boroughs"},
     "ntas": {"help": "GeoJSON of the neighbourhoods"},
@@ -68,6 +69,9 @@ OPTIONS = {
     "service_type": {"help": "a single type of essential service"},
     "category": {"type": int, "help": "a single category, 1 to 5"},
     "min_weight": {"type": int, "help": "transitions that make an edge regular"},
+    "min_minutes": {"type": int, "help": "shortest spell to report"},
+    "min_stops": {"type": int, "help": "stops with service that a tract needs"},
+    "top": {"type": int, "help": "only this priority and the more pressing ones"},
     "k": {"type": int, "help": "number of groups"},
 }
 
@@ -87,8 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     stop_files = ["feeds", "boundaries", "stop_routes_target", "target"]
     _add(commands, "load-routes", _load_routes, ["feeds", "target"], selection)
     _add(commands, "merge-routes", _merge_routes, ["feeds", "target"], selection)
-    _add(commands, "load-stop-routes", _load_stop_routes, ["feeds", "target"], selection)
-    _add(commands, "load-stops", _load_stops, stop_files, ["study_area", *selection])
+    _add(commands, "load-stop-routes", _load_stop_routes, ["feeds", "target"], [*selection, "scope_by_feed"])
+    _add(commands, "load-stops", _load_stops, stop_files, ["study_area", *selection, "scope_by_feed"])
     _add(commands, "load-map-layers", _load_map_layers, ["boundaries", "ntas", "tracts", "target"])
     _add(commands, "collect", _collect, ["responses", "routes", "out_dir"])
     _add(commands, "backfill", _backfill, ["responses", "routes", "out_dir"])
@@ -196,7 +200,7 @@ def _own_parameters(plan: Callable) -> list[str]:
 
 
 def _selection(args: argparse.Namespace) -> RouteSelection:
-    return replace(DEFAULTS.routes, pattern=args.pattern, excluded=tuple(args.exclude))
+    return RouteSelection(args.pattern, tuple(args.exclude), scope_by_feed=getattr(args, "scope_by_feed", False))
 
 
 def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

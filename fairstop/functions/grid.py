@@ -28,7 +28,7 @@ class Grid:
     def with_cell(self, points: DataFrame, names: list[str] = CELL) -> DataFrame:
         """Add the row and column of the cell that holds each `latitude` and `longitude`."""
         row, column = names
-        wrapped = f"pmod({self._column('longitude', row)}, {self._width(row)})"
+        wrapped = f"int(pmod({self._column('longitude', row)}, {self._width(row)}))"
         return points.withColumn(row, F.expr(self._row("latitude"))).withColumn(column, F.expr(wrapped))
 
     def explode_cells(self, boxes: DataFrame, reach_meters: float, box: tuple[str, ...] = BOX_BOUNDS) -> DataFrame:
@@ -44,7 +44,7 @@ class Grid:
         return (
             boxes.withColumn("cell_y", F.explode(F.expr(rows)))
             .withColumn("cell_x", F.explode(F.expr(f"sequence({first}, least({last}, {first} + {width} - 1))")))
-            .withColumn("cell_x", F.expr(f"pmod(cell_x, {width})"))
+            .withColumn("cell_x", F.expr(f"int(pmod(cell_x, {width}))"))
         )
 
     @property
@@ -52,7 +52,7 @@ class Grid:
         return math.ceil(180 * METERS_PER_DEGREE / self.meters)
 
     def _row(self, latitude: str) -> str:
-        return f"greatest(0, least({self._rows - 1}, floor(({latitude} + 90) / 180 * {self._rows})))"
+        return f"int(greatest(0, least({self._rows - 1}, floor(({latitude} + 90) / 180 * {self._rows}))))"
 
     def _width(self, row: str) -> str:
         return f"greatest(1, floor({2 * self._rows} * sin(pi() * ({row} + 0.5D) / {self._rows})))"

@@ -6,6 +6,7 @@ only the edges that touch it. A point's cost therefore does not depend on how de
 The test counts the edges crossed by a ray going east. Edges east of the cell are not stored. Instead the
 cell knows how many of them cross its floor. Between the floor and the point, that count changes parity
 only where the outline leaves the stored edges, that is, at each of their ends lying east of the cell.
+Those ends are stored as *walls*: upright edges, far to the east, that the ray crosses like any other.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairstop.functions.geometry import on_globe, ring_edges
+from fairstop.functions.geometry import on_globe
 from fairstop.operators.joins import lookup_join
 from fairstop.sources.scratch import materialize
 
@@ -23,6 +24,7 @@ from fairstop.sources.scratch import materialize
 CELLS_PER_DEGREE = 512
 
 _CELL = ["_cell_y", "_cell_x"]
+_BEYOND = "1000D"
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,9 @@ class PolygonIndex:
         outline = (
             _edges_by_cell(shapes, key, per_degree)
             .repartition(*band)
+            .transform(_with_walls, per_degree)
             .groupBy(*band, "_cell_x")
-            .agg(F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"), F.count_if("crosses_floor").alias("flips"))
+            .agg(F.expr("collect_list(edge) AS edges"), F.count_if("crosses_floor").alias("flips"))
         )
         westward = Window.partitionBy(*band).orderBy(F.desc("_cell_x"))
         swept = outline.withColumns(
@@ -49,45 +52,38 @@ class PolygonIndex:
         )
         filled = swept.selectExpr("*", "explode(sequence(if(crossed % 2 = 1, next_x + 1, _cell_x), _cell_x)) AS x")
         cells = filled.selectExpr(
-            "_cell_y",
-            "x AS _cell_x",
+            "int(_cell_y) AS _cell_y",
+            "int(x) AS _cell_x",
             key,
-            "int(if(x = _cell_x, crossed - flips, crossed) % 2) AS _parity",
+            "if(x = _cell_x, crossed - flips, crossed) % 2 = 1 AS _parity",
             "if(x = _cell_x, edges, array()) AS _edges",
         )
         return cls(materialize(cells), key, per_degree)
 
     def matches(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
         """One row per point and polygon piece that holds its `latitude` and `longitude`."""
-        return self._candidates(points, "inner").where(self._holds(include_outline)).select(*points.columns, self.key)
+        return self._join(points, include_outline, "inner")
 
     def locate(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
         """The distinct rows of `points`, each with the smallest key that holds it, or null."""
-        holder = F.when(self._holds(include_outline), F.col(self.key))
-        tested = self._candidates(points, "left").select(*points.columns, holder.alias(self.key))
-        return tested.groupBy(*points.columns).agg(F.min(self.key).alias(self.key))
+        return self._join(points, include_outline, "left").groupBy(*points.columns).agg(F.min(self.key).alias(self.key))
 
-    def _candidates(self, points: DataFrame, how: str) -> DataFrame:
+    def _join(self, points: DataFrame, include_outline: bool, how: str) -> DataFrame:
         axes = zip(_CELL, ("latitude", "longitude"))
-        cell = {name: F.when(on_globe(), F.expr(f"floor({axis} * {self.per_degree})")) for name, axis in axes}
-        return lookup_join(points.withColumns(cell), self.cells, _CELL, how, sized_like=self.cells)
-
-    def _holds(self, include_outline: bool) -> Column:
-        side = "(e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1)"
-        on_edge = f"""latitude >= e.y1 AND latitude <= e.y2
-                      AND longitude >= least(e.x1, e.x2) AND longitude <= greatest(e.x1, e.x2) AND {side} = 0"""
-        crossed = f"latitude >= e.y1 AND latitude < e.y2 AND {side} > 0"
-        leaves = (
-            f"e.x{end} * {self.per_degree} >= _cell_x + 1"
-            f" AND e.y{end} <= latitude AND e.y{end} * {self.per_degree} > _cell_y"
-            for end in (1, 2)
-        )
-        flips = " + ".join(f"int({condition})" for condition in (crossed, *leaves))
-        return F.expr(
-            f"""CASE WHEN size(_edges) = 0 THEN true
-                     WHEN exists(_edges, e -> {on_edge}) THEN {include_outline}
-                     ELSE aggregate(_edges, _parity, (count, e) -> count + {flips}) % 2 = 1 END"""
-        )
+        cell = {name: F.when(on_globe(), F.expr(f"int(floor({axis} * {self.per_degree}))")) for name, axis in axes}
+        holds = _holds(include_outline)
+        joined = lookup_join(points.withColumns(cell), self.cells, _CELL, how, sized_like=self.cells, condition=holds)
+        return joined.select(*points.columns, self.key)
+
+
+def _holds(include_outline: bool) -> Column:
+    """Flip the cell's parity at every edge the ray crosses. A point on an edge turns it to null for good."""
+    side = "(e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1)"
+    step = f"""CASE WHEN latitude < e.y1 OR latitude > e.y2 THEN inside
+                    WHEN {side} > 0 THEN inside != (latitude < e.y2)
+                    WHEN longitude > greatest(e.x1, e.x2) OR longitude < least(e.x1, e.x2) OR {side} < 0 THEN inside
+               END"""
+    return F.expr(f"coalesce(aggregate(_edges, _parity, (inside, e) -> {step}), {include_outline})")
 
 
 def _edges_by_cell(shapes: DataFrame, key: str, per_degree: int) -> DataFrame:
@@ -98,15 +94,17 @@ def _edges_by_cell(shapes: DataFrame, key: str, per_degree: int) -> DataFrame:
     edges = (
         shapes.selectExpr(key, "posexplode(shape) AS (piece, rings)")
         .selectExpr(key, "piece", "explode(rings) AS ring")
-        .selectExpr(key, "piece", f"explode({ring_edges('ring')}) AS e")
+        .selectExpr(key, "piece", "ring", "posexplode(ring) AS (place, a)")
+        .selectExpr(key, "piece", "a", "ring[(place + 1) % size(ring)] AS b")
         .selectExpr(
             key,
             "piece",
-            "if(e.y1 <= e.y2, e.x1, e.x2) AS x1",
-            "least(e.y1, e.y2) AS y1",
-            "if(e.y1 <= e.y2, e.x2, e.x1) AS x2",
-            "greatest(e.y1, e.y2) AS y2",
+            "if(a[1] <= b[1], a[0], b[0]) AS x1",
+            "least(a[1], b[1]) AS y1",
+            "if(a[1] <= b[1], b[0], a[0]) AS x2",
+            "greatest(a[1], b[1]) AS y2",
         )
+        .where("x1 != x2 OR y1 != y2")
     )
 
     def x_at(y: str, if_level: str) -> str:
@@ -126,3 +124,18 @@ def _edges_by_cell(shapes: DataFrame, key: str, per_degree: int) -> DataFrame:
             "*", f"_cell_x = west AND y1 * {per_degree} <= _cell_y AND y2 * {per_degree} > _cell_y AS crosses_floor"
         )
     )
+
+
+def _with_walls(edges: DataFrame, per_degree: int) -> DataFrame:
+    """Each row's `edge`, followed by a wall if the edge ends east of the cell, above its floor and below its top."""
+    first, second = (
+        f"""if(x{end} * {per_degree} >= _cell_x + 1 AND ceil(y{end} * {per_degree}) = _cell_y + 1, y{end}, {_BEYOND})"""
+        for end in (1, 2)
+    )
+    wall = f"struct({_BEYOND} AS x1, low AS y1, {_BEYOND} AS x2, high AS y2)"
+    return (
+        edges.selectExpr("*", f"least({first}, {second}) AS low", f"greatest({first}, {second}) AS high")
+        .selectExpr("*", f"posexplode(array(struct(x1, y1, x2, y2), {wall})) AS (is_wall, edge)")
+        .where("is_wall = 0 OR low < high")
+        .withColumn("crosses_floor", F.expr("crosses_floor AND is_wall = 0"))
+    )

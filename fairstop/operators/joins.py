@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.operators.sizing import fits_broadcast
-from fairstop.sources.scratch import materialize
+from fairstop.operators.sizing import fits_broadcast, shuffle_partitions
+from fairstop.sources.scratch import materialize, materialize_measured
 
-ROWS_PER_SALT = 2_000_000
+ROWS_PER_SALT = 250_000
 SALTED_KEYS = 10_000
 
 
@@ -20,9 +20,12 @@ def lookup_join(
     keys: str | Sequence[str],
     how: str = "left",
     sized_like: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join `facts` to a `table` that has few rows per key. `how` is inner, left, left_semi or left_anti.
 
+    Rows match if their `keys` are equal and `condition`, if given, holds.
+
     A table within the session's broadcast limit is broadcast, and the facts stay where they are. Spark
     overrates the size of joined and aggregated frames, so a table that looks larger is written out and
     measured, unless `sized_like` names a written frame with the same rows. If it really is larger, both
@@ -33,12 +36,17 @@ def lookup_join(
     if sized_like is None and not fits_broadcast(table):
         table = materialize(table)
     if fits_broadcast(table if sized_like is None else sized_like):
-        return facts.join(F.broadcast(table), keys, how)
-    return salted_join(facts, table, keys, how)
+        return _join(facts, F.broadcast(table), keys, how, condition)
+    return salted_join(facts, table, keys, how, condition)
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    condition: Column | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `facts` over as many tasks as its row count calls for.
 
@@ -46,12 +54,24 @@ def salted_join(
     `SALTED_KEYS` hottest; every other key joins whole. The salt is a hash of the row, which a retried task
     reproduces, so callers fold identical rows together beforehand.
     """
-    counts = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
-    row_hash = F.xxhash64(*facts.columns)
+    crowded = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    salts = f"least(ceil(_rows / {rows_per_salt}), {4 * shuffle_partitions(facts)}) AS _salts"
+    hottest = crowded.orderBy(F.desc("_rows")).limit(SALTED_KEYS).selectExpr(*keys, salts)
+    hot, measured = materialize_measured(hottest, keys=F.count("*"))
+    if not measured["keys"]:
+        return _join(facts, table, keys, how, condition)
+    hot, row_hash = F.broadcast(hot), F.xxhash64(*facts.columns)
     # A null key matches nothing, so those rows may go to any task.
     keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     salt = F.when(keyless, row_hash).otherwise(F.pmod(row_hash, F.expr("coalesce(_salts, 1)")))
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     repeated = table.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
-    return salted.join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return _join(salted, repeated.drop("_salts"), [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return facts.join(table, keys, how)
+    renamed = {key: f"_table_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
+    return facts.join(table.withColumnsRenamed(renamed), equal & condition, how).drop(*renamed.values())

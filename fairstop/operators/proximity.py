@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_meters, ring_edges, vertices
+from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_meters, vertices
 from fairstop.functions.grid import CELL, Grid
 from fairstop.functions.values import evaluate_once
 from fairstop.operators.joins import lookup_join
@@ -38,26 +38,34 @@ class PlaceIndex:
     @classmethod
     def build(cls, places: DataFrame, meters: float) -> PlaceIndex:
         """Index `places`. Their columns other than `point` and `shape` are passed on to the pairs."""
-        grid = Grid(max(meters, 1.0))
-        outlines = F.expr(f"transform(shape, piece -> flatten(transform(piece, ring -> {ring_edges('ring')})))")
-        boxed = _with_both_kinds(places).withColumns({**bounds(vertices()), "outlines": outlines}).drop("shape")
+        grid = Grid(max(2 * meters, 1.0))
+        boxed = _with_both_kinds(places).withColumns({**bounds(vertices()), "_shape_hash": F.xxhash64("shape")})
         return cls(materialize(grid.explode_cells(boxed, meters)), places.drop("point", "shape").columns, grid, meters)
 
     def pairs(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """One row per point and place in reach that agree in the columns `on`, with their distance in `meters`."""
-        placed = self.grid.with_cell(spread(points))
-        candidates = lookup_join(placed, self.cells, [*CELL, *on], "inner", sized_like=self.cells)
+        """One row per point and place in reach that agree in the columns `on`, with their distance in `meters`.
+
+        The edges of a shape are unrolled into rows and folded again before the shuffle, which keeps all
+        arithmetic in generated code. Neither the points nor the places may have identical rows.
+        """
         reach = f"{self.meters / METERS_PER_DEGREE + 1e-9}D"
-        near = candidates.withColumn("_shrink", F.expr("cos(radians(latitude))")).where(
+        box_in_reach = F.expr(
             f"""greatest(min_lat - latitude, latitude - max_lat) <= {reach}
-                AND (outlines IS NULL OR greatest(min_lon - longitude, longitude - max_lon) * _shrink <= {reach})"""
+                AND (point IS NOT NULL OR greatest(min_lon - longitude, longitude - max_lon) * _shrink <= {reach})"""
         )
-        pairs = evaluate_once(near, "meters", _distance()).where(F.col("meters") <= self.meters)
-        return pairs.select(*points.columns, *(name for name in self.labels if name not in on), "meters")
+        placed = self.grid.with_cell(spread(points)).withColumn("_shrink", F.expr("cos(radians(latitude))"))
+        near = lookup_join(placed, self.cells, [*CELL, *on], "inner", sized_like=self.cells, condition=box_in_reach)
+        pair = [*points.columns, *(name for name in self.labels if name not in on)]
+        great_circle = great_circle_meters("latitude", "longitude", "point.lat", "point.lon")
+        to_points = near.where("point IS NOT NULL").select(*pair, great_circle.alias("meters"))
+        # Each crossing toggles the mark of its piece, so a mark remains exactly if some piece holds the point.
+        to_shape = F.expr("if(bit_xor(if(_crossed, xxhash64(_piece), 0)) != 0, 0D, min(_meters)) AS meters")
+        to_shapes = _measure_edges(near).groupBy(*pair, "_shape_hash").agg(to_shape).drop("_shape_hash")
+        return to_points.union(to_shapes).where(F.col("meters") <= self.meters)
 
 
 def nearest_within(
-    points: DataFrame, places: DataFrame, key: str, meters: float, on: Sequence[str] = (), first_meters: float = 500.0
+    points: DataFrame, places: DataFrame, key: str, meters: float, on: Sequence[str] = (), first_meters: float = 700.0
 ) -> DataFrame:
     """Give each of the distinct `points` the `key` and `meters` of its nearest place, null beyond `meters`.
 
@@ -83,17 +91,26 @@ def _with_both_kinds(places: DataFrame) -> DataFrame:
     return places.withColumns({name: F.lit(None).cast(kinds[name]) for name in kinds if name not in places.columns})
 
 
-def _distance() -> Column:
-    inside = """exists(outlines, outline -> size(filter(outline, e ->
-                  (e.y1 > latitude) != (e.y2 > latitude)
-                  AND ((e.x2 - e.x1) * (latitude - e.y1) > (e.y2 - e.y1) * (longitude - e.x1)) = (e.y2 > e.y1)
-                )) % 2 = 1)"""
-    from_point = """transform(flatten(outlines), e -> named_struct(
-                      'x1', (e.x1 - longitude) * _shrink, 'y1', e.y1 - latitude,
-                      'x2', (e.x2 - longitude) * _shrink, 'y2', e.y2 - latitude))"""
-    squared = """CASE WHEN e.x1 * (e.x2 - e.x1) + e.y1 * (e.y2 - e.y1) >= 0 THEN e.x1 * e.x1 + e.y1 * e.y1
-                      WHEN e.x2 * (e.x2 - e.x1) + e.y2 * (e.y2 - e.y1) <= 0 THEN e.x2 * e.x2 + e.y2 * e.y2
-                      ELSE pow(e.x1 * e.y2 - e.y1 * e.x2, 2) / (pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2)) END"""
-    to_edge = F.expr(f"{METERS_PER_DEGREE}D * sqrt(array_min(transform({from_point}, e -> {squared})))")
-    to_point = great_circle_meters("latitude", "longitude", "point.lat", "point.lon")
-    return F.when(F.isnull("outlines"), to_point).when(F.expr(inside), 0.0).otherwise(to_edge)
+def _measure_edges(near: DataFrame) -> DataFrame:
+    """One row per edge of a shape: its `_meters`, and whether a ray going east `_crossed` it."""
+    from_point = (
+        near.selectExpr("*", "posexplode(shape) AS (_piece, _rings)")
+        .selectExpr("*", "explode(_rings) AS _ring")
+        .selectExpr("*", "posexplode(_ring) AS (_place, _a)")
+        .selectExpr("*", "_ring[(_place + 1) % size(_ring)] AS _b")
+        .selectExpr(
+            "*",
+            "(_a[0] - longitude) * _shrink AS x1",
+            "_a[1] - latitude AS y1",
+            "(_b[0] - longitude) * _shrink AS x2",
+            "_b[1] - latitude AS y2",
+        )
+    )
+    squared = """CASE WHEN x1 * (x2 - x1) + y1 * (y2 - y1) >= 0 THEN x1 * x1 + y1 * y1
+                      WHEN x2 * (x2 - x1) + y2 * (y2 - y1) <= 0 THEN x2 * x2 + y2 * y2
+                      ELSE pow(x1 * y2 - y1 * x2, 2) / (pow(x2 - x1, 2) + pow(y2 - y1, 2)) END"""
+    return from_point.selectExpr(
+        "*",
+        f"{METERS_PER_DEGREE}D * sqrt({squared}) AS _meters",
+        "(y1 > 0) != (y2 > 0) AND (x1 * y2 > y1 * x2) = (y2 > y1) AS _crossed",
+    )

@@ -81,8 +81,9 @@ def with_tier(frame: DataFrame, value: Column, only: str | None = None) -> DataF
     return graded if only is None else graded.where(F.col("service_quality_tier") == only)
 
 
-def with_priority(frame: DataFrame, column: str) -> DataFrame:
-    """Add `priority`: 1 plus the number of rows with a larger `column`, so ties share a priority."""
+def with_priority(frame: DataFrame, column: str, top: int | None = None) -> DataFrame:
+    """Add `priority`: 1 plus the number of rows with a larger `column`. Keep only those up to `top` if asked."""
     frame = materialize(frame)
     ranks = distribution(frame, F.col(column)).selectExpr(f"value AS {column}", "total - below - ties + 1 AS priority")
-    return lookup_join(frame, ranks, column, sized_like=frame).select(*frame.columns, "priority")
+    ranked = lookup_join(frame, ranks, column, sized_like=frame).select(*frame.columns, "priority")
+    return ranked if top is None else ranked.where(F.col("priority") <= top)

@@ -45,6 +45,14 @@ def redesign_equity_impact(spark: SparkSession, data_dir: str, settings: Setting
     return equity.redesign_impact(study.redesign_changes, study.dependency)
 
 
+def tract_walk_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each tract is within a walk of a stop that sees buses, and how many carless homes are not."""
+    study = Study(spark, data_dir, settings)
+    tracts, index, frequencies = study.layers("tracts", "tract_index", "frequencies")
+    in_service = study.feed_stops.join(frequencies.where("sightings > 0"), "stop_id", "left_semi")
+    return equity.walk_coverage(tracts, index, in_service, settings.walk_meters)
+
+
 def export_overlay_map(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -15,6 +15,11 @@ from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
 
 
+def active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that a poller should ask for: those of the stored list that are not soft-deleted."""
+    return positions.active_routes(Study(spark, data_dir).read("stored_routes"))
+
+
 def collect_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the positions in the landed responses of active routes, and return the collected rows as stored."""
     study, folder = Study(spark, data_dir), output_folder(spark, out_dir)

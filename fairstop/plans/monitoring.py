@@ -41,6 +41,11 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_positions(as_stored, study.read("stored_routes"), study.read("gtfs_stops"))
 
 
+def frozen_buses(spark: SparkSession, data_dir: str, min_minutes: int = monitoring.FROZEN_AFTER_MINUTES) -> DataFrame:
+    """Spells in which a bus keeps reporting the very same spot, and so inflates one stop's frequency."""
+    return monitoring.frozen_buses(Study(spark, data_dir).positions, min_minutes)
+
+
 def sweep_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 15-minute sweep: how many active routes answered, how long it took and how much landed late."""
     study = Study(spark, data_dir)

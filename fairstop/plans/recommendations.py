@@ -1,4 +1,8 @@
-"""Ranked recommendations in five categories. Priority 1 is the most pressing, and ties share a priority."""
+"""Ranked recommendations in five categories.
+
+Priority 1 is the most pressing, and ties share a priority. All findings are returned, unless `top` names the
+last priority that is wanted.
+"""
 
 from __future__ import annotations
 
@@ -16,14 +20,18 @@ from fairstop.settings import DEFAULTS, Settings
 from fairstop.study import Study
 
 
-def recommend_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recommend_frequency(
+    spark: SparkSession, data_dir: str, top: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Category 1: low-service routes, ranked by the transit-dependent stops they serve."""
-    return with_priority(_frequency_needs(Study(spark, data_dir, settings)), "dependent_stops")
+    return with_priority(_frequency_needs(Study(spark, data_dir, settings)), "dependent_stops", top)
 
 
-def recommend_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recommend_coverage(
+    spark: SparkSession, data_dir: str, top: int | None = None, min_stops: int = 1, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Category 2: transit-dependent tracts where no stop sees a bus, ranked by households without a car."""
-    return with_priority(_coverage_gaps(Study(spark, data_dir, settings)), "zero_vehicle_households")
+    return with_priority(_coverage_gaps(Study(spark, data_dir, settings), min_stops), "zero_vehicle_households", top)
 
 
 def evaluate_redesign(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,14 +39,18 @@ def evaluate_redesign(spark: SparkSession, data_dir: str, settings: Settings = D
     return Study(spark, data_dir, settings).redesign_changes
 
 
-def recommend_access(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recommend_access(
+    spark: SparkSession, data_dir: str, top: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Category 4: flagged stops, ranked by their shortfall in access, with the services they lack."""
-    return with_priority(_access_needs(Study(spark, data_dir, settings)), "shortfall")
+    return with_priority(_access_needs(Study(spark, data_dir, settings)), "shortfall", top)
 
 
-def recommend_interborough(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recommend_interborough(
+    spark: SparkSession, data_dir: str, top: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Category 5: tracts where many work in other boroughs but no route leaves, ranked by that share."""
-    return with_priority(_interborough_gaps(Study(spark, data_dir, settings)), "interborough_commute_pct")
+    return with_priority(_interborough_gaps(Study(spark, data_dir, settings)), "interborough_commute_pct", top)
 
 
 def build_recommendations(
@@ -70,8 +82,8 @@ def _frequency_needs(study: Study) -> DataFrame:
     return recommendations.frequency_needs(*study.layers("route_tiers", "stop_routes", "dependency"))
 
 
-def _coverage_gaps(study: Study) -> DataFrame:
-    return recommendations.coverage_gaps(*study.layers("tracts", "stop_tracts", "frequencies"))
+def _coverage_gaps(study: Study, min_stops: int = 1) -> DataFrame:
+    return recommendations.coverage_gaps(*study.layers("tracts", "stop_tracts", "frequencies"), min_stops)
 
 
 def _redesign_losses(study: Study) -> DataFrame:

@@ -49,6 +49,16 @@ def scheduled_vs_observed(spark: SparkSession, data_dir: str, settings: Settings
     return service.scheduled_vs_observed(timetable.scheduled_calls(*study.schedule, settings.routes), study.positions)
 
 
+def scheduled_headways(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The waits that the timetable promises at each stop, which polls a quarter hour apart cannot show."""
+    return timetable.scheduled_headways(*Study(spark, data_dir).schedule, settings.routes)
+
+
+def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each route's buses run together, which makes its service worse than its frequency suggests."""
+    return service.bunching(Study(spark, data_dir).positions)
+
+
 def vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's unbroken spells of work on one route."""
     return service.vehicle_runs(Study(spark, data_dir).positions)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Iterative jobs build many similar plans: skip call-site capture, and keep their generated code compiled.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _PREFERRED_SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,8 +27,7 @@ def build_session(
     name: str = "fairstop", master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. SQL settings made by the cluster or in `config` win over the preferred ones."""
-    builder = SparkSession.builder.appName(name)
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()
@@ -35,5 +40,5 @@ def build_session(
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Submit independent Spark jobs side by side, so the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

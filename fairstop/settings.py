@@ -30,18 +30,23 @@ ACCESS_WEIGHTS = {
 class RouteSelection:
     """Which timetable routes are studied, and what the real-time feed calls them.
 
-    `pattern` is a regular expression that must match at the start of the timetable id.
+    `pattern` is a regular expression that must match at the start of the timetable id. Feeds are pooled,
+    so an id they share links rows of both, unless `scope_by_feed` is set.
     """
 
     pattern: str = "Q"
     excluded: tuple[str, ...] = SHUTTLE_ROUTES
     agency_prefixes: Mapping[str, str] = field(default_factory=AGENCY_PREFIXES.copy)
     other_prefix: str = OTHER_AGENCY_PREFIX
+    scope_by_feed: bool = False
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Study area, thresholds and dates shared by the jobs and reports."""
+    """Study area, thresholds and dates shared by the jobs and reports.
+
+    Without a `zero_vehicle_cutoff`, a tract's share of carless households is high if it exceeds the median.
+    """
 
     routes: RouteSelection = field(default_factory=RouteSelection)
     study_area: str = "Queens"
@@ -51,6 +56,7 @@ class Settings:
     access_weights: Mapping[str, float] = field(default_factory=ACCESS_WEIGHTS.copy)
     access_threshold: float = 0.5
     area_median_income: float = 100_000.0
+    zero_vehicle_cutoff: float | None = None
     redesign_at: datetime = datetime(2026, 3, 8, 8, tzinfo=UTC)
     amenities_recent_from: date = date(2024, 3, 12)
     coverage_margin: float = 0.05

@@ -21,16 +21,18 @@ FEED_COLUMNS = {
 SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
 
-def read_feeds(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
+def read_feeds(spark: SparkSession, folders: Sequence[str], name: str, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Pool `<name>.txt` of all feeds, with each feed's place in `folders` as `feed_rank`.
 
     Every feed is read by its own header. All values are text: ids keep leading zeros, 'NA' is a name like
-    any other, and only empty fields are null. Stops also get `line_no`, their order within the feed.
+    any other, and only empty fields and `null_tokens` are null. Stops also get `line_no`, their order
+    within the feed.
     """
     if not folders:
         raise ValueError("At least one feed folder is needed.")
     readers = (partial(_read_feed, spark, folder, name, rank) for rank, folder in enumerate(folders))
-    return reduce(DataFrame.unionByName, run_together(spark, *readers))
+    pooled = reduce(DataFrame.unionByName, run_together(spark, *readers))
+    return pooled.replace(list(null_tokens), None) if null_tokens else pooled
 
 
 def _read_feed(spark: SparkSession, folder: str, name: str, rank: int) -> DataFrame:

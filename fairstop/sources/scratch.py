@@ -12,28 +12,36 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fairstop.sources.files import hadoop_path
 
-_run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in shared storage that lasts as long as the application."""
-    with _run_folders_lock:
-        shared = _shared_folder(spark)
-        key = (spark.sparkContext.applicationId, shared)
-        if key not in _run_folders:
-            folder = f"{shared.rstrip('/')}/fairstop-{uuid.uuid4().hex}"
-            system, made = hadoop_path(spark, folder)
-            system.mkdirs(made)
-            system.deleteOnExit(made)
-            _run_folders[key] = folder
-    return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex}"
+    """A new path in shared storage that lasts as long as the application, or the enclosing `scratch_scope`."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that a long-lived job leaks none."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system, made = hadoop_path(spark, folder)
+        system.delete(made, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -51,6 +59,19 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def _application_folder(spark: SparkSession) -> str:
+    with _application_folders_lock:
+        shared = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            folder = f"{shared.rstrip('/')}/fairstop-{uuid.uuid4().hex}"
+            system, made = hadoop_path(spark, folder)
+            system.mkdirs(made)
+            system.deleteOnExit(made)
+            _application_folders[key] = folder
+        return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fairstop.functions.slots import SLOT_MINUTES
+from fairstop.sources.scratch import scratch_scope
 
 EVERY_SLOT = f"{SLOT_MINUTES} minutes"
 
@@ -29,10 +30,14 @@ class StreamRun:
         """Start `stream`, passing each batch to `write`."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            write(batch)
+            with scratch_scope(batch.sparkSession):
+                write(batch)
             if self.after_batch:
                 self.after_batch(number)
 
+        return self.start_writer(stream.writeStream.foreachBatch(on_batch))
+
+    def start_writer(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream that already has its sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

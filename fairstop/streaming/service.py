@@ -1,4 +1,4 @@
-"""Keep service figures per route, stop and neighbourhood current. Late rows count in full."""
+"""Keep service figures per route, stop and neighbourhood current."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fairstop.analysis.positions import positions_from_responses
 from fairstop.analysis.sightings import count_sightings, with_slot
-from fairstop.functions.slots import hour_start, slot_hour, slot_start, utc_date
+from fairstop.functions.slots import hour_start, slot_hour, slot_of, slot_start, utc_date
 from fairstop.functions.values import stop_of
 from fairstop.operators.containment import PolygonIndex
+from fairstop.schemas import TableSpec
+from fairstop.sources.tables import StoredTable
 from fairstop.streaming.ledger import Ledger
-from fairstop.streaming.runs import StreamRun
+from fairstop.streaming.runs import EVERY_SLOT, StreamRun
 
 
 def _count_buses(facts: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ ROUTE_ACTIVITY = Ledger(
     summary={"route_id": "string", "slot_start": "timestamp", "vehicle_count": "bigint"},
     summarize=_count_buses,
 )
+CLOSED_SLOTS = TableSpec("closed_slots", ROUTE_ACTIVITY.summary, partition="day")
 STOP_SIGHTINGS = Ledger(
     "stop_sightings",
     facts={"stop_id": "string", "slot": "bigint", "vehicle_id": "string", "collected_at": "timestamp"},
@@ -66,6 +69,32 @@ def read_route_activity(spark: SparkSession, out_dir: str) -> DataFrame:
     return ROUTE_ACTIVITY.read(spark, out_dir).drop("day")
 
 
+def start_closed_slots(
+    positions: DataFrame, out_dir: str, run: StreamRun, lateness: str = "30 minutes"
+) -> StreamingQuery:
+    """Publish each route's buses in a slot once and for all, when the stream is `lateness` past the slot's end.
+
+    This suits consumers that cannot take corrections, and its state is bounded by the watermark. Rows that
+    come later still are not counted here; `start_route_activity` does count them.
+    """
+    sightings = positions.select("route_id", "vehicle_id", slot_start(slot_of()).alias("slot_start"))
+    counts = (
+        sightings.withWatermark("slot_start", lateness)
+        .dropDuplicates()
+        .groupBy("route_id", F.window("slot_start", EVERY_SLOT))
+        .agg(F.count("vehicle_id").alias("vehicle_count"))
+        .select("route_id", F.expr("window.start AS slot_start"), "vehicle_count")
+        .withColumn("day", utc_date("slot_start"))
+    )
+    path = StoredTable.under(positions.sparkSession, out_dir, CLOSED_SLOTS).path
+    return run.start_writer(counts.writeStream.format("parquet").partitionBy("day").option("path", path))
+
+
+def read_closed_slots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The buses of every route and slot that the watermark has passed."""
+    return StoredTable.under(spark, out_dir, CLOSED_SLOTS).read().drop("day")
+
+
 def start_stop_frequency(
     responses: DataFrame, read_routes: Callable[[], DataFrame], out_dir: str, run: StreamRun
 ) -> StreamingQuery:

@@ -99,7 +99,7 @@ class Study:
     def tracts(self) -> DataFrame:
         """Census estimates with their indicators and the transit-dependent flag."""
         indicators = census.tract_indicators(self.read("acs_tracts"))
-        return census.with_dependency(indicators, self.settings.area_median_income)
+        return census.with_dependency(indicators, self.settings.area_median_income, self.settings.zero_vehicle_cutoff)
 
     @_layer
     def overlaps(self) -> DataFrame:

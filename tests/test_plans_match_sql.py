@@ -62,6 +62,11 @@ STATEMENTS = {
     "check_gaps": "collection_gaps",
     "check_schema": "position_violations",
     "sweep_health": "sweep_health",
+    "active_routes": "active_routes",
+    "scheduled_headways": "scheduled_headways",
+    "bus_bunching": "bus_bunching",
+    "frozen_buses": "frozen_buses",
+    "tract_walk_coverage": "tract_walk_coverage",
     "recommend_frequency": "frequency_needs",
     "recommend_coverage": "coverage_gaps",
     "evaluate_redesign": "redesign_changes",

@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from fairstop.operators.joins import lookup_join, salted_join
+from fairstop.operators.joins import ROWS_PER_SALT, lookup_join, salted_join
 from fairstop.operators.ranking import distribution, exact_median, gini_of_distribution, with_priority, with_tier
 from fairstop.operators.sequences import Sequences
 from fairstop.operators.sizing import fits_broadcast
@@ -23,10 +23,10 @@ def test_salting_changes_no_join_result(spark, how):
     assert_rows(salted_join(facts, table, ["key"], how, rows_per_salt=10), rows_of(facts.join(table, "key", how)))
 
 
-def test_a_table_beyond_the_limit_is_joined_by_a_salted_shuffle(spark, no_broadcast, capsys):
-    table = spark.range(10)
+def test_a_hot_key_is_salted_when_the_table_is_beyond_the_limit(spark, no_broadcast, capsys):
+    table = spark.range(10).toDF("key")
     assert not fits_broadcast(table)
-    lookup_join(spark.range(100), table, "id").explain()
+    lookup_join(spark.range(2 * ROWS_PER_SALT).withColumn("key", F.lit(1)), table, "key").explain()
     assert "_salt" in next(line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line)
 
 

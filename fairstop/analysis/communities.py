@@ -12,14 +12,14 @@ from fairstop.analysis.access import SCORE_DECIMALS
 from fairstop.analysis.network import graph_stops
 from fairstop.analysis.service import stop_sightings
 from fairstop.analysis.sightings import frequency
-from fairstop.operators.graph.communities import leiden, louvain
+from fairstop.operators.graph.communities import CommunitySearch
 from fairstop.operators.graph.modularity import modularity
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.ranking import with_tier
 from fairstop.session import run_together
 from fairstop.sources.scratch import materialize
 
-METHODS = {"leiden": leiden, "louvain": louvain}
+METHODS = {"leiden": CommunitySearch.leiden, "louvain": CommunitySearch.louvain}
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Clusterings:
 
 def detect(graph: DataFrame, method: str) -> DataFrame:
     """The `cluster_id` of each stop of the graph: a non-negative hash of the community's label."""
-    return METHODS[method](graph).selectExpr("node AS stop_id", "shiftrightunsigned(xxhash64(label), 1) AS cluster_id")
+    return _conclude(CommunitySearch.start(graph), method)
 
 
 def quality(graph: DataFrame, labels: DataFrame, served: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ def baseline_quality(graph: DataFrame, stop_tracts: DataFrame, stop_routes: Data
 
 def compare_methods(graph: DataFrame, served: DataFrame, margin: float) -> Clusterings:
     """Run both methods. Leiden is primary if its coverage beats Louvain's by more than `margin`."""
-    found = run_together(graph.sparkSession, *(partial(detect, graph, method) for method in METHODS))
+    search = CommunitySearch.start(graph)
+    found = run_together(graph.sparkSession, *(partial(_conclude, search, method) for method in METHODS))
     named = (frame.select(F.lit(method).alias("method"), "*") for method, frame in zip(METHODS, found))
     clusters = materialize(reduce(DataFrame.union, named))
     scored = quality(graph, clusters.selectExpr("stop_id", "method AS labelling", "cluster_id AS label"), served)
@@ -146,3 +147,8 @@ def track(before: DataFrame, after: DataFrame, min_share: float = 0.5) -> DataFr
             "shared_stops / (stops_before + stops_after - shared_stops) AS jaccard",
         )
     )
+
+
+def _conclude(search: CommunitySearch, method: str) -> DataFrame:
+    labels = METHODS[method](search)
+    return labels.selectExpr("node AS stop_id", "shiftrightunsigned(xxhash64(label), 1) AS cluster_id")

@@ -107,6 +107,14 @@ class Block:
         return self.ids[piece]
 
 
+def dissolve(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Put every node of a block on its own, and blind it to the other blocks, which are doing the same."""
+    strength = arcs.groupby("src")["strength"].first()
+    dst = arcs["dst"].where(arcs["dst"].isin(strength.index), arcs["src"])
+    alone = {"src_community": arcs["src"], "src_total": arcs["strength"], "dst_total": dst.map(strength)}
+    return arcs.assign(dst=dst, dst_community=dst, **alone)
+
+
 def finish_levels(arcs: pd.DataFrame, scale: float, refine: bool) -> pd.DataFrame:
     """Run the remaining levels on a contracted graph that fits one block. Gives each `node` its `label`."""
     community = arcs.groupby("src")["src_community"].first()

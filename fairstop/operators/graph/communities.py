@@ -1,160 +1,71 @@
 """Louvain (Blondel et al. 2008) and Leiden (Traag, Waltman and van Eck 2019) on a partitioned graph.
 
-Both alternate between moving single nodes and contracting the graph. For a sweep of moves, Spark deals the
-communities out to blocks of bounded size and tells each block where its neighbours stand; the blocks then
-move their nodes in parallel. The deal changes with every sweep. Leiden also refines the communities into
-connected pieces and contracts those. Once contraction has shrunk the graph to the size of one block, that
-block runs the last levels.
+Both alternate between moving single nodes and contracting the graph (see `levels`). Leiden also refines the
+communities into connected pieces and contracts those. Once contraction has shrunk the graph to the size of
+one block, that block runs the last levels.
 
-Blocks depend on hashes of the ids only, so neither row order nor partitioning changes the result.
+Blocks that move their nodes at the same time make mistakes along their borders, and contraction makes those
+final. So a rough first run is used only to learn which nodes belong in one block. The run that counts
+starts afresh in these blocks, which few edges leave, and comes close to a sequential one.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.operators.graph.blocks import Block, finish_levels
-from fairstop.operators.graph.edges import both_ways, follow_labels, relabel
-from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import shuffle_partitions
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.operators.graph.edges import both_ways, follow_labels
+from fairstop.operators.graph.levels import Level
+from fairstop.sources.scratch import materialize_measured
 
 ARCS_PER_BLOCK = 200_000
-_MIN_BLOCKS = 4
-# A level ends when a sweep finds little modularity to add, or after many sweeps; the next level carries on.
-_SETTLED_GAIN = 0.01
-_MAX_SWEEPS = 12
+# The moves of a level end when a sweep finds less modularity than this to add.
+_ROUGH_GAIN = 0.1
+_SETTLED_GAIN = 0.02
 
 
-def louvain(edges: DataFrame, resolution: float = 1.0, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
-    """Communities of high modularity: one `label` per `node`. Node ids are text, weights whole numbers."""
-    return _detect(edges, resolution, arcs_per_block, refine=False)
+@dataclass(frozen=True)
+class CommunitySearch:
+    """A graph after the first level's moves, which both methods share.
+
+    Neither the order nor the partitioning of the edges changes a result.
+    """
+
+    level: Level
+    members: DataFrame
 
+    @classmethod
+    def start(cls, edges: DataFrame, resolution: float = 1.0, arcs_per_block: int = ARCS_PER_BLOCK) -> CommunitySearch:
+        """Begin on distinct `edges` between text ids, with whole positive weights."""
+        arcs = both_ways(edges.selectExpr("src", "dst", "bigint(weight) AS weight"))
+        arcs, graph = materialize_measured(arcs, size=F.count("*"), strength=F.sum("weight"))
+        level = Level(arcs, graph["size"], graph["strength"] or 1, resolution, arcs_per_block)
+        rough = _climb(level, level.move(None, _ROUGH_GAIN), _ROUGH_GAIN, refine=False)
+        return cls(level, level.move(rough.withColumnRenamed("label", "community"), _SETTLED_GAIN, afresh=True))
 
-def leiden(edges: DataFrame, resolution: float = 1.0, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
-    """Like `louvain`, but every community is connected by its own edges."""
-    return _detect(edges, resolution, arcs_per_block, refine=True)
+    def louvain(self) -> DataFrame:
+        """Communities of high modularity: one `label` per `node`."""
+        return _climb(self.level, self.members, _SETTLED_GAIN, refine=False)
 
+    def leiden(self) -> DataFrame:
+        """Like `louvain`, but every community is connected by its own edges."""
+        return _climb(self.level, self.members, _SETTLED_GAIN, refine=True)
 
-def _detect(edges: DataFrame, resolution: float, arcs_per_block: int, refine: bool) -> DataFrame:
-    arcs, graph = materialize_measured(
-        both_ways(edges.selectExpr("src", "dst", "bigint(weight) AS weight")), arcs=F.count("*"), total=F.sum("weight")
-    )
-    if not graph["arcs"]:
-        return arcs.selectExpr("src AS node", "src AS label")
-    scale, size = resolution / graph["total"], graph["arcs"]
-    levels, start = [], None
+
+def _climb(level: Level, members: DataFrame, settled_gain: float, refine: bool) -> DataFrame:
+    """Contract the moved `members` of `level` and carry on upward until nothing merges."""
+    mappings, start = [], None
     while True:
-        members, nodes = materialize_measured(_members(arcs, start), degree=F.max("degree"))
-        level = _Level(arcs, size, arcs_per_block, scale, has_hubs=nodes["degree"] > arcs_per_block)
-        members = level.move(members, _SETTLED_GAIN * graph["total"] / 2)
         groups = level.refine(members) if refine else members.selectExpr("node", "community AS label")
-        levels.append(groups.select("node", "label"))
-        contracted = relabel(arcs, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        arcs, left = materialize_measured(contracted, arcs=F.count("*"))
-        shrank, size = left["arcs"] < size, left["arcs"]
+        mappings.append(groups.select("node", "label"))
+        size_before, level = level.size, level.contract(groups)
+        shrank = level.size < size_before
         if not shrank and start is None:
-            return follow_labels(levels)
+            return follow_labels(mappings)
         # Leiden's pieces start the next level in the community they were cut from.
         start = groups.where("node = label").select("node", "community") if refine and shrank else None
-        if size <= arcs_per_block:
-            return follow_labels([*levels, _finish(arcs, start, scale, refine)])
-
-
-def _members(arcs: DataFrame, start: DataFrame | None) -> DataFrame:
-    nodes = arcs.groupBy(F.expr("src AS node")).agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-    return nodes.withColumn("community", F.col("node")) if start is None else lookup_join(nodes, start, "node")
-
-
-def _finish(arcs: DataFrame, start: DataFrame | None, scale: float, refine: bool) -> DataFrame:
-    if start is None:
-        arcs = arcs.withColumn("src_community", F.col("src"))
-    else:
-        arcs = lookup_join(arcs, start.selectExpr("node AS src", "community AS src_community"), "src")
-    labels = arcs.groupBy().applyInPandas(lambda rows: finish_levels(rows, scale, refine), "node string, label string")
-    return materialize(labels)
-
-
-@dataclass(frozen=True)
-class _Level:
-    """One graph of the hierarchy. `members` has each node's `community`, `strength` and `degree`."""
-
-    arcs: DataFrame
-    size: int
-    arcs_per_block: int
-    scale: float
-    has_hubs: bool
-
-    def move(self, members: DataFrame, settled_gain: float) -> DataFrame:
-        schema = "node string, community string, strength long, degree long, gained double, withheld double"
-        toward_larger = True
-        for sweep in range(_MAX_SWEEPS):
-            moved = self._per_block(members, sweep, partial(_move_block, self.scale, sweep, toward_larger), schema)
-            members, swept = materialize_measured(moved, gained=F.sum("gained"), withheld=F.sum("withheld"))
-            if swept["gained"] + swept["withheld"] < settled_gain:
-                break
-            if swept["withheld"] > swept["gained"]:
-                toward_larger = not toward_larger
-        return members
-
-    def refine(self, members: DataFrame) -> DataFrame:
-        task = partial(_refine_block, self.scale)
-        return materialize(self._per_block(members, _MAX_SWEEPS, task, "node string, community string, label string"))
-
-    def _per_block(self, members: DataFrame, deal: int, task: Callable, schema: str) -> DataFrame:
-        """Run `task` on every block. A community stays in one block unless it has too many arcs for one."""
-        blocks = max(_MIN_BLOCKS, math.ceil(self.size / self.arcs_per_block))
-        totals = members.groupBy("community").agg(
-            F.sum("strength").alias("total"), F.expr(f"ceil(sum(degree) / {self.arcs_per_block}) AS parts")
-        )
-        placed = lookup_join(members, totals, "community", "inner", sized_like=members)
-        starts = placed.selectExpr(
-            "node AS src",
-            "community AS src_community",
-            "total AS src_total",
-            "strength",
-            "degree",
-            f"int(pmod(xxhash64(community, pmod(xxhash64(node, {deal}), parts), {deal}), {blocks})) AS block",
-        )
-        ends = placed.selectExpr("node AS dst", "community AS dst_community", "total AS dst_total")
-        arcs = lookup_join(self.arcs, starts, "src", "inner", sized_like=members)
-        arcs = lookup_join(arcs, ends, "dst", "inner", sized_like=members)
-        if self.has_hubs:
-            arcs = self._condense_hubs(arcs)
-        tasks = min(blocks, shuffle_partitions(arcs))
-        return arcs.repartitionById(tasks, "block").groupBy("block").applyInPandas(lambda rows: task(rows), schema)
-
-    def _condense_hubs(self, arcs: DataFrame) -> DataFrame:
-        """Sum up in Spark what a node too large for a block needs to know: its own and its best community."""
-        is_hub = F.col("degree") > self.arcs_per_block
-        node = ["src", "src_community", "src_total", "strength", "degree", "block"]
-        links = (
-            arcs.where(is_hub & F.expr("src != dst"))
-            .groupBy(*node, "dst_community", "dst_total")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        gain = F.col("weight") - F.lit(self.scale) * F.col("strength") * F.col("dst_total")
-        best = links.groupBy(*node, F.expr("src_community = dst_community")).agg(
-            F.max(F.struct(gain, "dst_community", "dst_total", "weight")).alias("link")
-        )
-        condensed = best.select(*node, "link.dst_community", "link.dst_total", "link.weight")
-        return arcs.where(~is_hub).unionByName(condensed, allowMissingColumns=True)
-
-
-def _move_block(scale: float, sweep: int, toward_larger: bool, arcs: pd.DataFrame) -> pd.DataFrame:
-    block = Block(arcs, scale, seed=sweep)
-    gained, withheld = (total / len(block.ids) for total in block.move_nodes(toward_larger))
-    nodes = arcs.groupby("src")[["strength", "degree"]].first().loc[block.ids]
-    return nodes.assign(node=block.ids, community=block.communities(), gained=gained, withheld=withheld)
-
-
-def _refine_block(scale: float, arcs: pd.DataFrame) -> pd.DataFrame:
-    block = Block(arcs, scale)
-    return pd.DataFrame({"node": block.ids, "community": block.communities(), "label": block.refine()})
+        if level.size <= level.arcs_per_block:
+            return follow_labels([*mappings, level.finish(start, refine)])
+        members = level.move(start, settled_gain)

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from fairstop.analysis import communities
-from fairstop.operators.graph.communities import leiden, louvain
+from fairstop.operators.graph.communities import CommunitySearch
 from fairstop.operators.graph.components import connected_components
 from fairstop.operators.graph.hops import hops_to_targets
 from fairstop.operators.graph.pagerank import pagerank
@@ -72,15 +72,16 @@ def test_two_joined_triangles_are_two_communities(spark):
     assert_rows(found.quality, [("leiden", 2, 5 / 14, 0.75, False), ("louvain", 2, 5 / 14, 0.75, True)])
 
 
-@pytest.mark.parametrize("method", [louvain, leiden])
+@pytest.mark.parametrize("method", communities.METHODS)
 def test_small_blocks_and_a_hub_larger_than_a_block(spark, method):
     rng = random.Random(5)
     groups = [[f"{group}-{n}" for n in range(9)] for group in range(25)]
     inside = [(a, b, rng.randint(2, 6)) for group in groups for a, b in combinations(group, 2) if rng.random() < 0.7]
     across = [(rng.choice(a), rng.choice(b), 1) for a, b in pairwise(groups)]
     edges = inside + across + [("hub", node, 1) for group in groups for node in group] + [("far", "away", 1)]
-    label = dict(rows_of(method(frame(spark, EDGES, edges), arcs_per_block=100)))
-    assert_good_communities(edges, label, must_be_connected=method is leiden)
+    search = CommunitySearch.start(frame(spark, EDGES, edges), arcs_per_block=100)
+    label = dict(rows_of(communities.METHODS[method](search)))
+    assert_good_communities(edges, label, must_be_connected=method == "leiden")
 
 
 def test_stop_communities_are_good_reproducible_and_stored(spark, data_dir, stop_edges, tmp_path):

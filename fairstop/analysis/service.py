@@ -68,7 +68,8 @@ def hourly_profile(positions: DataFrame, time_zone: str) -> DataFrame:
 
 def for_every_route(frame: DataFrame, calendar: DataFrame) -> DataFrame:
     """Give each distinct route of `frame` the entries of `calendar`, a single array bounded by the time span."""
-    routes = frame.select("route_id").distinct()
+    # A few routes become many rows, so their tasks must not be merged by size.
+    routes = frame.select("route_id").distinct().repartition(frame.sparkSession.sparkContext.defaultParallelism)
     return routes.withColumn("entries", calendar.scalar()).selectExpr("route_id", "inline(entries)")
 
 

@@ -208,4 +208,7 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _routes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(ROUTES.ddl).parquet(args.routes)
+    table = StoredTable(spark, args.routes, ROUTES)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no routes table at {args.routes}.")
+    return table.read()

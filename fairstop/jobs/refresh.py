@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,23 +12,30 @@ from fairstop import schemas
 from fairstop.analysis import census, timetable
 from fairstop.jobs.monitoring import log_health_checks
 from fairstop.jobs.positions import collect, import_history
+from fairstop.session import run_together
 from fairstop.sources import files
 from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
 
 logger = logging.getLogger(__name__)
 
-# Every table comes after the tables that its keys point to.
-TABLES = (
-    schemas.ROUTES,
-    schemas.STOP_ROUTES,
-    schemas.STOPS,
-    schemas.CENSUS_TRACTS,
-    schemas.TRACT_NTA,
-    schemas.PROXIMITY_SCORES,
-    schemas.VEHICLE_POSITIONS,
-    schemas.MONITORING_LOG,
+# A table only builds on tables of earlier waves, so those of one wave are written side by side.
+WAVES = (
+    (schemas.ROUTES, schemas.STOP_ROUTES, schemas.CENSUS_TRACTS),
+    (schemas.STOPS, schemas.TRACT_NTA, schemas.VEHICLE_POSITIONS),
+    (schemas.PROXIMITY_SCORES, schemas.MONITORING_LOG),
 )
+TABLES = tuple(spec for wave in WAVES for spec in wave)
+
+# The tables that are replaced as a whole, and their rows.
+_REPLACED: dict[str, Callable[[Study], DataFrame]] = {
+    "routes": lambda study: timetable.route_table(study.read("gtfs_routes"), study.settings.routes),
+    "stop_routes": lambda study: study.stop_routes,
+    "stops": lambda study: study.stops,
+    "census_tracts": lambda study: census.tract_table(study.tracts),
+    "tract_nta": lambda study: study.overlaps,
+    "proximity_scores": lambda study: study.scores,
+}
 
 
 def refresh(study: Study, out_dir: str, run_id: str, on_written: Callable[[str], None] | None = None) -> None:
@@ -37,16 +44,20 @@ def refresh(study: Study, out_dir: str, run_id: str, on_written: Callable[[str],
     Starting again with the same `run_id` skips the tables that run has finished. Every step is also safe to
     repeat, so it does not matter where a run was interrupted, and a new `run_id` doubles nothing.
     """
-    for spec in TABLES:
+
+    def step(spec: schemas.TableSpec) -> None:
         finished = f"{out_dir}/_runs/{run_id}/{spec.name}"
         if files.exists(study.spark, finished):
             logger.info("Run %s has already written %s", run_id, spec.name)
-            continue
+            return
         _write(study, out_dir, spec)
         if on_written:
             on_written(spec.name)
         files.touch(study.spark, finished)
 
+    for wave in WAVES:
+        run_together(study.spark, *(partial(step, spec) for spec in wave))
+
 
 def table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The `row_count` of each of the eight tables, as read back."""
@@ -57,18 +68,10 @@ def table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write(study: Study, out_dir: str, spec: schemas.TableSpec) -> None:
-    derived = {
-        "routes": lambda: timetable.route_table(study.read("gtfs_routes"), study.settings.routes),
-        "stop_routes": lambda: study.stop_routes,
-        "stops": lambda: study.stops,
-        "census_tracts": lambda: census.tract_table(study.tracts),
-        "tract_nta": lambda: study.overlaps,
-        "proximity_scores": lambda: study.scores,
-    }
     if spec is schemas.VEHICLE_POSITIONS:
         import_history(study.positions, out_dir)
         collect(study.read("vehicle_responses"), study.read("stored_routes"), out_dir)
     elif spec is schemas.MONITORING_LOG:
         log_health_checks(study.positions, study.read("stored_routes"), out_dir)
     else:
-        StoredTable.under(study.spark, out_dir, spec).replace(derived[spec.name]())
+        StoredTable.under(study.spark, out_dir, spec).replace(_REPLACED[spec.name](study))

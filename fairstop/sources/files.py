@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +27,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def starting_with(spark: SparkSession, prefix: str) -> list[str]:
     """The sorted paths in one folder that begin with `prefix`."""
-    system, located = hadoop_path(spark, prefix)
-    if not system.exists(located.getParent()):
-        return []
-    siblings = (status.getPath() for status in system.listStatus(located.getParent()))
-    return sorted(path.toString() for path in siblings if path.getName().startswith(located.getName()))
+    system, pattern = hadoop_path(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", prefix) + "*")
+    return sorted(status.getPath().toString() for status in system.globStatus(pattern) or ())
 
 
 def largest_file_bytes(spark: SparkSession, path: str) -> int:

@@ -19,15 +19,15 @@ def read_features(
     """One row per feature, with the `properties` given as name and type, and `geometry` as GeoJSON text.
 
     Files with one feature or one collection per line are split across tasks, which suits large layers. A
-    document spread over lines is parsed by one task per file. By default the first line tells which it is.
+    document spread over lines is parsed by one task per file, and is an error if broken, since all its
+    features would be lost. By default the first line tells which it is.
     """
     if one_per_line is None:
         one_per_line = _first_line_is_json(spark, path)
     texts = ", ".join(f"`{name}` string" for name in properties)
     feature = f"properties struct<{texts}>, geometry string"
-    documents = spark.read.json(
-        path, schema=f"{feature}, features array<struct<{feature}>>", multiLine=not one_per_line
-    )
+    layout = {} if one_per_line else {"multiLine": True, "mode": "FAILFAST"}
+    documents = spark.read.json(path, schema=f"{feature}, features array<struct<{feature}>>", **layout)
     features = documents.selectExpr("inline(coalesce(features, array(struct(properties, geometry))))")
     typed = (f"try_cast(properties.`{name}` AS {kind}) AS `{name}`" for name, kind in properties.items())
     return features.selectExpr(*typed, "geometry")

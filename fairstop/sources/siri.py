@@ -52,10 +52,11 @@ def parse_activities(responses: DataFrame) -> DataFrame:
         "outcome",
         "posexplode_outer(activities) AS (activity_index, element)",
     )
-    journeys = evaluate_once(listed, "journey", F.try_variant_get("element", JOURNEY_PATH, JOURNEY_SCHEMA))
+    given = listed.withColumn("given", F.try_variant_get("element", JOURNEY_PATH, "variant"))
+    journeys = evaluate_once(given, "journey", F.try_variant_get("given", "$", JOURNEY_SCHEMA))
     reason = F.expr(
         """CASE WHEN activity_index IS NULL THEN NULL
-                WHEN journey IS NULL THEN 'no_journey'
+                WHEN given IS NULL OR is_variant_null(given) THEN 'no_journey'
                 WHEN journey.VehicleLocation IS NULL OR is_variant_null(journey.VehicleLocation) THEN 'no_location'
                 WHEN journey.VehicleRef IS NULL THEN 'no_vehicle' END"""
     )

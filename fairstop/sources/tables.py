@@ -27,6 +27,10 @@ class MissingValueError(ValueError):
     """New content has nulls in a required column. The stored table was left as it was."""
 
 
+class UnfinishedReplacementError(RuntimeError):
+    """The table's new content is ready but not yet completely in place."""
+
+
 class Appended(NamedTuple):
     """How many rows an append wrote, and into which partitions."""
 
@@ -51,7 +55,12 @@ class StoredTable:
         return files.exists(self.spark, self.path)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, or only the partitions of `days`. A table that was never written is empty."""
+        """The stored rows, or only the partitions of `days`. A table that was never written is empty.
+
+        A table in the middle of a replacement may lack rows, so reading it is refused.
+        """
+        if self._unfinished():
+            raise UnfinishedReplacementError(f"{self.path} is being replaced; wait, or run the interrupted job again.")
         rows = self._scan(self.path) if self.exists() else self.spec.conform(self.spark.range(0))
         return rows if days is None else rows.where(F.col(self.spec.partition).isin(list(days)))
 
@@ -94,11 +103,16 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish an interrupted replacement. Jobs call this before reading a table they are about to change."""
-        for staged in files.starting_with(self.spark, f"{self.path}.staged-"):
-            if not files.exists(self.spark, f"{staged}/{_PUBLISHED}"):
-                for scope, marker in _READY.items():
-                    if files.exists(self.spark, f"{staged}/{marker}"):
-                        self._publish(staged, scope)
+        for staged, scope in self._unfinished():
+            self._publish(staged, scope)
+
+    def _unfinished(self) -> list[tuple[str, str]]:
+        return [
+            (staged, scope)
+            for staged in files.starting_with(self.spark, f"{self.path}.staged-")
+            for scope, marker in _READY.items()
+            if files.exists(self.spark, f"{staged}/{marker}") and not files.exists(self.spark, f"{staged}/{_PUBLISHED}")
+        ]
 
     def _stage_and_publish(self, rows: DataFrame, scope: str) -> None:
         self.recover()

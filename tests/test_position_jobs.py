@@ -55,6 +55,7 @@ def test_fields_of_odd_activities(spark):
         {"MonitoredVehicleJourney": None},
         journey(VehicleLocation=None),
         {"MonitoredVehicleJourney": {"VehicleLocation": {}}},
+        {"MonitoredVehicleJourney": "text"},
     ]
     parsed = parse_activities(frame(spark, "vehicle_responses", [response(1, body(activities))]))
     assert_rows(
@@ -69,7 +70,7 @@ def test_fields_of_odd_activities(spark):
     )
     assert_rows(
         parsed.where("activity IS NOT NULL").select("activity_index", "reason"),
-        [(3, "no_journey"), (4, "no_journey"), (5, "no_location"), (6, "no_vehicle")],
+        [(3, "no_journey"), (4, "no_journey"), (5, "no_location"), (6, "no_vehicle"), (7, "no_location")],
     )
 
 
@@ -156,12 +157,13 @@ def test_a_refresh_interrupted_after_every_table_ends_with_the_right_tables(spar
             raise Crash
 
     study = Study(spark, tiny_data_dir)
-    for _ in refresh.TABLES:
+    for _ in refresh.WAVES:
         with pytest.raises(Crash):
             refresh.refresh(study, str(tmp_path), "nightly", crash_once)
     refresh.refresh(study, str(tmp_path), "nightly", crash_once)
 
-    assert written == [spec.name for spec in refresh.TABLES for _ in range(2)]
+    wave_of = {spec.name: number for number, wave in enumerate(refresh.WAVES) for spec in wave}
+    assert sorted(written) == sorted(2 * list(wave_of)) and written == sorted(written, key=wave_of.get)
     for spec in refresh.TABLES:
         assert spark.read.parquet(str(tmp_path / spec.name)).dtypes == list(spec.stored_columns.items())
     ids = f"SELECT position_id FROM vehicle_positions UNION ALL SELECT position_id FROM ({statement('collected_positions')})"

@@ -64,6 +64,19 @@ def test_route_activity_counts_a_bus_once_however_late_it_comes(spark, deliver):
     assert_rows(service.read_route_activity(spark, out_dir), [("A", clock(0), 2), ("A", clock(4995), 0)])
 
 
+def test_a_closed_slot_is_published_once_and_never_corrected(spark, tmp_path):
+    def land(name, rows):
+        write_file(tmp_path / "landing" / name, "vehicle_positions", rows)
+        stream = stream_input(spark, str(tmp_path / "landing"), "vehicle_positions")
+        service.start_closed_slots(stream, str(tmp_path), StreamRun(str(tmp_path / "progress"))).awaitTermination()
+        return service.read_closed_slots(spark, str(tmp_path))
+
+    assert_rows(land("first", [position(1, 0), position(2, 30)]), [])
+    in_time = [position(3, 1), position(4, 2, bus="bus2"), position(5, 45)]
+    assert_rows(land("second", in_time), [("A", clock(0), 2)])
+    assert_rows(land("third", [position(6, 3, bus="too late")]), [("A", clock(0), 2)])
+
+
 def test_stop_frequency_divides_by_all_observed_slots(spark, deliver):
     routes = active(spark, "A")
     first = [response(1, body([journey(), journey(None, "2")])), response(2, "cut off {", minutes=15)]

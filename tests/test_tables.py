@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from fairstop.schemas import STOPS, TableSpec
-from fairstop.sources.scratch import materialize, scratch_path
-from fairstop.sources.tables import MissingValueError, StoredTable
+from fairstop.session import run_together
+from fairstop.sources.files import exists
+from fairstop.sources.scratch import materialize, scratch_path, scratch_scope
+from fairstop.sources.tables import MissingValueError, StoredTable, UnfinishedReplacementError
 from tests.building import Crash, frame
 from tests.comparing import assert_rows
 
@@ -55,6 +57,8 @@ def test_an_overwrite_that_dies_halfway_is_finished_once_by_the_next_writer(spar
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(StoredTable, "_publish", die_halfway)
         table.replace(table.read().selectExpr("id + 10 AS id", "day"))
+    with pytest.raises(UnfinishedReplacementError):
+        table.read()
     table.append(frame(spark, DAILY.ddl, [(3, MONDAY)]))
     table.recover()
     assert_rows(table.read(), [(3, MONDAY), (11, MONDAY), (12, TUESDAY)])
@@ -77,3 +81,10 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark, "any").startswith(shared)
     assert all(shared.removeprefix("file:") in path for path in written.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3)).inputFiles()
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert all(exists(spark, path) for path in outside) and not any(exists(spark, path) for path in inside)

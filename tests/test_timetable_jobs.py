@@ -94,6 +94,16 @@ def test_a_trip_id_shared_by_two_feeds_links_both_routes(spark, feeds):
     )
 
 
+def test_scoping_by_feed_drops_the_links_between_feeds(spark, feeds, tmp_path):
+    links = timetable.load_stop_routes(spark, feeds, str(tmp_path / "links"), RouteSelection(scope_by_feed=True))
+    assert_rows(links, [("007", "MTA NYCT_Q44+"), ("edge", "MTA NYCT_Q44+"), ("7", "MTABC_Q06"), ("ghost", "MTABC_Q06")])
+
+
+def test_null_tokens_are_optional(spark, feeds):
+    routes = gtfs.read_feeds(spark, feeds, "routes", null_tokens=["NA"])
+    assert rows_of(routes.where("route_id = 'Q92+'"), "route_long_name") == [(None,)]
+
+
 def test_stops_are_complete_after_a_crash_between_the_two_writes(spark, feeds, boundaries, tmp_path, monkeypatch):
     def crash(*_):
         raise Crash

@@ -61,7 +61,9 @@ def audit_layers(records: DataFrame, nta_index: PolygonIndex, recent_from: date)
 def _with_place(records: DataFrame) -> DataFrame:
     """Distinct records with parsed `details` and their place. Libraries keep theirs among the attributes."""
     parsed = with_json(with_geometry(spread(records.distinct())), "details", F.col("attributes"))
-    axes = {axis: finite_number(F.try_variant_get("details", f"$.{axis}", "string")) for axis in ("latitude", "longitude")}
+    axes = {
+        axis: finite_number(F.try_variant_get("details", f"$.{axis}", "string")) for axis in ("latitude", "longitude")
+    }
     library = F.col("layer") == "library"
     return parsed.withColumns(axes).withColumns(
         {

@@ -29,7 +29,9 @@ def log_health_checks(
     A failing check is just a row. Earlier rows stay, and an outcome that is already logged is not repeated.
     """
     checks, seen = materialize_measured(
-        daily_checks(positions, routes, days, max_gap_slots), run=F.count("*"), failed=F.expr("count_if(result = 'fail')")
+        daily_checks(positions, routes, days, max_gap_slots),
+        run=F.count("*"),
+        failed=F.expr("count_if(result = 'fail')"),
     )
     StoredTable.under(positions.sparkSession, out_dir, MONITORING_LOG).append_missing(checks)
     logger.info("%d of %d health checks failed", seen["failed"], seen["run"])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_meters, vertices
 from fairstop.functions.grid import CELL, Grid
-from fairstop.functions.values import evaluate_once
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import spread
 from fairstop.schemas import POINT, SHAPE
@@ -78,7 +77,8 @@ def nearest_within(
     while True:
         found = PlaceIndex.build(spread(sites), radius).pairs(pending, on)
         offers = found.select(*columns, F.struct("meters", key).alias("best"))
-        nearest = offers.unionByName(pending, allowMissingColumns=True).groupBy(*columns).agg(F.min("best").alias("best"))
+        offers = offers.unionByName(pending, allowMissingColumns=True)
+        nearest = offers.groupBy(*columns).agg(F.min("best").alias("best"))
         if radius >= meters:
             return reduce(DataFrame.union, settled, nearest).select(*columns, f"best.{key}", "best.meters")
         nearest = materialize(nearest)

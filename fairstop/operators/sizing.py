@@ -15,7 +15,8 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -76,7 +76,11 @@ def read_rolling_volume(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_gap_alerts(
-    positions: DataFrame, read_routes: Callable[[], DataFrame], out_dir: str, run: StreamRun, min_slots: int = ALERT_SLOTS
+    positions: DataFrame,
+    read_routes: Callable[[], DataFrame],
+    out_dir: str,
+    run: StreamRun,
+    min_slots: int = ALERT_SLOTS,
 ) -> StreamingQuery:
     """Keep the table of alerts for active routes that, once seen, go `min_slots` or more without a row.
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fairstop.analysis.positions import positions_from_responses
 from fairstop.analysis.sightings import count_sightings, with_slot
-from fairstop.functions.slots import hour_start, slot_hour, slot_of, slot_start, utc_date
+from fairstop.functions.slots import hour_start, slot_hour, slot_start, utc_date
 from fairstop.functions.values import stop_of
 from fairstop.operators.containment import PolygonIndex
 from fairstop.schemas import TableSpec
@@ -77,11 +77,11 @@ def start_closed_slots(
     This suits consumers that cannot take corrections, and its state is bounded by the watermark. Rows that
     come later still are not counted here; `start_route_activity` does count them.
     """
-    sightings = positions.select("route_id", "vehicle_id", slot_start(slot_of()).alias("slot_start"))
     counts = (
-        sightings.withWatermark("slot_start", lateness)
+        positions.withWatermark("collected_at", lateness)
+        .select("route_id", "vehicle_id", F.window("collected_at", EVERY_SLOT))
         .dropDuplicates()
-        .groupBy("route_id", F.window("slot_start", EVERY_SLOT))
+        .groupBy("route_id", "window")
         .agg(F.count("vehicle_id").alias("vehicle_count"))
         .select("route_id", F.expr("window.start AS slot_start"), "vehicle_count")
         .withColumn("day", utc_date("slot_start"))

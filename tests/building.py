@@ -34,7 +34,8 @@ def clock(minutes: float) -> datetime:
 def table(ddl: str, rows) -> pa.Table:
     """Rows given as tuples, or as dicts whose absent columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(ddl, ddl)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, ddl: str, rows) -> DataFrame:

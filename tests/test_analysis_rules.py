@@ -73,7 +73,9 @@ def test_amenities_qualify_by_layer_attributes_and_place(spark):
 
 def test_one_route_s_activity_still_tells_rest_from_outage(spark):
     rows = history(spark, position(1, 0), position(2, 15, route="B"), position(3, 45, bus=None))
-    expected = [("A", clock(0), 1, True), ("A", clock(15), 0, True), ("A", clock(30), 0, False), ("A", clock(45), 0, True)]
+    expected = [
+        ("A", clock(0), 1, True), ("A", clock(15), 0, True), ("A", clock(30), 0, False), ("A", clock(45), 0, True)
+    ]
     assert_rows(service.route_activity(rows, "A"), expected)
 
 
@@ -85,7 +87,9 @@ def test_local_hours_follow_the_change_of_clocks(spark):
 
 
 def test_gaps_at_both_ends_across_midnight_and_for_a_silent_route(spark):
-    rows = history(spark, position(1, 1380, route="inactive"), position(2, 1410), position(3, 1455), position(4, 1470, "B"))
+    rows = history(
+        spark, position(1, 1380, route="inactive"), position(2, 1410), position(3, 1455), position(4, 1470, "B")
+    )
     routes = frame(spark, "stored_routes", [("A", None, True), ("silent", None, True), ("inactive", None, False)])
     assert_rows(
         monitoring.check_gaps(rows, routes),
@@ -154,7 +158,10 @@ def test_gaps_on_one_route_form_a_corridor_and_remote_ones_need_a_new_route(spar
     branches = frame(
         spark,
         f"gap_type string, stop_id string, route_id string, point {POINT}",
-        [("coverage", "s1", "local", {"lon": 0, "lat": 0}), ("interborough", "s2", "express", {"lon": 0, "lat": 4 * km})],
+        [
+            ("coverage", "s1", "local", {"lon": 0, "lat": 0}),
+            ("interborough", "s2", "express", {"lon": 0, "lat": 4 * km}),
+        ],
     )
     proposals = corridors.propose(gaps, branches)
     assert_rows(
@@ -177,7 +184,9 @@ def test_every_gap_is_reached_from_the_nearest_stop_of_a_suitable_running_route(
     places = {stop: place for stop, *place in rows("stop_id, latitude, longitude", "stop_table", "geometry NOT NULL")}
     exits = {stop for (stop,) in rows("stop_id", "stop_table", "geometry NOT NULL AND borough IS NULL")}
     leaving = {route for stop, route in rows("*", "stop_routes") if stop in exits}
-    running = [link for link in rows("route_id, stop_id", "scheduled_vs_observed", "status = 'both'") if link[1] in places]
+    running = [
+        link for link in rows("route_id, stop_id", "scheduled_vs_observed", "status = 'both'") if link[1] in places
+    ]
     proposals = rows_of(recommendation_plans.propose_corridors(spark, data_dir))
 
     gaps = [row for kind in ("coverage", "interborough") for row in rows(f"'{kind}', tract_id", f"{kind}_gaps")]

@@ -10,7 +10,9 @@ from tests.building import body, journey, response, write_file
 from tests.comparing import rows_of
 
 
-@pytest.mark.parametrize("arguments", ["collect --routes r --out-dir o", "stream positions --landing l", "plan unknown"])
+@pytest.mark.parametrize(
+    "arguments", ["collect --routes r --out-dir o", "stream positions --landing l", "plan unknown"]
+)
 def test_nothing_starts_without_the_required_settings(arguments):
     with pytest.raises(SystemExit) as refusal:
         main(arguments.split())

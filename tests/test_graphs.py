@@ -61,7 +61,9 @@ def test_transit_hubs_solve_the_linear_system(spark, data_dir, stop_edges):
 def test_hops_follow_a_chain_of_transfers(spark):
     lines = [(stop, f"line{n}") for n in range(5) for stop in (n, n + 1)] + [(1, "loop"), (2, "loop"), (9, "island")]
     memberships = frame(spark, "stop int, line string", lines)
-    assert_rows(hops_to_targets(memberships, "stop", "line", frame(spark, "stop int", [(0,)])), [(n, n) for n in range(6)])
+    assert_rows(
+        hops_to_targets(memberships, "stop", "line", frame(spark, "stop int", [(0,)])), [(n, n) for n in range(6)]
+    )
     assert_rows(hops_to_targets(memberships, "stop", "line", frame(spark, "stop int", [])), [])
 
 

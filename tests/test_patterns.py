@@ -92,7 +92,8 @@ def test_fewer_distinct_profiles_than_groups(spark):
 
 
 def test_forecast_beats_the_route_mean_on_the_held_out_day(spark, data_dir):
-    sightings = f"SELECT DISTINCT route_id, vehicle_id, slot FROM ({statement('observations')}) WHERE vehicle_id NOT NULL"
+    sightings = f"""SELECT DISTINCT route_id, vehicle_id, slot
+                    FROM ({statement("observations")}) WHERE vehicle_id IS NOT NULL"""
     seen = [(route, slot.replace(minute=0)) for route, _, slot in connect(data_dir).sql(sightings).fetchall()]
     rows = rows_of(patterns.forecast_route_activity(spark, data_dir))
     first_day, last_day = min(hour for _, hour in seen).date(), max(hour for _, hour in seen).date()
@@ -140,7 +141,8 @@ def test_gap_quantiles_are_close_in_rank(spark, data_dir):
 
 
 def test_daily_cuts_are_close_to_terciles(spark, data_dir):
-    exact = f"SELECT slot::DATE, stop_id, count(DISTINCT (vehicle_id, slot)) FROM ({statement('approaches')}) GROUP BY ALL"
+    exact = f"""SELECT slot::DATE, stop_id, count(DISTINCT (vehicle_id, slot))
+                FROM ({statement("approaches")}) GROUP BY ALL"""
     rows = rows_of(service.approx_daily_stop_tiers(spark, data_dir))
     assert [row[:3] for row in rows] == sorted(connect(data_dir).sql(exact).fetchall())
     for _, _, sightings, low, high, tier in rows:

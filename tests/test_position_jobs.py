@@ -109,7 +109,9 @@ def test_backfill_inserts_each_missing_sighting_once(spark, routes, tmp_path):
     responses = frame(spark, "vehicle_responses", landed)
     assert rows_of(jobs.backfill(responses, routes, str(tmp_path)), "response_id", "activity_index") == [(3, 0), (4, 0)]
     assert jobs.backfill(responses, routes, str(tmp_path)).isEmpty()
-    assert_rows(stored(spark, tmp_path).groupBy("collected_date").count(), [(date(2026, 3, 3), 1), (date(2026, 3, 4), 4)])
+    assert_rows(
+        stored(spark, tmp_path).groupBy("collected_date").count(), [(date(2026, 3, 3), 1), (date(2026, 3, 4), 4)]
+    )
 
 
 def test_compaction_keeps_the_earliest_row_and_can_be_limited_to_days(spark, tmp_path):
@@ -166,7 +168,8 @@ def test_a_refresh_interrupted_after_every_table_ends_with_the_right_tables(spar
     assert sorted(written) == sorted(2 * list(wave_of)) and written == sorted(written, key=wave_of.get)
     for spec in refresh.TABLES:
         assert spark.read.parquet(str(tmp_path / spec.name)).dtypes == list(spec.stored_columns.items())
-    ids = f"SELECT position_id FROM vehicle_positions UNION ALL SELECT position_id FROM ({statement('collected_positions')})"
+    ids = f"""SELECT position_id FROM vehicle_positions
+              UNION ALL SELECT position_id FROM ({statement("collected_positions")})"""
     assert_matches_sql(stored(spark, tmp_path).select("position_id"), ids, tiny_data_dir)
     log = f"SELECT * EXCLUDE (found) FROM ({statement('daily_health_checks')})"
     assert_matches_sql(stored(spark, tmp_path, MONITORING_LOG), log, tiny_data_dir)

@@ -49,7 +49,9 @@ def test_unreadable_geometry_becomes_null(spark):
         geojson("Polygon", [[[0, 0], [1, None], [1, 1], [0, 0]]]),
         geojson("MultiPolygon", [box(0, 0, 1, 1)]),
     ]
-    readable = [geojson("Point", [1.5, 2, 30]), geojson("Polygon", HOLED_SQUARE[0]), geojson("MultiPolygon", HOLED_SQUARE)]
+    readable = [
+        geojson("Point", [1.5, 2, 30]), geojson("Polygon", HOLED_SQUARE[0]), geojson("MultiPolygon", HOLED_SQUARE)
+    ]
     parsed = with_geometry(frame(spark, "id int, geometry string", enumerate(readable + unreadable)))
     expected = [
         (0, "Point", {"lon": 1.5, "lat": 2.0}, None),

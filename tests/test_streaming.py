@@ -51,7 +51,9 @@ def test_collection_neither_loses_nor_doubles_and_follows_the_route_list(spark,
 
 
 def test_a_late_row_never_replaces_a_newer_position(spark, deliver):
-    deliver(positions.start_latest_positions, [position("a", 30), position("b", 30, stop=None), position("c", 0, bus="b2")])
+    deliver(
+        positions.start_latest_positions, [position("a", 30), position("b", 30, stop=None), position("c", 0, bus="b2")]
+    )
     later = [position("z", 29), position("no fix", 45, lat=0.0, lon=0.0), position("d", 1, bus="b2")]
     latest = positions.read_latest_positions(spark, deliver(positions.start_latest_positions, later))
     assert rows_of(latest, "vehicle_id", "position_id", "next_stop_ref") == [("b2", "d", "MTA_1"), ("bus1", "b", None)]

@@ -15,11 +15,12 @@ from tests.building import Crash, box, frame
 from tests.comparing import assert_rows, rows_of
 
 FIRST_FEED = {
-    "routes": '﻿"route_id",agency_id,route_long_name\r\nQ44+,MTA NYCT,"a ""b"", ç "\r\nQ92,MTA NYCT,Shuttle\r\n'
+    "routes": '\ufeff"route_id",agency_id,route_long_name\r\nQ44+,MTA NYCT,"a ""b"", ç "\r\nQ92,MTA NYCT,Shuttle\r\n'
     'Q92+,MTA NYCT,NA\r\nq1,MTA NYCT,Lower\r\n Q1,MTA NYCT,Blank\r\n,MTA NYCT,None\r\nB1,MTA NYCT,"two\nlines"\r\n',
     "trips": "route_id,trip_id\nQ44+,shared\nQ92,shuttle\nQ44+,\n",
     "stop_times": "trip_id,stop_id\nshared,007\nshared,007\nshared,\nshared,edge\nshuttle,8\n,9\n",
-    "stops": "stop_id,stop_name,stop_lat,stop_lon\n007,NA, 40.51 ,-73.99\n007,Again,0,0\nedge,,40.5,-73.99\n8,Unused,1,1\n",
+    "stops": "stop_id,stop_name,stop_lat,stop_lon\n007,NA, 40.51 ,-73.99\n007,Again,0,0\n"
+    "edge,,40.5,-73.99\n8,Unused,1,1\n",
 }
 SECOND_FEED = {
     "routes": "route_long_name,route_id\nBack\\slash,QM1\n,Q06\n,Q06\n",
@@ -96,7 +97,9 @@ def test_a_trip_id_shared_by_two_feeds_links_both_routes(spark, feeds):
 
 def test_scoping_by_feed_drops_the_links_between_feeds(spark, feeds, tmp_path):
     links = timetable.load_stop_routes(spark, feeds, str(tmp_path / "links"), RouteSelection(scope_by_feed=True))
-    assert_rows(links, [("007", "MTA NYCT_Q44+"), ("edge", "MTA NYCT_Q44+"), ("7", "MTABC_Q06"), ("ghost", "MTABC_Q06")])
+    assert_rows(
+        links, [("007", "MTA NYCT_Q44+"), ("edge", "MTA NYCT_Q44+"), ("7", "MTABC_Q06"), ("ghost", "MTABC_Q06")]
+    )
 
 
 def test_null_tokens_are_optional(spark, feeds):
@@ -138,7 +141,9 @@ def test_large_files_are_split_and_keep_their_line_order(spark, feeds, tmp_path,
 
 
 def test_merging_an_edition_twice_changes_nothing_more(spark, tmp_path):
-    stored = [("same", "S", True), ("same", "Z", None), ("renamed", "Old", True), ("gone", "G", True), ("idle", "I", None)]
+    stored = [
+        ("same", "S", True), ("same", "Z", None), ("renamed", "Old", True), ("gone", "G", True), ("idle", "I", None)
+    ]
     table = StoredTable(spark, str(tmp_path / "routes"), ROUTES)
     table.replace(frame(spark, ROUTES.ddl, stored))
     edition = frame(spark, ROUTES.ddl, [("same", "S", True), ("renamed", None, True), ("new", "N", True)])

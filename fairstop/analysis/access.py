@@ -45,7 +45,7 @@ def nearest_amenities(stops: DataFrame, amenities: DataFrame, meters: float) ->
 def bus_access(amenities: DataFrame, stops: DataFrame, stop_routes: DataFrame, meters: float) -> DataFrame:
     """The served `stops` and their routes within `meters` of each amenity, and the nearest stop's distance."""
     reach = (
-        lookup_join(stop_amenity_pairs(stops, amenities, meters), stop_routes, "stop_id", "inner")
+        lookup_join(stop_amenity_pairs(stops, amenities, meters), stop_routes, "stop_id", "inner", fans_out=True)
         .groupBy("amenity_id")
         .agg(
             F.count_distinct("stop_id").alias("stop_count"),

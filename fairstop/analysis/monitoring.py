@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from fairstop.analysis.sightings import with_slot
 from fairstop.analysis.validation import VALUE_RULES
 from fairstop.functions.geometry import has_fix
 from fairstop.functions.slot_sets import SLOTS_PER_MASK, merge_masks, unbroken_spans, with_slot_bit
-from fairstop.functions.slots import SLOT_MINUTES, SLOTS_PER_DAY, slot_hour, slot_of, slot_start
+from fairstop.functions.slots import SLOT_MINUTES, SLOT_SECONDS, SLOTS_PER_DAY, slot_hour, slot_of, slot_start
 from fairstop.functions.values import pass_or_fail
 from fairstop.operators.sequences import Sequences
 from fairstop.sources.scratch import materialize
@@ -27,9 +27,8 @@ FROZEN_AFTER_MINUTES = 60
 
 def check_row_count(positions: DataFrame, routes: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Whether each active route has all 96 slots in the 24 hours before `as_of`, by default the history's end."""
-    end = F.lit(as_of) if as_of else positions.agg(slot_start(slot_of(F.max("collected_at")) + 1)).scalar()
-    collected_at = F.col("collected_at")
-    recent = with_slot(positions.where((collected_at >= end - timedelta(hours=24)) & (collected_at < end)))
+    as_of = as_of or _end_of_latest_slot(positions)
+    recent = with_slot(_day_before(positions, as_of) if as_of else positions)
     found = recent.groupBy("route_id").agg(
         F.count_distinct("slot").alias("found_slots"), F.count("*").alias("found_rows")
     )
@@ -39,7 +38,7 @@ def check_row_count(positions: DataFrame, routes: DataFrame, as_of: datetime | N
         .fillna(0)
         .select(
             "route_id",
-            end.alias("checked_at"),
+            F.lit(as_of).cast("timestamp").alias("checked_at"),
             F.lit("row_count").alias("check_type"),
             pass_or_fail(F.col("found_slots") >= SLOTS_PER_DAY).alias("result"),
             _volume_detail("found_slots").alias("detail"),
@@ -163,6 +162,17 @@ def frozen_buses(positions: DataFrame, min_minutes: int = FROZEN_AFTER_MINUTES)
     )
 
 
+def _end_of_latest_slot(positions: DataFrame) -> datetime | None:
+    latest = positions.agg(slot_of(F.max("collected_at"))).first()[0]
+    return None if latest is None else datetime.fromtimestamp((latest + 1) * SLOT_SECONDS, UTC)
+
+
+def _day_before(positions: DataFrame, end: datetime) -> DataFrame:
+    end = end.astimezone(UTC)
+    start, collected_at = end - timedelta(hours=24), F.col("collected_at")
+    return on_days(positions, [start.date(), end.date()]).where((collected_at >= start) & (collected_at < end))
+
+
 def _log_rows(found: DataFrame, max_gap_slots: int) -> DataFrame:
     """Turn each scope's `early` and `late` slot masks of a day, and its `bad` rows, into checks."""
 

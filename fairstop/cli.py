@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,13 +166,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check_health(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored history and append the outcomes to the monitoring log."""
-    history = StoredTable.under(spark, args.out_dir, VEHICLE_POSITIONS).read()
+    history = StoredTable.under(spark, args.out_dir, VEHICLE_POSITIONS).read_existing()
     monitoring.log_health_checks(history, _routes(spark, args), args.out_dir, args.days)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce all eight stored tables."""
-    refresh.refresh(Study(spark, args.data_dir, args.settings), args.out_dir, args.run_id)
+    from_inputs = replace(args.settings, tables_dir=None)
+    refresh.refresh(Study(spark, args.data_dir, from_inputs), args.out_dir, args.run_id)
     refresh.table_sizes(spark, args.out_dir).show()
 
 
@@ -208,7 +210,4 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _routes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table = StoredTable(spark, args.routes, ROUTES)
-    if not table.exists():
-        raise FileNotFoundError(f"There is no routes table at {args.routes}.")
-    return table.read()
+    return StoredTable(spark, args.routes, ROUTES).read_existing()

@@ -21,10 +21,12 @@ def lookup_join(
     how: str = "left",
     sized_like: DataFrame | None = None,
     condition: Column | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
-    """Join `facts` to a `table` that has few rows per key. `how` is inner, left, left_semi or left_anti.
+    """Join `facts` to `table`. `how` is inner, left, left_semi or left_anti.
 
-    Rows match if their `keys` are equal and `condition`, if given, holds.
+    Rows match if their `keys` are equal and `condition`, if given, holds. Set `fans_out` if the table may have
+    many rows for one key.
 
     A table within the session's broadcast limit is broadcast, and the facts stay where they are. Spark
     overrates the size of joined and aggregated frames, so a table that looks larger is written out and
@@ -37,7 +39,7 @@ def lookup_join(
         table = materialize(table)
     if fits_broadcast(table if sized_like is None else sized_like):
         return _join(facts, F.broadcast(table), keys, how, condition)
-    return salted_join(facts, table, keys, how, condition)
+    return salted_join(facts, table, keys, how, condition, fans_out)
 
 
 def salted_join(
@@ -46,15 +48,20 @@ def salted_join(
     keys: list[str],
     how: str,
     condition: Column | None = None,
+    fans_out: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of `facts` over as many tasks as its row count calls for.
+    """A shuffle join that spreads each hot key over as many tasks as its rows, or pairs, call for.
 
     Only the table rows of hot keys are repeated. The list of hot keys is broadcast, so it holds the
     `SALTED_KEYS` hottest; every other key joins whole. The salt is a hash of the row, which a retried task
     reproduces, so callers fold identical rows together beforehand.
     """
-    crowded = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    work = facts.groupBy(*keys).agg(F.expr("double(count(*)) AS _rows"))
+    if fans_out:
+        partners = table.groupBy(*keys).agg(F.count("*").alias("_partners"))
+        work = work.join(partners, keys, "left").selectExpr(*keys, "_rows * coalesce(_partners, 1) AS _rows")
+    crowded = work.where(F.col("_rows") > rows_per_salt)
     salts = f"least(ceil(_rows / {rows_per_salt}), {4 * shuffle_partitions(facts)}) AS _salts"
     hottest = crowded.orderBy(F.desc("_rows")).limit(SALTED_KEYS).selectExpr(*keys, salts)
     hot, measured = materialize_measured(hottest, keys=F.count("*"))

@@ -53,7 +53,9 @@ class PlaceIndex:
                 AND (point IS NOT NULL OR greatest(min_lon - longitude, longitude - max_lon) * _shrink <= {reach})"""
         )
         placed = self.grid.with_cell(spread(points)).withColumn("_shrink", F.expr("cos(radians(latitude))"))
-        near = lookup_join(placed, self.cells, [*CELL, *on], "inner", sized_like=self.cells, condition=box_in_reach)
+        near = lookup_join(
+            placed, self.cells, [*CELL, *on], "inner", sized_like=self.cells, condition=box_in_reach, fans_out=True
+        )
         pair = [*points.columns, *(name for name in self.labels if name not in on)]
         great_circle = great_circle_meters("latitude", "longitude", "point.lat", "point.lon")
         to_points = near.where("point IS NOT NULL").select(*pair, great_circle.alias("meters"))

@@ -74,7 +74,7 @@ def upsert_daily_stop_service(spark: SparkSession, data_dir: str, out_dir: str |
     landed = positions.positions_from_responses(study.read("vehicle_responses"), study.read("stored_routes"))
     arrived, _ = run_together(
         spark,
-        lambda: materialize(landed.drop(*positions.ORIGIN)),
+        lambda: materialize(positions.with_collected_date(landed).select(study.positions.columns)),
         lambda: jobs.update_daily_service(study.positions, folder),
     )
     return jobs.update_daily_service(study.positions.unionByName(arrived), folder, arrived)

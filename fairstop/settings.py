@@ -46,6 +46,8 @@ class Settings:
     """Study area, thresholds and dates shared by the jobs and reports.
 
     Without a `zero_vehicle_cutoff`, a tract's share of carless households is high if it exceeds the median.
+    With a `tables_dir`, plans read the stop, overlap and proximity tables that a refresh stored there, and do
+    not derive them again.
     """
 
     routes: RouteSelection = field(default_factory=RouteSelection)
@@ -60,6 +62,7 @@ class Settings:
     redesign_at: datetime = datetime(2026, 3, 8, 8, tzinfo=UTC)
     amenities_recent_from: date = date(2024, 3, 12)
     coverage_margin: float = 0.05
+    tables_dir: str | None = None
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

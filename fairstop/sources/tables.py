@@ -64,6 +64,12 @@ class StoredTable:
         rows = self._scan(self.path) if self.exists() else self.spec.conform(self.spark.range(0))
         return rows if days is None else rows.where(F.col(self.spec.partition).isin(list(days)))
 
+    def read_existing(self) -> DataFrame:
+        """`read`, for a table that a job depends on: a wrong path must not pass for an empty table."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no {self.spec.name} table at {self.path}.")
+        return self.read()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return the written table. `rows` may read this table."""
         self._stage_and_publish(rows, "static")

@@ -84,8 +84,8 @@ def start_gap_alerts(
 ) -> StreamingQuery:
     """Keep the table of alerts for active routes that, once seen, go `min_slots` or more without a row.
 
-    Alerts are derived anew from the spans in which each route was collected, a few a day,
-    so late rows shorten, split or remove them.
+    Alerts are derived anew from the spans in which each route was collected, a few a day, so late rows
+    shorten, split or remove them.
     """
 
     def update(batch: DataFrame) -> None:

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairstop.analysis import access, amenities, census, equity, network, service, timetable
 from fairstop.operators.containment import PolygonIndex
+from fairstop.schemas import PROXIMITY_SCORES, STOP_ROUTES, STOPS, TRACT_NTA, TableSpec
 from fairstop.session import run_together
 from fairstop.settings import DEFAULTS, Settings
 from fairstop.sources.inputs import read_input
 from fairstop.sources.scratch import materialize
+from fairstop.sources.tables import StoredTable
 
 
 def _layer(build: Callable) -> property:
@@ -30,6 +32,20 @@ def _layer(build: Callable) -> property:
     return property(once)
 
 
+def _stored_as(spec: TableSpec) -> Callable:
+    """Lets a layer come from its stored table when the settings name a folder of tables."""
+
+    def decorate(build: Callable) -> Callable:
+        @wraps(build)
+        def read_or_build(study: Study) -> DataFrame:
+            folder = study.settings.tables_dir
+            return StoredTable.under(study.spark, folder, spec).read_existing() if folder else build(study)
+
+        return read_or_build
+
+    return decorate
+
+
 class Study:
     """Raw inputs and the layers built on them.
 
@@ -62,6 +78,7 @@ class Study:
         return self.read("gtfs_routes"), self.read("gtfs_trips"), self.read("gtfs_stop_times")
 
     @_layer
+    @_stored_as(STOP_ROUTES)
     def stop_routes(self) -> DataFrame:
         return materialize(timetable.stop_routes(*self.schedule, self.settings.routes))
 
@@ -75,6 +92,7 @@ class Study:
         return materialize(timetable.served_stops(self.feed_stops, self.stop_routes))
 
     @_layer
+    @_stored_as(STOPS)
     def stops(self) -> DataFrame:
         """The stops table: served stops with their point and borough."""
         return materialize(timetable.stop_table(*self.layers("served_stops", "study_area_index")))
@@ -102,6 +120,7 @@ class Study:
         return census.with_dependency(indicators, self.settings.area_median_income, self.settings.zero_vehicle_cutoff)
 
     @_layer
+    @_stored_as(TRACT_NTA)
     def overlaps(self) -> DataFrame:
         return census.tract_overlaps(self.read("acs_tracts"), self.read("nta_shapes"))
 
@@ -123,6 +142,7 @@ class Study:
         return materialize(access.count_nearby(self.feed_stops, self.amenities, self.settings.walk_meters))
 
     @_layer
+    @_stored_as(PROXIMITY_SCORES)
     def scores(self) -> DataFrame:
         """The proximity table."""
         nearby, stop_tracts, stop_routes = self.layers("nearby_amenities", "stop_tracts", "stop_routes")

@@ -8,8 +8,10 @@ from fairstop.analysis.positions import response_outcomes, with_origin
 from fairstop.jobs import positions as jobs
 from fairstop.jobs import refresh
 from fairstop.jobs.monitoring import log_health_checks
+from fairstop.plans import equity
 from fairstop.plans.sql import statement
 from fairstop.schemas import FAILED_POLLS, MONITORING_LOG, REJECTED_ACTIVITIES, VEHICLE_POSITIONS
+from fairstop.settings import Settings
 from fairstop.sources.siri import parse_activities
 from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
@@ -174,3 +176,6 @@ def test_a_refresh_interrupted_after_every_table_ends_with_the_right_tables(spar
     log = f"SELECT * EXCLUDE (found) FROM ({statement('daily_health_checks')})"
     assert_matches_sql(stored(spark, tmp_path, MONITORING_LOG), log, tiny_data_dir)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "stops")), statement("stop_table"), tiny_data_dir)
+    from_tables = equity.neighborhood_scorecard(spark, tiny_data_dir, Settings(tables_dir=str(tmp_path)))
+    assert any("proximity_scores" in path for path in from_tables.inputFiles())
+    assert_matches_sql(from_tables, statement("neighborhood_scorecard"), tiny_data_dir)

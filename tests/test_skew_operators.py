@@ -20,7 +20,9 @@ def test_salting_changes_no_join_result(spark, how):
     keys = ["hot"] * 200 + [None] * 50 + ["cold", "twice", "absent"]
     facts = frame(spark, "id int, key string", enumerate(keys))
     table = frame(spark, "key string, value int", [("hot", 1), ("cold", 2), ("twice", 3), ("twice", 4), (None, 5)])
-    assert_rows(salted_join(facts, table, ["key"], how, rows_per_salt=10), rows_of(facts.join(table, "key", how)))
+    for fans_out in (False, True):
+        salted = salted_join(facts, table, ["key"], how, fans_out=fans_out, rows_per_salt=1)
+        assert_rows(salted, rows_of(facts.join(table, "key", how)))
 
 
 def test_a_hot_key_is_salted_when_the_table_is_beyond_the_limit(spark, no_broadcast, capsys):

@@ -185,6 +185,7 @@ def _log_rows(found: DataFrame, max_gap_slots: int) -> DataFrame:
             F.col(number).alias("found"),
         )
 
+    # Written out as 96 binary digits, the longest gap of a day is its longest run of zeros.
     digits = f"lpad(bin(late), {SLOTS_PER_MASK}, '0') || lpad(bin(early), {SLOTS_PER_MASK}, '0')"
     measured = found.selectExpr(
         "*",

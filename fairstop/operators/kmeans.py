@@ -13,7 +13,7 @@ from fairstop.session import run_together
 from fairstop.sources.scratch import materialize, materialize_measured
 
 
-def with_kmeans_cluster(frame: DataFrame, features: str, k: int, starts: int = 5) -> DataFrame:
+def with_kmeans_cluster(frame: DataFrame, features: str, k: int, starts: int = 8) -> DataFrame:
     """Add `cluster_id`, from 0 to `k` - 1, by the array column `features`. Equal arrays share a cluster.
 
     Equal arrays are folded into weighted points first. The `starts` run side by side, and the cheapest one

@@ -27,11 +27,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def starting_with(spark: SparkSession, prefix: str) -> list[str]:
     """The sorted paths in one folder that begin with `prefix`."""
-    system, pattern = hadoop_path(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", prefix) + "*")
-    return sorted(status.getPath().toString() for status in system.globStatus(pattern) or ())
+    return sorted(status.getPath().toString() for status in _glob(spark, prefix, "*"))
+
+
+def check_replaceable(spark: SparkSession, path: str, partition: str | None = None) -> None:
+    """Refuse a target that holds anything but Spark's own output, so a mistyped path wipes nothing."""
+    system, located = hadoop_path(spark, path)
+    own_prefixes = ",".join(["_", ".", "part-", *([f"{partition}="] if partition else [])])
+    foreign = len(_glob(spark, path, "/*")) - len(_glob(spark, path, f"/{{{own_prefixes}}}*"))
+    if foreign or system.isFile(located):
+        raise FileExistsError(f"{path} holds something other than an earlier output, and is not replaced.")
 
 
 def largest_file_bytes(spark: SparkSession, path: str) -> int:
     """Size of the file at `path`, or of the largest file in that folder."""
     system, located = hadoop_path(spark, path)
     return max((status.getLen() for status in system.listStatus(located)), default=0)
+
+
+def _glob(spark: SparkSession, literal: str, pattern: str):
+    system, located = hadoop_path(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", literal) + pattern)
+    return system.globStatus(located) or ()

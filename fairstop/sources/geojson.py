@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairstop.sources.files import check_replaceable
+
 # The properties read from the published boundary files.
 BOROUGH_PROPERTIES = {"feature_id": "bigint", "boroname": "string"}
 NTA_PROPERTIES = {"nta_code": "string", "nta_name": "string"}
@@ -42,6 +44,7 @@ def write_features(frame: DataFrame, path: str, properties: Sequence[str]) -> No
     features = frame.select(
         F.lit("Feature").alias("type"), F.struct(*properties).alias("properties"), F.expr(geometry).alias("geometry")
     )
+    check_replaceable(frame.sparkSession, path)
     features.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 

@@ -121,6 +121,7 @@ class StoredTable:
         ]
 
     def _stage_and_publish(self, rows: DataFrame, scope: str) -> None:
+        files.check_replaceable(self.spark, self.path, self.spec.partition)
         self.recover()
         staged = f"{self.path}.staged-{uuid.uuid4().hex}"
         system, made = files.hadoop_path(self.spark, staged)

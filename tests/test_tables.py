@@ -44,6 +44,16 @@ def test_nulls_in_a_required_column_leave_the_table_as_it_was(spark, table):
     assert_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
 
 
+def test_a_target_that_is_no_table_is_not_wiped(spark, tmp_path):
+    notes = tmp_path / "odd [name]" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    for target in (notes, notes.parent):
+        with pytest.raises(FileExistsError):
+            StoredTable(spark, str(target), DAILY).replace(frame(spark, DAILY.ddl, [(1, MONDAY)]))
+    assert notes.read_text() == "keep me"
+
+
 def test_replacing_days_leaves_the_other_days(spark, table):
     table.replace_days(frame(spark, DAILY.ddl, [(9, TUESDAY)]))
     assert_rows(table.read(), [(1, MONDAY), (9, TUESDAY)])

@@ -64,7 +64,7 @@ def scheduled_calls(
     runs = trips.selectExpr("trip_id", "route_id AS timetable_id", *scope).distinct()
     studied = lookup_join(runs, routes, ["timetable_id", *scope], "inner").drop("timetable_id")
     calls = _complete_calls(stop_times).select("trip_id", "stop_id", *scope).distinct()
-    return lookup_join(calls, studied, ["trip_id", *scope], "inner", fans_out=True)
+    return lookup_join(calls, studied, ["trip_id", *scope], "inner", sized_like=trips, fans_out=True)
 
 
 def scheduled_headways(
@@ -84,7 +84,7 @@ def scheduled_headways(
     line = ["route_id", "direction_id", "stop_id", "service_id"]
     wait = (F.col("second") - F.lag("second").over(Window.partitionBy(line).orderBy("second"))) / 60
     return (
-        lookup_join(calls, studied, ["feed_rank", "trip_id"], "inner", fans_out=True)
+        lookup_join(calls, studied, ["feed_rank", "trip_id"], "inner", sized_like=trips, fans_out=True)
         .select(*line, "second")
         .distinct()
         .withColumn("wait", wait)
@@ -114,7 +114,7 @@ def stop_routes_by_feed(
     studied = lookup_join(runs, routes.distinct(), "timetable_id", "inner").drop("timetable_id")
     calls = _complete_calls(stop_times).select("trip_id", "stop_id", "feed_rank").distinct()
     return (
-        lookup_join(calls, studied, "trip_id", "inner", fans_out=True)
+        lookup_join(calls, studied, "trip_id", "inner", sized_like=trips, fans_out=True)
         .groupBy("stop_id", "route_id")
         .agg(F.expr("bool_or(route_feed = trip_feed AND trip_feed = feed_rank) AS within_feed"))
     )

@@ -1,16 +1,16 @@
-"""Rule-by-rule counts of bad values and broken keys, in stored positions and in timetable feeds."""
+"""Rule-by-rule counts of bad values and broken keys, in stored tables and in timetable feeds."""
 
 from __future__ import annotations
 
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.functions.values import pass_or_fail, stop_of
 from fairstop.operators.joins import lookup_join
-from fairstop.schemas import VEHICLE_POSITIONS
+from fairstop.schemas import VEHICLE_POSITIONS, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,19 @@ VALUE_RULES = {
 _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
+def check_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per declared column of any table: the values its type cannot hold, and the nulls if it is required."""
+    present = set(frame.columns)
+
+    def broken(name: str, kind: str) -> str:
+        value = name if name in present else "NULL"
+        expected = "true" if name in spec.required else f"{value} IS NOT NULL"
+        return f"count_if({expected} AND try_cast({value} AS {kind}) IS NULL) AS {name}"
+
+    counts = frame.selectExpr(*(broken(name, kind) for name, kind in spec.columns.items()))
+    return _with_result(counts.unpivot([], None, "column_name", "violations"))
+
+
 def check_positions(positions: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows that break each rule on values, keys and ids.
 
@@ -79,7 +92,7 @@ def check_feeds(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stop
     sums = (F.sum(name).alias(name) for name in ("defined", "used", *null_rules))
     by_id = reduce(_stack, everything).groupBy("feed_rank", "kind", "id").agg(*sums)
 
-    def unmatched(rule: str, kind: str, counted: str, lacking: str):
+    def unmatched(rule: str, kind: str, counted: str, lacking: str) -> Column:
         return F.expr(f"sum(if(kind = '{kind}' AND id IS NOT NULL AND {lacking} = 0, {counted}, 0)) AS {rule}")
 
     by_feed = by_id.groupBy("feed_rank").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairstop.analysis.census import index_layer
 from fairstop.analysis.timetable import route_table
+from fairstop.analysis.validation import check_columns
 from fairstop.jobs import maps, monitoring, positions, refresh, timetable
 from fairstop.operators.ranking import TIERS
 from fairstop.plans.catalog import all_plans
@@ -41,6 +42,8 @@ STREAMS = {
     "rolling-volume": (monitoring_streams.start_rolling_volume, "vehicle_positions", None),
 }
 
+TABLES = {spec.name: spec for spec in refresh.TABLES}
+
 OPTIONS = {
     "feeds": {"nargs": "+", "help": "GTFS feed folders; earlier feeds win"},
     "pattern": {"default": DEFAULTS.routes.pattern, "help": "regular expression that studied route ids start with"},
@@ -52,6 +55,8 @@ OPTIONS = {
     "tracts": {"help": "GeoJSON of the census tracts"},
     "target": {"help": "folder of the table to write"},
     "stop_routes_target": {"help": "folder of the stop-route table to write"},
+    "source": {"help": "Parquet to check"},
+    "table": {"choices": TABLES, "help": "the declared table to check it against"},
     "responses": {"help": "Parquet of landed responses"},
     "routes": {"help": "the routes table"},
     "landing": {"help": "folder in which Parquet files keep landing"},
@@ -99,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     _add(commands, "backfill", _backfill, ["responses", "routes", "out_dir"])
     _add(commands, "compact", _compact, ["out_dir"], ["days"])
     _add(commands, "check-health", _check_health, ["routes", "out_dir"], ["days"])
+    _add(commands, "check-table", _check_table, ["source", "table"])
     _add(commands, "refresh", _refresh, ["data_dir", "out_dir", "run_id"], ["settings"])
 
     streams = commands.add_parser("stream", help="Keep a table current as files land.")
@@ -170,6 +176,11 @@ def _check_health(spark: SparkSession, args: argparse.Namespace) -> None:
     monitoring.log_health_checks(history, _routes(spark, args), args.out_dir, args.days)
 
 
+def _check_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the values of any Parquet table that do not fit one of the declared tables."""
+    check_columns(spark.read.parquet(args.source), TABLES[args.table]).show()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce all eight stored tables."""
     from_inputs = replace(args.settings, tables_dir=None)

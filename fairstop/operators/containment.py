@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import on_globe
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import fits_broadcast
 from fairstop.sources.scratch import materialize
 
 # About 200 m. A power of two keeps cell borders exact in floating point.
@@ -61,7 +62,7 @@ class PolygonIndex:
         return cls(materialize(cells), key, per_degree)
 
     def matches(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
-        """One row per point and polygon piece that holds its `latitude` and `longitude`."""
+        """Each of the distinct `points` with every polygon piece that holds its `latitude` and `longitude`."""
         return self._join(points, include_outline, "inner")
 
     def locate(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
@@ -69,6 +70,9 @@ class PolygonIndex:
         return self._join(points, include_outline, "left").groupBy(*points.columns).agg(F.min(self.key).alias(self.key))
 
     def _join(self, points: DataFrame, include_outline: bool, how: str) -> DataFrame:
+        if not fits_broadcast(self.cells):
+            # Salting cannot tell copies of a row apart, so they are folded before the points are shuffled.
+            points = materialize(points.distinct())
         axes = zip(_CELL, ("latitude", "longitude"))
         cell = {name: F.when(on_globe(), F.expr(f"int(floor({axis} * {self.per_degree}))")) for name, axis in axes}
         holds = _holds(include_outline)

@@ -30,7 +30,7 @@ def lookup_join(
 
     A table within the session's broadcast limit is broadcast, and the facts stay where they are. Spark
     overrates the size of joined and aggregated frames, so a table that looks larger is written out and
-    measured, unless `sized_like` names a written frame with the same rows. If it really is larger, both
+    measured, unless `sized_like` names a written frame of about its size. If it really is larger, both
     sides are shuffled, with the hot keys of the facts salted. Spark underrates exploded frames: pass those
     through `materialize` first.
     """

@@ -9,7 +9,7 @@ from fairstop.analysis import access, amenities, census, corridors, monitoring,
 from fairstop.functions.geometry import METERS_PER_DEGREE
 from fairstop.plans import recommendations as recommendation_plans
 from fairstop.plans.sql import statement
-from fairstop.schemas import POINT, PROXIMITY_SCORES
+from fairstop.schemas import POINT, PROXIMITY_SCORES, STOPS
 from tests import brute_force
 from tests.building import at, clock, frame, geojson, position
 from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
@@ -124,6 +124,13 @@ def test_schema_check_reports_drifted_columns_and_counts_nan_as_out_of_range(spa
     assert failed == [("bearing_range", 1), ("coordinate_range", 1), ("vehicle_missing", 2)]
 
 
+def test_column_check_counts_missing_keys_and_failed_casts(spark):
+    raw = frame(spark, "stop_id string, latitude string", [(None, "1"), ("a", "n/a"), ("b", "40,5"), ("c", None)])
+    checks = validation.check_columns(raw, STOPS)
+    assert checks.count() == len(STOPS.columns)
+    assert_rows(checks.where("violations > 0"), [("stop_id", 1, "fail"), ("latitude", 2, "fail")])
+
+
 def test_coverage_gaps_can_ask_for_more_than_one_stop(spark):
     tracts = frame(
         spark,

@@ -1,6 +1,7 @@
 """Every plan with an exact result gives the rows of its SQL statement."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -75,9 +76,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The finished comparison of every selected plan. Small plans leave most cores idle, so several run at once."""
+
+    def compare(name):
+        assert_matches_sql(all_plans()[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(all_plans()[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)
+def test_plan_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["resolve_positions", "tract_bus_presence", "neighborhood_scorecard"])

@@ -89,3 +89,9 @@ def ring_edges(ring: str) -> str:
     return f"""transform({ring}, (v, i) -> named_struct(
                  'x1', v[0], 'y1', v[1],
                  'x2', {ring}[(i + 1) % size({ring})][0], 'y2', {ring}[(i + 1) % size({ring})][1]))"""
+
+
+def clockwise_area(ring: str) -> str:
+    """SQL for the planar area of a ring, positive if it runs clockwise and negative otherwise."""
+    heights = f"(e.y1 - {ring}[0][1]) + (e.y2 - {ring}[0][1])"
+    return f"aggregate({ring_edges(ring)}, 0D, (total, e) -> total + (e.x2 - e.x1) * ({heights}) / 2)"

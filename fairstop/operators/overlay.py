@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.functions.geometry import ring_edges
+from fairstop.functions.geometry import clockwise_area, ring_edges
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import spread
 from fairstop.session import run_together
@@ -66,10 +66,8 @@ def area_shares(
 
 def _strips(shapes: DataFrame, key: str, per_degree: int) -> DataFrame:
     """Each shape's signed edges per strip, repeated for every grid row that the shape spans in the strip."""
-    clockwise_area = f"""aggregate({ring_edges("ring")}, 0D,
-                           (total, e) -> total + (e.x2 - e.x1) * ((e.y1 - ring[0][1]) + (e.y2 - ring[0][1])) / 2)"""
     rings = f"""flatten(transform(shape, piece -> transform(piece, (ring, place) ->
-                  named_struct('ring', ring, 'role', if(place = 0, 1, -1), 'clockwise', {clockwise_area}))))"""
+                  named_struct('ring', ring, 'role', if(place = 0, 1, -1), 'clockwise', {clockwise_area("ring")}))))"""
     edges = (
         shapes.selectExpr(key, f"explode(array({rings})) AS rings")
         .selectExpr(key, "rings", "aggregate(rings, 0D, (total, r) -> total + r.role * abs(r.clockwise)) AS area")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairstop.functions.geometry import clockwise_area
 from fairstop.sources.files import check_replaceable
 
 # The properties read from the published boundary files.
@@ -40,7 +41,10 @@ def write_features(frame: DataFrame, path: str, properties: Sequence[str]) -> No
     if "point" in frame.columns:
         geometry = "named_struct('type', 'Point', 'coordinates', array(point.lon, point.lat))"
     else:
-        geometry = "named_struct('type', 'MultiPolygon', 'coordinates', shape)"
+        # RFC 7946 wants shells counterclockwise and holes clockwise.
+        wound = f"(ring, place) -> if(({clockwise_area('ring')} > 0) = (place = 0), reverse(ring), ring)"
+        pieces = f"transform(shape, piece -> transform(piece, {wound}))"
+        geometry = f"named_struct('type', 'MultiPolygon', 'coordinates', {pieces})"
     features = frame.select(
         F.lit("Feature").alias("type"), F.struct(*properties).alias("properties"), F.expr(geometry).alias("geometry")
     )

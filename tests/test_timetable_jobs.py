@@ -194,3 +194,22 @@ def test_map_layers_are_read_from_collections_and_from_lines(spark, boundaries,
             ("tract", "02", *[None] * 9),
         ],
     )
+
+
+def test_the_overlay_export_is_valid_geojson_and_replaces_the_last_one(spark, tmp_path):
+    shell, hole = box(0, 0, 4, 4), box(1, 1, 2, 2)
+    wound_backward = json.dumps(polygon(shell[::-1], hole))
+    stops = frame(spark, "stop_id string, latitude double, longitude double", [("007", 2.0, 3.0), ("lost", None, 3.0)])
+    overlay = stops.selectExpr("stop_id", "double(NULL) AS composite_score", "false AS flagged")
+    for tract_id in ("old", "01"):
+        rows = [(tract_id, True, wound_backward), ("02", False, wound_backward), ("03", True, None)]
+        tracts = frame(spark, "tract_id string, transit_dependent boolean, geometry string", rows)
+        maps.export_overlay(tracts, overlay, stops, str(tmp_path))
+
+    def exported(layer):
+        parts = (tmp_path / layer).glob("part-*")
+        return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+    shape = {"type": "MultiPolygon", "coordinates": [[shell, hole[::-1]]]}
+    marker = feature({"type": "Point", "coordinates": [3, 2]}, stop_id="007", composite_score=None, flagged=False)
+    assert (exported("tracts"), exported("stops")) == ([feature(shape, tract_id="01")], [marker])

@@ -44,7 +44,7 @@ def hdbscan(
     tile_meters = _TILE_REACHES * max_meters
     links = _spanning_links(places.where("place = site"), Grid(tile_meters), min_samples, min_cluster_size, max_meters)
     first_bits = math.ceil(math.log2(tile_meters / METERS_PER_DEGREE * _STEPS_PER_DEGREE))
-    regions = [_region_mask(bits) for bits in range(first_bits, 32, 4)]
+    regions = [_region_mask(bits) for bits in range(first_bits, 32, 3)]
     clusters = select_clusters(links, regions, min_cluster_size, links_per_task)
     by_place = lookup_join(places, clusters, "site", "inner", sized_like=places).select("place", "cluster_id")
     labelled = lookup_join(placed, by_place, "place", sized_like=places)

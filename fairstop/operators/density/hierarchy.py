@@ -2,46 +2,43 @@
 
 Links are merged from short to long within map regions. A group stops growing in its region at the first
 link that leaves it, so every merge made is one of the true hierarchy. A group is then just four numbers
-(see `merging`), and the links still open go on to larger regions. A region with more open links than a task
-should hold takes its shortest ones, and the others wait for the next pass.
+(see `merging`), and the links still open go on to larger regions. As soon as a region would have more open
+links than a task should hold, the rest is done with joins and running totals instead (see `branches`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairstop.operators.density.branches import resolve_branches
 from fairstop.operators.density.merging import ENDS, NOISE, OUTCOME_SCHEMA, STATE, merge_region
+from fairstop.operators.density.regions import per_region, with_region
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.ranking import distribution
-from fairstop.operators.sizing import shuffle_partitions
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.sources.scratch import materialize_measured
 
 LINKS_PER_TASK = 500_000
 
 
 def select_clusters(links: DataFrame, region_masks: Sequence[int], min_size: int, links_per_task: int) -> DataFrame:
-    """The `cluster_id` of every linked `site`. A site's regions, small to large, are `site & mask`."""
+    """The `cluster_id` of every linked `site`. `region_masks` go from small regions to large ones."""
     fresh = {f"{end}_{name}": F.lit(0.0) for end in ENDS for name in ("stability", "inherited")}
     links, left = materialize_measured(links.withColumns(fresh), links=F.count("*"))
-    masks, passes = iter(region_masks), []
-    mask = next(masks, 0)
-    while left["links"] or not passes:
-        before = left["links"]
-        dealt = links.selectExpr("*", f"explode(array_distinct(array(src & {mask}, dst & {mask}))) AS region")
-        oversized = dealt.groupBy("region").count().where(F.col("count") > links_per_task)
-        crowded = before > links_per_task and not oversized.isEmpty()
-        merged = _merge(_shortest(dealt, links_per_task, len(passes)) if crowded else dealt, mask, min_size)
-        passes.append(_with_waiting_sites(merged, links) if crowded else merged)
-        if mask == 0 and not crowded:
+    masks, passes = [*region_masks, 0], []
+    while True:
+        oversized = with_region(links, masks[0]).groupBy("region").count().where(F.col("count") > links_per_task)
+        if left["links"] > links_per_task and not oversized.isEmpty():
+            passes.append(resolve_branches(links, region_masks, min_size))
+            break
+        passes.append(per_region(links, masks.pop(0), partial(merge_region, min_size=min_size), OUTCOME_SCHEMA))
+        if not masks:
             break
         links, left = materialize_measured(_open_links(links, passes[-1]), links=F.count("*"))
         if left["links"] <= links_per_task:
-            mask = 0
-        elif not crowded or before - left["links"] < links_per_task / 2:
-            mask = next(masks, 0)
+            masks = [0]
     # A point that arrives by the very link that ends a cluster was never part of it.
     cluster = f"""CASE WHEN size >= {min_size} AND inherited = 0 THEN label
                        WHEN closed_at > joined_at THEN cluster
@@ -49,25 +46,6 @@ def select_clusters(links: DataFrame, region_masks: Sequence[int], min_size: int
     return _final_outcomes(passes).selectExpr("site", f"{cluster} AS cluster_id")
 
 
-def _merge(dealt: DataFrame, mask: int, min_size: int) -> DataFrame:
-    by_region = dealt.repartition(shuffle_partitions(dealt), "region").groupBy("region")
-    return materialize(by_region.applyInPandas(lambda links: merge_region(links, mask, min_size), OUTCOME_SCHEMA))
-
-
-def _shortest(dealt: DataFrame, limit: int, seed: int) -> DataFrame:
-    """About `limit` links per region, none longer than one that is left to wait."""
-    ranks = distribution(dealt, F.col("meters"), ["region"]).withColumnRenamed("value", "meters")
-    ranked = lookup_join(dealt, ranks.where(F.col("below") < limit), ["region", "meters"], "inner")
-    return ranked.where(f"below + pmod(xxhash64(src, dst, {seed}), ties) < {limit}").select(dealt.columns)
-
-
-def _with_waiting_sites(merged: DataFrame, links: DataFrame) -> DataFrame:
-    """Add an unchanged outcome for each site all of whose links had to wait."""
-    src, dst = (links.selectExpr(end, f"{NOISE}L", "0D", "0D", end, *(f"{end}_{x}" for x in STATE)) for end in ENDS)
-    waiting = src.union(dst).toDF(*merged.columns).distinct().join(merged, "site", "left_anti")
-    return materialize(merged.union(waiting))
-
-
 def _open_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The links between different groups, with the groups as their new ends."""
     links = links.select(*ENDS, "meters")

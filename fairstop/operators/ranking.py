@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fairstop.operators.joins import lookup_join
@@ -16,28 +16,46 @@ _BUCKETS_PER_DOUBLING = 1024
 _DOUBLINGS = 64
 
 
+def value_bucket() -> Column:
+    """A narrow bucket of neighbouring `value`s, in their order. There are at most 4 * 64 * 1024 buckets."""
+    magnitude = f"greatest(-{_DOUBLINGS}, least({_DOUBLINGS}, log2(abs(value)))) + {_DOUBLINGS}"
+    return F.expr(f"floor(nanvl(signum(value), 1) * ({magnitude}) * {_BUCKETS_PER_DOUBLING})")
+
+
+def running_totals(rows: DataFrame, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add `<amount>_below`, summed over smaller values, and `<amount>_total` to one row per `by` and `value`.
+
+    Sums run within buckets, and only the sums of the buckets meet in one task, whatever the size of the table.
+    """
+
+    def below(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    group, bucket = Window.partitionBy(*by), Window.partitionBy(*by, "_bucket").orderBy("value")
+    bucketed = rows.withColumn("_bucket", value_bucket())
+    sums = bucketed.groupBy(*by, "_bucket").agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = sums.select(
+        *by,
+        "_bucket",
+        *(below(name, group.orderBy("_bucket")).alias(f"{name}_earlier") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+    )
+    within = bucketed.withColumns({f"{name}_within": below(name, bucket) for name in amounts})
+    return within.join(offsets if by else F.broadcast(offsets), [*by, "_bucket"]).selectExpr(
+        *rows.columns,
+        *(f"{name}_earlier + {name}_within AS {name}_below" for name in amounts),
+        *(f"{name}_total" for name in amounts),
+    )
+
+
 def distribution(frame: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct non-null `value`, with its `ties`, the rows `below` it and the `total`.
 
-    Ties are folded before the shuffle. Running counts are then taken within narrow buckets of
-    neighbouring values, and only the bucket sizes meet in one task: at most 4 * 64 * 1024 of them per
-    group of `by`, whatever the size of the table.
+    Ties are folded before the shuffle, so a value that most rows share costs nothing extra.
     """
-    magnitude = f"greatest(-{_DOUBLINGS}, least({_DOUBLINGS}, log2(abs(value)))) + {_DOUBLINGS}"
-    bucket = F.expr(f"floor(nanvl(signum(value), 1) * ({magnitude}) * {_BUCKETS_PER_DOUBLING})")
     values = frame.select(*by, value.alias("value")).where("value IS NOT NULL")
-    counts = values.groupBy(*by, "value").agg(F.count("*").alias("ties")).withColumn("bucket", bucket)
-    group = Window.partitionBy(*by)
-    sizes = counts.groupBy(*by, "bucket").agg(F.sum("ties").alias("size"))
-    offsets = sizes.select(
-        *by,
-        "bucket",
-        (F.sum("size").over(group.orderBy("bucket")) - F.col("size")).alias("earlier"),
-        F.sum("size").over(group).alias("total"),
-    )
-    within = F.sum("ties").over(Window.partitionBy(*by, "bucket").orderBy("value")) - F.col("ties")
-    placed = counts.withColumn("within", within).join(offsets if by else F.broadcast(offsets), [*by, "bucket"])
-    return placed.selectExpr(*by, "value", "ties", "earlier + within AS below", "total")
+    counts = running_totals(values.groupBy(*by, "value").agg(F.count("*").alias("ties")), ["ties"], by)
+    return counts.withColumnsRenamed({"ties_below": "below", "ties_total": "total"})
 
 
 def median_of_distribution() -> Column:

@@ -1,6 +1,7 @@
 """Density clusters, profile clusters, sketches and the forecast, against exact or held-out answers."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 
 from fairstop.analysis.patterns import forecast_last_day, stop_profiles
 from fairstop.functions.geometry import METERS_PER_DEGREE
+from fairstop.operators.density.forest import LINK_SCHEMA
 from fairstop.operators.density.hdbscan import hdbscan
+from fairstop.operators.density.hierarchy import select_clusters
 from fairstop.operators.kmeans import with_kmeans_cluster
 from fairstop.plans import patterns, service
 from fairstop.plans.sql import statement
@@ -42,6 +45,17 @@ def test_density_clusters_equal_an_exact_run_across_many_tiles(spark, links_per_
     assert_same_clusters(found, exact)
 
 
+def test_a_forest_full_of_equal_links_gives_the_same_clusters_in_one_task_and_by_running_totals(spark):
+    rng = random.Random(1)
+    sizes, lengths = rng.choices([1, 1, 1, 2, 7], k=6000), [1.0, 1.0, *(rng.uniform(1, 30) for _ in range(40))]
+    ends = [(site, site - rng.randint(1, 3)) for site in range(3, len(sizes)) if rng.random() < 0.97]
+    links = frame(spark, LINK_SCHEMA, [(a, b, rng.choice(lengths), sizes[a], sizes[b], 1.0, 1.0) for a, b in ends])
+    sites, in_one_task = zip(*rows_of(select_clusters(links, [], 5, links_per_task=len(ends))))
+    same_sites, by_totals = zip(*rows_of(select_clusters(links, [~15, ~255], 5, links_per_task=40)))
+    assert same_sites == sites and len(set(in_one_task)) > 500
+    assert_same_clusters(by_totals, in_one_task)
+
+
 def test_two_blobs_and_a_far_point(spark):
     blob = np.random.default_rng(0).normal(0, 10, (6, 2))
     found, exact = density_labels(spark, np.vstack([blob, blob + (500, 0), [[5000, 0]]]), 5, 5, 1000)

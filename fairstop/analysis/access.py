@@ -43,18 +43,23 @@ def nearest_amenities(stops: DataFrame, amenities: DataFrame, meters: float) ->
 
 
 def bus_access(amenities: DataFrame, stops: DataFrame, stop_routes: DataFrame, meters: float) -> DataFrame:
-    """The served `stops` and their routes within `meters` of each amenity, and the nearest stop's distance."""
+    """The served `stops` and their routes within `meters` of each amenity, and the nearest stop's distance.
+
+    Amenities at one place are measured once.
+    """
+    placed = materialize(amenities.withColumn("site", F.expr("unhex(sha1(to_json(struct(point, shape))))")))
+    sites = PlaceIndex.build(placed.select("site", "point", "shape").distinct(), meters)
     reach = (
-        lookup_join(stop_amenity_pairs(stops, amenities, meters), stop_routes, "stop_id", "inner", fans_out=True)
-        .groupBy("amenity_id")
+        lookup_join(sites.pairs(located(stops)), stop_routes, "stop_id", "inner", fans_out=True)
+        .groupBy("site")
         .agg(
             F.count_distinct("stop_id").alias("stop_count"),
             F.count_distinct("route_id").alias("route_count"),
             F.min("meters").alias("nearest_meters"),
         )
     )
-    everywhere = amenities.select("amenity_id", "layer").join(reach, "amenity_id", "left")
-    return everywhere.fillna(0, ["stop_count", "route_count"])
+    everywhere = lookup_join(placed.select("site", "amenity_id", "layer"), reach, "site", sized_like=placed)
+    return everywhere.drop("site").fillna(0, ["stop_count", "route_count"])
 
 
 def count_nearby(stops: DataFrame, amenities: DataFrame, meters: float) -> DataFrame:

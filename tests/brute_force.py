@@ -106,10 +106,12 @@ def louvain(edges) -> dict:
 
 def hdbscan(points, min_samples: int, min_size: int, max_meters: float) -> list[int]:
     """Prim's tree over all pairs, then the hierarchy with links of equal length taken together."""
-    points = np.array(points)
+    lat, lon = np.radians(points).T
+    axes = np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
 
     def apart(i: int) -> np.ndarray:
-        return np.maximum(distances(points[[i]], points)[0], 1.0)
+        chord = np.sqrt(sum((axis - axis[i]) ** 2 for axis in axes))
+        return np.maximum(2 * RADIUS * np.arcsin(chord / 2), 1.0)
 
     count = len(points)
     core = np.array([np.partition(apart(i), min_samples - 1)[min_samples - 1] for i in range(count)])

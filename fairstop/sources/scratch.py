@@ -3,7 +3,7 @@
 A result that is used twice, or that feeds the next pass of an iteration, is written as Parquet under
 `spark.checkpoint.dir`. That cuts the lineage, survives the loss of any executor, and gives the optimizer
 the true size of the result. Everything goes into one folder that this module makes for the application
-and that is removed when the application ends.
+and that is removed when the application ends. Iterations `discard` each round once the next is written.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fairstop.sources.files import hadoop_path
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str | None], str] = {}
 _application_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -49,7 +51,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    _written[copy] = path
+    return copy
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,25 +63,27 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def discard(*frames: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if path := _written.pop(frame, None):
+            system, made = hadoop_path(frame.sparkSession, path)
+            system.delete(made, True)
+
+
 def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     with _application_folders_lock:
-        shared = _shared_folder(spark)
-        key = (spark.sparkContext.applicationId, shared)
+        key = (context.applicationId, shared)
         if key not in _application_folders:
-            folder = f"{shared.rstrip('/')}/fairstop-{uuid.uuid4().hex}"
+            # Only a session that runs on one machine gets here without a shared folder.
+            parent = shared or f"file://{tempfile.gettempdir()}"
+            folder = f"{parent.rstrip('/')}/fairstop-{uuid.uuid4().hex}"
             system, made = hadoop_path(spark, folder)
             system.mkdirs(made)
             system.deleteOnExit(made)
             _application_folders[key] = folder
         return _application_folders[key]
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fairstop-"))
-    return context.getCheckpointDir()

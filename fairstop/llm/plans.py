@@ -5,12 +5,25 @@ The folder holds Parquet tables named `<table>.parquet`, with the columns of `TA
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairstop.llm import quality
 from fairstop.llm.decontamination import find_contamination
+from fairstop.llm.language import identify_languages, train_languages
+from fairstop.llm.license_notices import KEY_PHRASES, NOTICES
+from fairstop.llm.licenses import scan_licenses
+from fairstop.llm.mixing import MAX_DOMAINS, MAX_SOURCES, Mixture, fit_rates, tempered_weights
 from fairstop.llm.near_duplicates import Similarity, group_near_duplicates
 from fairstop.llm.repeats import remove_repeats
+from fairstop.llm.token_store import read_tokens, write_tokens
+from fairstop.llm.toxicity import score_toxicity, train_toxicity
+from fairstop.llm.urls import judge_urls
 from fairstop.sources.inputs import input_path
+from fairstop.sources.scratch import scratch_path
 
 TABLES = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -18,6 +31,26 @@ TABLES = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url"),
 }
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+    # Pages that hold no prose on any site: accounts, shops, sessions and downloads.
+    "*/wp-admin/*": "block",
+    "*/wp-login.php*": "block",
+    "*/login?*": "block",
+    "*/cart/*": "block",
+    "*/checkout/*": "block",
+    "*?replytocom=*": "block",
+    "*;jsessionid=*": "block",
+    "*.exe": "block",
+    "*.apk": "block",
+    "*.torrent": "block",
+}
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +69,15 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of the documents are held out, to judge the model by."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(1, of=3)
+    model = train_toxicity(docs.join(labels.hint("shuffle_hash"), "doc_id").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -49,8 +91,90 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rate and copies in a corpus of the same size whose sources and languages are more even."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled, mixture = evened_mixture(docs, read_table(spark, data_dir, "labels"), size=1.0, max_rate=4.0)
+    likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
+    domain = F.element_at(F.lit(list(mixture.domains)).cast("array<string>"), likeliest)
+    return fit_rates(docs, labelled, mixture).select(
+        "doc_id", "n_tokens", domain.alias("domain"), F.array_max("posterior").alias("membership"), "rate", "copies"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of the documents are held out of training, to judge the model by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    identified = identify_languages(docs, train_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by three-word shingles at 85%, and whether it is the one to keep."""
     docs = read_table(spark, data_dir, "documents")
     groups = group_near_duplicates(docs, Similarity(shingle_words=3, threshold=0.85))
     return groups.selectExpr("*", "doc_id = component_id AS kept")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether it passes cutoffs calibrated per language."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", "severity", "cutoff")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under `URL_RULES`, with the site `rule` or else the `wildcard` rule that decided it."""
+    rules = spark.createDataFrame(pa.table({"rule": list(URL_RULES), "verdict": list(URL_RULES.values())}))
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(startswith(rule, '*'), NULL, rule) AS rule",
+        "verdict",
+        "if(startswith(rule, '*'), rule, NULL) AS wildcard",
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has licence key phrases, the licences it names, and its best coverage of a notice."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), KEY_PHRASES + NOTICES)
+    phrases = F.filter("findings", lambda finding: finding.template < len(KEY_PHRASES))
+    return scanned.withColumn("phrases", phrases).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.start) AS first_word",
+        "array_max(phrases.start) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(findings.label)), ',') AS labels",
+        "coalesce(array_max(findings.coverage), 0D) AS score",
+    )
+
+
+def token_checksums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as a token store, and report each one's place, length and checksum as read back."""
+    return store_tokens(read_table(spark, data_dir, "documents"), out_dir)
+
+
+def store_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """`token_checksums` for any documents. Without `out_dir` the store lasts as long as the application.
+
+    `tokenizer_dir` holds the file `TOKENIZER`, and defaults to the environment variable TOKENIZER_DIR.
+    """
+    store = out_dir or scratch_path(docs.sparkSession, "tokens")
+    write_tokens(docs, store, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT)
+    return read_tokens(docs.sparkSession, store).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def evened_mixture(docs: DataFrame, labels: DataFrame, size: float, max_rate: float) -> tuple[DataFrame, Mixture]:
+    """The documents that have `labels`, with their language as domain, and weights by the square root of size."""
+    labelled = docs.join(labels.hint("shuffle_hash"), "doc_id", "left_semi").selectExpr("text", "lang AS domain")
+    domains, sources = tempered_weights(docs, "lang", MAX_DOMAINS), tempered_weights(docs, "source", MAX_SOURCES)
+    # A missing language is no domain of its own: the classifier places those documents.
+    named = {name: weight for name, weight in domains.items() if name is not None}
+    return labelled, Mixture(named or domains, sources, size, max_rate)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

@@ -9,16 +9,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from fairstop.sources.inputs import INPUT_SCHEMAS, input_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the inputs of `data_dir` as views."""
+    """An in-process DuckDB with the tables of `data_dir` as views."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = input_path(data_dir, name)
-        files = f"{path}/*.parquet" if Path(path).is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

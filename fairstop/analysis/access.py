@@ -58,7 +58,7 @@ def bus_access(amenities: DataFrame, stops: DataFrame, stop_routes: DataFrame, m
             F.min("meters").alias("nearest_meters"),
         )
     )
-    everywhere = lookup_join(placed.select("site", "amenity_id", "layer"), reach, "site", sized_like=placed)
+    everywhere = lookup_join(placed.select("site", "amenity_id", "layer"), reach, "site")
     return everywhere.drop("site").fillna(0, ["stop_count", "route_count"])
 
 

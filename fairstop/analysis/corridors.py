@@ -41,7 +41,7 @@ def branch_points(positions: DataFrame, stop_routes: DataFrame, stops: DataFrame
     """
     seen = approaches(positions).groupBy("stop_id", "route_id").agg(count_sightings())
     leaving = outbound_routes(stop_routes, stops).withColumn("leaves", F.lit(True))
-    running = lookup_join(seen.join(stop_routes, ["stop_id", "route_id"]), leaving, "route_id", sized_like=stop_routes)
+    running = lookup_join(seen.join(stop_routes, ["stop_id", "route_id"]), leaving, "route_id")
     busiest = (
         running.selectExpr("*", "explode(if(leaves, array('coverage', 'interborough'), array('coverage'))) AS gap_type")
         .groupBy("gap_type", "stop_id")
@@ -69,7 +69,7 @@ def propose(gaps: DataFrame, branches: DataFrame, max_meters: float = MAX_EXTENS
         F.count("*").alias("corridor_tracts"),
         F.round(F.sum("beneficiaries") / kilometers, 6).alias("beneficiaries_per_km"),
     )
-    ranked = lookup_join(legs, with_priority(corridors, "beneficiaries_per_km"), "corridor_id", sized_like=legs)
+    ranked = lookup_join(legs, with_priority(corridors, "beneficiaries_per_km"), "corridor_id")
     proposal = """CASE WHEN route_id IS NULL THEN 'new_route'
                        WHEN corridor_tracts > 1 THEN 'redesign_corridor'
                        ELSE 'extend_route' END"""

@@ -84,7 +84,7 @@ def interborough_gaps(tracts: DataFrame, stop_tracts: DataFrame, stop_routes: Da
     leaving = outbound_routes(stop_routes, stops).withColumn("leaves", F.lit(True))
     links = lookup_join(stop_routes, stop_tracts.select("stop_id", "tract_id"), "stop_id", "inner")
     service = (
-        lookup_join(links.select("tract_id", "route_id").distinct(), leaving, "route_id", sized_like=stop_routes)
+        lookup_join(links.select("tract_id", "route_id").distinct(), leaving, "route_id")
         .groupBy("tract_id")
         .agg(F.count("*").alias("route_count"), F.bool_or("leaves").alias("leaves"))
     )

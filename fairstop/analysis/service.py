@@ -125,7 +125,7 @@ def sighting_gaps(positions: DataFrame) -> DataFrame:
 def scheduled_vs_observed(calls: DataFrame, positions: DataFrame) -> DataFrame:
     """Scheduled trips beside sightings, for every route and stop that has either."""
     pair = ["route_id", "stop_id"]
-    scheduled = calls.groupBy(pair).agg(F.count("*").alias("scheduled_trips"))
+    scheduled = calls.distinct().groupBy(pair).agg(F.count("*").alias("scheduled_trips"))
     observed = approaches(positions).groupBy(pair).agg(count_sightings())
     status = """CASE WHEN sightings IS NULL THEN 'scheduled_only'
                      WHEN scheduled_trips IS NULL THEN 'observed_only'

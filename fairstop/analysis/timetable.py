@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import on_globe, point_of, with_geometry
-from fairstop.functions.values import finite_number
+from fairstop.functions.values import finite_number, timetable_seconds
 from fairstop.operators.containment import PolygonIndex
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import spread
+from fairstop.operators.sizing import cheap_to_measure, fits_broadcast, spread
 from fairstop.schemas import STOPS
 from fairstop.settings import RouteSelection
 
@@ -55,16 +55,32 @@ def merge_route_editions(stored: DataFrame, edition: DataFrame) -> DataFrame:
     )
 
 
+def studied_trips(feed_routes: DataFrame, trips: DataFrame, selection: RouteSelection) -> DataFrame:
+    """The trips of the studied routes, matched within their own feed, with the prefixed `route_id`."""
+    routes = select_routes(feed_routes, selection).select("feed_rank", "timetable_id", "route_id").distinct()
+    runs = trips.withColumnRenamed("route_id", "timetable_id").distinct()
+    return lookup_join(runs, routes, ["feed_rank", "timetable_id"], "inner").drop("timetable_id")
+
+
+def on_trips(calls: DataFrame, trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Join stop times to `trips`, for results in which repeated calls count once.
+
+    Stop times are by far the largest table of a feed. They stay where they are if the trips can be broadcast.
+    Otherwise their copies are folded first, since salting cannot tell those apart.
+    """
+    trips = cheap_to_measure(trips)
+    return lookup_join(calls if fits_broadcast(trips) else calls.distinct(), trips, keys, "inner", fans_out=True)
+
+
 def scheduled_calls(
     feed_routes: DataFrame, trips: DataFrame, stop_times: DataFrame, selection: RouteSelection
 ) -> DataFrame:
-    """The distinct (`route_id`, `trip_id`, `stop_id`) of the studied routes."""
+    """The (`route_id`, `trip_id`, `stop_id`) of the studied routes. A call may be listed more than once."""
     scope = ["feed_rank"] if selection.scope_by_feed else []
     routes = select_routes(feed_routes, selection).select("timetable_id", "route_id", *scope).distinct()
     runs = trips.selectExpr("trip_id", "route_id AS timetable_id", *scope).distinct()
     studied = lookup_join(runs, routes, ["timetable_id", *scope], "inner").drop("timetable_id")
-    calls = _complete_calls(stop_times).select("trip_id", "stop_id", *scope).distinct()
-    return lookup_join(calls, studied, ["trip_id", *scope], "inner", sized_like=trips, fans_out=True)
+    return on_trips(_complete_calls(stop_times).select("trip_id", "stop_id", *scope), studied, ["trip_id", *scope])
 
 
 def scheduled_headways(
@@ -75,16 +91,12 @@ def scheduled_headways(
     Times mean something only within their feed, so ids are matched there. Hours may pass 24. Departures are
     made distinct first, so a window holds at most one row per second of the day.
     """
-    routes = select_routes(feed_routes, selection).select("feed_rank", "timetable_id", "route_id").distinct()
-    runs = trips.selectExpr("feed_rank", "trip_id", "route_id AS timetable_id", "direction_id", "service_id")
-    studied = lookup_join(runs.distinct(), routes, ["feed_rank", "timetable_id"], "inner")
-    timed = _complete_calls(stop_times).where(F.col("departure_time").rlike(r"^ *\d{1,2}:[0-5]\d:[0-5]\d *$"))
-    second = " + ".join(f"{60 ** (3 - n)} * try_cast(split_part(departure_time, ':', {n}) AS int)" for n in (1, 2, 3))
-    calls = timed.selectExpr("feed_rank", "trip_id", "stop_id", f"{second} AS second").distinct()
+    second = timetable_seconds("departure_time").alias("second")
+    calls = _complete_calls(stop_times).select("feed_rank", "trip_id", "stop_id", second).where("second IS NOT NULL")
     line = ["route_id", "direction_id", "stop_id", "service_id"]
     wait = (F.col("second") - F.lag("second").over(Window.partitionBy(line).orderBy("second"))) / 60
     return (
-        lookup_join(calls, studied, ["feed_rank", "trip_id"], "inner", sized_like=trips, fans_out=True)
+        on_trips(calls, studied_trips(feed_routes, trips, selection), ["feed_rank", "trip_id"])
         .select(*line, "second")
         .distinct()
         .withColumn("wait", wait)
@@ -112,9 +124,8 @@ def stop_routes_by_feed(
     routes = select_routes(feed_routes, selection).selectExpr("timetable_id", "route_id", "feed_rank AS route_feed")
     runs = trips.selectExpr("trip_id", "route_id AS timetable_id", "feed_rank AS trip_feed").distinct()
     studied = lookup_join(runs, routes.distinct(), "timetable_id", "inner").drop("timetable_id")
-    calls = _complete_calls(stop_times).select("trip_id", "stop_id", "feed_rank").distinct()
     return (
-        lookup_join(calls, studied, "trip_id", "inner", sized_like=trips, fans_out=True)
+        on_trips(_complete_calls(stop_times).select("trip_id", "stop_id", "feed_rank"), studied, ["trip_id"])
         .groupBy("stop_id", "route_id")
         .agg(F.expr("bool_or(route_feed = trip_feed AND trip_feed = feed_rank) AS within_feed"))
     )

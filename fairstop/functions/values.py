@@ -16,6 +16,12 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def timetable_seconds(time: str) -> Column:
+    """The seconds that the column `time` spells as HH:MM:SS. Hours may pass 24."""
+    seconds = " + ".join(f"{60 ** (3 - n)} * try_cast(split_part({time}, ':', {n}) AS int)" for n in (1, 2, 3))
+    return F.when(F.col(time).rlike(r"^ *\d{1,3}:[0-5]\d:[0-5]\d *$"), F.expr(seconds))
+
+
 def stop_of(next_stop_ref: str = "next_stop_ref", prefix: str = STOP_PREFIX) -> Column:
     """The timetable id of the stop a bus is approaching: the real-time id without one leading prefix."""
     ref = F.col(next_stop_ref)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import on_globe
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import fits_broadcast
+from fairstop.operators.sizing import fits_broadcast, written_lookup
 from fairstop.sources.scratch import materialize
 
 # About 200 m. A power of two keeps cell borders exact in floating point.
@@ -59,7 +59,7 @@ class PolygonIndex:
             "if(x = _cell_x, crossed - flips, crossed) % 2 = 1 AS _parity",
             "if(x = _cell_x, edges, array()) AS _edges",
         )
-        return cls(materialize(cells), key, per_degree)
+        return cls(written_lookup(cells), key, per_degree)
 
     def matches(self, points: DataFrame, *, include_outline: bool) -> DataFrame:
         """Each of the distinct `points` with every polygon piece that holds its `latitude` and `longitude`."""
@@ -76,7 +76,7 @@ class PolygonIndex:
         axes = zip(_CELL, ("latitude", "longitude"))
         cell = {name: F.when(on_globe(), F.expr(f"int(floor({axis} * {self.per_degree}))")) for name, axis in axes}
         holds = _holds(include_outline)
-        joined = lookup_join(points.withColumns(cell), self.cells, _CELL, how, sized_like=self.cells, condition=holds)
+        joined = lookup_join(points.withColumns(cell), self.cells, _CELL, how, condition=holds)
         return joined.select(*points.columns, self.key)
 
 

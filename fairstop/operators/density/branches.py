@@ -137,7 +137,7 @@ def _under_hosts(branches: DataFrame, hosts: DataFrame) -> DataFrame:
     is_cluster = "greatest(ending.stability, ending.inherited) > 0"
     ends_as_winner = f"""{is_cluster} AND ending.stability >= ending.inherited
                          AND (joins_at > above.began_at OR above.began_with_split)"""
-    return lookup_join(branches, fates, "host", "inner", sized_like=hosts).selectExpr(
+    return lookup_join(branches, fates, "host", "inner").selectExpr(
         *branches.columns,
         f"""coalesce(above.chosen_later,
                      if(above.chosen.closed_at > joins_at, above.chosen, NULL),

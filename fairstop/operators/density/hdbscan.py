@@ -46,8 +46,8 @@ def hdbscan(
     first_bits = math.ceil(math.log2(tile_meters / METERS_PER_DEGREE * _STEPS_PER_DEGREE))
     regions = [_region_mask(bits) for bits in range(first_bits, 32, 3)]
     clusters = select_clusters(links, regions, min_cluster_size, links_per_task)
-    by_place = lookup_join(places, clusters, "site", "inner", sized_like=places).select("place", "cluster_id")
-    labelled = lookup_join(placed, by_place, "place", sized_like=places)
+    by_place = lookup_join(places, clusters, "site", "inner").select("place", "cluster_id")
+    labelled = lookup_join(placed, by_place, "place")
     return labelled.select(*points.columns, F.coalesce("cluster_id", F.lit(NOISE)).alias("cluster_id"))
 
 

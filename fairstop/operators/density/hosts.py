@@ -42,7 +42,7 @@ def _skip_ended_hosts(pointers: DataFrame) -> DataFrame:
     while True:
         onward = pointers.selectExpr("site AS host", "host AS next_host", "joins_at AS host_ends_at")
         ended = F.expr("host_ends_at <= joins_at")
-        moved = lookup_join(pointers, onward, "host", sized_like=pointers, condition=ended)
+        moved = lookup_join(pointers, onward, "host", condition=ended)
         moved, measured = materialize_measured(moved, skipped=F.count("next_host"))
         pointers = moved.selectExpr("site", "coalesce(next_host, host) AS host", "joins_at")
         if not measured["skipped"]:

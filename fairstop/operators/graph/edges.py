@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fairstop.operators.joins import lookup_join
 
@@ -16,10 +17,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def relabel(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace both ends of every edge by their `label` in `groups`, which has one row per `node`."""
+    """Replace each end of every edge by its `label`, if it is a `node` of `groups`."""
     for end in ("src", "dst"):
-        labelled = lookup_join(edges, groups.selectExpr(f"node AS {end}", "label"), end, "inner", sized_like=groups)
-        edges = labelled.drop(end).withColumnRenamed("label", end)
+        labelled = lookup_join(edges, groups, end, columns={"node": end, "label": "label"})
+        edges = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
     return edges
 
 
@@ -29,9 +30,8 @@ def follow_labels(levels: Sequence[DataFrame]) -> DataFrame:
     The levels are folded from the smallest up, so the full node list is joined once. A label that a later
     level does not list is final.
     """
-    final, size = levels[-1], levels[-1]
+    final = levels[-1]
     for level in reversed(levels[:-1]):
-        later = final.selectExpr("node AS label", "label AS later")
-        joined = lookup_join(level, later, "label", sized_like=size)
-        final, size = joined.selectExpr("node", "coalesce(later, label) AS label"), level
+        joined = lookup_join(level, final, "label", columns={"node": "label", "label": "later"})
+        final = joined.selectExpr("node", "coalesce(later, label) AS label")
     return final.select("node", "label")

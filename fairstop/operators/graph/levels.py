@@ -98,7 +98,7 @@ class Level:
         totals = members.groupBy("community").agg(
             F.sum("strength").alias("total"), F.expr(f"ceil(2 * sum(degree) / {self.arcs_per_block}) AS parts")
         )
-        placed = lookup_join(members, totals, "community", "inner", sized_like=members)
+        placed = lookup_join(members, totals, "community", "inner")
         block = f"(pmod(xxhash64(community, {deal}), {blocks}) + pmod(xxhash64(node, {deal}), parts)) % {blocks}"
         starts = placed.selectExpr(
             "node AS src",
@@ -109,8 +109,8 @@ class Level:
             f"int({block}) AS block",
         )
         ends = placed.selectExpr("node AS dst", "community AS dst_community", "total AS dst_total")
-        arcs = lookup_join(self.arcs, starts, "src", "inner", sized_like=members)
-        arcs = lookup_join(arcs, ends, "dst", "inner", sized_like=members)
+        arcs = lookup_join(self.arcs, starts, "src", "inner")
+        arcs = lookup_join(arcs, ends, "dst", "inner")
         _, has_hubs = self._nodes
         if has_hubs:
             arcs = self._condense_hubs(arcs)

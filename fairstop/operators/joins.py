@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.operators.sizing import fits_broadcast, shuffle_partitions
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.operators.sizing import cheap_to_measure, fits_broadcast, shuffle_partitions
+from fairstop.sources.scratch import materialize_measured
 
 ROWS_PER_SALT = 250_000
 SALTED_KEYS = 10_000
@@ -19,27 +19,26 @@ def lookup_join(
     table: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
-    sized_like: DataFrame | None = None,
     condition: Column | None = None,
     fans_out: bool = False,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Join `facts` to `table`. `how` is inner, left, left_semi or left_anti.
 
     Rows match if their `keys` are equal and `condition`, if given, holds. Set `fans_out` if the table may have
-    many rows for one key.
+    many rows for one key. `columns` picks columns of the table and gives them new names, so that one table can
+    be joined in several roles and be measured only once.
 
-    A table within the session's broadcast limit is broadcast, and the facts stay where they are. Spark
-    overrates the size of joined and aggregated frames, so a table that looks larger is written out and
-    measured, unless `sized_like` names a written frame of about its size. If it really is larger, both
-    sides are shuffled, with the hot keys of the facts salted. Spark underrates exploded frames: pass those
-    through `materialize` first.
+    The table's size in memory is measured. Within the session's broadcast limit it is broadcast, and the facts
+    stay where they are. Beyond it both sides are shuffled, with the hot keys of the facts salted.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if sized_like is None and not fits_broadcast(table):
-        table = materialize(table)
-    if fits_broadcast(table if sized_like is None else sized_like):
-        return _join(facts, F.broadcast(table), keys, how, condition)
-    return salted_join(facts, table, keys, how, condition, fans_out)
+    table = cheap_to_measure(table)
+    picked = table.selectExpr(*(f"{old} AS {new}" for old, new in columns.items())) if columns else table
+    if fits_broadcast(table):
+        return _join(facts, F.broadcast(picked), keys, how, condition)
+    # Without the hint, Spark would still broadcast a table whose compressed files are small.
+    return salted_join(facts, picked.hint("merge"), keys, how, condition, fans_out)
 
 
 def salted_join(
@@ -54,8 +53,8 @@ def salted_join(
     """A shuffle join that spreads each hot key over as many tasks as its rows, or pairs, call for.
 
     Only the table rows of hot keys are repeated. The list of hot keys is broadcast, so it holds the
-    `SALTED_KEYS` hottest; every other key joins whole. The salt is a hash of the row, which a retried task
-    reproduces, so callers fold identical rows together beforehand.
+    `SALTED_KEYS` hottest; any other key has less than that fraction of the work, and joins whole. The salt is a
+    hash of the row, which a retried task reproduces, so callers fold identical rows together beforehand.
     """
     work = facts.groupBy(*keys).agg(F.expr("double(count(*)) AS _rows"))
     if fans_out:

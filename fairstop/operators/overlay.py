@@ -36,7 +36,7 @@ def area_shares(
         lambda: materialize(_strips(right, right_key, per_degree)),
     )
     theirs = theirs.selectExpr("strip", "row", right_key, "edges AS other_edges", "first_row AS other_first_row")
-    met = lookup_join(spread(ours), theirs, ["strip", "row"], "inner", sized_like=theirs)
+    met = lookup_join(spread(ours), theirs, ["strip", "row"], "inner")
     # Two strips may share several rows; the first shared row stands for them all.
     met = met.where("row = greatest(first_row, other_first_row)")
     pair = [left_key, right_key, "area"]

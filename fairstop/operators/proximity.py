@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_meters, vertices
 from fairstop.functions.grid import CELL, Grid
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import spread
+from fairstop.operators.sizing import spread, written_lookup
 from fairstop.schemas import POINT, SHAPE
 from fairstop.sources.scratch import materialize
 
@@ -39,7 +39,14 @@ class PlaceIndex:
         """Index `places`. Their columns other than `point` and `shape` are passed on to the pairs."""
         grid = Grid(max(2 * meters, 1.0))
         boxed = _with_both_kinds(places).withColumns({**bounds(vertices()), "_shape_hash": F.xxhash64("shape")})
-        return cls(materialize(grid.explode_cells(boxed, meters)), places.drop("point", "shape").columns, grid, meters)
+        cells = written_lookup(grid.explode_cells(boxed, meters))
+        return cls(cells, places.drop("point", "shape").columns, grid, meters)
+
+    def near_a_point(self, points: DataFrame) -> DataFrame:
+        """The distinct `points` that have some place's `point` in reach. No pairs are listed."""
+        in_reach = _to_point() <= self.meters
+        placed = self.grid.with_cell(spread(points))
+        return lookup_join(placed, self.cells, CELL, "left_semi", in_reach, fans_out=True).select(*points.columns)
 
     def pairs(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """One row per point and place in reach that agree in the columns `on`, with their distance in `meters`.
@@ -53,12 +60,9 @@ class PlaceIndex:
                 AND (point IS NOT NULL OR greatest(min_lon - longitude, longitude - max_lon) * _shrink <= {reach})"""
         )
         placed = self.grid.with_cell(spread(points)).withColumn("_shrink", F.expr("cos(radians(latitude))"))
-        near = lookup_join(
-            placed, self.cells, [*CELL, *on], "inner", sized_like=self.cells, condition=box_in_reach, fans_out=True
-        )
+        near = lookup_join(placed, self.cells, [*CELL, *on], "inner", box_in_reach, fans_out=True)
         pair = [*points.columns, *(name for name in self.labels if name not in on)]
-        great_circle = great_circle_meters("latitude", "longitude", "point.lat", "point.lon")
-        to_points = near.where("point IS NOT NULL").select(*pair, great_circle.alias("meters"))
+        to_points = near.where("point IS NOT NULL").select(*pair, _to_point().alias("meters"))
         # Each crossing toggles the mark of its piece, so a mark remains exactly if some piece holds the point.
         to_shape = F.expr("if(bit_xor(if(_crossed, xxhash64(_piece), 0)) != 0, 0D, min(_meters)) AS meters")
         to_shapes = _measure_edges(near).groupBy(*pair, "_shape_hash").agg(to_shape).drop("_shape_hash")
@@ -88,6 +92,10 @@ def nearest_within(
         pending, radius = nearest.where("best IS NULL").drop("best"), min(4 * radius, meters)
 
 
+def _to_point() -> Column:
+    return great_circle_meters("latitude", "longitude", "point.lat", "point.lon")
+
+
 def _with_both_kinds(places: DataFrame) -> DataFrame:
     kinds = {"point": POINT, "shape": SHAPE}
     return places.withColumns({name: F.lit(None).cast(kinds[name]) for name in kinds if name not in places.columns})

@@ -103,5 +103,5 @@ def with_priority(frame: DataFrame, column: str, top: int | None = None) -> Data
     """Add `priority`: 1 plus the number of rows with a larger `column`. Keep only those up to `top` if asked."""
     frame = materialize(frame)
     ranks = distribution(frame, F.col(column)).selectExpr(f"value AS {column}", "total - below - ties + 1 AS priority")
-    ranked = lookup_join(frame, ranks, column, sized_like=frame).select(*frame.columns, "priority")
+    ranked = lookup_join(frame, ranks, column).select(*frame.columns, "priority")
     return ranked if top is None else ranked.where(F.col("priority") <= top)

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
+
+from fairstop.sources.scratch import is_written, materialize_measured
 
 _BYTES_PER_COSTLY_TASK = 64 * 1024
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+_WORD_BYTES = 8
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -13,10 +21,29 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def memory_bytes(table: DataFrame) -> int:
+    """The size of the rows of `table` as Spark holds them in memory. A frame is read for this at most once."""
+    if table not in _measured:
+        _measured[table] = table.agg(_total_bytes(table)).first()[0]
+    return _measured[table]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the `memory_bytes` of `table` are within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = _broadcast_limit(table)
+    return estimated_bytes(table) <= limit and memory_bytes(table) <= limit
+
+
+def written_lookup(frame: DataFrame) -> DataFrame:
+    """`materialize` a table that will be joined to, taking its `memory_bytes` in the same pass."""
+    table, found = materialize_measured(frame, size=_total_bytes(frame))
+    _measured[table] = found["size"]
+    return table
+
+
+def cheap_to_measure(table: DataFrame) -> DataFrame:
+    """`table`, written out if it looks too large to broadcast: Spark overrates joined and aggregated frames."""
+    return table if is_written(table) or estimated_bytes(table) <= _broadcast_limit(table) else written_lookup(table)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -32,3 +59,32 @@ def spread(frame: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_COSTLY_TASK)
     return frame.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else frame
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _total_bytes(frame: DataFrame) -> Column:
+    values = " + ".join(_value_bytes(_quoted(field.name), field.dataType) for field in frame.schema)
+    return F.expr(f"coalesce(sum({_WORD_BYTES}L + {values}), 0)")
+
+
+def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for the size of one value: a word in its parent, and its content if it has no fixed width."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        item = _value_bytes(f"_item{depth}", kind.elementType, depth + 1)
+        content = f"aggregate({value}, {_WORD_BYTES}L, (_sum{depth}, _item{depth}) -> _sum{depth} + {item})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_value_bytes(f"{value}.{_quoted(field.name)}", field.dataType, depth) for field in kind)
+    elif isinstance(kind, MapType | VariantType):
+        content = f"{_WORD_BYTES}L * octet_length(to_json({value}))"
+    else:
+        return str(_WORD_BYTES)
+    return f"({2 * _WORD_BYTES} + coalesce({content}, 0))"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

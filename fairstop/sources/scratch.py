@@ -63,6 +63,11 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def is_written(frame: DataFrame) -> bool:
+    """Whether `frame` is a table that `materialize` returned."""
+    return frame in _written
+
+
 def discard(*frames: DataFrame) -> None:
     """Free tables that `materialize` returned and that nothing will read again. Other frames are left alone."""
     for frame in frames:

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fairstop.analysis import timetable
 from fairstop.analysis.positions import positions_from_responses
 from fairstop.plans.catalog import all_plans
+from fairstop.settings import DEFAULTS
 from fairstop.study import Study
 
 
@@ -39,3 +41,9 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, tiny_data_dir):
     plan = physical_plan(all_plans()["stop_sighting_gaps"](spark, tiny_data_dir))
     assert "ReadSchema: struct<vehicle_id:string,next_stop_ref:string,collected_at:timestamp>" in plan
     assert "PushedFilters: [IsNotNull(vehicle_id), IsNotNull(next_stop_ref)]" in plan
+
+
+def test_stop_times_reach_their_broadcast_join_without_an_exchange(spark, tiny_data_dir):
+    plan = physical_plan(timetable.stop_routes(*Study(spark, tiny_data_dir).schedule, DEFAULTS.routes))
+    join, scan = plan.index("BroadcastHashJoin"), re.search(r"FileScan parquet \[trip_id#\d+,stop_id", plan).start()
+    assert join < scan and "Exchange" not in plan[join:scan]

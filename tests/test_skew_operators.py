@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fairstop.operators.joins import ROWS_PER_SALT, lookup_join, salted_join
 from fairstop.operators.ranking import distribution, exact_median, gini_of_distribution, with_priority, with_tier
 from fairstop.operators.sequences import Sequences
-from fairstop.operators.sizing import fits_broadcast
+from fairstop.operators.sizing import estimated_bytes, fits_broadcast, memory_bytes
+from fairstop.sources.scratch import materialize
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
@@ -32,6 +33,12 @@ def test_a_hot_key_is_salted_when_the_table_is_beyond_the_limit(spark, no_broadc
     assert "_salt" in next(line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line)
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    table = materialize(spark.range(2000).selectExpr("id", "array(struct(repeat('x', 50000) AS text)) AS nested"))
+    assert estimated_bytes(table) < 1e6 and memory_bytes(table) == pytest.approx(1e8, rel=0.01)
+    assert not fits_broadcast(table) and fits_broadcast(table.select("id"))
+
+
 def test_ranks_median_and_gini_equal_a_plain_sort(spark):
     rng = random.Random(0)
     values = [0.0] * 90 + [rng.uniform(-5, 5) for _ in range(80)] + [7 + n * 1e-9 for n in range(128)] + [1e-30, 1e30]

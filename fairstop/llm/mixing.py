@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from fairstop.sources.scratch import discard, materialize
 MAX_DOMAINS = 64
 MAX_SOURCES = 1000
 _WORD_BUCKETS = 1 << 15
+_STEP_SIZE = 2 / 3
 _STEPS_PER_CHECKPOINT = 8
 _IMPOSSIBLE = -1e9
 
@@ -31,15 +32,15 @@ _IMPOSSIBLE = -1e9
 class Mixture:
     """What the mixed corpus should look like. Weights need not add up to one.
 
-    In `sources`, None stands for a null source and all that are not listed; without it those get no weight.
-    `size` is the number of tokens wanted, relative to the corpus, and `max_rate` the most copies that a document
-    may be expected to have. No text counts as more evidence of its domain than `evidence_words` typical words of
-    it, which keeps the posterior of a mixed text soft. The fit ends when a step moves no total by more than
-    `tolerance` times the tokens that the group has.
+    Without `sources`, only the domains have targets. In `sources`, the key None stands for a null source and all
+    that are not listed, which otherwise get no weight. `size` is the number of tokens wanted, relative to the
+    corpus, and `max_rate` the most copies that a document may be expected to have. No text counts as more evidence
+    of its domain than `evidence_words` typical words of it, which keeps the posterior of a mixed text soft. The fit
+    ends when a step moves no total by more than `tolerance` times the tokens that the group has.
     """
 
     domains: Mapping[str | None, float]
-    sources: Mapping[str | None, float] = field(default_factory=lambda: {None: 1.0})
+    sources: Mapping[str | None, float] | None = None
     size: float = 1.0
     max_rate: float = 4.0
     evidence_words: int = 20
@@ -47,7 +48,7 @@ class Mixture:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        for weights, most in ((self.domains, MAX_DOMAINS), (self.sources, MAX_SOURCES)):
+        for weights, most in ((self.domains, MAX_DOMAINS), (self.sources or {None: 1}, MAX_SOURCES)):
             if len(weights) > most or not sum(weights.values()) > 0 or min(weights.values()) < 0:
                 raise ValueError(f"Expected at most {most} weights, none negative and not all zero.")
         if min(self.size, self.max_rate, self.tolerance) <= 0:
@@ -77,13 +78,12 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFra
     labelled words gets no documents, unless none has any: then all are equally likely. Targets out of reach are
     met as nearly as possible, and documents that are alike get equal rates.
     """
-    sources = [*(name for name in mixture.sources if name is not None), None]
+    sources = [*(name for name in mixture.sources or () if name is not None), None]
     listed = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
     source = F.coalesce(F.nullif(listed, F.lit(0)), F.lit(len(sources))) - 1
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", source.cast("int").alias("source"))
     members = materialize(_posteriors(texts, labelled, mixture))
-    weights = [np.array(list(mixture.domains.values())), np.array([mixture.sources.get(name, 0) for name in sources])]
-    fitted = _descend(members, [own / own.sum() for own in weights], mixture)
+    fitted = _descend(members, sources, mixture)
     copies = F.floor(F.col("rate") + uniform_draw("doc_id", F.lit(mixture.seed)))
     return fitted.select("doc_id", "n_tokens", "posterior", "rate", copies.alias("copies"))
 
@@ -136,20 +136,22 @@ def _posteriors(texts: DataFrame, labelled: DataFrame, mixture: Mixture) -> Data
     return scored.selectExpr("doc_id", "source", "n_tokens", posterior)
 
 
-def _descend(members: DataFrame, shares: Sequence[np.ndarray], mixture: Mixture) -> DataFrame:
+def _descend(members: DataFrame, source_names: Sequence[str | None], mixture: Mixture) -> DataFrame:
     """Add the fitted `rate`. Every step is one aggregation; only the groups' totals reach the application.
 
     The loss is the sum over groups of (expected - target)^2 / available tokens. Per token, its gradient for a
     document is the relative excess of the groups it belongs to. Domains and sources each add at most 1 to the
     loss's curvature, so any step size below 1 converges.
     """
-    domains, sources = map(len, shares)
+    domains, sources = len(mixture.domains), len(source_names)
     available = _totals(members.withColumn("rate", F.lit(1.0)), domains, sources)
-    target = np.concatenate(shares) * mixture.size * available[:domains].sum()
+    weights = list(mixture.domains.values()), [(mixture.sources or {None: 1}).get(name, 0) for name in source_names]
+    target = np.concatenate([np.divide(own, sum(own)) for own in weights]) * mixture.size * available[:domains].sum()
+    step_sizes = np.repeat([_STEP_SIZE, _STEP_SIZE if mixture.sources else 0], [domains, sources])
     scale, first_rate = np.maximum(available, 1), min(mixture.size, mixture.max_rate)
     written, rate, expected, steps = members, F.lit(float(first_rate)), available * first_rate, 0
     while True:
-        step = (2 / 3 * (target - expected) / scale).tolist()
+        step = (step_sizes * (target - expected) / scale).tolist()
         pull = sum(F.col("posterior")[at] * step[at] for at in range(domains)) + F.lit(step[domains:])[F.col("source")]
         rate = F.least(F.greatest(rate + pull, F.lit(0.0)), F.lit(float(mixture.max_rate)))
         fitted = written.withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(0.0))

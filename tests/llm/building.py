@@ -27,3 +27,8 @@ def by_id(frame, key: str = "doc_id") -> dict:
     rows = frame.collect()
     assert len(rows) == len({row[key] for row in rows})
     return {row[key]: row for row in rows}
+
+
+def runs_python(frame) -> bool:
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return any(node in plan for node in ("EvalPython", "InPandas", "InArrow"))

@@ -35,12 +35,12 @@ def text_function(compute: Callable[..., pa.Array], result: str, limit: int = CH
 def attach(facts: DataFrame, summary: DataFrame, key: str, rows: str) -> DataFrame:
     """Left-join `facts` to a written `summary`, which has one row per `key` and its number of facts in `rows`.
 
-    The summaries of the `HOT_KEYS` most frequent keys are broadcast and their facts scattered over all tasks.
-    Any other key holds less than one in `HOT_KEYS` facts, and is joined as usual.
+    A key with more than one in `HOT_KEYS` facts is hot, so there are fewer than `HOT_KEYS` of them. Their summaries
+    are broadcast and their facts scattered over all tasks. The other keys are joined as usual.
     """
     packed = summary.select(key, F.struct(*(name for name in summary.columns if name != key)).alias("_summary"))
     size = F.col("_summary")[rows]
-    hot = packed.where(size > HOT_KEY_ROWS).orderBy(size.desc(), key).limit(HOT_KEYS)
+    hot = packed.where((size > HOT_KEY_ROWS) & (size > summary.agg(F.sum(rows) / HOT_KEYS).scalar()))
     marked = facts.join(F.broadcast(hot.withColumnRenamed("_summary", "_hot")), key, "left")
     salted = marked.withColumn("_salt", F.when(F.col("_hot").isNull(), 0).otherwise(F.hash(*facts.columns)))
     # Spark would turn a literal salt into a filter, and deal the facts by their key alone.

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstop.analysis import positions, service
-from fairstop.schemas import DAILY_STOP_SERVICE, FAILED_POLLS, REJECTED_ACTIVITIES, VEHICLE_POSITIONS
+from fairstop.schemas import (
+    COLLECTED_RESPONSES,
+    DAILY_STOP_SERVICE,
+    FAILED_POLLS,
+    IMPORTED_FILES,
+    REJECTED_ACTIVITIES,
+    VEHICLE_POSITIONS,
+)
 from fairstop.session import run_together
-from fairstop.sources.scratch import materialize_measured
+from fairstop.sources.inputs import INPUT_SCHEMAS
+from fairstop.sources.scratch import materialize, materialize_measured
 from fairstop.sources.siri import parse_activities
 from fairstop.sources.tables import StoredTable, days_of
 
@@ -22,19 +30,24 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CollectionReport:
-    """Positions appended, activities set aside, and responses that failed or could not be read."""
+    """Positions appended, activities set aside, and responses that failed or could not be read.
+
+    `rows` are the appended positions themselves.
+    """
 
     appended: int
     rejected: int
     failed: int
     malformed: int
+    rows: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 def collect(responses: DataFrame, routes: DataFrame, out_dir: str) -> CollectionReport:
     """Append the positions in the responses of active routes to the history.
 
     Bad input never stops the job: unusable activities go to a quarantine table and bad responses to a table
-    of failed polls. Collecting a response a second time adds nothing.
+    of failed polls. The responses that gave positions are recorded, so collecting one a second time adds
+    nothing, even if its rows were compacted away in between.
     """
     spark = responses.sparkSession
     activities, seen = materialize_measured(
@@ -42,32 +55,40 @@ def collect(responses: DataFrame, routes: DataFrame, out_dir: str) -> Collection
         rejected=F.count("reason"),
         failed=F.expr("count_if(outcome = 'failed')"),
         malformed=F.expr("count_if(outcome = 'malformed')"),
+        days=F.collect_set("collected_date"),
         first=F.expr("min(unix_micros(collected_at))"),
         last=F.expr("max(unix_micros(collected_at))"),
     )
     same_polls = F.col("collected_at").between(*(F.timestamp_micros(F.lit(seen[end])) for end in ("first", "last")))
-    history, quarantine, failures = (
-        StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, REJECTED_ACTIVITIES, FAILED_POLLS)
-    )
-    appended, *_ = run_together(
+    quarantine, failures = (StoredTable.under(spark, out_dir, spec) for spec in (REJECTED_ACTIVITIES, FAILED_POLLS))
+    (rows, appended), *_ = run_together(
         spark,
-        lambda: history.append_missing(
-            positions.with_collected_date(positions.usable_positions(activities)), search=same_polls
-        ),
+        lambda: _append_new_responses(positions.usable_positions(activities), out_dir, seen["days"], same_polls),
         lambda: quarantine.append_missing(activities.where("reason IS NOT NULL")),
         lambda: failures.append_missing(activities.where("outcome IN ('failed', 'malformed')")),
     )
-    report = CollectionReport(appended, seen["rejected"], seen["failed"], seen["malformed"])
+    report = CollectionReport(appended, seen["rejected"], seen["failed"], seen["malformed"], rows)
     if report.failed or report.malformed:
         logger.warning("%d polls failed and %d were malformed; see %s", report.failed, report.malformed, failures.path)
-    logger.info("Appended %d positions to %s; set %d activities aside", appended, history.path, report.rejected)
+    logger.info("Appended %d positions under %s; set %d activities aside", appended, out_dir, report.rejected)
     return report
 
 
-def import_history(rows: DataFrame, out_dir: str) -> int:
-    """Add positions that were stored elsewhere, repeats included, and return how many were new."""
-    history = StoredTable.under(rows.sparkSession, out_dir, VEHICLE_POSITIONS)
-    return history.append_missing(positions.with_collected_date(rows))
+def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
+    """Add the positions in the Parquet files at `source`, repeats included, and return how many were new.
+
+    The files are recorded by path, size and time of change, and a recorded file is not imported again.
+    """
+    history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, IMPORTED_FILES))
+    rows, identity = spark.read.schema(INPUT_SCHEMAS["vehicle_positions"]).parquet(source), list(IMPORTED_FILES.columns)
+    offered = rows.select(*(f"_metadata.{name}" for name in identity)).distinct()
+    new, found = materialize_measured(offered.join(record.read(), identity, "left_anti"), paths=F.collect_set("file_path"))
+    if not found["paths"]:
+        return 0
+    unseen = rows.where(F.col("_metadata.file_path").isin(found["paths"]))
+    _, imported = history.append_missing(positions.with_collected_date(unseen))
+    record.append(new)
+    return imported
 
 
 def backfill(responses: DataFrame, routes: DataFrame, out_dir: str) -> DataFrame:
@@ -88,7 +109,7 @@ def compact(spark: SparkSession, out_dir: str, days: Collection[date] | None = N
     """Rewrite the history, or only its `days`, without doubled rows, and return the whole table."""
     history = StoredTable.under(spark, out_dir, VEHICLE_POSITIONS)
     history.recover()
-    history.replace_days(positions.with_collected_date(positions.compact(history.read(days))))
+    history.replace_partitions(positions.with_collected_date(positions.compact(history.read(days))))
     return history.read()
 
 
@@ -100,5 +121,21 @@ def update_daily_service(history: DataFrame, out_dir: str, arrived: DataFrame |
     table = StoredTable.under(history.sparkSession, out_dir, DAILY_STOP_SERVICE)
     if arrived is not None:
         history = positions.on_days(history, days_of(positions.with_collected_date(arrived), "collected_date"))
-    table.rebuild_days(service.daily_stop_service(history))
+    table.rebuild_partitions(service.daily_stop_service(history))
     return table.read()
+
+
+def _append_new_responses(
+    usable: DataFrame, out_dir: str, days: Collection[date], same_polls: Column
+) -> tuple[DataFrame, int]:
+    """Append the positions of the responses that are not on record, and then record those responses."""
+    spark = usable.sparkSession
+    history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, COLLECTED_RESPONSES))
+    new = positions.with_collected_date(usable)
+    if record.exists():
+        new = materialize(new.join(record.read(days), list(COLLECTED_RESPONSES.columns), "left_anti"))
+    # A run that died before it recorded its responses has left rows behind, which must not be doubled.
+    rows, appended = history.append_missing(new, search=same_polls)
+    if appended or not new.isEmpty():
+        record.append(COLLECTED_RESPONSES.conform(new).distinct())
+    return rows, appended

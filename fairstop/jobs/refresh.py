@@ -9,11 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fairstop import schemas
-from fairstop.analysis import census, timetable
+from fairstop.analysis import timetable
 from fairstop.jobs.monitoring import log_health_checks
 from fairstop.jobs.positions import collect, import_history
 from fairstop.session import run_together
 from fairstop.sources import files
+from fairstop.sources.inputs import input_path
+from fairstop.sources.scratch import scratch_scope
 from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
 
@@ -32,7 +34,7 @@ _REPLACED: dict[str, Callable[[Study], DataFrame]] = {
     "routes": lambda study: timetable.route_table(study.read("gtfs_routes"), study.settings.routes),
     "stop_routes": lambda study: study.stop_routes,
     "stops": lambda study: study.stops,
-    "census_tracts": lambda study: census.tract_table(study.tracts),
+    "census_tracts": lambda study: study.tract_table,
     "tract_nta": lambda study: study.overlaps,
     "proximity_scores": lambda study: study.scores,
 }
@@ -42,8 +44,10 @@ def refresh(study: Study, out_dir: str, run_id: str, on_written: Callable[[str],
     """Write the eight tables under `out_dir`, calling `on_written` with each table's name.
 
     Starting again with the same `run_id` skips the tables that run has finished. Every step is also safe to
-    repeat, so it does not matter where a run was interrupted, and a new `run_id` doubles nothing.
+    repeat, so it does not matter where a run was interrupted, and a new `run_id` doubles nothing. The tables
+    are built from the raw inputs, even if the study's settings name stored ones.
     """
+    study = study.from_inputs()
 
     def step(spec: schemas.TableSpec) -> None:
         finished = f"{out_dir}/_runs/{run_id}/{spec.name}"
@@ -55,8 +59,9 @@ def refresh(study: Study, out_dir: str, run_id: str, on_written: Callable[[str],
             on_written(spec.name)
         files.touch(study.spark, finished)
 
-    for wave in WAVES:
-        run_together(study.spark, *(partial(step, spec) for spec in wave))
+    with scratch_scope(study.spark):
+        for wave in WAVES:
+            run_together(study.spark, *(partial(step, spec) for spec in wave))
 
 
 def table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _write(study: Study, out_dir: str, spec: schemas.TableSpec) -> None:
     if spec is schemas.VEHICLE_POSITIONS:
-        import_history(study.positions, out_dir)
+        import_history(study.spark, input_path(study.data_dir, "vehicle_positions"), out_dir)
         collect(study.read("vehicle_responses"), study.read("stored_routes"), out_dir)
     elif spec is schemas.MONITORING_LOG:
         log_health_checks(study.positions, study.read("stored_routes"), out_dir)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fairstop.analysis import positions
 from fairstop.jobs import positions as jobs
 from fairstop.plans.outputs import output_folder
-from fairstop.schemas import REJECTED_ACTIVITIES, VEHICLE_POSITIONS
+from fairstop.schemas import REJECTED_ACTIVITIES
 from fairstop.session import run_together
+from fairstop.settings import DEFAULTS, Settings
+from fairstop.sources.inputs import input_path
 from fairstop.sources.scratch import materialize
 from fairstop.sources.siri import parse_activities
 from fairstop.sources.tables import StoredTable
@@ -21,11 +23,10 @@ def active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the positions in the landed responses of active routes, and return the collected rows as stored."""
+    """Append the positions in the landed responses of active routes, and return the rows that were appended."""
     study, folder = Study(spark, data_dir), output_folder(spark, out_dir)
-    jobs.collect(study.read("vehicle_responses"), study.read("stored_routes"), folder)
-    stored = positions.with_origin(StoredTable.under(spark, folder, VEHICLE_POSITIONS).read())
-    return stored.where("response_id IS NOT NULL")
+    report = jobs.collect(study.read("vehicle_responses"), study.read("stored_routes"), folder)
+    return positions.with_origin(report.rows)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +44,28 @@ def rejected_activities(spark: SparkSession, data_dir: str, out_dir: str | None
     return rejected.drop("collected_date")
 
 
-def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows written per route and slot. More rows than positions or buses point to retries and reruns."""
-    return positions.ingest_counts(Study(spark, data_dir).positions)
+    return positions.ingest_counts(Study(spark, data_dir, settings).positions)
 
 
-def resolve_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every position with the status and name of its route and its next stop, matched or not."""
-    study = Study(spark, data_dir)
-    return positions.resolve(study.positions, study.read("stored_routes"), study.feed_stops)
+    study = Study(spark, data_dir, settings)
+    return positions.resolve(study.positions, study.routes, study.feed_stops)
 
 
 def backfill_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the history, merge in the landed sightings that it lacks, and return the inserted rows."""
     study, folder = Study(spark, data_dir), output_folder(spark, out_dir)
-    jobs.import_history(study.positions, folder)
+    jobs.import_history(spark, input_path(data_dir, "vehicle_positions"), folder)
     return jobs.backfill(study.read("vehicle_responses"), study.read("stored_routes"), folder)
 
 
 def compact_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the history, rewrite it without the rows doubled by retries and reruns, and return it."""
     folder = output_folder(spark, out_dir)
-    jobs.import_history(Study(spark, data_dir).positions, folder)
+    jobs.import_history(spark, input_path(data_dir, "vehicle_positions"), folder)
     return jobs.compact(spark, folder)
 
 

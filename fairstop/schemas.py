@@ -14,16 +14,17 @@ SHAPE = "array<array<array<array<double>>>>"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Column types in order, the columns that may not be null, and the date column that names the folders."""
+    """Column types in order, the columns that may not be null, and the column that names the folders."""
 
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...] = ()
     partition: str | None = None
+    partition_type: str = "date"
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        return {**self.columns, **({self.partition: "date"} if self.partition else {})}
+        return {**self.columns, **({self.partition: self.partition_type} if self.partition else {})}
 
     @property
     def ddl(self) -> str:
@@ -153,6 +154,13 @@ FAILED_POLLS = TableSpec(
     {"response_id": "bigint", "route_id": "string", "collected_at": "timestamp", "outcome": "string"},
     partition="collected_date",
 )
+COLLECTED_RESPONSES = TableSpec(
+    "collected_responses", {"response_id": "bigint", "collected_at": "timestamp"}, partition="collected_date"
+)
+IMPORTED_FILES = TableSpec(
+    "imported_files", {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+)
+UNREADABLE_RECORDS = TableSpec("unreadable_records", {"file": "string", "reason": "string", "record": "string"})
 DAILY_STOP_SERVICE = TableSpec(
     "daily_stop_service",
     {

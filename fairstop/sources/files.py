@@ -1,4 +1,4 @@
-"""Folder listings and marker files on any file system that Spark can read."""
+"""Folder listings, renames and marker files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -39,12 +39,19 @@ def check_replaceable(spark: SparkSession, path: str, partition: str | None = No
         raise FileExistsError(f"{path} holds something other than an earlier output, and is not replaced.")
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """Size of the file at `path`, or of the largest file in that folder."""
-    system, located = hadoop_path(spark, path)
-    return max((status.getLen() for status in system.listStatus(located)), default=0)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move `source` to `target`, which must not exist yet."""
+    system, located = hadoop_path(spark, target)
+    system.mkdirs(located.getParent())
+    if system.exists(located) or not system.rename(hadoop_path(spark, source)[1], located):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
+def literal_path(path: str) -> str:
+    """`path`, with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
 
 
 def _glob(spark: SparkSession, literal: str, pattern: str):
-    system, located = hadoop_path(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", literal) + pattern)
+    system, located = hadoop_path(spark, literal_path(literal) + pattern)
     return system.globStatus(located) or ()

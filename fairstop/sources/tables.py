@@ -1,15 +1,19 @@
 """Plain Parquet tables that are replaced or extended without losing or doubling rows.
 
-An overwrite deletes before it writes. So new content is first written beside the table, checked and
-marked ready, and only then copied over. If the copy is interrupted, the next writer finds the ready
-content and finishes it. A table has one writer at a time.
+New content is written once, beside the table, and checked while the old content stays readable. Then it is
+renamed into place: the whole folder, or one partition after the other. If that is interrupted, readers already
+get the new content, and the next writer finishes the renaming. A table has one writer at a time.
+
+What was replaced is not deleted. It moves to `_replaced/<table>/` beside the table, to be restored or expired by
+whoever owns the store. The file system should rename folders atomically, as HDFS and local disks do.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,25 +21,22 @@ from pyspark.sql import functions as F
 
 from fairstop.schemas import TableSpec
 from fairstop.sources import files
+from fairstop.sources.scratch import materialize_measured
 
-# Markers for checked content, by the partition overwrite mode that publishes it.
-_READY = {"static": "_REPLACES_TABLE", "dynamic": "_REPLACES_DAYS"}
-_PUBLISHED = "_PUBLISHED"
+# Markers of checked content, by what it replaces.
+_WHOLE_TABLE = "_REPLACES_TABLE"
+_SOME_PARTITIONS = "_REPLACES_PARTITIONS"
 
 
 class MissingValueError(ValueError):
     """New content has nulls in a required column. The stored table was left as it was."""
 
 
-class UnfinishedReplacementError(RuntimeError):
-    """The table's new content is ready but not yet completely in place."""
-
-
 class Appended(NamedTuple):
     """How many rows an append wrote, and into which partitions."""
 
     rows: int
-    days: Collection[date] = ()
+    partitions: Collection = ()
 
 
 class StoredTable:
@@ -52,17 +53,24 @@ class StoredTable:
         return cls(spark, f"{folder.rstrip('/')}/{spec.name}", spec)
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self._folders()[0])
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, or only the partitions of `days`. A table that was never written is empty.
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The stored rows, or those of some `partitions`, in which case no other is even listed.
 
-        A table in the middle of a replacement may lack rows, so reading it is refused.
+        A table that was never written is empty.
         """
-        if self._unfinished():
-            raise UnfinishedReplacementError(f"{self.path} is being replaced; wait, or run the interrupted job again.")
-        rows = self._scan(self.path) if self.exists() else self.spec.conform(self.spark.range(0))
-        return rows if days is None else rows.where(F.col(self.spec.partition).isin(list(days)))
+        folders = [folder for folder in self._folders() if files.exists(self.spark, folder)]
+        if partitions is None and len(folders) <= 1:
+            scans = [self._scan(folder, [folder]) for folder in folders]
+        else:
+            wanted = {self._name(value) for value in (self.partitions() if partitions is None else partitions)}
+            scans = []
+            for folder in folders:
+                found = {name for name in wanted if files.exists(self.spark, f"{folder}/{name}")}
+                wanted -= found
+                scans += [self._scan(folder, [f"{folder}/{name}" for name in sorted(found)])] if found else []
+        return reduce(DataFrame.union, scans) if scans else self.spec.conform(self.spark.range(0))
 
     def read_existing(self) -> DataFrame:
         """`read`, for a table that a job depends on: a wrong path must not pass for an empty table."""
@@ -70,29 +78,53 @@ class StoredTable:
             raise FileNotFoundError(f"There is no {self.spec.name} table at {self.path}.")
         return self.read()
 
+    def read_as_written(self) -> DataFrame:
+        """The rows with the columns that their files have, to check those. A table that is absent has none."""
+        if not self.exists():
+            return self.spark.range(0).select()
+        if self.spec.partition and not self._names_in(self._folders()[-1]):
+            return self.read()
+        return self.spark.read.parquet(self._folders()[-1])
+
+    def partitions(self) -> set[str]:
+        """The values that name the stored partitions, as text."""
+        return {name.partition("=")[2] for folder in self._folders() for name in self._names_in(folder)}
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return the written table. `rows` may read this table."""
-        self._stage_and_publish(rows, "static")
+        files.touch(self.spark, f"{self._stage(rows)}/{_WHOLE_TABLE}")
+        self.recover()
         return self.read()
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in and leave the others. `rows` may read this table."""
-        self._stage_and_publish(rows, "dynamic")
+    def replace_partitions(self, rows: DataFrame, also: Collection = ()) -> None:
+        """Replace the partitions that `rows` fall in, and those named in `also` even if that leaves them empty.
+
+        The others stay. `rows` may read this table.
+        """
+        staged = self._stage(rows)
+        system, made = files.hadoop_path(self.spark, staged)
+        for value in also:
+            system.mkdirs(made.suffix(f"/{self._name(value)}"))
+        files.touch(self.spark, f"{staged}/{_SOME_PARTITIONS}")
+        self.recover()
+        system.delete(made, True)
 
-    def rebuild_days(self, rows: DataFrame) -> None:
-        """`replace_days` without the safety copy, for summaries that a rerun derives again from their source."""
-        self._write(self._arrange(rows), self.path, "overwrite", "dynamic")
+    def rebuild_partitions(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that `rows` fall in, for summaries that a rerun derives again from their source."""
+        writer = self._arrange(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.spec.partition)
 
     def append(self, rows: DataFrame) -> Appended:
         """Add `rows`, whatever the table holds."""
         self.recover()
         written = Observation()
-        days = [F.collect_set(self.spec.partition).alias("days")] if self.spec.partition else []
-        self._write(self._arrange(rows).observe(written, F.count("*").alias("rows"), *days), self.path, "append")
+        partitions = [F.collect_set(self.spec.partition).alias("partitions")] if self.spec.partition else []
+        observed = self._arrange(rows).observe(written, F.count("*").alias("rows"), *partitions)
+        observed.write.parquet(self.path, mode="append", partitionBy=self.spec.partition)
         return Appended(**written.get)
 
-    def append_missing(self, rows: DataFrame, search: Column | None = None) -> int:
-        """Add the `rows` that are not stored yet and return their number; with none, no data file is written.
+    def append_missing(self, rows: DataFrame, search: Column | None = None) -> tuple[DataFrame, int]:
+        """Add the `rows` that are not stored yet, and return them and their number. With none, nothing is written.
 
         Repeated rows are matched one for one, so a rerun completes an interrupted append exactly. Only the
         partitions that `rows` fall in are compared, and in them only the stored rows that pass `search`.
@@ -100,68 +132,69 @@ class StoredTable:
         """
         self.recover()
         missing = self.spec.conform(rows)
-        days = days_of(missing, self.spec.partition) if self.spec.partition else None
         if self.exists():
-            stored = self.read(days)
-            missing = missing.exceptAll(stored if search is None else stored.where(search))
-        nothing_to_add = missing.isEmpty() if days is None else not days
-        return 0 if nothing_to_add else self.append(missing).rows
+            stored = self.read(days_of(missing, self.spec.partition) if self.spec.partition else None)
+            unmatched = missing.exceptAll(stored if search is None else stored.where(search))
+            missing, found = materialize_measured(unmatched, rows=F.count("*"))
+            return missing, found["rows"] and self.append(missing).rows
+        return missing, 0 if missing.isEmpty() else self.append(missing).rows
 
     def recover(self) -> None:
-        """Finish an interrupted replacement. Jobs call this before reading a table they are about to change."""
-        for staged, scope in self._unfinished():
-            self._publish(staged, scope)
-
-    def _unfinished(self) -> list[tuple[str, str]]:
-        return [
-            (staged, scope)
-            for staged in files.starting_with(self.spark, f"{self.path}.staged-")
-            for scope, marker in _READY.items()
-            if files.exists(self.spark, f"{staged}/{marker}") and not files.exists(self.spark, f"{staged}/{_PUBLISHED}")
-        ]
-
-    def _stage_and_publish(self, rows: DataFrame, scope: str) -> None:
+        """Rename checked content into place. Jobs call this before reading a table they are about to change."""
+        parent, slash, name = self.path.rpartition("/")
+        replaced = f"{parent}{slash}_replaced/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        for staged in self._staged(_WHOLE_TABLE):
+            self._swap(staged, self.path, replaced)
+        for staged in self._staged(_SOME_PARTITIONS):
+            for part in self._names_in(staged):
+                self._swap(f"{staged}/{part}", f"{self.path}/{part}", f"{replaced}/{part}")
+
+    def _swap(self, new: str, current: str, old: str) -> None:
+        if files.exists(self.spark, current):
+            files.rename(self.spark, current, old)
+        files.rename(self.spark, new, current)
+
+    def _staged(self, marker: str) -> list[str]:
+        folders = files.starting_with(self.spark, f"{self.path}.staged-")
+        return [folder for folder in folders if files.exists(self.spark, f"{folder}/{marker}")]
+
+    def _folders(self) -> list[str]:
+        """Where the current content lies. Of several folders, the first that has a partition holds it."""
+        return self._staged(_WHOLE_TABLE) or [*self._staged(_SOME_PARTITIONS), self.path]
+
+    def _name(self, value) -> str:
+        return f"{self.spec.partition}={value}"
+
+    def _names_in(self, folder: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in files.starting_with(self.spark, f"{folder}/{self._name('')}")]
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Write `rows` to a new folder beside the table, and return it if no required value is missing."""
         files.check_replaceable(self.spark, self.path, self.spec.partition)
         self.recover()
-        staged = f"{self.path}.staged-{uuid.uuid4().hex}"
-        system, made = files.hadoop_path(self.spark, staged)
+        staged, nulls = f"{self.path}.staged-{uuid.uuid4().hex}", Observation()
+        counts = [F.count_if(F.isnull(name)).alias(name) for name in self.spec.required]
+        rows = self._arrange(rows)
         try:
-            self._write_checked(self._arrange(rows), staged)
+            (rows.observe(nulls, *counts) if counts else rows).write.parquet(staged, partitionBy=self.spec.partition)
+            if broken := counts and {name: count for name, count in nulls.get.items() if count}:
+                raise MissingValueError(f"{self.spec.name} has nulls in required columns: {broken}")
         except Exception:
+            system, made = files.hadoop_path(self.spark, staged)
             system.delete(made, True)
             raise
-        files.touch(self.spark, f"{staged}/{_READY[scope]}")
-        self._publish(staged, scope)
-        # The marker goes first, so that half-removed content can never pass for ready content.
-        system.delete(made.suffix(f"/{_READY[scope]}"), False)
-        system.delete(made, True)
-
-    def _write_checked(self, rows: DataFrame, staged: str) -> None:
-        if not self.spec.required:
-            self._write(rows, staged, "error")
-            return
-        nulls = Observation()
-        counts = (F.count_if(F.isnull(name)).alias(name) for name in self.spec.required)
-        self._write(rows.observe(nulls, *counts), staged, "error")
-        broken = {name: count for name, count in nulls.get.items() if count}
-        if broken:
-            raise MissingValueError(f"{self.spec.name} has nulls in required columns: {broken}")
-
-    def _publish(self, staged: str, scope: str) -> None:
-        self._write(self._scan(staged), self.path, "overwrite", scope)
-        files.touch(self.spark, f"{staged}/{_PUBLISHED}")
+        return staged
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Conform `rows`, and rebalance them so that small days get one file and large days many."""
+        """Conform `rows`, and rebalance them so that small partitions get one file and large ones many."""
         rows = self.spec.conform(rows)
         return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(path).select(*self.spec.stored_columns)
-
-    def _write(self, rows: DataFrame, path: str, mode: str, scope: str = "static") -> None:
-        writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.parquet(path, mode=mode, partitionBy=self.spec.partition)
+    def _scan(self, folder: str, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.ddl)
+        if paths != [folder]:
+            reader = reader.option("basePath", folder)
+        return reader.parquet(*paths).select(*self.spec.stored_columns)
 
 
 def days_of(rows: DataFrame, column: str) -> list[date]:

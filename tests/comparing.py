@@ -14,8 +14,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of `data_dir` as views."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        files = f"{path}/**/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}', hive_partitioning = 0)")
     return connection
 
 

@@ -1,6 +1,7 @@
 """Collecting and maintaining the history. The responses, broken ones included, are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,14 +9,14 @@ from fairstop.analysis.positions import response_outcomes, with_origin
 from fairstop.jobs import positions as jobs
 from fairstop.jobs import refresh
 from fairstop.jobs.monitoring import log_health_checks
-from fairstop.plans import equity
+from fairstop.plans import equity, ingestion
 from fairstop.plans.sql import statement
 from fairstop.schemas import FAILED_POLLS, MONITORING_LOG, REJECTED_ACTIVITIES, VEHICLE_POSITIONS
 from fairstop.settings import Settings
 from fairstop.sources.siri import parse_activities
 from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
-from tests.building import Crash, body, clock, frame, journey, position, response
+from tests.building import Crash, body, clock, frame, journey, position, response, write_file, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
@@ -28,6 +29,11 @@ def stored(spark, folder, spec=VEHICLE_POSITIONS):
     return StoredTable.under(spark, str(folder), spec).read()
 
 
+def imported(spark, folder, rows, name="first.parquet"):
+    write_file(folder / "elsewhere" / name, "vehicle_positions", rows)
+    return jobs.import_history(spark, str(folder / "elsewhere"), str(folder))
+
+
 def test_outcomes_of_odd_responses(spark):
     good = body([journey()])
     cases = [
@@ -101,7 +107,7 @@ def test_collection_without_rows_writes_nothing(spark, routes, tmp_path):
 
 def test_backfill_inserts_each_missing_sighting_once(spark, routes, tmp_path):
     history = [position("old", 1), position("old", 1), position("blank", 16, bus=None)]
-    jobs.import_history(frame(spark, "vehicle_positions", history), str(tmp_path))
+    imported(spark, tmp_path, history)
     landed = [
         response(1, body([journey(), journey(None)]), minutes=14),
         response(2, body([journey()]), minutes=20),
@@ -122,12 +128,46 @@ def test_compaction_keeps_the_earliest_row_and_can_be_limited_to_days(spark, tmp
         *[position("x", 4, bus=None), position("x", 4, bus=None), position("y", 4, bus=None)],
         *[position("next day", 1441)] * 2,
     ]
-    jobs.import_history(frame(spark, "vehicle_positions", history), str(tmp_path))
+    imported(spark, tmp_path, history)
     kept = [("a",), ("route",), ("x",), ("y",), ("next day",)]
     assert_rows(jobs.compact(spark, str(tmp_path), [date(2026, 3, 4)]).select("position_id"), [*kept, ("next day",)])
     assert_rows(jobs.compact(spark, str(tmp_path)).select("position_id"), kept)
 
 
+def test_a_second_collection_returns_only_what_it_appended(spark, tmp_path):
+    landed = [response(1, body([journey()])), response(2, body([journey()]), minutes=15)]
+    for count, expected in ((1, [(1,)]), (2, [(2,)]), (2, [])):
+        data_dir = write_inputs(tmp_path / "in", vehicle_responses=landed[:count], stored_routes=[("A", None, True)])
+        assert rows_of(ingestion.collect_positions(spark, data_dir, str(tmp_path / "out")), "response_id") == expected
+
+
+def test_replays_do_not_undo_compaction(spark, routes, tmp_path):
+    responses = frame(spark, "vehicle_responses", [response(n, body([journey()]), minutes=15 + n) for n in (1, 2)])
+    assert imported(spark, tmp_path, [position("a", 1), position("a", 1), position("rerun", 2)]) == 3
+    assert jobs.collect(responses, routes, str(tmp_path)).appended == 2
+    assert jobs.compact(spark, str(tmp_path)).count() == 2
+    assert jobs.collect(responses, routes, str(tmp_path)).appended == 0
+    assert jobs.import_history(spark, str(tmp_path / "elsewhere"), str(tmp_path)) == 0
+    assert imported(spark, tmp_path, [position("late", 3, bus="bus2")], "second.parquet") == 1
+    assert stored(spark, tmp_path).count() == 3
+
+
+def test_a_collection_that_dies_before_recording_its_responses_doubles_nothing(spark, routes, tmp_path, monkeypatch):
+    responses, append = frame(spark, "vehicle_responses", [response(1, body([journey()] * 2))]), StoredTable.append
+
+    def append_or_die(table, rows):
+        if table.spec.name == "collected_responses":
+            raise Crash
+        return append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(StoredTable, "append", append_or_die)
+        jobs.collect(responses, routes, str(tmp_path))
+    for rows_after_compaction in (1, 1):
+        assert jobs.collect(responses, routes, str(tmp_path)).appended == 0
+        assert jobs.compact(spark, str(tmp_path)).count() == rows_after_compaction
+
+
 def test_daily_service_rewrites_only_the_touched_days(spark, tmp_path):
     history = frame(spark, "vehicle_positions", [position(1, 0), position(2, 1440)])
     arrived = frame(spark, "vehicle_positions", [position(3, 1441, route="B"), position(4, 1460, stop="1")])
@@ -178,4 +218,8 @@ def test_a_refresh_interrupted_after_every_table_ends_with_the_right_tables(spar
     assert_matches_sql(spark.read.parquet(str(tmp_path / "stops")), statement("stop_table"), tiny_data_dir)
     from_tables = equity.neighborhood_scorecard(spark, tiny_data_dir, Settings(tables_dir=str(tmp_path)))
     assert any("proximity_scores" in path for path in from_tables.inputFiles())
-    assert_matches_sql(from_tables, statement("neighborhood_scorecard"), tiny_data_dir)
+    with_collected = tmp_path / "inputs with the stored history"
+    with_collected.mkdir()
+    for path in Path(tiny_data_dir).glob("*.parquet"):
+        (with_collected / path.name).symlink_to(tmp_path / path.stem if path.stem == "vehicle_positions" else path)
+    assert_matches_sql(from_tables, statement("neighborhood_scorecard"), str(with_collected))

@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fairstop.schemas import STOPS, TableSpec
 from fairstop.session import run_together
+from fairstop.sources import files
 from fairstop.sources.files import exists
-from fairstop.sources.scratch import materialize, scratch_path, scratch_scope
-from fairstop.sources.tables import MissingValueError, StoredTable, UnfinishedReplacementError
+from fairstop.sources.scratch import discard, materialize, scratch_path, scratch_scope
+from fairstop.sources.tables import MissingValueError, StoredTable
 from tests.building import Crash, frame
 from tests.comparing import assert_rows
 
@@ -32,9 +34,18 @@ def test_conforming_orders_casts_and_fills_columns(spark):
     assert {"column stop_id is int, expected string", "column extra is not declared"} < set(STOPS.differences(raw))
 
 
-def test_a_table_can_be_replaced_from_itself_and_nothing_is_left_behind(table, tmp_path):
+def test_a_table_is_replaced_from_itself_with_one_write_and_stays_readable(spark, table, tmp_path, monkeypatch):
+    seen_after_writes, write = [], DataFrameWriter.parquet
+
+    def write_and_look(writer, *args, **kwargs):
+        write(writer, *args, **kwargs)
+        seen_after_writes.append(table.read().count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
     assert_rows(table.replace(table.read().where("id = 2")), [(2, TUESDAY)])
-    assert [path.name for path in tmp_path.iterdir()] == ["daily"]
+    assert seen_after_writes == [2] and sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "daily"]
+    (earlier,) = (tmp_path / "_replaced" / "daily").iterdir()
+    assert_rows(spark.read.parquet(str(earlier)), [(1, MONDAY), (2, TUESDAY)])
 
 
 def test_nulls_in_a_required_column_leave_the_table_as_it_was(spark, table):
@@ -55,20 +66,27 @@ def test_a_target_that_is_no_table_is_not_wiped(spark, tmp_path):
 
 
 def test_replacing_days_leaves_the_other_days(spark, table):
-    table.replace_days(frame(spark, DAILY.ddl, [(9, TUESDAY)]))
+    table.replace_partitions(frame(spark, DAILY.ddl, [(9, TUESDAY)]))
     assert_rows(table.read(), [(1, MONDAY), (9, TUESDAY)])
 
 
-def test_an_overwrite_that_dies_halfway_is_finished_once_by_the_next_writer(spark, table, monkeypatch):
-    def die_halfway(self, staged, scope):
-        self._write(self._scan(staged).limit(0), self.path, "overwrite")
-        raise Crash
+@pytest.mark.parametrize(
+    ("method", "renames"), [("replace", 0), ("replace", 1), *(("replace_partitions", done) for done in range(4))]
+)
+def test_a_replacement_that_dies_halfway_is_readable_and_finished_by_the_next_writer(
+    spark, table, monkeypatch, method, renames
+):
+    remaining = [files.rename] * renames
+
+    def rename_or_die(*arguments):
+        if not remaining:
+            raise Crash
+        remaining.pop()(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(StoredTable, "_publish", die_halfway)
-        table.replace(table.read().selectExpr("id + 10 AS id", "day"))
-    with pytest.raises(UnfinishedReplacementError):
-        table.read()
+        patch.setattr(files, "rename", rename_or_die)
+        getattr(table, method)(table.read().selectExpr("id + 10 AS id", "day"))
+    assert_rows(table.read_existing(), [(11, MONDAY), (12, TUESDAY)])
     table.append(frame(spark, DAILY.ddl, [(3, MONDAY)]))
     table.recover()
     assert_rows(table.read(), [(3, MONDAY), (11, MONDAY), (12, TUESDAY)])
@@ -76,13 +94,13 @@ def test_an_overwrite_that_dies_halfway_is_finished_once_by_the_next_writer(spar
 
 def test_appending_missing_rows_matches_repeats_one_for_one(spark, table):
     rows = frame(spark, DAILY.ddl, [(1, MONDAY), (1, MONDAY), (5, TUESDAY)])
-    assert [table.append_missing(rows), table.append_missing(rows)] == [2, 0]
+    assert [table.append_missing(rows)[1], table.append_missing(rows)[1]] == [2, 0]
     assert_rows(table.read(), [(1, MONDAY), (1, MONDAY), (2, TUESDAY), (5, TUESDAY)])
 
 
 def test_appending_nothing_creates_nothing(spark, tmp_path):
     table = StoredTable.under(spark, str(tmp_path), DAILY)
-    assert table.append_missing(frame(spark, DAILY.ddl, [])) == 0
+    assert table.append_missing(frame(spark, DAILY.ddl, []))[1] == 0
     assert not table.exists() and table.read().isEmpty()
 
 
@@ -98,3 +116,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     with scratch_scope(spark):
         (inside,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
     assert all(exists(spark, path) for path in outside) and not any(exists(spark, path) for path in inside)
+
+
+def test_only_scratch_tables_can_be_discarded(spark, table):
+    scratch, stored = materialize(spark.range(3)), table.read()
+    scratch_files = scratch.inputFiles()
+    discard(scratch, stored)
+    assert not any(exists(spark, path) for path in scratch_files) and stored.count() == 2

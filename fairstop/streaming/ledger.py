@@ -1,9 +1,9 @@
 """Exact distinct counts over a stream whose rows may come arbitrarily late.
 
 A watermark would drop late rows, and a state store without one would grow for ever. So the facts to be
-counted go to a *ledger*, a table partitioned by day, and each batch recounts only the days it touched.
-Counting is by distinct facts, which makes a replayed batch harmless. Old days cost nothing until a late row
-reopens them.
+counted go to a *ledger*, a table partitioned by time, and each batch recounts only the partitions it touched.
+Counting is by distinct facts, which makes a replayed batch harmless. Old hours cost nothing, not even a listing,
+until a late row reopens them.
 """
 
 from __future__ import annotations
@@ -19,24 +19,30 @@ from fairstop.sources.tables import StoredTable
 
 @dataclass(frozen=True)
 class Ledger:
-    """The table `name` and its ledger. `summarize` turns facts into summary rows, each within its `day`."""
+    """The table `name` and its ledger, both partitioned by `period`: by default the `hour` since the epoch.
+
+    `summarize` turns facts into summary rows, each within its period.
+    """
 
     name: str
     facts: dict[str, str]
     summary: dict[str, str]
     summarize: Callable[[DataFrame], DataFrame]
+    period: str = "hour"
+    period_type: str = "bigint"
 
     def record(self, facts: DataFrame, out_dir: str) -> None:
-        """Add `facts`, which have the declared columns and a `day`, and bring their days' summary up to date."""
+        """Add `facts`, which have the declared columns and their period, and bring those periods up to date."""
         spark = facts.sparkSession
-        ledger = StoredTable.under(spark, out_dir, TableSpec(f"{self.name}_ledger", self.facts, partition="day"))
-        days = ledger.append(ledger.spec.conform(facts).distinct()).days
-        if days:
-            self._table(spark, out_dir).rebuild_days(self.summarize(ledger.read(days)))
+        ledger = self._table(spark, out_dir, f"{self.name}_ledger", self.facts)
+        if touched := ledger.append(ledger.spec.conform(facts).distinct()).partitions:
+            summary = self._table(spark, out_dir, self.name, self.summary)
+            summary.rebuild_partitions(self.summarize(ledger.read(touched)))
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The summary as it stands."""
-        return self._table(spark, out_dir).read()
+        return self._table(spark, out_dir, self.name, self.summary).read().drop(self.period)
 
-    def _table(self, spark: SparkSession, out_dir: str) -> StoredTable:
-        return StoredTable.under(spark, out_dir, TableSpec(self.name, self.summary, partition="day"))
+    def _table(self, spark: SparkSession, out_dir: str, name: str, columns: dict[str, str]) -> StoredTable:
+        spec = TableSpec(name, columns, partition=self.period, partition_type=self.period_type)
+        return StoredTable.under(spark, out_dir, spec)

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairstop.analysis.monitoring import holes_after
-from fairstop.analysis.positions import on_active_routes
+from fairstop.analysis.positions import active_routes
 from fairstop.analysis.sightings import with_slot
 from fairstop.functions.slot_sets import merge_masks, slots_between, unbroken_spans, with_slot_bit
-from fairstop.functions.slots import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_start, utc_date
+from fairstop.functions.slots import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_date, slot_start, utc_date
 from fairstop.functions.values import pass_or_fail
+from fairstop.operators.joins import lookup_join
 from fairstop.schemas import TableSpec
+from fairstop.sources.scratch import materialize, materialize_measured
 from fairstop.sources.tables import StoredTable
 from fairstop.streaming.ledger import Ledger
 from fairstop.streaming.runs import StreamRun
 
 ALERT_SLOTS = 4
-
-
-def _list_spans(masks: DataFrame) -> DataFrame:
-    return unbroken_spans(merge_masks(masks, "day", "route_id"))
+# The silences before a route's first slot and after its last reach this far, and are filed under a day of their own.
+_ENDLESS = 1 << 40
+_UNENDED = date(9999, 12, 31)
 
 
 def _count_in_periods(masks: DataFrame) -> DataFrame:
@@ -39,22 +40,28 @@ def _count_in_periods(masks: DataFrame) -> DataFrame:
     )
 
 
-_MASKS = {"route_id": "string", "half_day": "bigint", "bits": "bigint"}
-
-COLLECTED_SPANS = Ledger(
-    "collected_spans",
-    facts=_MASKS,
-    summary={"route_id": "string", "first_slot": "bigint", "last_slot": "bigint"},
-    summarize=_list_spans,
-)
+# A route has just two masks a day, so this ledger is kept by day.
 ROLLING_VOLUME = Ledger(
     "rolling_volume",
-    facts=_MASKS,
+    facts={"route_id": "string", "half_day": "bigint", "bits": "bigint"},
     summary={"route_id": "string", "period_end": "timestamp", "found_slots": "bigint", "result": "string"},
     summarize=_count_in_periods,
+    period="day",
+    period_type="date",
 )
+# A row is a route's silence from `slot` up to `next_slot`, filed under the day on which it ended.
 GAP_ALERTS = TableSpec(
-    "gap_alerts", {"route_id": "string", "gap_start": "timestamp", "missed_slots": "bigint", "ongoing": "boolean"}
+    "gap_alerts",
+    {
+        "route_id": "string",
+        "gap_start": "timestamp",
+        "missed_slots": "bigint",
+        "ongoing": "boolean",
+        "alert": "boolean",
+        "slot": "bigint",
+        "next_slot": "bigint",
+    },
+    partition="ended_on",
 )
 
 
@@ -72,7 +79,7 @@ def start_rolling_volume(positions: DataFrame, out_dir: str, run: StreamRun) ->
 
 def read_rolling_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Collected slots, against the expected 96, of every route and period that has any."""
-    return ROLLING_VOLUME.read(spark, out_dir).drop("day")
+    return ROLLING_VOLUME.read(spark, out_dir)
 
 
 def start_gap_alerts(
@@ -84,34 +91,57 @@ def start_gap_alerts(
 ) -> StreamingQuery:
     """Keep the table of alerts for active routes that, once seen, go `min_slots` or more without a row.
 
-    Alerts are derived anew from the spans in which each route was collected, a few a day, so late rows
-    shorten, split or remove them.
+    A route starts as one endless silence, and each batch cuts its slots out of the stored silences, so late rows
+    shorten, split or remove alerts. Silences that ended before the batch's first day are neither read nor written.
     """
 
     def update(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        COLLECTED_SPANS.record(_masks(batch), out_dir)
-        alerts = _standing_alerts(COLLECTED_SPANS.read(spark, out_dir), read_routes(), min_slots)
-        StoredTable.under(spark, out_dir, GAP_ALERTS).replace(alerts)
+        table = StoredTable.under(batch.sparkSession, out_dir, GAP_ALERTS)
+        table.recover()
+        spans, seen = materialize_measured(unbroken_spans(_masks(batch)), first_day=F.min("day"))
+        if seen["first_day"]:
+            days = [day for day in table.partitions() if date.fromisoformat(day) >= seen["first_day"]]
+            silences = materialize(_cut_silences(table.read(days), spans, min_slots))
+            table.replace_partitions(_as_alerts(silences, read_routes(), min_slots), also=days)
 
     return run.start(positions.select("route_id", "collected_at"), update)
 
 
 def read_gap_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alerts that stand. An `ongoing` one reaches the latest slot of the stream."""
-    return StoredTable.under(spark, out_dir, GAP_ALERTS).read()
+    alerts = StoredTable.under(spark, out_dir, GAP_ALERTS).read().where("alert")
+    return alerts.select("route_id", "gap_start", "missed_slots", "ongoing")
 
 
 def _masks(positions: DataFrame) -> DataFrame:
     return merge_masks(with_slot_bit(with_slot(positions)), utc_date().alias("day"), "route_id")
 
 
-def _standing_alerts(spans: DataFrame, routes: DataFrame, min_slots: int) -> DataFrame:
-    stream_end = spans.selectExpr("max(last_slot) + 1").scalar()
-    holes = holes_after(on_active_routes(spans, routes)).select(
-        "route_id",
-        slot_start(F.col("slot")).alias("gap_start"),
-        (F.coalesce("next_slot", stream_end) - F.col("slot")).alias("missed_slots"),
-        F.isnull("next_slot").alias("ongoing"),
+def _cut_silences(stored: DataFrame, spans: DataFrame, min_slots: int) -> DataFrame:
+    """What the collected `spans` leave of the `stored` silences. One that is too short never grows, and is dropped."""
+    newcomers = spans.select("route_id").distinct().join(stored, "route_id", "left_anti")
+    stretches = (
+        stored.selectExpr("route_id", "slot", "next_slot", "1 AS silent")
+        .union(newcomers.selectExpr("route_id", f"-{_ENDLESS}", str(_ENDLESS), "1"))
+        .union(spans.selectExpr("route_id", "first_slot", "last_slot + 1", "-1"))
+    )
+    ends = stretches.selectExpr("route_id", "stack(2, slot, silent, next_slot, -silent) AS (slot, change)")
+    changes = ends.groupBy("route_id", "slot").agg(F.sum("change").alias("change")).where("change != 0")
+    in_order = Window.partitionBy("route_id").orderBy("slot")
+    swept = changes.withColumns({"silent": F.sum("change").over(in_order), "next_slot": F.lead("slot").over(in_order)})
+    return swept.where(f"silent = 1 AND next_slot - slot >= {min_slots}").select("route_id", "slot", "next_slot")
+
+
+def _as_alerts(silences: DataFrame, routes: DataFrame, min_slots: int) -> DataFrame:
+    ongoing, after_a_sighting = F.col("next_slot") == _ENDLESS, F.col("slot") > -_ENDLESS
+    missed = F.least("next_slot", silences.agg(F.max("slot")).scalar()) - F.col("slot")
+    watched = lookup_join(silences, active_routes(routes).withColumn("active", F.lit(True)), "route_id")
+    return watched.withColumns(
+        {
+            "gap_start": F.when(after_a_sighting, slot_start(F.col("slot"))),
+            "missed_slots": F.when(after_a_sighting, missed),
+            "ongoing": ongoing,
+            "alert": after_a_sighting & F.isnotnull("active") & (missed >= min_slots),
+            "ended_on": F.when(after_a_sighting & ~ongoing, slot_date(F.col("next_slot"))).otherwise(_UNENDED),
+        }
     )
-    return holes.where(F.col("missed_slots") >= min_slots)

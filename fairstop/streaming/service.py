@@ -20,20 +20,20 @@ from fairstop.streaming.runs import EVERY_SLOT, StreamRun
 
 
 def _count_buses(facts: DataFrame) -> DataFrame:
-    by_slot = facts.groupBy("day", "route_id", slot_start(F.col("slot")).alias("slot_start"))
+    by_slot = facts.groupBy("hour", "route_id", slot_start(F.col("slot")).alias("slot_start"))
     return by_slot.agg(F.count_distinct("vehicle_id").alias("vehicle_count"))
 
 
 def _count_at_stops(facts: DataFrame) -> DataFrame:
-    """A row per stop and day, and a row without a stop that holds the number of slots observed that day."""
-    by_stop = facts.where("stop_id IS NOT NULL").groupBy("day", "stop_id")
+    """A row per stop and hour, and a row without a stop that holds the number of slots observed that hour."""
+    by_stop = facts.where("stop_id IS NOT NULL").groupBy("hour", "stop_id")
     stops = by_stop.agg(count_sightings(), F.max("collected_at").alias("last_seen_at"))
-    slots = facts.groupBy("day").agg(F.count_distinct("slot").alias("observed_slots"))
+    slots = facts.groupBy("hour").agg(F.count_distinct("slot").alias("observed_slots"))
     return stops.unionByName(slots, allowMissingColumns=True)
 
 
 def _count_in_neighbourhoods(facts: DataFrame) -> DataFrame:
-    by_hour = facts.groupBy("day", "nta_code", hour_start(slot_hour(F.col("slot"))).alias("hour_start"))
+    by_hour = facts.groupBy("hour", "nta_code", hour_start(F.col("hour")).alias("hour_start"))
     return by_hour.agg(count_sightings(), F.count_distinct("route_id").alias("route_count"))
 
 
@@ -60,13 +60,13 @@ NEIGHBORHOOD_SERVICE = Ledger(
 
 def start_route_activity(positions: DataFrame, out_dir: str, run: StreamRun) -> StreamingQuery:
     """Keep the exact number of buses per route and slot."""
-    facts = _dated(positions).select("day", *ROUTE_ACTIVITY.facts)
+    facts = _with_hour(positions).select("hour", *ROUTE_ACTIVITY.facts)
     return run.start(facts, lambda batch: ROUTE_ACTIVITY.record(batch, out_dir))
 
 
 def read_route_activity(spark: SparkSession, out_dir: str) -> DataFrame:
     """The buses of every route and slot that has any row."""
-    return ROUTE_ACTIVITY.read(spark, out_dir).drop("day")
+    return ROUTE_ACTIVITY.read(spark, out_dir)
 
 
 def start_closed_slots(
@@ -98,21 +98,21 @@ def read_closed_slots(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_stop_frequency(
     responses: DataFrame, read_routes: Callable[[], DataFrame], out_dir: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep each stop's sightings per day, straight from the landed responses of active routes."""
+    """Keep each stop's sightings per hour, straight from the landed responses of active routes."""
 
     def record(batch: DataFrame) -> None:
         positions = positions_from_responses(batch, read_routes())
-        STOP_SIGHTINGS.record(_dated(positions).withColumn("stop_id", stop_of()), out_dir)
+        STOP_SIGHTINGS.record(_with_hour(positions).withColumn("stop_id", stop_of()), out_dir)
 
     return run.start(responses, record)
 
 
 def read_stop_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each stop's sightings, sightings per observed slot, and latest sighting, over all days so far."""
-    days = STOP_SIGHTINGS.read(spark, out_dir)
-    by_stop = days.where("stop_id IS NOT NULL").groupBy("stop_id")
+    hours = STOP_SIGHTINGS.read(spark, out_dir)
+    by_stop = hours.where("stop_id IS NOT NULL").groupBy("stop_id")
     totals = by_stop.agg(F.sum("sightings").alias("sightings"), F.max("last_seen_at").alias("last_seen_at"))
-    frequency = F.col("sightings") / days.agg(F.sum("observed_slots")).scalar()
+    frequency = F.col("sightings") / hours.agg(F.sum("observed_slots")).scalar()
     return totals.select("stop_id", "sightings", frequency.alias("frequency"), "last_seen_at")
 
 
@@ -125,14 +125,14 @@ def start_neighborhood_service(
         placed = nta_index.locate(batch, include_outline=True)
         NEIGHBORHOOD_SERVICE.record(placed.where("nta_code IS NOT NULL"), out_dir)
 
-    buses = _dated(positions.where("vehicle_id IS NOT NULL"))
-    return run.start(buses.select("day", "slot", "vehicle_id", "route_id", "latitude", "longitude"), record)
+    buses = _with_hour(positions.where("vehicle_id IS NOT NULL"))
+    return run.start(buses.select("hour", "slot", "vehicle_id", "route_id", "latitude", "longitude"), record)
 
 
 def read_neighborhood_service(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sightings and routes of every neighbourhood and UTC hour that has any."""
-    return NEIGHBORHOOD_SERVICE.read(spark, out_dir).drop("day")
+    return NEIGHBORHOOD_SERVICE.read(spark, out_dir)
 
 
-def _dated(positions: DataFrame) -> DataFrame:
-    return with_slot(positions).withColumn("day", utc_date())
+def _with_hour(positions: DataFrame) -> DataFrame:
+    return with_slot(positions).withColumn("hour", slot_hour(F.col("slot")))

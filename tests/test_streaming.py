@@ -13,7 +13,7 @@ from fairstop.sources.inputs import stream_input
 from fairstop.sources.tables import StoredTable
 from fairstop.streaming import monitoring, positions, service
 from fairstop.streaming.runs import StreamRun
-from tests.building import Crash, body, box, clock, frame, geojson, journey, position, response, write_file
+from tests.building import Crash, at, body, box, clock, frame, geojson, journey, position, response, write_file
 from tests.comparing import assert_rows, rows_of
 
 
@@ -112,3 +112,30 @@ def test_rolling_volume_spans_midnight_and_passes_at_96(spark, deliver):
     found = {hour: sum(4 * (hour - 24) <= slot < 4 * hour for slot in slots) for hour in range(72)}
     expected = [("A", clock(60 * hour), n, "pass" if n == 96 else "fail") for hour, n in found.items() if n]
     assert_rows(monitoring.read_rolling_volume(spark, out_dir), expected)
+
+
+def damage(partitions) -> None:
+    """Overwrite data files with made-up bytes, so that a batch fails if it reads them."""
+    for file in (file for partition in partitions for file in partition.glob("*.parquet")):
+        file.write_bytes(b"not to be read")
+
+
+def test_a_batch_of_one_slot_reads_and_rewrites_only_its_hour(spark, deliver, tmp_path):
+    deliver(service.start_route_activity, [position(slot, 15 * slot) for slot in range(96)])
+    noon = f"hour={int(at(720).timestamp()) // 3600}"
+    others = [path for path in (tmp_path / "tables").glob("route_activity*/hour=*") if path.name != noon]
+    damage(others)
+    before = [sorted(path.iterdir()) for path in others]
+    deliver(service.start_route_activity, [position("late", 721, bus="bus2")])
+    assert len(others) == 2 * 23 and [sorted(path.iterdir()) for path in others] == before
+    counted = spark.read.parquet(str(tmp_path / "tables" / "route_activity" / noon))
+    assert rows_of(counted, "vehicle_count") == [(1,), (1,), (1,), (2,)]
+
+
+def test_alerts_of_earlier_days_are_not_read_again(spark, deliver, tmp_path):
+    routes, alerts = active(spark, "A"), tmp_path / "tables" / "gap_alerts"
+    deliver(monitoring.start_gap_alerts, [position(1, 0), position(2, 1410), position(3, 1500)], routes)
+    damage([alerts / "ended_on=2026-03-04"])
+    deliver(monitoring.start_gap_alerts, [position(4, 1455), position(5, 2880)], routes)
+    recent = StoredTable(spark, str(alerts), monitoring.GAP_ALERTS).read(["2026-03-05", "2026-03-06"])
+    assert rows_of(recent.where("alert"), "gap_start", "missed_slots") == [(clock(1515), 91)]

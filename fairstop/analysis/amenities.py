@@ -26,17 +26,18 @@ LAYERS = tuple(layer for layer, _ in SOURCE_LAYERS.values())
 
 
 def amenity_table(records: DataFrame) -> DataFrame:
-    """One row per usable amenity, with its layer, name and place.
+    """One row per usable amenity, with its layer, name and place."""
+    return qualifying(with_place(records.where(F.col("layer").isin(*SOURCE_LAYERS)).drop("updated_on")))
 
-    Of the health facilities only federally qualified health centres (Section 330) count.
-    """
-    placed = _with_place(records.where(F.col("layer").isin(*SOURCE_LAYERS)).drop("updated_on"))
+
+def qualifying(placed: DataFrame) -> DataFrame:
+    """The amenities among records `with_place`. Of the health facilities only those under Section 330 count."""
     described = " ".join(
         f"WHEN '{source}' THEN struct('{layer}' AS layer, try_variant_get(details, '$.{key}', 'string') AS name)"
         for source, (layer, key) in SOURCE_LAYERS.items()
     )
     return (
-        placed.where("geometry_type IS NOT NULL")
+        placed.where(F.col("layer").isin(*SOURCE_LAYERS) & F.isnotnull("geometry_type"))
         .where("layer != 'health' OR to_json(try_variant_get(details, '$.section_330')) = 'true'")
         .withColumn("described", F.expr(f"CASE layer {described} END"))
         .select("amenity_id", "described.*", "geometry_type", "point", "shape")
@@ -46,7 +47,7 @@ def amenity_table(records: DataFrame) -> DataFrame:
 def audit_layers(records: DataFrame, nta_index: PolygonIndex, recent_from: date) -> DataFrame:
     """Per source list: its records, how many are points, how many are recent, and the neighbourhoods reached."""
     placed = materialize(
-        _with_place(records).selectExpr("layer", "updated_on", "point.lat AS latitude", "point.lon AS longitude")
+        with_place(records).selectExpr("layer", "updated_on", "point.lat AS latitude", "point.lon AS longitude")
     )
     counts = placed.groupBy("layer").agg(
         F.count("*").alias("record_count"),
@@ -58,7 +59,7 @@ def audit_layers(records: DataFrame, nta_index: PolygonIndex, recent_from: date)
     return counts.join(reached.agg(F.count_distinct("nta_code").alias("covered_ntas")), "layer", "left").fillna(0)
 
 
-def _with_place(records: DataFrame) -> DataFrame:
+def with_place(records: DataFrame) -> DataFrame:
     """Distinct records with parsed `details` and their place. Libraries keep theirs among the attributes."""
     parsed = with_json(with_geometry(spread(records.distinct())), "details", F.col("attributes"))
     axes = {

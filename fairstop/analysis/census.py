@@ -64,6 +64,11 @@ def index_layer(features: DataFrame, key: str) -> PolygonIndex:
     return PolygonIndex.build(with_geometry(spread(features.select(key, "geometry"))), key)
 
 
+def index_tract_table(table: DataFrame) -> PolygonIndex:
+    """Index the typed shapes of a census tracts table."""
+    return PolygonIndex.build(spread(table.selectExpr("tract_id", "geometry AS shape")), "tract_id")
+
+
 def with_tract(stops: DataFrame, tract_index: PolygonIndex) -> DataFrame:
     """Id, coordinates and `tract_id` of each stop. On a shared edge the smallest tract id wins."""
     return tract_index.locate(stops.select("stop_id", "latitude", "longitude"), include_outline=True)

@@ -42,10 +42,9 @@ def with_json(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add `text` as a variant column, null unless all of it is one valid JSON value.
 
     Spark's parser stops after the first value and ignores the rest, so the text is parsed inside an
-    envelope that only closes properly when nothing follows. As in most JSON readers, the last of two
-    equal keys wins; Spark has a session setting for that, which is switched on here.
+    envelope that only closes properly when nothing follows. Whether a repeated key is valid is up to the
+    session; see `session.accept_repeated_json_keys`.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope = F.try_parse_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')))
     only_value = F.expr(
         """CASE WHEN try_variant_get(_envelope, '$.closed', 'boolean')

@@ -11,16 +11,21 @@ from fairstop.functions.geometry import with_geometry
 from fairstop.schemas import MAP_SHAPES
 from fairstop.session import run_together
 from fairstop.sources.geojson import BOROUGH_PROPERTIES, NTA_PROPERTIES, TRACT_PROPERTIES, read_features, write_features
+from fairstop.sources.records import set_aside
 from fairstop.sources.tables import StoredTable
 
 MARKER_PROPERTIES = {"stop_id": "string", "composite_score": "double", "flagged": "boolean"}
 
 
 def load_map_layers(spark: SparkSession, boroughs: str, ntas: str, tracts: str, target: str) -> DataFrame:
-    """Replace the shape table at `target` with the features of three GeoJSON files or folders, and return it."""
+    """Replace the shape table at `target` with the features of three GeoJSON files or folders, and return it.
+
+    Records that cannot be read go to `<target>_unreadable`.
+    """
     sources = ((boroughs, BOROUGH_PROPERTIES), (ntas, NTA_PROPERTIES), (tracts, TRACT_PROPERTIES))
     layers = run_together(spark, *(partial(read_features, spark, *source) for source in sources))
-    return StoredTable(spark, target, MAP_SHAPES).replace(maps.shape_table(*layers))
+    set_aside(layers, f"{target.rstrip('/')}_unreadable")
+    return StoredTable(spark, target, MAP_SHAPES).replace(maps.shape_table(*(layer.rows for layer in layers)))
 
 
 def export_overlay(tracts: DataFrame, overlay: DataFrame, stops: DataFrame, folder: str) -> None:
@@ -34,8 +39,8 @@ def export_overlay(tracts: DataFrame, overlay: DataFrame, stops: DataFrame, fold
 
 def read_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Both exported layers as one frame, with `layer`, `feature_key` and parsed geometry."""
-    tracts = read_features(spark, f"{folder}/tracts", TRACT_PROPERTIES, one_per_line=True)
-    stops = read_features(spark, f"{folder}/stops", MARKER_PROPERTIES, one_per_line=True)
+    tracts = read_features(spark, f"{folder}/tracts", TRACT_PROPERTIES).rows
+    stops = read_features(spark, f"{folder}/stops", MARKER_PROPERTIES).rows
     base = tracts.selectExpr("'tracts' AS layer", "tract_id AS feature_key", "geometry")
-    markers = stops.selectExpr("'stops' AS layer", "stop_id AS feature_key", "* EXCEPT (stop_id)")
+    markers = stops.selectExpr("'stops' AS layer", "stop_id AS feature_key", "* EXCEPT (stop_id, attributes)")
     return with_geometry(base.unionByName(markers, allowMissingColumns=True))

@@ -1,4 +1,7 @@
-"""Load routes, stop-route links and stops from GTFS feed folders. Earlier feeds win over later ones."""
+"""Load routes, stop-route links and stops from GTFS feed folders. Earlier feeds win over later ones.
+
+`quoted_newlines` says whether CSV fields span lines; by default the files are scanned for that (see `read_feeds`).
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fairstop.analysis import timetable
+from fairstop.operators.containment import PolygonIndex
 from fairstop.schemas import REJECTED_STOPS, ROUTES, STOP_ROUTES, STOPS
 from fairstop.session import run_together
 from fairstop.settings import DEFAULTS, RouteSelection
 from fairstop.sources.geojson import BOROUGH_PROPERTIES, read_features
 from fairstop.sources.gtfs import read_feeds
+from fairstop.sources.records import set_aside
 from fairstop.sources.scratch import materialize
 from fairstop.sources.tables import StoredTable
 
 
 def load_routes(
-    spark: SparkSession, feeds: Sequence[str], target: str, selection: RouteSelection = DEFAULTS.routes
+    spark: SparkSession,
+    feeds: Sequence[str],
+    target: str,
+    selection: RouteSelection = DEFAULTS.routes,
+    quoted_newlines: bool | None = None,
 ) -> DataFrame:
     """Replace the routes table at `target` with the studied routes of `feeds`, and return it."""
-    routes = timetable.route_table(read_feeds(spark, feeds, "routes"), selection)
+    routes = timetable.route_table(read_feeds(spark, feeds, "routes", quoted_newlines=quoted_newlines), selection)
     return StoredTable(spark, target, ROUTES).replace(routes)
 
 
@@ -35,10 +44,15 @@ def merge_routes(edition: DataFrame, target: str) -> DataFrame:
 
 
 def load_stop_routes(
-    spark: SparkSession, feeds: Sequence[str], target: str, selection: RouteSelection = DEFAULTS.routes
+    spark: SparkSession,
+    feeds: Sequence[str],
+    target: str,
+    selection: RouteSelection = DEFAULTS.routes,
+    quoted_newlines: bool | None = None,
 ) -> DataFrame:
     """Replace the table of the stops that each studied route serves, and return it."""
-    readers = (partial(read_feeds, spark, feeds, name) for name in ("routes", "trips", "stop_times"))
+    read = partial(read_feeds, spark, feeds, quoted_newlines=quoted_newlines)
+    readers = (partial(read, name) for name in ("routes", "trips", "stop_times"))
     links = timetable.stop_routes(*run_together(spark, *readers), selection)
     return StoredTable(spark, target, STOP_ROUTES).replace(links)
 
@@ -51,16 +65,24 @@ def load_stops(
     stops_target: str,
     study_area: str = DEFAULTS.study_area,
     selection: RouteSelection = DEFAULTS.routes,
+    quoted_newlines: bool | None = None,
 ) -> DataFrame:
     """Replace the stop-route table, then the table of served stops, and return the latter.
 
-    The stops are taken from the links as written, so after any complete run the two tables agree.
+    The stops are taken from the links as written, so after any complete run the two tables agree. Boundary
+    records that cannot be read go to `<stops_target>_unreadable`.
     """
+
+    def index_study_area() -> PolygonIndex:
+        boundaries = read_features(spark, boundary_file, BOROUGH_PROPERTIES)
+        set_aside([boundaries], f"{stops_target.rstrip('/')}_unreadable")
+        return timetable.index_boroughs(boundaries.rows, only=study_area)
+
     links, lines, area = run_together(
         spark,
-        lambda: load_stop_routes(spark, feeds, stop_routes_target, selection),
-        lambda: read_feeds(spark, feeds, "stops"),
-        lambda: timetable.index_boroughs(read_features(spark, boundary_file, BOROUGH_PROPERTIES), only=study_area),
+        lambda: load_stop_routes(spark, feeds, stop_routes_target, selection, quoted_newlines),
+        lambda: read_feeds(spark, feeds, "stops", quoted_newlines=quoted_newlines),
+        index_study_area,
     )
     served = timetable.served_stops(timetable.first_stop_rows(lines), links)
     return StoredTable(spark, stops_target, STOPS).replace(timetable.stop_table(served, area))

@@ -31,14 +31,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()
-    for key, value in _PREFERRED_SQL_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_unless_given(spark, _PREFERRED_SQL_SETTINGS)
+    accept_repeated_json_keys(spark)
     return spark
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of two equal JSON keys win, as in most readers, unless the session has decided otherwise."""
+    _set_unless_given(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Submit independent Spark jobs side by side, so the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

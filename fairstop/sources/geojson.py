@@ -3,37 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import clockwise_area
-from fairstop.sources.files import check_replaceable
+from fairstop.functions.values import evaluate_once
+from fairstop.sources.files import check_replaceable, literal_path
+from fairstop.sources.records import Records
 
 # The properties read from the published boundary files.
 BOROUGH_PROPERTIES = {"feature_id": "bigint", "boroname": "string"}
 NTA_PROPERTIES = {"nta_code": "string", "nta_name": "string"}
 TRACT_PROPERTIES = {"tract_id": "string"}
 
+_FEATURE = "properties string, geometry string"
+_OBJECT = r"(?s)^[\s\x1e]*\{.*\}\s*$"
 
-def read_features(
-    spark: SparkSession, path: str, properties: Mapping[str, str], one_per_line: bool | None = None
-) -> DataFrame:
-    """One row per feature, with the `properties` given as name and type, and `geometry` as GeoJSON text.
 
-    Files with one feature or one collection per line are split across tasks, which suits large layers. A
-    document spread over lines is parsed by one task per file, and is an error if broken, since all its
-    features would be lost. By default the first line tells which it is.
+def read_features(spark: SparkSession, path: str, properties: Mapping[str, str], key: str | None = None) -> Records:
+    """One row per feature: its `properties`, given as name and type, then `attributes` and `geometry` as JSON text.
+
+    The layout is settled for each file from all its lines, so a folder may mix them. Files with one feature or one
+    collection per line are split across tasks, which suits large layers. A document spread over lines is parsed
+    by one task; if it is broken, its lines are tried one by one. Every line that is no feature, and every feature
+    without the property `key`, is reported as unreadable, and the others are kept.
     """
-    if one_per_line is None:
-        one_per_line = _first_line_is_json(spark, path)
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS text").where(r"text RLIKE r'\S'")
+    # In one JSON value, a line that ends in a brace is never followed by one that opens with a brace.
+    tally = lines.groupBy("file").agg(F.count("*").alias("lines"), F.count_if(F.rlike("text", F.lit(_OBJECT))).alias("whole"))
+    documents = tally.where("whole < lines AND whole <= lines - whole + 1").agg(F.collect_list("file")).first()[0]
+    parsed = _parsed(lines.where(~F.col("file").isin(documents)))
+    if documents:
+        files = spark.read.text([literal_path(unquote(file)) for file in documents], wholetext=True)
+        whole = _parsed(files.selectExpr("_metadata.file_path AS file", "value AS text"))
+        salvaged = whole.where("features IS NULL").selectExpr("file", r"explode(split(text, r'[\r\n]+')) AS text")
+        parsed = parsed.union(whole.where("features IS NOT NULL")).union(_parsed(salvaged.where(r"text RLIKE r'\S'")))
+    features = parsed.selectExpr(
+        "file", "if(features IS NULL, text, NULL) AS broken", "inline(coalesce(features, array(NULL)))"
+    )
     texts = ", ".join(f"`{name}` string" for name in properties)
-    feature = f"properties struct<{texts}>, geometry string"
-    layout = {} if one_per_line else {"multiLine": True, "mode": "FAILFAST"}
-    documents = spark.read.json(path, schema=f"{feature}, features array<struct<{feature}>>", **layout)
-    features = documents.selectExpr("inline(coalesce(features, array(struct(properties, geometry))))")
-    typed = (f"try_cast(properties.`{name}` AS {kind}) AS `{name}`" for name, kind in properties.items())
-    return features.selectExpr(*typed, "geometry")
+    described = evaluate_once(features, "given", F.from_json("properties", texts))
+    typed = {name: f"try_cast(given.`{name}` AS {kind})" for name, kind in properties.items()}
+    problem = f"""CASE WHEN broken IS NOT NULL OR {typed[key] if key else 'true'} IS NULL THEN named_struct(
+        'file', file,
+        'reason', if(broken IS NULL, 'no_key', 'not_a_feature'),
+        'record', coalesce(broken, properties)) END AS _problem"""
+    columns = (f"{value} AS `{name}`" for name, value in typed.items())
+    return Records.split(described.selectExpr(*columns, "properties AS attributes", "geometry", problem), path)
 
 
 def write_features(frame: DataFrame, path: str, properties: Sequence[str]) -> None:
@@ -52,7 +70,13 @@ def write_features(frame: DataFrame, path: str, properties: Sequence[str]) -> No
     features.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def _first_line_is_json(spark: SparkSession, path: str) -> bool:
-    lines = spark.read.text(path).where("trim(value) != ''")
-    first = lines.selectExpr("try_parse_json(value) IS NOT NULL").first()
-    return first is None or first[0]
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Add the `features` in each `text`: null unless it is one feature or collection, with at most a comma after it."""
+    # Spark's parser ignores text after a value, so an envelope proves that the value was all of it.
+    envelope = F.concat(F.lit('{"value":'), F.btrim("text", F.lit("\ufeff\x1e, \t\r\n")), F.lit(',"closed":true}'))
+    schema = f"value struct<type string, {_FEATURE}, features array<struct<{_FEATURE}>>>, closed boolean"
+    features = """CASE WHEN json.closed IS NULL THEN NULL
+                       WHEN json.value.features IS NOT NULL THEN json.value.features
+                       WHEN json.value.type = 'Feature' OR json.value.geometry IS NOT NULL
+                       THEN array(struct(json.value.properties, json.value.geometry)) END AS features"""
+    return evaluate_once(texts, "json", F.from_json(envelope, schema)).selectExpr("file", "text", features)

@@ -9,35 +9,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairstop.session import run_together
-from fairstop.sources.files import largest_file_bytes
 
 # Per file: the columns a feed must have, then those it may leave out.
 FEED_COLUMNS = {
     "routes": (("route_id",), ("agency_id", "route_long_name")),
     "trips": (("trip_id", "route_id"), ("service_id", "direction_id")),
-    "stop_times": (("trip_id", "stop_id"), ("departure_time",)),
+    "stop_times": (("trip_id", "stop_id"), ("departure_time", "arrival_time", "stop_sequence")),
     "stops": (("stop_id",), ("stop_name", "stop_lat", "stop_lon")),
 }
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
 
-def read_feeds(spark: SparkSession, folders: Sequence[str], name: str, null_tokens: Sequence[str] = ()) -> DataFrame:
+def read_feeds(
+    spark: SparkSession,
+    folders: Sequence[str],
+    name: str,
+    null_tokens: Sequence[str] = (),
+    quoted_newlines: bool | None = None,
+) -> DataFrame:
     """Pool `<name>.txt` of all feeds, with each feed's place in `folders` as `feed_rank`.
 
     Every feed is read by its own header. All values are text: ids keep leading zeros, 'NA' is a name like
     any other, and only empty fields and `null_tokens` are null. Stops also get `line_no`, their order
     within the feed.
+
+    A file is split across tasks unless it has `quoted_newlines`, fields that span lines, which only one task can
+    follow. By default each file, whatever its size, is scanned once to find that out.
     """
     if not folders:
         raise ValueError("At least one feed folder is needed.")
-    readers = (partial(_read_feed, spark, folder, name, rank) for rank, folder in enumerate(folders))
+    readers = (partial(_read_feed, spark, folder, name, rank, quoted_newlines) for rank, folder in enumerate(folders))
     pooled = reduce(DataFrame.unionByName, run_together(spark, *readers))
     return pooled.replace(list(null_tokens), None) if null_tokens else pooled
 
 
-def _read_feed(spark: SparkSession, folder: str, name: str, rank: int) -> DataFrame:
+def _read_feed(spark: SparkSession, folder: str, name: str, rank: int, quoted_newlines: bool | None) -> DataFrame:
     path = f"{folder.rstrip('/')}/{name}.txt"
-    lines = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=not _splittable(spark, path))
+    if quoted_newlines is None:
+        quoted_newlines = _has_open_quotes(spark, path)
+    lines = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=quoted_newlines)
     required, optional = FEED_COLUMNS[name]
     header = set(lines.columns)
     if not header.issuperset(required):
@@ -49,11 +58,8 @@ def _read_feed(spark: SparkSession, folder: str, name: str, rank: int) -> DataFr
     return lines.selectExpr(*columns, f"{rank} AS feed_rank")
 
 
-def _splittable(spark: SparkSession, path: str) -> bool:
-    """Whether a file is worth reading in parallel, and can be, because no quoted field spans two lines."""
-    if largest_file_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
-        return False
-    return spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

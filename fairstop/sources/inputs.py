@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 INPUT_SCHEMAS = {
     "gtfs_routes": "route_id string, feed_rank int, agency_id string, route_long_name string",
     "gtfs_trips": "trip_id string, feed_rank int, route_id string, service_id string, direction_id string",
-    "gtfs_stop_times": "trip_id string, feed_rank int, stop_id string, departure_time string",
+    "gtfs_stop_times": (
+        "trip_id string, feed_rank int, stop_id string, departure_time string, arrival_time string, stop_sequence string"
+    ),
     "gtfs_stops": "stop_id string, feed_rank int, line_no bigint, stop_name string, stop_lat string, stop_lon string",
     "stored_routes": "route_id string, route_name string, active boolean",
     "vehicle_positions": (
@@ -26,6 +28,8 @@ INPUT_SCHEMAS = {
     ),
     "food_atlas": "tract_id string, population bigint, food_access_score double",
     "amenity_records": "amenity_id bigint, layer string, attributes string, geometry string, updated_on date",
+    "street_nodes": "node_id bigint, latitude double, longitude double",
+    "street_segments": "segment_id bigint, from_node bigint, to_node bigint, kind string, meters int",
 }
 
 

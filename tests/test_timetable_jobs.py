@@ -128,13 +128,15 @@ def test_stops_are_complete_after_a_crash_between_the_two_writes(spark, feeds, b
     assert spark.read.parquet(targets[0]).count() == 6
 
 
-def test_large_files_are_split_and_keep_their_line_order(spark, feeds, tmp_path, monkeypatch):
+def test_files_are_split_and_keep_their_line_order(spark, feeds, tmp_path):
     (tmp_path / "stops.txt").write_text("stop_id\n" + "".join(f"stop{n}\n" for n in range(1, 501)))
-    monkeypatch.setattr(gtfs, "SPLIT_ABOVE_BYTES", 0)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
         stops = gtfs.read_feeds(spark, [str(tmp_path)], "stops")
         assert_rows(stops.select("stop_id", "line_no"), [(f"stop{n}", n) for n in range(1, 501)])
+        (tmp_path / "routes.txt").write_text("route_id\n" + "Q1\n" * 500)
+        reads = [gtfs.read_feeds(spark, [str(tmp_path)], "routes", quoted_newlines=told) for told in (None, False, True)]
+        assert [read.selectExpr("spark_partition_id()").distinct().count() > 1 for read in reads] == [True, True, False]
         assert ("two\nlines",) in rows_of(gtfs.read_feeds(spark, feeds, "routes"), "route_long_name")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -11,9 +11,9 @@ from fairstop.functions.geometry import bounds, vertices, with_geometry
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.proximity import nearest_within
 from fairstop.operators.ranking import with_priority
+from fairstop.settings import DEFAULTS
 from fairstop.sources.scratch import materialize
 
-MAX_EXTENSION_METERS = 5000.0
 # Even the shortest detour costs about one stop spacing.
 MIN_LEG_METERS = 400.0
 
@@ -50,7 +50,7 @@ def branch_points(positions: DataFrame, stop_routes: DataFrame, stops: DataFrame
     return busiest.join(stops.where("geometry IS NOT NULL").selectExpr("stop_id", "geometry AS point"), "stop_id")
 
 
-def propose(gaps: DataFrame, branches: DataFrame, max_meters: float = MAX_EXTENSION_METERS) -> DataFrame:
+def propose(gaps: DataFrame, branches: DataFrame, max_meters: float = DEFAULTS.max_extension_meters) -> DataFrame:
     """One proposal per gap: extend the route at the nearest suitable stop, or start a new one if none is near.
 
     The gaps of one kind that fall to one route form a corridor; several make it a redesign of that route.

@@ -73,6 +73,19 @@ def on_days(positions: DataFrame, days: Collection[date]) -> DataFrame:
     return positions.where(F.col("collected_at").between(first, last + timedelta(days=1)) & utc_date().isin(list(days)))
 
 
+def between_days(positions: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The positions from the UTC day `first` through `last`, either of which may be open. The scan skips the rest."""
+    partitioned = "collected_date" in positions.columns
+    when = F.col("collected_date" if partitioned else "collected_at")
+
+    def start_of(day: date) -> date | datetime:
+        return day if partitioned else datetime.combine(day, time(), UTC)
+
+    if first:
+        positions = positions.where(when >= start_of(first))
+    return positions.where(when < start_of(last + timedelta(days=1))) if last else positions
+
+
 def compact(positions: DataFrame) -> DataFrame:
     """Keep the earliest row per route, bus and slot. Rows without a bus are kept once per `position_id`."""
     columns = list(VEHICLE_POSITIONS.columns)

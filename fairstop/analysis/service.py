@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstop.analysis.positions import active_routes
-from fairstop.analysis.sightings import approaches, count_sightings, frequency, with_slot
+from fairstop.analysis.sightings import approaches, count_sightings, frequency, observed_slots, with_slot
 from fairstop.functions.slots import SLOT_MINUTES, day_type, local_clock, slot_date, slot_hour, slot_start
 from fairstop.operators.ranking import with_tier
 from fairstop.operators.sequences import Sequences
@@ -31,18 +31,17 @@ def buses_per_slot(slotted: DataFrame) -> DataFrame:
 
 def route_activity(positions: DataFrame, route: str | None = None) -> DataFrame:
     """Each route's buses in every slot of the history. `polled` tells a route at rest from an outage."""
-    counts = materialize(buses_per_slot(with_slot(positions)))
+    chosen = positions if route is None else positions.where(F.col("route_id") == route)
+    counts = materialize(buses_per_slot(with_slot(chosen)))
+    polled = counts.select("slot").distinct() if route is None else observed_slots(positions)
     calendar = (
-        counts.select("slot")
-        .distinct()
-        .agg(F.expr("collect_list(slot) AS seen"), F.expr("sequence(min(slot), max(slot)) AS due"))
+        polled.agg(F.expr("collect_list(slot) AS seen"), F.expr("sequence(min(slot), max(slot)) AS due"))
         .selectExpr(
             """concat(transform(seen, s -> struct(s AS slot, true AS polled)),
                       transform(array_except(due, seen), s -> struct(s AS slot, false AS polled)))"""
         )
     )
-    chosen = counts if route is None else counts.where(F.col("route_id") == route)
-    series = for_every_route(chosen, calendar).join(chosen, ["route_id", "slot"], "left")
+    series = for_every_route(counts, calendar).join(counts, ["route_id", "slot"], "left")
     return series.select(
         "route_id",
         slot_start(F.col("slot")).alias("collected_at"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairstop.analysis.census import PERCENTAGES
 from fairstop.functions.values import pass_or_fail, stop_of
 from fairstop.operators.joins import lookup_join
 from fairstop.schemas import VEHICLE_POSITIONS, TableSpec
@@ -23,6 +25,19 @@ VALUE_RULES = {
     "direction_value": "direction_ref NOT IN ('0', '1')",
 }
 
+# Per stored table: when a row is out of range, and the parent table of each of its foreign keys.
+RANGE_RULES = {
+    "stops": VALUE_RULES["coordinate_range"],
+    "vehicle_positions": VALUE_RULES["coordinate_range"],
+    "census_tracts": " OR ".join(f"{name} NOT BETWEEN 0 AND 100" for name in PERCENTAGES),
+}
+FOREIGN_KEYS = {
+    "stop_routes": {"route_id": "routes", "stop_id": "stops"},
+    "vehicle_positions": {"route_id": "routes"},
+    "proximity_scores": {"stop_id": "stops"},
+    "tract_nta": {"tract_id": "census_tracts"},
+}
+
 _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
@@ -39,6 +54,33 @@ def check_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return _with_result(counts.unpivot([], None, "column_name", "violations"))
 
 
+def check_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The violations of one of the stored `tables`, by rule.
+
+    'columns' counts the declared columns that are missing or of another type. 'required', 'range' and 'reference'
+    count rows, each once, by the values that the declared types would hold.
+    """
+    found, keys = dict(tables[spec.name].dtypes), FOREIGN_KEYS.get(spec.name, {})
+    incomplete = " OR ".join(f"{name} IS NULL" for name in spec.required)
+    by_keys = _plain_values(tables[spec.name], spec.columns).groupBy(*keys).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"count_if({incomplete or 'false'}) AS required"),
+        F.expr(f"count_if({RANGE_RULES.get(spec.name, 'false')}) AS range"),
+    )
+    for key, parent in keys.items():
+        known = _plain_values(tables[parent], {key: "string"}).distinct().withColumn(f"{key}_known", F.lit(True))
+        by_keys = lookup_join(by_keys, known, key)
+    orphaned = " OR ".join(f"{key} IS NOT NULL AND {key}_known IS NULL" for key in keys)
+    totals = by_keys.selectExpr(
+        f"'{spec.name}' AS table_name",
+        f"{sum(found.get(name) != kind for name, kind in spec.columns.items())}L AS columns",
+        "sum(required) AS required",
+        "sum(range) AS range",
+        f"sum(if({orphaned or 'false'}, rows, 0)) AS reference",
+    )
+    return _with_result(totals.fillna(0).unpivot("table_name", None, "rule_name", "violations"))
+
+
 def check_positions(positions: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows that break each rule on values, keys and ids.
 
@@ -105,5 +147,12 @@ def check_feeds(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stop
     return _with_result(by_feed.unpivot("feed_rank", None, "rule_name", "violations"))
 
 
+def _plain_values(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The `columns` that are not nested. One of another type is read as text, so that no cast is refused."""
+    found, plain = dict(table.dtypes), {name: kind for name, kind in columns.items() if "<" not in kind}
+    as_text = {name: F.col(name).cast("string") for name, kind in plain.items() if found.get(name, kind) != kind}
+    return TableSpec("plain", plain).conform(table.withColumns(as_text))
+
+
 def _with_result(rules: DataFrame) -> DataFrame:
     return rules.withColumn("result", pass_or_fail(F.col("violations") == 0))

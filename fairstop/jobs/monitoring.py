@@ -1,17 +1,20 @@
-"""Run the daily health checks and keep their outcomes."""
+"""Run the checks on collection and on stored tables, and keep their outcomes."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairstop.analysis.monitoring import MAX_GAP_SLOTS, daily_checks
-from fairstop.schemas import MONITORING_LOG
-from fairstop.sources.scratch import materialize_measured
+from fairstop.analysis.monitoring import MAX_GAP_SLOTS, daily_checks, volume_checks
+from fairstop.analysis.validation import check_table
+from fairstop.schemas import MONITORING_LOG, TableSpec
+from fairstop.session import run_together
+from fairstop.sources.scratch import materialize, materialize_measured
 from fairstop.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -36,3 +39,32 @@ def log_health_checks(
     StoredTable.under(positions.sparkSession, out_dir, MONITORING_LOG).append_missing(checks)
     logger.info("%d of %d health checks failed", seen["failed"], seen["run"])
     return checks
+
+
+def log_table_checks(spark: SparkSession, store: str, specs: Sequence[TableSpec], checked_at: datetime) -> DataFrame:
+    """Check the tables `specs` as they lie in `store`, append the outcomes to its monitoring log and return them.
+
+    A failing check is just a row, and a table that is absent lacks all its columns.
+    """
+    tables = {spec.name: StoredTable.under(spark, store, spec).read_as_written() for spec in specs}
+    counts = reduce(DataFrame.union, run_together(spark, *(partial(check_table, spec, tables) for spec in specs)))
+    checks = materialize(
+        counts.select(
+            "table_name",
+            "rule_name",
+            "violations",
+            F.lit(checked_at).alias("checked_at"),
+            F.lit("schema_violation").alias("check_type"),
+            "result",
+            F.format_string("Table %s, rule %s: %s violations", "table_name", "rule_name", "violations").alias("detail"),
+        )
+    )
+    StoredTable.under(spark, store, MONITORING_LOG).append_missing(checks)
+    return checks
+
+
+def log_volume_anomalies(forecast: DataFrame, out_dir: str, min_share: float, min_expected: float) -> DataFrame:
+    """Judge every hour of a `forecast`, append those that fail to the monitoring log, and return all."""
+    checks = materialize(volume_checks(forecast, min_share, min_expected))
+    StoredTable.under(forecast.sparkSession, out_dir, MONITORING_LOG).append_missing(checks.where("result = 'fail'"))
+    return checks

@@ -46,8 +46,9 @@ class Settings:
     """Study area, thresholds and dates shared by the jobs and reports.
 
     Without a `zero_vehicle_cutoff`, a tract's share of carless households is high if it exceeds the median.
-    With a `tables_dir`, plans read the stop, overlap and proximity tables that a refresh stored there, and do
-    not derive them again.
+    With a `tables_dir`, reports read the positions, routes, stops, tracts, scores and clusters that the jobs stored
+    there, and do not derive them again. Reports count only the positions of the UTC days `first_day` through
+    `last_day`. A gap further than `max_extension_meters` from any suitable stop is given a new route.
     """
 
     routes: RouteSelection = field(default_factory=RouteSelection)
@@ -62,7 +63,10 @@ class Settings:
     redesign_at: datetime = datetime(2026, 3, 8, 8, tzinfo=UTC)
     amenities_recent_from: date = date(2024, 3, 12)
     coverage_margin: float = 0.05
+    max_extension_meters: float = 5000.0
     tables_dir: str | None = None
+    first_day: date | None = None
+    last_day: date | None = None
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

@@ -5,14 +5,24 @@ from __future__ import annotations
 import threading
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairstop.analysis import access, amenities, census, equity, network, service, timetable
+from fairstop.analysis import access, amenities, census, equity, network, positions, service, timetable
 from fairstop.operators.containment import PolygonIndex
-from fairstop.schemas import PROXIMITY_SCORES, STOP_ROUTES, STOPS, TRACT_NTA, TableSpec
-from fairstop.session import run_together
+from fairstop.schemas import (
+    CENSUS_TRACTS,
+    PROXIMITY_SCORES,
+    ROUTES,
+    STOP_ROUTES,
+    STOPS,
+    TRACT_NTA,
+    VEHICLE_POSITIONS,
+    TableSpec,
+)
+from fairstop.session import accept_repeated_json_keys, run_together
 from fairstop.settings import DEFAULTS, Settings
 from fairstop.sources.inputs import read_input
 from fairstop.sources.scratch import materialize
@@ -50,18 +60,26 @@ class Study:
     """Raw inputs and the layers built on them.
 
     A layer that is read more than once is written to shared scratch space the first time it is asked for.
-    Nothing is kept between two `Study` objects.
+    Nothing is kept between two `Study` objects. Without a `data_dir`, there is only what the tables in the
+    settings' `tables_dir` hold.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, data_dir: str | None, settings: Settings = DEFAULTS):
+        accept_repeated_json_keys(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
         self._layers = {}
         self._locks = defaultdict(threading.Lock)
 
+    def from_inputs(self) -> Study:
+        """The same study over all days of the raw inputs, for jobs that must not read the tables they build."""
+        return Study(self.spark, self.data_dir, replace(self.settings, tables_dir=None, first_day=None, last_day=None))
+
     def read(self, name: str) -> DataFrame:
         """One raw input."""
+        if self.data_dir is None:
+            raise ValueError(f"The stored tables do not hold {name}; a data folder is needed.")
         return read_input(self.spark, self.data_dir, name)
 
     def layers(self, *names: str) -> list:
@@ -70,8 +88,19 @@ class Study:
 
     @property
     def positions(self) -> DataFrame:
+        """The history within the settings' range of days."""
+        return positions.between_days(self.history, self.settings.first_day, self.settings.last_day)
+
+    @property
+    @_stored_as(VEHICLE_POSITIONS)
+    def history(self) -> DataFrame:
         return self.read("vehicle_positions")
 
+    @property
+    @_stored_as(ROUTES)
+    def routes(self) -> DataFrame:
+        return self.read("stored_routes")
+
     @property
     def schedule(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The routes, trips and stop times of the pooled feeds."""
@@ -84,7 +113,9 @@ class Study:
 
     @_layer
     def feed_stops(self) -> DataFrame:
-        """One row per stop of the feeds, served or not."""
+        """One row per stop of the feeds, served or not. Stored tables know only the served ones."""
+        if self.data_dir is None:
+            return self.stops.drop("borough", "geometry")
         return timetable.first_stop_rows(self.read("gtfs_stops"))
 
     @_layer
@@ -107,6 +138,8 @@ class Study:
 
     @_layer
     def tract_index(self) -> PolygonIndex:
+        if self.settings.tables_dir:
+            return census.index_tract_table(self.tract_table)
         return census.index_layer(self.read("acs_tracts"), "tract_id")
 
     @_layer
@@ -119,6 +152,11 @@ class Study:
         indicators = census.tract_indicators(self.read("acs_tracts"))
         return census.with_dependency(indicators, self.settings.area_median_income, self.settings.zero_vehicle_cutoff)
 
+    @_layer
+    @_stored_as(CENSUS_TRACTS)
+    def tract_table(self) -> DataFrame:
+        return census.tract_table(self.tracts)
+
     @_layer
     @_stored_as(TRACT_NTA)
     def overlaps(self) -> DataFrame:
@@ -131,7 +169,8 @@ class Study:
 
     @_layer
     def dependency(self) -> DataFrame:
-        return equity.stop_dependency(*self.layers("stop_tracts", "tracts"))
+        flags = "tract_table" if self.settings.tables_dir else "tracts"
+        return equity.stop_dependency(*self.layers("stop_tracts", flags))
 
     @_layer
     def amenities(self) -> DataFrame:
@@ -160,7 +199,7 @@ class Study:
 
     @_layer
     def route_tiers(self) -> DataFrame:
-        return service.route_overview(self.positions, self.read("stored_routes"))
+        return service.route_overview(self.positions, self.routes)
 
     @_layer
     def redesign_changes(self) -> DataFrame:

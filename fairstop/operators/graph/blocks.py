@@ -42,16 +42,17 @@ class Block:
         """The community of each node of `ids`."""
         return self.names[self.community[: len(self.ids)]]
 
-    def move_nodes(self, toward_larger: bool = True) -> tuple[float, float]:
-        """Move nodes to the neighbouring community that gains most, until none gains.
+    def move_nodes(self, toward_larger: bool = True) -> pd.Index:
+        """Move nodes to the neighbouring community that gains most, and look at their neighbours again, until none gains.
 
         Other blocks move their nodes at the same time. So that two nodes cannot swap places for ever, moves
         into another block's community all go one way: to larger communities, or to smaller ones. Returns the
-        gain made, and the gain withheld because it lay the other way.
+        communities that a later sweep must look at: those of a node whose best move lay the other way, and those
+        at both ends of an arc that leaves the block from a node that moved.
         """
         community, total, size = self.community, self.total, len(self.ids)
         local, origin = set(community[:size]), community[:size]
-        gained, withheld = 0.0, [0.0] * size
+        withheld = [False] * size
         rank = np.argsort(np.argsort(total, kind="stable")).tolist()
         queue, queued = deque(range(size)), [True] * len(community)
         while queue:
@@ -65,16 +66,17 @@ class Block:
             gains = {other: weight - self.scale * strength * total[other] for other, weight in weight_to.items()}
             allowed = (to for to in gains if to in local or (rank[to] > rank[origin[node]]) == toward_larger)
             best = max(allowed, key=gains.get)
-            withheld[node] = max(gains.values()) - gains[best]
+            withheld[node] = max(gains.values()) > gains[best]
             total[best] += strength
             if best != home:
                 community[node] = best
-                gained += gains[best] - gains[home]
                 for end, _ in self.links[node]:
                     if not queued[end] and community[end] != best:
                         queued[end] = True
                         queue.append(end)
-        return gained, sum(withheld)
+        moved = (node for node in range(size) if community[node] != origin[node])
+        across = {community[own] for node in moved for end, _ in self.links[node] if end >= size for own in (node, end)}
+        return self.names[sorted(across | {community[node] for node in range(size) if withheld[node]})]
 
     def refine(self) -> pd.Index:
         """Leiden's refinement: grow pieces inside each community by adding lone, well-connected nodes.

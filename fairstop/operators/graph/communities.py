@@ -1,16 +1,18 @@
 """Louvain (Blondel et al. 2008) and Leiden (Traag, Waltman and van Eck 2019) on a partitioned graph.
 
 Both alternate between moving single nodes and contracting the graph (see `levels`). Leiden also refines the
-communities into connected pieces and contracts those. Once contraction has shrunk the graph to the size of
-one block, that block runs the last levels.
+communities into connected pieces and contracts those. Every level's moves run until they converge.
+Once contraction has shrunk the graph to the size of one block, that block runs the last levels by the same rule.
 
 Blocks that move their nodes at the same time make mistakes along their borders, and contraction makes those
-final. So a rough first run is used only to learn which nodes belong in one block. The run that counts
-starts afresh in these blocks, which few edges leave, and comes close to a sequential one.
+final. So the graph is first cut up by one hasty sweep per level, whose only use is to tell which nodes belong in
+one block. The search starts afresh in these blocks, which few edges leave, and comes close to a sequential one.
+Like the order of the nodes in a sequential run, the block size decides which of many good answers is found.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,9 +23,6 @@ from fairstop.operators.graph.levels import Level
 from fairstop.sources.scratch import materialize_measured
 
 ARCS_PER_BLOCK = 200_000
-# The moves of a level end when a sweep finds less modularity than this to add.
-_ROUGH_GAIN = 0.1
-_SETTLED_GAIN = 0.02
 
 
 @dataclass(frozen=True)
@@ -42,24 +41,24 @@ class CommunitySearch:
         arcs = both_ways(edges.selectExpr("src", "dst", "bigint(weight) AS weight"))
         arcs, graph = materialize_measured(arcs, size=F.count("*"), strength=F.sum("weight"))
         level = Level(arcs, graph["size"], graph["strength"] or 1, resolution, arcs_per_block)
-        rough = _climb(level, level.move(None, _ROUGH_GAIN), _ROUGH_GAIN, refine=False)
-        return cls(level, level.move(rough.withColumnRenamed("label", "community"), _SETTLED_GAIN, afresh=True))
+        rough = _climb(level, level.sweep_once(None), Level.sweep_once, refine=False)
+        return cls(level, level.move(rough.withColumnRenamed("label", "community"), afresh=True))
 
     def louvain(self) -> DataFrame:
         """Communities of high modularity: one `label` per `node`."""
-        return _climb(self.level, self.members, _SETTLED_GAIN, refine=False)
+        return _climb(self.level, self.members, Level.move, refine=False)
 
     def leiden(self) -> DataFrame:
         """Like `louvain`, but every community is connected by its own edges."""
-        return _climb(self.level, self.members, _SETTLED_GAIN, refine=True)
+        return _climb(self.level, self.members, Level.move, refine=True)
 
 
-def _climb(level: Level, members: DataFrame, settled_gain: float, refine: bool) -> DataFrame:
+def _climb(level: Level, members: DataFrame, move: Callable, refine: bool) -> DataFrame:
     """Contract the moved `members` of `level` and carry on upward until nothing merges."""
     mappings, start = [], None
     while True:
         groups = level.refine(members) if refine else members.selectExpr("node", "community AS label")
-        mappings.append(groups.select("node", "label"))
+        mappings.append(groups)
         size_before, level = level.size, level.contract(groups)
         shrank = level.size < size_before
         if not shrank and start is None:
@@ -68,4 +67,4 @@ def _climb(level: Level, members: DataFrame, settled_gain: float, refine: bool)
         start = groups.where("node = label").select("node", "community") if refine and shrank else None
         if level.size <= level.arcs_per_block:
             return follow_labels([*mappings, level.finish(start, refine)])
-        members = level.move(start, settled_gain)
+        members = move(level, start)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.operators.graph.edges import both_ways, follow_labels, relabel
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.operators.sizing import written_lookup
+from fairstop.sources.scratch import discard, materialize, materialize_measured
 
 EDGES_PER_TASK = 250_000
 
@@ -25,14 +26,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         own, other = (f"struct(xxhash64({end}, {len(levels)}) AS draw, {end} AS label)" for end in ("src", "dst"))
         adopted = F.expr(f"min(least({own}, {other})).label AS label")
-        levels.append(materialize(both_ways(edges).groupBy(F.expr("src AS node")).agg(adopted)))
+        levels.append(written_lookup(both_ways(edges).groupBy(F.expr("src AS node")).agg(adopted)))
         between = relabel(edges, levels[-1]).where("src != dst")
         contracted = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+        superseded = edges
         edges, left = materialize_measured(contracted, edges=F.count("*"))
+        discard(superseded)
         if left["edges"] <= edges_per_task:
             break
     if left["edges"]:
-        levels.append(materialize(edges.groupBy().applyInPandas(_finish, levels[0].schema)))
+        levels.append(written_lookup(edges.groupBy().applyInPandas(_finish, levels[0].schema)))
     return follow_labels(levels)
 
 

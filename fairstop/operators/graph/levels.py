@@ -3,6 +3,9 @@
 For a sweep of moves, Spark deals the communities out to blocks of bounded size and tells each block where its
 neighbours stand. The blocks then move their nodes in parallel (see `blocks`). The deal depends only on hashes
 of the ids, and changes with every sweep.
+
+A level ends by the rule that a block follows among its own nodes: when no node is left to look at again. A sweep
+thus takes only the communities that the one before it has left unsettled.
 """
 
 from __future__ import annotations
@@ -19,12 +22,12 @@ from pyspark.sql import functions as F
 from fairstop.operators.graph.blocks import Block, dissolve, finish_levels
 from fairstop.operators.graph.edges import relabel
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import shuffle_partitions
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.operators.sizing import shuffle_partitions, written_lookup
+from fairstop.sources.scratch import discard, materialize_measured
 
 _MIN_BLOCKS = 4
-# Whatever is still unsettled after this many sweeps is left to the next level.
-_MAX_SWEEPS = 12
+_MEMBERS = ["node", "community", "strength", "degree"]
+_LOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -37,33 +40,40 @@ class Level:
     resolution: float
     arcs_per_block: int
 
-    def move(self, start: DataFrame | None, settled_gain: float, afresh: bool = False) -> DataFrame:
-        """Each node's `community` after sweeps of moves, with its `strength` and `degree`.
+    def move(self, start: DataFrame | None, afresh: bool = False) -> DataFrame:
+        """Each node's `community` once the moves have converged, with its `strength` and `degree`.
 
         Nodes begin in their community of `start`, or alone. With `afresh`, `start` only forms the first blocks.
+        Blocks that move at once can undo each other's work, so whenever a sweep makes no fewer moves than the one
+        before, the next takes only half as large a share of the communities. In the limit that is one block at a time.
         """
-        nodes, _ = self._nodes
-        if start is None:
-            members = nodes.withColumn("community", F.col("node"))
-        else:
-            members = materialize(nodes.join(start, "node"))
-        schema = "node string, community string, strength long, degree long, gained double, withheld double"
-        toward_larger = True
-        for sweep in range(_MAX_SWEEPS):
-            task = partial(_move_block, self._scale, sweep, toward_larger, afresh and sweep == 0)
-            moved = self._per_block(members, sweep, task, schema)
-            members, swept = materialize_measured(moved, gained=F.sum("gained"), withheld=F.sum("withheld"))
-            gained, withheld = (2 * (swept[name] or 0) / self.strength for name in ("gained", "withheld"))
-            if gained + withheld < settled_gain:
-                break
-            if withheld > gained:
-                toward_larger = not toward_larger
-        return members
-
-    def refine(self, members: DataFrame) -> DataFrame:
-        """Each node's `community`, and as `label` the connected piece of it that the node joins."""
-        task = partial(_refine_block, self._scale)
-        return materialize(self._per_block(members, _MAX_SWEEPS, task, "node string, community string, label string"))
+        first = self.sweep_once(start, afresh=True) if afresh else self._members(start)
+        placed, left = self._place(first, F.lit(True))
+        share, pace, sweep = 1.0, math.inf, 0
+        while left:
+            sweep, blocks = sweep + 1, math.ceil(left / self.arcs_per_block)
+            share = max(share, 1 / blocks)
+            chosen = F.col("unsettled") & (F.pmod(F.xxhash64("community", F.lit(-sweep)), F.lit(_LOTS)) < share * _LOTS)
+            members, moves = self._sweep(placed, chosen, blocks, sweep)
+            # A hub's block does not see its neighbours one by one, so any move unsettles it, and its own all others.
+            by_hubs = self._is_hub & F.lit(moves["nodes"] > 0) | F.lit(moves["hubs"] > 0)
+            superseded, (placed, left) = placed, self._place(members, F.col("again") | by_hubs)
+            discard(superseded, members)
+            earlier, pace = pace or math.inf, moves["nodes"] / share
+            share = min(2 * share, 1.0) if pace < earlier else share / 2
+        return placed
+
+    def sweep_once(self, start: DataFrame | None, afresh: bool = False) -> DataFrame:
+        """Like `move`, after a single sweep over all nodes."""
+        placed, _ = self._place(self._members(start), F.lit(True))
+        members, _ = self._sweep(placed, F.lit(True), self._blocks, 0, afresh)
+        discard(placed)
+        return members.where("node IS NOT NULL")
+
+    def refine(self, placed: DataFrame) -> DataFrame:
+        """Each node's `community` after `move`, and as `label` the connected piece of it that the node joins."""
+        task, schema = partial(_refine_block, self._scale), "node string, community string, label string"
+        return written_lookup(self._per_block(placed, F.lit(True), self._blocks, 0, task, schema))
 
     def contract(self, groups: DataFrame) -> Level:
         """The next level, whose nodes are the labels of `groups`. Arcs inside a group become a loop."""
@@ -78,39 +88,74 @@ class Level:
         else:
             arcs = lookup_join(self.arcs, start.selectExpr("node AS src", "community AS src_community"), "src")
         task = partial(finish_levels, scale=self._scale, refine=refine)
-        return materialize(arcs.groupBy().applyInPandas(lambda rows: task(rows), "node string, label string"))
+        return written_lookup(arcs.groupBy().applyInPandas(lambda rows: task(rows), "node string, label string"))
 
     @property
     def _scale(self) -> float:
         return self.resolution / self.strength
 
+    @property
+    def _blocks(self) -> int:
+        return max(_MIN_BLOCKS, math.ceil(self.size / self.arcs_per_block))
+
+    @property
+    def _is_hub(self) -> Column:
+        return F.expr(f"coalesce(degree > {self.arcs_per_block}, false)")
+
     @cached_property
     def _nodes(self) -> tuple[DataFrame, bool]:
         """The nodes, and whether any is a hub with more arcs than a block holds."""
         totals = (F.sum("weight").alias("strength"), F.count("*").alias("degree"))
         nodes = self.arcs.groupBy(F.expr("src AS node")).agg(*totals)
-        nodes, measured = materialize_measured(nodes, hubs=F.count_if(F.col("degree") > self.arcs_per_block))
+        nodes, measured = materialize_measured(nodes, hubs=F.count_if(self._is_hub))
         return nodes, measured["hubs"] > 0
 
-    def _per_block(self, members: DataFrame, deal: int, task: Callable, schema: str) -> DataFrame:
-        """Run `task` on every block. A community stays in one block unless it would fill more than half."""
-        blocks = max(_MIN_BLOCKS, math.ceil(self.size / self.arcs_per_block))
-        totals = members.groupBy("community").agg(
-            F.sum("strength").alias("total"), F.expr(f"ceil(2 * sum(degree) / {self.arcs_per_block}) AS parts")
+    def _members(self, start: DataFrame | None) -> DataFrame:
+        nodes, _ = self._nodes
+        return nodes.withColumn("community", F.col("node")) if start is None else nodes.join(start, "node")
+
+    def _place(self, members: DataFrame, unsettled: Column) -> tuple[DataFrame, int]:
+        """The nodes with the figures of their community, and how many arcs the `unsettled` communities have."""
+        figures = members.groupBy("community").agg(
+            F.sum("strength").alias("total"),
+            F.expr(f"ceil(2 * sum(degree) / {self.arcs_per_block}) AS parts"),
+            F.bool_or(unsettled).alias("unsettled"),
+        )
+        placed = members.where("node IS NOT NULL").select(_MEMBERS).join(figures, "community")
+        placed, found = materialize_measured(placed, arcs=F.expr("sum(if(unsettled, degree, 0))"))
+        return placed, found["arcs"] or 0
+
+    def _sweep(
+        self, placed: DataFrame, chosen: Column, blocks: int, sweep: int, afresh: bool = False
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """All nodes after the `chosen` ones have had their turn, and how many `nodes` and `hubs` moved."""
+        task = partial(_move_block, self._scale, sweep, afresh)
+        schema = "node string, community string, strength long, degree long, moved boolean, again boolean"
+        waiting = placed.where(~chosen).selectExpr(*_MEMBERS, "false AS moved", "unsettled AS again")
+        return materialize_measured(
+            self._per_block(placed, chosen, blocks, sweep, task, schema).union(waiting),
+            nodes=F.count_if("moved"),
+            hubs=F.count_if(F.col("moved") & self._is_hub),
         )
-        placed = lookup_join(members, totals, "community", "inner")
+
+    def _per_block(
+        self, placed: DataFrame, chosen: Column, blocks: int, deal: int, task: Callable, schema: str
+    ) -> DataFrame:
+        """Run `task` on `blocks` blocks of the `chosen` nodes. A community stays in one unless it would fill half."""
         block = f"(pmod(xxhash64(community, {deal}), {blocks}) + pmod(xxhash64(node, {deal}), parts)) % {blocks}"
-        starts = placed.selectExpr(
+        starts = lookup_join(self.arcs.withColumnRenamed("src", "node"), placed, "node", "inner").where(chosen)
+        arcs = starts.selectExpr(
             "node AS src",
+            "dst",
+            "weight",
             "community AS src_community",
             "total AS src_total",
             "strength",
             "degree",
             f"int({block}) AS block",
         )
-        ends = placed.selectExpr("node AS dst", "community AS dst_community", "total AS dst_total")
-        arcs = lookup_join(self.arcs, starts, "src", "inner")
-        arcs = lookup_join(arcs, ends, "dst", "inner")
+        ends = {"node": "dst", "community": "dst_community", "total": "dst_total"}
+        arcs = lookup_join(arcs, placed, "dst", "inner", columns=ends)
         _, has_hubs = self._nodes
         if has_hubs:
             arcs = self._condense_hubs(arcs)
@@ -118,11 +163,13 @@ class Level:
         return by_block.applyInPandas(lambda rows: task(rows), schema)
 
     def _condense_hubs(self, arcs: DataFrame) -> DataFrame:
-        """Sum up in Spark what a hub's block needs to know: the hub's own community and its best other one."""
-        is_hub = F.col("degree") > self.arcs_per_block
+        """Weigh all links of a hub in Spark, community by community.
+
+        A node either stays or moves to the community that gains most, so those two sums are all that its block needs.
+        """
         node = ["src", "src_community", "src_total", "strength", "degree", "block"]
         links = (
-            arcs.where(is_hub & F.expr("src != dst"))
+            arcs.where(self._is_hub & F.expr("src != dst"))
             .groupBy(*node, "dst_community", "dst_total")
             .agg(F.sum("weight").alias("weight"))
         )
@@ -131,14 +178,17 @@ class Level:
             F.max(F.struct(gain, "dst_community", "dst_total", "weight")).alias("link")
         )
         condensed = best.select(*node, "link.dst_community", "link.dst_total", "link.weight")
-        return arcs.where(~is_hub).unionByName(condensed, allowMissingColumns=True)
+        return arcs.where(~self._is_hub).unionByName(condensed, allowMissingColumns=True)
 
 
-def _move_block(scale: float, sweep: int, toward_larger: bool, afresh: bool, arcs: pd.DataFrame) -> pd.DataFrame:
+def _move_block(scale: float, sweep: int, afresh: bool, arcs: pd.DataFrame) -> pd.DataFrame:
     block = Block(dissolve(arcs) if afresh else arcs, scale, seed=sweep)
-    gained, withheld = (total / len(block.ids) for total in block.move_nodes(toward_larger))
-    nodes = arcs.groupby("src")[["strength", "degree"]].first().loc[block.ids]
-    return nodes.assign(node=block.ids, community=block.communities(), gained=gained, withheld=withheld)
+    again = block.move_nodes(toward_larger=sweep % 2 == 0)
+    nodes = arcs.groupby("src")[["strength", "degree", "src_community"]].first().loc[block.ids]
+    moved = nodes.pop("src_community").to_numpy() != block.communities()
+    members = nodes.astype("Int64").assign(node=block.ids, community=block.communities(), moved=moved, again=False)
+    # A row without a node only names a community to look at again.
+    return pd.concat([members, pd.DataFrame({"community": again, "moved": False, "again": True})], ignore_index=True)
 
 
 def _refine_block(scale: float, arcs: pd.DataFrame) -> pd.DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairstop.operators.graph.edges import both_ways
 from fairstop.operators.joins import lookup_join
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.sources.scratch import discard, materialize, materialize_measured
 
 ARCS_PER_SHARD = 50_000
 _STEPS_PER_WRITE = 6
@@ -29,7 +29,7 @@ def pagerank(
         nodes=F.count("*"),
         hubs=F.expr("count_if(shards > 1)"),
     )
-    ends = lookup_join(arcs, nodes.selectExpr("src AS dst", "id AS to"), "dst", "inner")
+    ends = lookup_join(arcs, nodes, "dst", "inner", columns={"src": "dst", "id": "to"})
     outgoing = materialize(
         lookup_join(ends, nodes, "src", "inner")
         .groupBy("id", F.expr("pmod(xxhash64(dst), shards) AS shard"))
@@ -41,11 +41,13 @@ def pagerank(
     # Scores are kept at a mean of 1 while iterating.
     state = nodes.selectExpr("id", "shards", "1D AS score", "1D AS earlier", "double(NULL) AS boost")
     while True:
+        superseded = state
         for _ in range(_STEPS_PER_WRITE):
             state = _step(state, outgoing, damping, sharded=graph["hubs"] > 0)
         # Residuals below `tolerance` times the teleport term bound every relative error by `tolerance`.
         # The part of a residual that is mere rounding of a large score is set aside.
         state, worst = materialize_measured(state, residual=F.expr("coalesce(max(residual - 1e-12 * score), 0D)"))
+        discard(superseded)
         if worst["residual"] <= tolerance * (1 - damping):
             break
     score = (F.col("earlier") / graph["nodes"]).alias("score")

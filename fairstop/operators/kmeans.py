@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from fairstop.session import run_together
 from fairstop.sources.scratch import materialize, materialize_measured
 
+_UNLIMITED = 2**31 - 1
+_ROUNDING = 1e-9
+
 
 def with_kmeans_cluster(frame: DataFrame, features: str, k: int, starts: int = 8) -> DataFrame:
     """Add `cluster_id`, from 0 to `k` - 1, by the array column `features`. Equal arrays share a cluster.
 
-    Equal arrays are folded into weighted points first. The `starts` run side by side, and the cheapest one
-    that fills the most clusters wins.
+    Equal arrays are folded into weighted points first. The `starts` run side by side, each until its centres
+    stop moving, and the cheapest one that fills the most clusters wins.
     """
     frame = materialize(frame)
     points, measured = materialize_measured(frame.groupBy(features).count(), distinct=F.count("*"))
@@ -31,7 +34,7 @@ def with_kmeans_cluster(frame: DataFrame, features: str, k: int, starts: int = 8
 
     def fit(seed: int):
         estimator = KMeans(featuresCol="_vector", weightCol="count", predictionCol="cluster_id", k=k, seed=seed)
-        model = estimator.setMaxIter(40).setTol(1e-3).fit(points.withColumn("_vector", vector))
+        model = estimator.setMaxIter(_UNLIMITED).setTol(_ROUNDING).fit(points.withColumn("_vector", vector))
         return model.summary.clusterSizes.count(0) + k - len(model.clusterCenters()), model.summary.trainingCost, model
 
     runs = run_together(frame.sparkSession, *(partial(fit, seed) for seed in range(starts)))

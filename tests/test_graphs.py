@@ -9,6 +9,7 @@ from fairstop.analysis import communities
 from fairstop.operators.graph.communities import CommunitySearch
 from fairstop.operators.graph.components import connected_components
 from fairstop.operators.graph.hops import hops_to_targets
+from fairstop.operators.graph.levels import Level
 from fairstop.operators.graph.pagerank import pagerank
 from fairstop.plans import network
 from fairstop.plans.sql import statement
@@ -75,7 +76,15 @@ def test_two_joined_triangles_are_two_communities(spark):
 
 
 @pytest.mark.parametrize("method", communities.METHODS)
-def test_small_blocks_and_a_hub_larger_than_a_block(spark, method):
+def test_several_partitioned_levels_and_a_hub_larger_than_a_block(spark, method, monkeypatch):
+    unsettled_at_end, move = [], Level.move
+
+    def move_and_look(*arguments, **options):
+        placed = move(*arguments, **options)
+        unsettled_at_end.append(placed.where("unsettled").count())
+        return placed
+
+    monkeypatch.setattr(Level, "move", move_and_look)
     rng = random.Random(5)
     groups = [[f"{group}-{n}" for n in range(9)] for group in range(25)]
     inside = [(a, b, rng.randint(2, 6)) for group in groups for a, b in combinations(group, 2) if rng.random() < 0.7]
@@ -84,6 +93,7 @@ def test_small_blocks_and_a_hub_larger_than_a_block(spark, method):
     search = CommunitySearch.start(frame(spark, EDGES, edges), arcs_per_block=100)
     label = dict(rows_of(communities.METHODS[method](search)))
     assert_good_communities(edges, label, must_be_connected=method == "leiden")
+    assert len(unsettled_at_end) >= 2 and not any(unsettled_at_end)
 
 
 def test_stop_communities_are_good_reproducible_and_stored(spark, data_dir, stop_edges, tmp_path):

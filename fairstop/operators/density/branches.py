@@ -22,10 +22,10 @@ from fairstop.operators.sequences import Sequences
 from fairstop.sources.scratch import materialize
 
 
-def resolve_branches(links: DataFrame, region_masks: Sequence[int], min_size: int) -> DataFrame:
+def resolve_branches(links: DataFrame, region_masks: Sequence[int], min_size: int, links_per_task: int) -> DataFrame:
     """The final outcome of every site that is an end of `links`."""
     src, dst = (links.selectExpr(f"{end} AS site", *(f"{end}_{name} AS {name}" for name in STATE)) for end in ENDS)
-    sites = materialize(src.union(dst).distinct().join(find_hosts(links, region_masks), "site", "left"))
+    sites = materialize(src.union(dst).distinct().join(find_hosts(links, region_masks, links_per_task), "site", "left"))
     layers = [sites.where("host IS NULL")]
     while True:
         guests = materialize(lookup_join(sites, layers[-1].selectExpr("site AS host"), "host", "left_semi"))

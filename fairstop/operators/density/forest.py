@@ -28,12 +28,12 @@ def tile_links(tile: pd.DataFrame, min_samples: int, min_size: int, max_meters:
     A site that is large enough to be a cluster alone is linked to itself.
     """
     tile = tile.sort_values("site")
-    site, size, own = (tile[name].to_numpy() for name in ("site", "size", "own"))
+    site, size, own, longest = (tile[name].to_numpy() for name in ("site", "size", "own", "longest"))
     space = _Space(tile[["x", "y", "z"]].to_numpy(), max_meters)
     core = _core_distances(space, size, min_samples)
     alone = np.flatnonzero((size >= min_size) & np.isfinite(core))
     links = np.hstack([_spanning_forest(space, core), [alone, alone]])
-    a, b = links[:, own[links[0]]]
+    a, b = links[:, own[links[0]] & (space.distance(*links) <= longest[links].min(axis=0))]
     ends = {"src": site[a], "dst": site[b], "src_size": size[a], "dst_size": size[b]}
     return pd.DataFrame({**ends, "meters": space.reachability(core, a, b), "src_level": core[a], "dst_level": core[b]})
 

@@ -1,86 +1,71 @@
 """HDBSCAN (Campello, Moulavi and Sander 2013) with excess-of-mass selection, computed tile by tile.
 
 1. Points at one place fold into a weighted *site*.
-2. Every map tile, with a margin around it, finds its share of the mutual-reachability spanning forest.
+2. Every map tile, with a margin around it, finds its share of the mutual-reachability spanning forest. Crowded
+   tiles are split (see `tiles`).
 3. The cluster hierarchy is built over that forest in ever larger regions (see `hierarchy`).
 
-Distances below 1 m count as 1 m. A patch under 1 m across that holds `min_samples` points is thus one site,
-which bounds the sites of a tile by its area however many points pile up in it.
+Coordinates are read to seven decimals, about 1 cm. Distances below 1 m count as 1 m.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.functions.geometry import EARTH_RADIUS_METERS, METERS_PER_DEGREE
-from fairstop.functions.grid import CELL, POINT_BOUNDS, Grid
+from fairstop.functions.geometry import METERS_PER_DEGREE
 from fairstop.operators.density.forest import LINK_SCHEMA, tile_links
 from fairstop.operators.density.hierarchy import LINKS_PER_TASK, select_clusters
 from fairstop.operators.density.merging import NOISE
+from fairstop.operators.density.tiles import SITES_PER_TILE, deal_tiles
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import shuffle_partitions
-from fairstop.sources.scratch import materialize
+from fairstop.sources.scratch import discard, materialize
 
-# A place's id packs its latitude (high 32 bits) and longitude (low 32 bits) in steps of about 1 cm.
+# A site's id packs its latitude (high 32 bits) and longitude (low 32 bits).
 _STEPS_PER_DEGREE = 10_000_000
-_PATCH_STEPS = 60
 _TILE_REACHES = 12
 
 
 def hdbscan(
-    points: DataFrame, min_samples: int, min_cluster_size: int, max_meters: float, links_per_task: int = LINKS_PER_TASK
+    points: DataFrame,
+    min_samples: int,
+    min_cluster_size: int,
+    max_meters: float,
+    links_per_task: int = LINKS_PER_TASK,
+    sites_per_tile: int = SITES_PER_TILE,
 ) -> DataFrame:
     """Add `cluster_id`, -1 for noise, to points with a valid `latitude` and `longitude`.
 
     `min_samples` counts the point itself. The hierarchy ends at a mutual reachability of `max_meters`: each
     large enough group connected there is a root, and is a cluster only if it never splits into clusters.
+    `links_per_task` and `sites_per_tile` bound the work of one task and do not change the result.
     """
     north, east = (f"floor(({axis}) * {_STEPS_PER_DEGREE} + 0.5D)" for axis in ("latitude + 90", "longitude + 180"))
-    placed = points.withColumn("place", F.expr(f"shiftleft({north}, 32) + {east}"))
-    places = materialize(_fold_places(placed, min_samples))
+    placed = points.withColumn("site", F.expr(f"shiftleft({north}, 32) + {east}"))
+    sites = materialize(
+        placed.groupBy("site").agg(
+            F.count("*").alias("size"),
+            F.expr(f"(site >> 32) / {_STEPS_PER_DEGREE} - 90 AS latitude"),
+            F.expr(f"(site & {2**32 - 1}) / {_STEPS_PER_DEGREE} - 180 AS longitude"),
+        )
+    )
     tile_meters = _TILE_REACHES * max_meters
-    links = _spanning_links(places.where("place = site"), Grid(tile_meters), min_samples, min_cluster_size, max_meters)
+    tiles = deal_tiles(sites, tile_meters, min_samples, max_meters, sites_per_tile)
+    # Tiles are small in bytes and heavy in work, so their tasks must not be merged by size.
+    by_tile = tiles.repartition(shuffle_partitions(sites), "tile").groupBy("tile")
+    links = by_tile.applyInPandas(lambda tile: tile_links(tile, min_samples, min_cluster_size, max_meters), LINK_SCHEMA)
     first_bits = math.ceil(math.log2(tile_meters / METERS_PER_DEGREE * _STEPS_PER_DEGREE))
     regions = [_region_mask(bits) for bits in range(first_bits, 32, 3)]
-    clusters = select_clusters(links, regions, min_cluster_size, links_per_task)
-    by_place = lookup_join(places, clusters, "site", "inner").select("place", "cluster_id")
-    labelled = lookup_join(placed, by_place, "place")
+    patches = [_region_mask(bits) for bits in (first_bits - 8, first_bits - 4)]
+    clusters = select_clusters(links, regions, min_cluster_size, links_per_task, patches)
+    discard(sites)
+    labelled = lookup_join(placed, clusters, "site")
     return labelled.select(*points.columns, F.coalesce("cluster_id", F.lit(NOISE)).alias("cluster_id"))
 
 
-def _fold_places(placed: DataFrame, min_samples: int) -> DataFrame:
-    """Map each distinct place to its site, with the number of points of that site."""
-    places = placed.groupBy("place").count().selectExpr("*", "place >> 32 AS north", f"place & {2**32 - 1} AS east")
-    patch = Window.partitionBy(F.expr(f"north DIV {_PATCH_STEPS}"), F.expr(f"east DIV {_PATCH_STEPS}"))
-    return places.withColumns({"crowd": F.sum("count").over(patch), "first": F.min("place").over(patch)}).selectExpr(
-        "place",
-        f"if(crowd >= {min_samples}, first, place) AS site",
-        f"if(crowd >= {min_samples}, crowd, count) AS size",
-        f"north / {_STEPS_PER_DEGREE} - 90 AS latitude",
-        f"east / {_STEPS_PER_DEGREE} - 180 AS longitude",
-    )
-
-
-def _spanning_links(sites: DataFrame, tiles: Grid, min_samples: int, min_size: int, max_meters: float) -> DataFrame:
-    # A tile needs the core distances of the sites within reach of its own, hence a margin of two reaches.
-    copies = tiles.explode_cells(tiles.with_cell(sites, ["home_y", "home_x"]), 2 * max_meters, POINT_BOUNDS)
-    in_space = copies.selectExpr(
-        *CELL,
-        "site",
-        "size",
-        "cell_y = home_y AND cell_x = home_x AS own",
-        f"{EARTH_RADIUS_METERS}D * cos(radians(latitude)) * cos(radians(longitude)) AS x",
-        f"{EARTH_RADIUS_METERS}D * cos(radians(latitude)) * sin(radians(longitude)) AS y",
-        f"{EARTH_RADIUS_METERS}D * sin(radians(latitude)) AS z",
-    )
-    # Tiles are small in bytes and heavy in work, so their tasks must not be merged by size.
-    by_tile = in_space.repartition(shuffle_partitions(sites), *CELL).groupBy(*CELL)
-    return by_tile.applyInPandas(lambda tile: tile_links(tile, min_samples, min_size, max_meters), LINK_SCHEMA)
-
-
 def _region_mask(bits: int) -> int:
     """Clears the low `bits` of both coordinates in a place's id, leaving the id of the region around it."""
     kept = (2**32 - 1) >> bits << bits

@@ -16,27 +16,33 @@ from pyspark.sql import functions as F
 
 from fairstop.operators.density.branches import resolve_branches
 from fairstop.operators.density.merging import ENDS, NOISE, OUTCOME_SCHEMA, STATE, merge_region
-from fairstop.operators.density.regions import per_region, with_region
+from fairstop.operators.density.regions import oversized, per_region
 from fairstop.operators.joins import lookup_join
-from fairstop.sources.scratch import materialize_measured
+from fairstop.sources.scratch import discard, materialize_measured
 
 LINKS_PER_TASK = 500_000
 
 
-def select_clusters(links: DataFrame, region_masks: Sequence[int], min_size: int, links_per_task: int) -> DataFrame:
-    """The `cluster_id` of every linked `site`. `region_masks` go from small regions to large ones."""
+def select_clusters(
+    links: DataFrame, region_masks: Sequence[int], min_size: int, links_per_task: int, patch_masks: Sequence[int] = ()
+) -> DataFrame:
+    """The `cluster_id` of every linked `site`. No task gets more than `links_per_task` links.
+
+    `region_masks` go from small regions to large ones. `patch_masks` are smaller still, for crowded regions.
+    """
     fresh = {f"{end}_{name}": F.lit(0.0) for end in ENDS for name in ("stability", "inherited")}
     links, left = materialize_measured(links.withColumns(fresh), links=F.count("*"))
     masks, passes = [*region_masks, 0], []
     while True:
-        oversized = with_region(links, masks[0]).groupBy("region").count().where(F.col("count") > links_per_task)
-        if left["links"] > links_per_task and not oversized.isEmpty():
-            passes.append(resolve_branches(links, region_masks, min_size))
+        if left["links"] > links_per_task and not oversized(links, masks[0], links_per_task).isEmpty():
+            passes.append(resolve_branches(links, [*patch_masks, *region_masks], min_size, links_per_task))
             break
         passes.append(per_region(links, masks.pop(0), partial(merge_region, min_size=min_size), OUTCOME_SCHEMA))
         if not masks:
             break
-        links, left = materialize_measured(_open_links(links, passes[-1]), links=F.count("*"))
+        merged = links
+        links, left = materialize_measured(_open_links(merged, passes[-1]), links=F.count("*"))
+        discard(merged)
         if left["links"] <= links_per_task:
             masks = [0]
     # A point that arrives by the very link that ends a cluster was never part of it.
@@ -50,8 +56,8 @@ def _open_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The links between different groups, with the groups as their new ends."""
     links = links.select(*ENDS, "meters")
     for end in ENDS:
-        state = outcomes.selectExpr(f"site AS {end}", "label", *(f"{name} AS {end}_{name}" for name in STATE))
-        links = lookup_join(links, state, end, "inner").drop(end).withColumnRenamed("label", end)
+        state = {"site": end, "label": "label", **{name: f"{end}_{name}" for name in STATE}}
+        links = lookup_join(links, outcomes, end, "inner", columns=state).drop(end).withColumnRenamed("label", end)
     return links.where("src != dst")
 
 

@@ -1,7 +1,8 @@
 """The shape of the single-linkage hierarchy, as one pointer per site: whom it joins, and at what link length.
 
 A site's shortest open link decides its pointer whatever else happens on the map. So a region can settle all
-its sites except those on its border, and only the borders go on to the next, larger region.
+its sites except those on its border, and only the borders go on to the next, larger region. A region with too
+many links for one task is passed over, and what remains in the end is thinned out by joins until it fits.
 """
 
 from __future__ import annotations
@@ -15,38 +16,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.operators.density.regions import per_region
-from fairstop.operators.graph.edges import relabel
+from fairstop.operators.graph.edges import both_ways, relabel
 from fairstop.operators.joins import lookup_join
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.sources.scratch import discard, materialize, materialize_measured
 
+_POINTERS = "node long, host long, joins_at double, label long"
 
-def find_hosts(links: DataFrame, region_masks: Sequence[int]) -> DataFrame:
+
+def find_hosts(links: DataFrame, region_masks: Sequence[int], links_per_task: int) -> DataFrame:
     """The `host` that each `site` joins, with all that has joined it, at the link length `joins_at`.
 
     A host lasts strictly longer than the sites that join it. One site per connected group has no row.
     """
-    links, found = links.select("src", "dst", "meters"), []
-    for mask in (*region_masks, 0):
-        pointers = per_region(links, mask, _point_in_region, "node long, host long, joins_at double, label long")
-        found.append(pointers.where("node != host").selectExpr("node AS site", "host", "joins_at"))
-        between = relabel(links, pointers).where("src != dst")
+    links, left = materialize_measured(links.select("src", "dst", "meters").where("src != dst"), links=F.count("*"))
+    masks, found = list(region_masks), []
+    while left["links"]:
+        if left["links"] <= links_per_task:
+            pointers = per_region(links, 0, _point_in_region, _POINTERS)
+        elif masks:
+            pointers = per_region(links, masks.pop(0), _point_in_region, _POINTERS, links_per_task)
+        else:
+            pointers = _point_by_lot(links, len(found))
+        found.append(pointers)
+        between, superseded = relabel(links, pointers).where("src != dst"), links
         shortest = between.groupBy("src", "dst").agg(F.min("meters").alias("meters"))
         links, left = materialize_measured(shortest, links=F.count("*"))
-        if not left["links"]:
-            break
-    return _skip_ended_hosts(materialize(reduce(DataFrame.union, found)))
+        discard(superseded)
+    joined = (own.where("node != host").select("node", "host", "joins_at") for own in found)
+    pointers = materialize(reduce(DataFrame.union, joined, links.toDF("site", "host", "joins_at")))
+    discard(*found)
+    return _skip_ended_hosts(pointers)
+
+
+def _point_by_lot(links: DataFrame, draw: int) -> DataFrame:
+    """Make half of the sites guests by lot. A guest whose shortest link leads to one of the others joins it."""
+    nearest = both_ways(links).groupBy("src").agg(F.expr("min(struct(meters, dst)) AS link"))
+    joining = nearest.where(f"xxhash64(src, {draw}) < 0 AND xxhash64(link.dst, {draw}) >= 0")
+    return materialize(joining.selectExpr("src AS node", "link.dst AS host", "link.meters AS joins_at", "host AS label"))
 
 
 def _skip_ended_hosts(pointers: DataFrame) -> DataFrame:
     """Point past every host that has itself joined another by then. Each pass halves the longest such chain."""
+    onward = {"site": "host", "host": "next_host", "joins_at": "host_ends_at"}
     while True:
-        onward = pointers.selectExpr("site AS host", "host AS next_host", "joins_at AS host_ends_at")
-        ended = F.expr("host_ends_at <= joins_at")
-        moved = lookup_join(pointers, onward, "host", condition=ended)
-        moved, measured = materialize_measured(moved, skipped=F.count("next_host"))
-        pointers = moved.selectExpr("site", "coalesce(next_host, host) AS host", "joins_at")
+        superseded = pointers
+        moved = lookup_join(pointers, pointers, "host", condition=F.expr("host_ends_at <= joins_at"), columns=onward)
+        moved = moved.selectExpr("site", "coalesce(next_host, host) AS host", "joins_at", "isnotnull(next_host) AS moved")
+        pointers, measured = materialize_measured(moved, skipped=F.count_if("moved"))
+        discard(superseded)
         if not measured["skipped"]:
-            return pointers
+            return pointers.drop("moved")
 
 
 def _point_in_region(links: pd.DataFrame, mask: int) -> pd.DataFrame:

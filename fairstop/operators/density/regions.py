@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import shuffle_partitions
 from fairstop.sources.scratch import materialize
 
@@ -16,9 +17,21 @@ def with_region(links: DataFrame, mask: int) -> DataFrame:
     return links.selectExpr("*", f"explode(array_distinct(array(src & {mask}, dst & {mask}))) AS region")
 
 
+def oversized(links: DataFrame, mask: int, most: int) -> DataFrame:
+    """The regions that have more than `most` links."""
+    return with_region(links, mask).groupBy("region").count().where(f"count > {most}").select("region")
+
+
 def per_region(
-    links: DataFrame, mask: int, task: Callable[[pd.DataFrame, int], pd.DataFrame], schema: str
+    links: DataFrame,
+    mask: int,
+    task: Callable[[pd.DataFrame, int], pd.DataFrame],
+    schema: str,
+    most: int | None = None,
 ) -> DataFrame:
-    """Run `task(links of the region, mask)` for every region, and return the written results."""
-    by_region = with_region(links, mask).repartition(shuffle_partitions(links), "region").groupBy("region")
+    """Run `task(links of the region, mask)` for every region of at `most` so many links; return the written results."""
+    placed = with_region(links, mask)
+    if most is not None:
+        placed = lookup_join(placed, oversized(links, mask, most), "region", "left_anti")
+    by_region = placed.repartition(shuffle_partitions(links), "region").groupBy("region")
     return materialize(by_region.applyInPandas(lambda rows: task(rows, mask), schema))

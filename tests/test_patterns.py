@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from fairstop.analysis.patterns import forecast_last_day, stop_profiles
 from fairstop.functions.geometry import METERS_PER_DEGREE
-from fairstop.operators.density.forest import LINK_SCHEMA
+from fairstop.operators.density.forest import LINK_SCHEMA, tile_links
 from fairstop.operators.density.hdbscan import hdbscan
 from fairstop.operators.density.hierarchy import select_clusters
+from fairstop.operators.density.tiles import deal_tiles
 from fairstop.operators.kmeans import with_kmeans_cluster
 from fairstop.plans import patterns, service
 from fairstop.plans.sql import statement
@@ -56,6 +58,47 @@ def test_a_forest_full_of_equal_links_gives_the_same_clusters_in_one_task_and_by
     assert_same_clusters(by_totals, in_one_task)
 
 
+def test_no_task_gets_a_whole_crowded_tile_or_region(spark, monkeypatch):
+    largest, apply = defaultdict(int), GroupedData.applyInPandas
+
+    def measure_and_apply(groups, task, schema):
+        sizes = groups.count()
+        largest[sizes.columns[0]] = max(largest[sizes.columns[0]], sizes.agg({"count": "max"}).first()[0] or 0)
+        return apply(groups, task, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", measure_and_apply)
+    rng = np.random.default_rng(2)
+    blobs = [rng.uniform(0, 200, 2) + rng.normal(0, rng.uniform(1, 8), (150, 2)) for _ in range(20)]
+    meters = np.vstack([*blobs, rng.uniform(-2000, 2000, (300, 2))])
+    density_labels(spark, meters, 4, 8, 20)
+    crowded = largest.pop("tile"), largest.pop("region")
+    found, exact = density_labels(spark, meters, 4, 8, 20, links_per_task=300, sites_per_tile=300)
+    assert min(crowded) > len(meters) / 2 and largest["tile"] < crowded[0] / 2 and largest["region"] <= 300
+    assert len(set(exact)) > 10
+    assert_same_clusters(found, exact)
+
+
+def test_a_crowd_narrower_than_the_reach_is_split_and_keeps_its_forest(spark):
+    meters = np.random.default_rng(3).uniform(0, 300, (30_000, 2))
+    rows = [(site, 1, *(40.7 + point / METERS_PER_DEGREE)) for site, point in enumerate(meters)]
+    sites = frame(spark, "site long, size long, latitude double, longitude double", rows)
+
+    def largest_tile_and_links(most):
+        tiles = [tile for _, tile in deal_tiles(sites, 3000, 1, 1000, most).toArrow().to_pandas().groupby("tile")]
+        tiles = [tile for tile in tiles if tile["own"].any()]
+        links = (tile_links(tile, 1, 5, 1000)[["src", "dst"]].itertuples(index=False) for tile in tiles)
+        return max(map(len, tiles)), set().union(*links)
+
+    (whole, forest), (largest, links) = map(largest_tile_and_links, (30_000, 6000))
+    assert whole == 30_000 and largest < whole / 2 and forest <= links
+
+
+def test_points_less_than_a_meter_apart_keep_their_own_places(spark):
+    found, exact = density_labels(spark, [[0.1, 0.0]] * 3 + [[0.35, 0.0]] * 3 + [[10.2, 0.0]], 3, 5, 10)
+    assert_same_clusters(found, exact)
+    assert -1 not in found
+
+
 def test_two_blobs_and_a_far_point(spark):
     blob = np.random.default_rng(0).normal(0, 10, (6, 2))
     found, exact = density_labels(spark, np.vstack([blob, blob + (500, 0), [[5000, 0]]]), 5, 5, 1000)
@@ -98,6 +141,8 @@ def test_profile_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, dat
     assert set(labels) == {0, 1, 2, 3} and np.allclose(points.sum(axis=1), 1)
     best = min(brute_force.kmeans_cost(points, 4, seed) for seed in range(10))
     assert brute_force.clustering_cost(points, labels) <= 1.05 * best
+    centres = np.array([points[labels == label].mean(axis=0) for label in range(4)])
+    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == labels).all()
 
 
 def test_fewer_distinct_profiles_than_groups(spark):

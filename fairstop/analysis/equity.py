@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.analysis.access import SCORE_DECIMALS, is_low, located
@@ -53,20 +55,37 @@ def threshold_sweep(stops: DataFrame) -> DataFrame:
     return by_tract.selectExpr(f"array({settings}) AS settings").selectExpr("inline(settings)")
 
 
-def concentration(stops: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Per dependency group of an overlay: the share of low-access, low-service stops, and its ratio to all."""
-    groups = (
+def concentration(stops: DataFrame, frequencies: DataFrame, by: Sequence[str] = ("dependency",)) -> DataFrame:
+    """Per group of an overlay's stops: the share that are low-access and low-service, and its ratio to that of all.
+
+    `by` names columns of the overlay, or its `dependency` group.
+    """
+    groups = materialize(
         stops.join(frequencies, "stop_id", "left")
-        .groupBy(_dependency())
+        .select("*", _dependency())
+        .groupBy(*by)
         .agg(
             F.count("*").alias("stop_count"),
             F.expr("count_if(low_access AND service_quality_tier = 'Low') AS underserved_stops"),
         )
-        .withColumn("underserved_share", F.expr("underserved_stops / stop_count"))
     )
-    all_three = Window.partitionBy()
-    overall = F.sum("underserved_stops").over(all_three) / F.sum("stop_count").over(all_three)
-    return groups.withColumn("concentration_ratio", F.try_divide("underserved_share", overall))
+    return _with_ratio(groups.withColumn("underserved_share", F.expr("underserved_stops / stop_count")), groups)
+
+
+def area_concentration(stops: DataFrame, frequencies: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """`concentration` per dependency group in every tract and, weighted by area overlap, in every neighbourhood."""
+    tracts = concentration(stops, frequencies, ["tract_id", "dependency"])
+    whole = tracts.where("tract_id IS NOT NULL").selectExpr("*", "'tract' AS level", "tract_id AS area_id", "1D AS weight")
+    shared = tracts.join(overlaps, "tract_id").selectExpr(*tracts.columns, "'nta'", "nta_code", "overlap_pct")
+    areas = (
+        whole.union(shared)
+        .groupBy("level", "area_id", "dependency")
+        .agg(
+            F.expr("sum(weight * stop_count) AS stop_weight"),
+            F.expr("sum(weight * underserved_stops) AS underserved_weight"),
+        )
+    )
+    return _with_ratio(areas.withColumn("underserved_share", F.expr("underserved_weight / stop_weight")), tracts)
 
 
 def scorecard(stops: DataFrame, frequencies: DataFrame, overlaps: DataFrame, ntas: DataFrame) -> DataFrame:
@@ -132,8 +151,8 @@ def walk_coverage(
 ) -> DataFrame:
     """The share of each tract's land within `meters` of one of `stops`, and the carless households beyond it.
 
-    Land is probed on a regular lattice, and households are taken to be spread evenly. A tract without a
-    shape, or too small to hold a probe, has nulls.
+    Land is probed on a regular lattice, and households are taken to be spread evenly. A tract too small
+    to hold a lattice point is probed at its first vertex. One without a shape has nulls.
     """
 
     def lattice(low: str, high: str) -> Column:
@@ -144,9 +163,12 @@ def walk_coverage(
     tried = grid.selectExpr(
         "tract_id AS owner", f"(y + 0.5D) / {per_degree} AS latitude", f"(x + 0.5D) / {per_degree} AS longitude"
     )
-    probes = materialize(tract_index.matches(tried, include_outline=True).where("owner = tract_id").drop("owner"))
+    inside = materialize(tract_index.matches(tried, include_outline=True).where("owner = tract_id").drop("owner"))
+    missed = with_geometry(tracts.join(inside.select("tract_id").distinct(), "tract_id", "left_anti"))
+    corners = missed.where("shape IS NOT NULL").select(vertices()[0][1], vertices()[0][0], "tract_id")
+    probes = inside.union(corners)
     sites = PlaceIndex.build(located(stops).select(point_of().alias("point")).distinct(), meters)
-    reached = sites.pairs(probes).drop("meters").distinct().groupBy("tract_id").agg(F.count("*").alias("reached"))
+    reached = sites.near_a_point(probes).groupBy("tract_id").agg(F.count("*").alias("reached"))
     return (
         tracts.join(probes.groupBy("tract_id").count(), "tract_id", "left")
         .join(reached, "tract_id", "left")
@@ -159,6 +181,11 @@ def walk_coverage(
     )
 
 
+def _with_ratio(shares: DataFrame, all_stops: DataFrame) -> DataFrame:
+    overall = all_stops.selectExpr("sum(underserved_stops) / sum(stop_count)").scalar()
+    return shares.withColumn("concentration_ratio", F.try_divide("underserved_share", overall))
+
+
 def _dependency() -> Column:
     group = "CASE transit_dependent WHEN true THEN 'dependent' WHEN false THEN 'not_dependent' ELSE 'unknown' END"
     return F.expr(group).alias("dependency")

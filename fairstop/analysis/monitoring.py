@@ -14,7 +14,7 @@ from fairstop.analysis.sightings import with_slot
 from fairstop.analysis.validation import VALUE_RULES
 from fairstop.functions.geometry import has_fix
 from fairstop.functions.slot_sets import SLOTS_PER_MASK, merge_masks, unbroken_spans, with_slot_bit
-from fairstop.functions.slots import SLOT_MINUTES, SLOT_SECONDS, SLOTS_PER_DAY, slot_hour, slot_of, slot_start
+from fairstop.functions.slots import SLOT_SECONDS, SLOTS_PER_DAY, slot_hour, slot_of, slot_start
 from fairstop.functions.values import pass_or_fail
 from fairstop.operators.sequences import Sequences
 from fairstop.sources.scratch import materialize
@@ -151,7 +151,8 @@ def frozen_buses(positions: DataFrame, min_minutes: int = FROZEN_AFTER_MINUTES)
     fixes = with_slot(positions.where(F.col("vehicle_id").isNotNull() & has_fix()))
     fields = ["collected_at", "position_id", "slot", "route_id", "latitude", "longitude"]
     spells = Sequences.of(fixes, ["vehicle_id"], fields, slot_hour(F.col("slot"))).runs(stuck)
-    return spells.where(F.expr("last.slot - first.slot") * SLOT_MINUTES >= min_minutes).selectExpr(
+    lasted = F.expr("unix_micros(last.collected_at) - unix_micros(first.collected_at)")
+    return spells.where(lasted >= min_minutes * 60_000_000).selectExpr(
         "vehicle_id",
         "first.collected_at AS started_at",
         "last.collected_at AS ended_at",
@@ -162,6 +163,21 @@ def frozen_buses(positions: DataFrame, min_minutes: int = FROZEN_AFTER_MINUTES)
     )
 
 
+def volume_checks(forecast: DataFrame, min_share: float, min_expected: float) -> DataFrame:
+    """Monitoring-log rows for a `forecast`: an hour fails if it has less than `min_share` of its expected sightings.
+
+    An hour in which fewer than `min_expected` are expected is too quiet to judge, and passes.
+    """
+    short = (F.col("actual") < min_share * F.col("expected")) & (F.col("expected") >= min_expected)
+    return forecast.select(
+        "*",
+        F.timestamp_seconds(F.unix_seconds("hour_start") + 3600).alias("checked_at"),
+        F.lit("row_count").alias("check_type"),
+        pass_or_fail(~short).alias("result"),
+        F.format_string("Expected about %.1f sightings in the hour, found %s", "expected", "actual").alias("detail"),
+    )
+
+
 def _end_of_latest_slot(positions: DataFrame) -> datetime | None:
     latest = positions.agg(slot_of(F.max("collected_at"))).first()[0]
     return None if latest is None else datetime.fromtimestamp((latest + 1) * SLOT_SECONDS, UTC)

@@ -11,4 +11,4 @@ SELECT vehicle_id, min(collected_at) AS started_at, max(collected_at) AS ended_a
 FROM (SELECT *, sum(moved::INTEGER) OVER (PARTITION BY vehicle_id ORDER BY collected_at, position_id) AS spell
       FROM marked)
 GROUP BY vehicle_id, spell, latitude, longitude
-HAVING max(slot) >= min(slot) + INTERVAL 1 HOUR
+HAVING max(collected_at) >= min(collected_at) + INTERVAL 1 HOUR

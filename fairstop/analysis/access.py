@@ -72,6 +72,13 @@ def count_nearby(stops: DataFrame, amenities: DataFrame, meters: float) -> DataF
     return sites.pairs(located(stops).select(_SPOT).distinct()).groupBy(_SPOT).agg(*counts)
 
 
+def layers_in_reach(stops: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Each `stop_id` with every `layer` of which `count_nearby` found an amenity."""
+    counts = [F.col(f"{layer}_count").alias(layer) for layer in LAYERS]
+    found = lookup_join(located(stops), nearby, _SPOT, "inner").unpivot("stop_id", counts, "layer", "count")
+    return found.where("count > 0").drop("count")
+
+
 def proximity_scores(stops: DataFrame, nearby: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """The proximity table, for `stops` with coordinates and `food_access_score`. Unlocated stops have no counts."""
     counted = lookup_join(stops, nearby, _SPOT).withColumn("located", on_globe())

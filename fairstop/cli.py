@@ -6,18 +6,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairstop.analysis.amenities import SOURCE_LAYERS
 from fairstop.analysis.census import index_layer
 from fairstop.analysis.timetable import route_table
 from fairstop.analysis.validation import check_columns
-from fairstop.jobs import maps, monitoring, positions, refresh, timetable
+from fairstop.jobs import layers, maps, monitoring, positions, refresh, reports, timetable
 from fairstop.operators.ranking import TIERS
 from fairstop.plans.catalog import all_plans
-from fairstop.schemas import ROUTES, VEHICLE_POSITIONS
+from fairstop.schemas import ROUTES, STOPS, VEHICLE_POSITIONS
 from fairstop.session import build_session
 from fairstop.settings import DEFAULTS, RouteSelection, Settings, utc_instant
 from fairstop.sources.geojson import NTA_PROPERTIES, read_features
@@ -49,10 +49,19 @@ OPTIONS = {
     "pattern": {"default": DEFAULTS.routes.pattern, "help": "regular expression that studied route ids start with"},
     "exclude": {"nargs": "*", "default": DEFAULTS.routes.excluded, "help": "route ids to leave out"},
     "scope_by_feed": {"action": "store_true", "help": "match ids only within their own feed"},
+    "quoted_newlines": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether CSV fields span lines, which takes one task per file; by default the files are scanned for it",
+    },
     "study_area": {"default": DEFAULTS.study_area, "help": "name of the studied borough"},
     "boundaries": {"help": "GeoJSON of the boroughs"},
     "ntas": {"help": "GeoJSON of the neighbourhoods"},
     "tracts": {"help": "GeoJSON of the census tracts"},
+    **{layer: {"help": f"{'CSV' if layer == 'library' else 'GeoJSON'} of this list of services"} for layer in SOURCE_LAYERS},
+    "estimates": {"help": "CSV of the tracts' census estimates"},
+    "food": {"help": "CSV of the tracts' food access"},
+    "stops": {"help": "the stops table"},
+    "store": {"help": "folder of the stored tables"},
     "target": {"help": "folder of the table to write"},
     "stop_routes_target": {"help": "folder of the stop-route table to write"},
     "source": {"help": "Parquet to check"},
@@ -69,6 +78,8 @@ OPTIONS = {
     "result": {"help": "write the whole result here as Parquet, rather than show its first rows"},
     "settings": {"type": Settings.from_toml, "default": DEFAULTS, "help": "TOML file of study settings"},
     "days": {"nargs": "+", "type": date.fromisoformat, "help": "UTC days, as YYYY-MM-DD; all by default"},
+    "first_day": {"type": date.fromisoformat, "help": "first UTC day whose positions count"},
+    "last_day": {"type": date.fromisoformat, "help": "last UTC day whose positions count"},
     "as_of": {"type": utc_instant, "help": "time of the check"},
     "tier": {"choices": TIERS},
     "route": {"help": "a single route id"},
@@ -79,6 +90,13 @@ OPTIONS = {
     "min_stops": {"type": int, "help": "stops with service that a tract needs"},
     "top": {"type": int, "help": "only this priority and the more pressing ones"},
     "k": {"type": int, "help": "number of groups"},
+    "by": {"nargs": "+", "choices": ("dependency", "tract_id"), "help": "what to group the stops by"},
+    "list_members": {"action": argparse.BooleanOptionalAction, "help": "whether to list each cluster's stops"},
+    "min_share": {"type": float, "help": "share of the expected volume that an hour needs"},
+    "min_expected": {"type": float, "help": "expected sightings below which an hour is not judged"},
+    "leg_meters": {"type": float, "help": "longest straight leg to or from a street"},
+    "start": {"type": time.fromisoformat, "help": "local time at which the rider sets out"},
+    "service_id": {"help": "the timetable's name of the service day"},
 }
 
 
@@ -93,19 +111,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fairstop", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    selection = ["pattern", "exclude"]
+    selection = ["pattern", "exclude", "quoted_newlines"]
+    layer_files = [*SOURCE_LAYERS, "estimates", "tracts", "food"]
     stop_files = ["feeds", "boundaries", "stop_routes_target", "target"]
     _add(commands, "load-routes", _load_routes, ["feeds", "target"], selection)
     _add(commands, "merge-routes", _merge_routes, ["feeds", "target"], selection)
     _add(commands, "load-stop-routes", _load_stop_routes, ["feeds", "target"], [*selection, "scope_by_feed"])
     _add(commands, "load-stops", _load_stops, stop_files, ["study_area", *selection, "scope_by_feed"])
     _add(commands, "load-map-layers", _load_map_layers, ["boundaries", "ntas", "tracts", "target"])
+    _add(commands, "load-layers", _load_layers, [*layer_files, "stops", "out_dir"], ["settings"])
     _add(commands, "collect", _collect, ["responses", "routes", "out_dir"])
     _add(commands, "backfill", _backfill, ["responses", "routes", "out_dir"])
     _add(commands, "compact", _compact, ["out_dir"], ["days"])
     _add(commands, "check-health", _check_health, ["routes", "out_dir"], ["days"])
     _add(commands, "check-table", _check_table, ["source", "table"])
     _add(commands, "refresh", _refresh, ["data_dir", "out_dir", "run_id"], ["settings"])
+    _add(commands, "check-store", _check_store, ["store", "as_of"])
+    _add(commands, "cluster", _cluster, ["store"], ["settings"])
+    _add(commands, "report", _report, ["store"], ["first_day", "last_day", "route", "result", "settings"])
 
     streams = commands.add_parser("stream", help="Keep a table current as files land.")
     streams = streams.add_subparsers(dest="name", required=True, metavar="STREAM")
@@ -130,24 +153,25 @@ def _add(commands, name: str, run: Callable, required, optional=(), described_by
 
 def _load_routes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the routes table with the studied routes of the feeds."""
-    timetable.load_routes(spark, args.feeds, args.target, _selection(args))
+    timetable.load_routes(spark, args.feeds, args.target, _selection(args), args.quoted_newlines)
 
 
 def _merge_routes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the studied routes of the feeds into the routes table, retiring those that are gone."""
-    edition = route_table(read_feeds(spark, args.feeds, "routes"), _selection(args))
+    routes = read_feeds(spark, args.feeds, "routes", quoted_newlines=args.quoted_newlines)
+    edition = route_table(routes, _selection(args))
     timetable.merge_routes(edition, args.target).groupBy("action").count().show()
 
 
 def _load_stop_routes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the table of the stops that each studied route serves."""
-    timetable.load_stop_routes(spark, args.feeds, args.target, _selection(args))
+    timetable.load_stop_routes(spark, args.feeds, args.target, _selection(args), args.quoted_newlines)
 
 
 def _load_stops(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the stop-route table and the stops table."""
-    targets = (args.stop_routes_target, args.target)
-    timetable.load_stops(spark, args.feeds, args.boundaries, *targets, args.study_area, _selection(args))
+    places = (args.feeds, args.boundaries, args.stop_routes_target, args.target)
+    timetable.load_stops(spark, *places, args.study_area, _selection(args), args.quoted_newlines)
 
 
 def _load_map_layers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,6 +179,13 @@ def _load_map_layers(spark: SparkSession, args: argparse.Namespace) -> None:
     maps.load_map_layers(spark, args.boundaries, args.ntas, args.tracts, args.target)
 
 
+def _load_layers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the amenity, census tract and proximity tables from downloaded GeoJSON and CSV files."""
+    lists = {layer: getattr(args, layer) for layer in SOURCE_LAYERS}
+    sources = layers.LayerFiles(lists, args.estimates, args.tracts, args.food)
+    layers.build_layers(StoredTable(spark, args.stops, STOPS).read_existing(), sources, args.out_dir, args.settings)
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the positions in landed responses of active routes to the history."""
     positions.collect(_responses(spark, args), _routes(spark, args), args.out_dir)
@@ -183,25 +214,42 @@ def _check_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce all eight stored tables."""
-    from_inputs = replace(args.settings, tables_dir=None)
-    refresh.refresh(Study(spark, args.data_dir, from_inputs), args.out_dir, args.run_id)
+    refresh.refresh(Study(spark, args.data_dir, args.settings), args.out_dir, args.run_id)
     refresh.table_sizes(spark, args.out_dir).show()
 
 
+def _check_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the columns, values and keys of all eight stored tables, and append the outcomes to the monitoring log."""
+    monitoring.log_table_checks(spark, args.store, refresh.TABLES, args.as_of).where("result = 'fail'").show(50, False)
+
+
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find communities of stops in the stored positions, and store the primary ones."""
+    reports.cluster_store(spark, args.store, args.settings)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report on routes, stops, equity and clusters from the stored tables alone."""
+    _deliver(reports.report(spark, args.store, args.first_day, args.last_day, args.route, args.settings), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, source, static = STREAMS[args.name]
     inputs = [stream_input(spark, args.landing, source, args.files_per_batch)]
     if static == "routes":
         inputs.append(lambda: _routes(spark, args))
     elif static == "ntas":
-        inputs.append(index_layer(read_features(spark, args.ntas, NTA_PROPERTIES), "nta_code"))
+        inputs.append(index_layer(read_features(spark, args.ntas, NTA_PROPERTIES).rows, "nta_code"))
     start(*inputs, args.out_dir, StreamRun(args.checkpoint, None if args.once else EVERY_SLOT)).awaitTermination()
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     plan = all_plans()[args.name]
     given = {name: getattr(args, name) for name in _own_parameters(plan) if getattr(args, name) is not None}
-    result = plan(spark, args.data_dir, **given)
+    _deliver(plan(spark, args.data_dir, **given), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fairstop.analysis import access, amenities
+from fairstop.analysis import access, amenities, journeys, timetable, walking
+from fairstop.analysis.recommendations import SCORED_SERVICES
 from fairstop.functions.geometry import bounds, vertices
 from fairstop.plans.outputs import publish
 from fairstop.schemas import AMENITIES, PROXIMITY_SCORES
+from fairstop.session import run_together
 from fairstop.settings import DEFAULTS, Settings
 from fairstop.study import Study
 
@@ -42,11 +47,41 @@ def amenity_bus_access(spark: SparkSession, data_dir: str, settings: Settings =
     return access.bus_access(*study.layers("amenities", "feed_stops", "stop_routes"), settings.walk_meters)
 
 
+def street_walk_access(
+    spark: SparkSession, data_dir: str, leg_meters: float = 150.0, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each served stop is from each kind of essential service along streets, and how many lie within a walk."""
+    study = Study(spark, data_dir, settings)
+    stops, ways = run_together(
+        spark,
+        lambda: study.served_stops,
+        lambda: walking.walkways(study.read("street_nodes"), study.read("street_segments")),
+    )
+    return walking.walk_access(stops, study.amenities, ways, settings.walk_meters, leg_meters)
+
+
+def travel_time_to_services(
+    spark: SparkSession,
+    data_dir: str,
+    start: time = time(8),
+    service_id: str = "Weekday",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How long it takes by bus, waits and changes included, from each served stop to each kind of essential service."""
+    study = Study(spark, data_dir, settings)
+    routes, trips, stop_times = study.schedule
+    running = timetable.studied_trips(routes, trips.where(F.col("service_id") == service_id), settings.routes)
+    calls = journeys.timed_calls(stop_times, running, study.served_stops)
+    goals = access.layers_in_reach(study.served_stops, study.nearby_amenities)
+    second = 3600 * start.hour + 60 * start.minute + start.second
+    return journeys.travel_times(calls, study.served_stops, goals, SCORED_SERVICES, second)
+
+
 def build_proximity_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish each served stop's counts of nearby services, its food access and its weighted access score."""
-    return publish(Study(spark, data_dir, settings).scores, PROXIMITY_SCORES, out_dir)
+    return publish(Study(spark, data_dir, settings).from_inputs().scores, PROXIMITY_SCORES, out_dir)
 
 
 def score_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

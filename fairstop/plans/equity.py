@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,16 @@ def equity_threshold_sweep(spark: SparkSession, data_dir: str, settings: Setting
     return equity.threshold_sweep(Study(spark, data_dir, settings).overlay)
 
 
-def equity_concentration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How strongly low-service, low-access stops concentrate in transit-dependent communities."""
-    return equity.concentration(*Study(spark, data_dir, settings).layers("overlay", "frequencies"))
+def equity_concentration(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("dependency",), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How strongly low-service, low-access stops concentrate in transit-dependent communities, or other groups."""
+    return equity.concentration(*Study(spark, data_dir, settings).layers("overlay", "frequencies"), by)
+
+
+def area_concentration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """In which tracts and neighbourhoods low-service, low-access stops concentrate, by transit dependency."""
+    return equity.area_concentration(*Study(spark, data_dir, settings).layers("overlay", "frequencies", "overlaps"))
 
 
 def neighborhood_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

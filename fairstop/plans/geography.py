@@ -43,18 +43,18 @@ def assign_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("stop_id", "tract_id", "food_access_score")
 
 
-def tract_bus_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_bus_presence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many positions, buses, routes and served slots each census tract sees."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, settings)
     return presence.tract_presence(study.positions, study.read("acs_tracts"), study.tract_index)
 
 
-def route_borough_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_borough_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each route's running splits between boroughs, going by where its buses are seen."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, settings)
     return presence.route_borough_shares(study.positions, study.borough_index)
 
 
-def position_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_heat_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Positions, routes and headings on a grid of 1/256 degree, for a heat map."""
-    return presence.heat_grid(Study(spark, data_dir).positions)
+    return presence.heat_grid(Study(spark, data_dir, settings).positions)

@@ -7,31 +7,51 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairstop.analysis import monitoring, validation
-from fairstop.jobs.monitoring import log_health_checks
+from fairstop.analysis import monitoring, patterns, validation
+from fairstop.jobs.monitoring import log_health_checks, log_volume_anomalies
 from fairstop.plans.outputs import output_folder
+from fairstop.settings import DEFAULTS, Settings
 from fairstop.sources.inputs import input_path
 from fairstop.study import Study
 
 
 def run_health_checks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Sequence[date] | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the volume, gap and range checks for `days` or for all days, and append them to the monitoring log."""
-    study = Study(spark, data_dir)
-    return log_health_checks(study.positions, study.read("stored_routes"), output_folder(spark, out_dir), days)
+    study = Study(spark, data_dir, settings)
+    return log_health_checks(study.positions, study.routes, output_folder(spark, out_dir), days)
 
 
-def check_row_count(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def check_row_count(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether every active route was collected 96 times in the 24 hours before `as_of` or the history's end."""
-    study = Study(spark, data_dir)
-    return monitoring.check_row_count(study.positions, study.read("stored_routes"), as_of)
+    study = Study(spark, data_dir, settings)
+    return monitoring.check_row_count(study.positions, study.routes, as_of)
+
+
+def volume_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_share: float = 0.5,
+    min_expected: float = 4.0,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Each route's hours on the last day against their forecast; those that fall far short go to the monitoring log."""
+    forecast = patterns.forecast_last_day(Study(spark, data_dir, settings).positions, settings.time_zone)
+    return log_volume_anomalies(forecast, output_folder(spark, out_dir), min_share, min_expected)
 
 
-def check_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every hole in collection, per active route and for the whole data set."""
-    study = Study(spark, data_dir)
-    return monitoring.check_gaps(study.positions, study.read("stored_routes"))
+    study = Study(spark, data_dir, settings)
+    return monitoring.check_gaps(study.positions, study.routes)
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +61,14 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_positions(as_stored, study.read("stored_routes"), study.read("gtfs_stops"))
 
 
-def frozen_buses(spark: SparkSession, data_dir: str, min_minutes: int = monitoring.FROZEN_AFTER_MINUTES) -> DataFrame:
+def frozen_buses(
+    spark: SparkSession,
+    data_dir: str,
+    min_minutes: int = monitoring.FROZEN_AFTER_MINUTES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Spells in which a bus keeps reporting the very same spot, and so inflates one stop's frequency."""
-    return monitoring.frozen_buses(Study(spark, data_dir).positions, min_minutes)
+    return monitoring.frozen_buses(Study(spark, data_dir, settings).positions, min_minutes)
 
 
 def sweep_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstop.analysis import communities, network
-from fairstop.plans.outputs import output_folder, publish
-from fairstop.schemas import CLUSTERING_QUALITY, STOP_CLUSTERS
+from fairstop.jobs.reports import store_clustering
+from fairstop.plans.outputs import output_folder
+from fairstop.schemas import STOP_CLUSTERS
 from fairstop.session import run_together
 from fairstop.settings import DEFAULTS, Settings
+from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
 
 
-def stop_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_graph(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The network of stops, weighted by how often buses are seen going from one to the next."""
-    return network.stop_graph(Study(spark, data_dir).positions)
+    return network.stop_graph(Study(spark, data_dir, settings).positions)
 
 
-def network_components(spark: SparkSession, data_dir: str, min_weight: int = network.REGULAR_TRANSITIONS) -> DataFrame:
+def network_components(
+    spark: SparkSession, data_dir: str, min_weight: int = network.REGULAR_TRANSITIONS, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The groups of stops that regular bus movements connect, and the stops cut off from them."""
-    return network.components(Study(spark, data_dir).graph, min_weight)
+    return network.components(Study(spark, data_dir, settings).graph, min_weight)
 
 
-def transit_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_hubs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stops scored as hubs of the observed network, by weighted PageRank."""
-    return network.hubs(Study(spark, data_dir).graph)
+    return network.hubs(Study(spark, data_dir, settings).graph)
 
 
 def low_service_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,33 +66,34 @@ def primary_clustering(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run Leiden and Louvain, publish the primary one's clusters and both scores, and return both clusterings."""
-    found, folder = _clusterings(Study(spark, data_dir, settings)), output_folder(spark, out_dir)
-    run_together(
-        spark,
-        lambda: publish(found.primary(), STOP_CLUSTERS, folder),
-        lambda: publish(found.quality, CLUSTERING_QUALITY, folder),
-    )
-    return found.with_quality()
+    return store_clustering(Study(spark, data_dir, settings), output_folder(spark, out_dir)).with_quality()
 
 
 def cluster_summary(
-    spark: SparkSession, data_dir: str, tier: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    tier: str | None = None,
+    list_members: bool = True,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The primary communities with their members, size and service grade, for one `tier` or all."""
+    """The primary communities with their size, service grade and optionally members, for one `tier` or all.
+
+    If the settings name stored tables, the clusters that `primary_clustering` published there are used.
+    """
     study = Study(spark, data_dir, settings)
-    return communities.summarize(_clusterings(study).primary(), study.positions, tier)
+    if settings.tables_dir:
+        clusters = StoredTable.under(spark, settings.tables_dir, STOP_CLUSTERS).read_existing()
+    else:
+        clusters = communities.compare_methods(*study.layers("graph", "served_stops"), settings.coverage_margin).primary()
+    return communities.summarize(clusters, study.positions, tier, list_members)
 
 
 def track_communities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which Leiden communities persist, split, merge, vanish or emerge across the network redesign."""
-    positions = Study(spark, data_dir).positions
+    positions = Study(spark, data_dir, settings).positions
 
     def detect_in(period: Column) -> DataFrame:
         return communities.detect(network.stop_graph(positions.where(period)), "leiden")
 
     before = F.col("collected_at") < F.lit(settings.redesign_at)
     return communities.track(*run_together(spark, partial(detect_in, before), partial(detect_in, ~before)))
-
-
-def _clusterings(study: Study) -> communities.Clusterings:
-    return communities.compare_methods(*study.layers("graph", "served_stops"), study.settings.coverage_margin)

@@ -14,16 +14,16 @@ def hdbscan_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.dense_stop_clusters(Study(spark, data_dir).feed_stops)
 
 
-def hdbscan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hdbscan_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hubs and busy corridors, as dense clusters of observed bus positions."""
-    return patterns.dense_position_clusters(Study(spark, data_dir).positions)
+    return patterns.dense_position_clusters(Study(spark, data_dir, settings).positions)
 
 
-def stop_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def stop_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, settings: Settings = DEFAULTS) -> DataFrame:
     """Stops in `k` groups by the shape of their service over the day."""
-    return patterns.profile_clusters(Study(spark, data_dir).positions, k)
+    return patterns.profile_clusters(Study(spark, data_dir, settings).positions, k)
 
 
 def forecast_route_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expected against actual hourly volume per route on the last day, to tell a quiet hour from missing data."""
-    return patterns.forecast_last_day(Study(spark, data_dir).positions, settings.time_zone)
+    return patterns.forecast_last_day(Study(spark, data_dir, settings).positions, settings.time_zone)

@@ -75,7 +75,8 @@ def propose_corridors(spark: SparkSession, data_dir: str, settings: Settings = D
     study = Study(spark, data_dir, settings)
     coverage, interborough = run_together(spark, partial(_coverage_gaps, study), partial(_interborough_gaps, study))
     gaps = corridors.gap_sites(coverage, interborough, study.read("acs_tracts"))
-    return corridors.propose(gaps, corridors.branch_points(study.positions, study.stop_routes, study.stops))
+    branches = corridors.branch_points(study.positions, study.stop_routes, study.stops)
+    return corridors.propose(gaps, branches, settings.max_extension_meters)
 
 
 def _frequency_needs(study: Study) -> DataFrame:

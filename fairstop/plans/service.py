@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairstop.analysis import estimates, service, timetable
+from fairstop.analysis import delivery, estimates, service, timetable
 from fairstop.plans.outputs import output_folder
 from fairstop.schemas import FLEET_SKETCHES
 from fairstop.settings import DEFAULTS, Settings
@@ -12,20 +12,24 @@ from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
 
 
-def route_overview(spark: SparkSession, data_dir: str, tier: str | None = None) -> DataFrame:
+def route_overview(
+    spark: SparkSession, data_dir: str, tier: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each route's number of buses and its grade, for one `tier` or all."""
-    study = Study(spark, data_dir)
-    return service.route_overview(study.positions, study.read("stored_routes"), tier)
+    study = Study(spark, data_dir, settings)
+    return service.route_overview(study.positions, study.routes, tier)
 
 
-def route_activity(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def route_activity(
+    spark: SparkSession, data_dir: str, route: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The number of buses in 15-minute steps, without holes in the series, for one `route` or all."""
-    return service.route_activity(Study(spark, data_dir).positions, route)
+    return service.route_activity(Study(spark, data_dir, settings).positions, route)
 
 
 def hourly_service_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each route's mean number of buses by local hour, on weekdays and on weekends."""
-    return service.hourly_profile(Study(spark, data_dir).positions, settings.time_zone)
+    return service.hourly_profile(Study(spark, data_dir, settings).positions, settings.time_zone)
 
 
 def stop_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,19 +37,19 @@ def stop_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return Study(spark, data_dir, settings).frequencies
 
 
-def direction_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Frequency per route, direction and stop."""
-    return service.direction_frequency(Study(spark, data_dir).positions)
+    return service.direction_frequency(Study(spark, data_dir, settings).positions)
 
 
-def stop_sighting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_sighting_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each stop goes without an approaching bus being seen."""
-    return service.sighting_gaps(Study(spark, data_dir).positions)
+    return service.sighting_gaps(Study(spark, data_dir, settings).positions)
 
 
 def scheduled_vs_observed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The timetable against the real-time feed: scheduled stops that see no bus, and buses off their timetable."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, settings)
     return service.scheduled_vs_observed(timetable.scheduled_calls(*study.schedule, settings.routes), study.positions)
 
 
@@ -54,28 +58,38 @@ def scheduled_headways(spark: SparkSession, data_dir: str, settings: Settings =
     return timetable.scheduled_headways(*Study(spark, data_dir).schedule, settings.routes)
 
 
-def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_service_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Day by day, the buses that each route's timetable has under way against the buses seen."""
+    study = Study(spark, data_dir, settings)
+    routes, trips, stop_times = study.schedule
+    studied = timetable.studied_trips(routes, trips, settings.routes)
+    return delivery.daily_delivery(studied, stop_times, study.positions, settings.time_zone)
+
+
+def bus_bunching(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each route's buses run together, which makes its service worse than its frequency suggests."""
-    return service.bunching(Study(spark, data_dir).positions)
+    return service.bunching(Study(spark, data_dir, settings).positions)
 
 
-def vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each bus's unbroken spells of work on one route."""
-    return service.vehicle_runs(Study(spark, data_dir).positions)
+    return service.vehicle_runs(Study(spark, data_dir, settings).positions)
 
 
-def approx_fleet_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_fleet_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store a small sketch of the buses of each route and day, and estimate all totals from the sketches alone."""
     sketches = StoredTable.under(spark, output_folder(spark, out_dir), FLEET_SKETCHES)
-    sketches.rebuild_days(estimates.fleet_sketches(Study(spark, data_dir).positions))
+    sketches.rebuild_partitions(estimates.fleet_sketches(Study(spark, data_dir, settings).positions))
     return estimates.fleet_estimates(sketches.read())
 
 
-def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated typical and worst times between bus sightings at the stops of each route."""
-    return estimates.gap_quantiles(Study(spark, data_dir).positions)
+    return estimates.gap_quantiles(Study(spark, data_dir, settings).positions)
 
 
-def approx_daily_stop_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_stop_tiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A grade for every stop and day, against approximate cut points."""
-    return estimates.daily_stop_tiers(Study(spark, data_dir).positions)
+    return estimates.daily_stop_tiers(Study(spark, data_dir, settings).positions)

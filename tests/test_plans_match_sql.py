@@ -49,6 +49,8 @@ STATEMENTS = {
     "equity_overlay": "equity_overlay",
     "equity_threshold_sweep": "equity_threshold_sweep",
     "equity_concentration": "equity_concentration",
+    "area_concentration": "area_concentration",
+    "daily_service_delivery": "daily_service_delivery",
     "neighborhood_scorecard": "neighborhood_scorecard",
     "service_inequality": "service_inequality",
     "redesign_equity_impact": "redesign_equity_impact",

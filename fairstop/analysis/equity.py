@@ -75,7 +75,9 @@ def concentration(stops: DataFrame, frequencies: DataFrame, by: Sequence[str] =
 def area_concentration(stops: DataFrame, frequencies: DataFrame, overlaps: DataFrame) -> DataFrame:
     """`concentration` per dependency group in every tract and, weighted by area overlap, in every neighbourhood."""
     tracts = concentration(stops, frequencies, ["tract_id", "dependency"])
-    whole = tracts.where("tract_id IS NOT NULL").selectExpr("*", "'tract' AS level", "tract_id AS area_id", "1D AS weight")
+    whole = tracts.where("tract_id IS NOT NULL").selectExpr(
+        "*", "'tract' AS level", "tract_id AS area_id", "1D AS weight"
+    )
     shared = tracts.join(overlaps, "tract_id").selectExpr(*tracts.columns, "'nta'", "nta_code", "overlap_pct")
     areas = (
         whole.union(shared)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fairstop.analysis.timetable import on_trips
@@ -58,16 +58,17 @@ def travel_times(calls: DataFrame, stops: DataFrame, goals: DataFrame, layers: S
     while True:
         superseded = prospects
         boardings = _boardings(calls, prospects, layers, (found["last_place"] or 0).bit_length())
-        prospects, round_ = materialize_measured(_wait_for_best(prospects, boardings, layers), gains=F.count_if("gained"))
+        improved = _wait_for_best(prospects, boardings, layers)
+        prospects, measured = materialize_measured(improved, gains=F.count_if("gained"))
         discard(superseded)
-        if not round_["gains"]:
+        if not measured["gains"]:
             break
     answers = prospects.where(F.col("time") == start).unpivot("stop_id", list(layers), "layer", "prospect")
     seconds, rides = f"shiftright(prospect, {_RIDE_BITS}) - {start}", f"int(prospect % {1 << _RIDE_BITS})"
     return answers.selectExpr("stop_id", "layer", f"{seconds} AS seconds", f"{rides} AS rides")
 
 
-def _later_calls():
+def _later_calls() -> WindowSpec:
     return Window.partitionBy(_TRIP).orderBy(F.desc("sequence")).rangeBetween(Window.unboundedPreceding, -1)
 
 
@@ -93,7 +94,7 @@ def _boardings(calls: DataFrame, prospects: DataFrame, layers: Sequence[str], pl
 
 def _wait_for_best(prospects: DataFrame, boardings: DataFrame, layers: Sequence[str]) -> DataFrame:
     """Each moment's best prospect from then on, and whether it `gained`. A stop has at most one row per second."""
-    both = prospects.select(*boardings.columns, F.lit(True).alias("known")).union(boardings.withColumn("known", F.lit(False)))
+    both = prospects.selectExpr(*boardings.columns, "true AS known").union(boardings.selectExpr("*", "false"))
     moments = both.groupBy("stop_id", "time").agg(
         *(F.min(layer).alias(layer) for layer in layers),
         F.struct(*(F.expr(f"min(if(known, {layer}, NULL)) AS {layer}") for layer in layers)).alias("before"),

@@ -49,12 +49,15 @@ def walk_access(stops: DataFrame, amenities: DataFrame, ways: DataFrame, meters:
     and stops at one spot measured once.
     """
     ends = materialize(ways.selectExpr("src AS node", "tile", *_SPOT).distinct())
-    sites = amenities.groupBy("layer", "point", "shape").agg(F.min("amenity_id").alias("site"), F.count("*").alias("size"))
+    places = amenities.groupBy("layer", "point", "shape")
+    sites = places.agg(F.min("amenity_id").alias("site"), F.count("*").alias("size"))
     # Each layer is searched from as a whole without a limit, and each site on its own as far as a short walk goes.
+    # The name of a search begins with its layer and the number of amenities that it counts for.
     searches = f"""stack(2, concat(layer, ' 0'), double('Infinity'), concat_ws(' ', layer, size, site), {meters}D)
                    AS (source, longest)"""
     seeds = PlaceIndex.build(sites, leg_meters).pairs(ends).selectExpr("tile", "node", "meters AS length", searches)
-    spots = PlaceIndex.build(located(stops).select(point_of().alias("point"), point_of().alias("spot")).distinct(), leg_meters)
+    stops = located(stops).select("stop_id", point_of().alias("spot"))
+    spots = PlaceIndex.build(stops.selectExpr("spot", "spot AS point").distinct(), leg_meters)
     first_legs = spots.pairs(ends).select("spot", "node", "meters")
     walks = lookup_join(first_legs, shortest_paths(ways, seeds), "node", "inner", fans_out=True)
     found = (
@@ -66,6 +69,6 @@ def walk_access(stops: DataFrame, amenities: DataFrame, ways: DataFrame, meters:
             F.expr(f"sum(if(walk <= {meters}, bigint(split_part(source, ' ', 2)), 0)) AS amenity_count"),
         )
     )
-    questions = located(stops).select("stop_id", point_of().alias("spot"), F.explode(F.lit(list(LAYERS))).alias("layer"))
+    questions = stops.withColumn("layer", F.explode(F.lit(list(LAYERS))))
     answers = lookup_join(questions, found, ["spot", "layer"])
     return answers.selectExpr("stop_id", "layer", "walk_meters", "coalesce(amenity_count, 0) AS amenity_count")

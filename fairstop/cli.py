@@ -57,7 +57,8 @@ OPTIONS = {
     "boundaries": {"help": "GeoJSON of the boroughs"},
     "ntas": {"help": "GeoJSON of the neighbourhoods"},
     "tracts": {"help": "GeoJSON of the census tracts"},
-    **{layer: {"help": f"{'CSV' if layer == 'library' else 'GeoJSON'} of this list of services"} for layer in SOURCE_LAYERS},
+    **{layer: {"help": "GeoJSON of this list of essential services"} for layer in SOURCE_LAYERS},
+    "library": {"help": "CSV of the libraries"},
     "estimates": {"help": "CSV of the tracts' census estimates"},
     "food": {"help": "CSV of the tracts' food access"},
     "stops": {"help": "the stops table"},

@@ -84,7 +84,9 @@ def _read_amenities(spark: SparkSession, layer: str, path: str) -> Records:
     else:
         source = read_features(spark, path, {"amenity_id": "bigint"}, key="amenity_id")
         rows = source.rows
-    problem = F.struct(F.lit(path).alias("file"), F.lit("no_place").alias("reason"), F.col("attributes").alias("record"))
+    problem = F.struct(
+        F.lit(path).alias("file"), F.lit("no_place").alias("reason"), F.col("attributes").alias("record")
+    )
     placed = amenities.with_place(rows.withColumn("layer", F.lit(layer)))
     found = Records.split(placed.withColumn("_problem", F.when(F.isnull("geometry_type"), problem)), path)
     return Records(found.rows, source.unreadable.union(found.unreadable), source.n_unreadable + found.n_unreadable)

@@ -82,7 +82,9 @@ def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
     history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, IMPORTED_FILES))
     rows, identity = spark.read.schema(INPUT_SCHEMAS["vehicle_positions"]).parquet(source), list(IMPORTED_FILES.columns)
     offered = rows.select(*(f"_metadata.{name}" for name in identity)).distinct()
-    new, found = materialize_measured(offered.join(record.read(), identity, "left_anti"), paths=F.collect_set("file_path"))
+    new, found = materialize_measured(
+        offered.join(record.read(), identity, "left_anti"), paths=F.collect_set("file_path")
+    )
     if not found["paths"]:
         return 0
     unseen = rows.where(F.col("_metadata.file_path").isin(found["paths"]))

@@ -52,7 +52,9 @@ def _point_by_lot(links: DataFrame, draw: int) -> DataFrame:
     """Make half of the sites guests by lot. A guest whose shortest link leads to one of the others joins it."""
     nearest = both_ways(links).groupBy("src").agg(F.expr("min(struct(meters, dst)) AS link"))
     joining = nearest.where(f"xxhash64(src, {draw}) < 0 AND xxhash64(link.dst, {draw}) >= 0")
-    return materialize(joining.selectExpr("src AS node", "link.dst AS host", "link.meters AS joins_at", "host AS label"))
+    return materialize(
+        joining.selectExpr("src AS node", "link.dst AS host", "link.meters AS joins_at", "host AS label")
+    )
 
 
 def _skip_ended_hosts(pointers: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def _skip_ended_hosts(pointers: DataFrame) -> DataFrame:
     while True:
         superseded = pointers
         moved = lookup_join(pointers, pointers, "host", condition=F.expr("host_ends_at <= joins_at"), columns=onward)
-        moved = moved.selectExpr("site", "coalesce(next_host, host) AS host", "joins_at", "isnotnull(next_host) AS moved")
+        moved = moved.selectExpr(
+            "site", "coalesce(next_host, host) AS host", "joins_at", "isnotnull(next_host) AS moved"
+        )
         pointers, measured = materialize_measured(moved, skipped=F.count_if("moved"))
         discard(superseded)
         if not measured["skipped"]:

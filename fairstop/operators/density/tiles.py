@@ -77,7 +77,7 @@ def _split(copies: DataFrame, side: float) -> DataFrame:
 
 
 def _radii_in_crowds(sites: DataFrame, min_samples: int, max_meters: float) -> DataFrame:
-    """The `longest` link and the `margin` of each site that lies amid full cells, by the finest grid in which it does."""
+    """The `longest` link and the `margin` of each site amid full cells, by the finest grid in which it is."""
     doublings = max(math.floor(math.log2(max_meters / _LINK_CELLS / _FINEST_CELL_METERS)), 0)
     sides = [_FINEST_CELL_METERS * 2**doubling for doubling in range(doublings + 1)]
     # Within a band of latitude, cells of one width in degrees are nearly square.

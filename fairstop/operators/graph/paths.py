@@ -29,7 +29,7 @@ def shortest_paths(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
     row of `seeds` lets a `source` start at a `node` in a `tile` with some `length`. `longest`, the same for all
     seeds of a source, ends its search, and may be infinite.
     """
-    shortest = seeds.groupBy("tile", "node", "source").agg(F.min("length").alias("length"), F.max("longest").alias("longest"))
+    shortest = seeds.groupBy("tile", "node", "source", "longest").agg(F.min("length").alias("length"))
     labels, left = materialize_measured(shortest.withColumn("offered", F.lit(True)), offers=F.count("*"))
     while left["offers"]:
         busy = labels.where("offered").select("tile").distinct()

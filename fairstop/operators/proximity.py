@@ -104,7 +104,8 @@ def _with_both_kinds(places: DataFrame) -> DataFrame:
 def _measure_edges(near: DataFrame) -> DataFrame:
     """One row per edge of a shape: its `_meters`, and whether a ray going east `_crossed` it."""
     from_point = (
-        near.selectExpr("*", "posexplode(shape) AS (_piece, _rings)")
+        near.where("shape IS NOT NULL")
+        .selectExpr("*", "posexplode(shape) AS (_piece, _rings)")
         .selectExpr("*", "explode(_rings) AS _ring")
         .selectExpr("*", "posexplode(_ring) AS (_place, _a)")
         .selectExpr("*", "_ring[(_place + 1) % size(_ring)] AS _b")

@@ -84,7 +84,8 @@ def cluster_summary(
     if settings.tables_dir:
         clusters = StoredTable.under(spark, settings.tables_dir, STOP_CLUSTERS).read_existing()
     else:
-        clusters = communities.compare_methods(*study.layers("graph", "served_stops"), settings.coverage_margin).primary()
+        found = communities.compare_methods(*study.layers("graph", "served_stops"), settings.coverage_margin)
+        clusters = found.primary()
     return communities.summarize(clusters, study.positions, tier, list_members)
 
 

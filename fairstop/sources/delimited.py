@@ -27,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], quoted_
     layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
 
     def read(header: str, paths: list[str]) -> DataFrame:
-        names = next(csv.reader([header.lstrip("﻿")]))
+        names = next(csv.reader([header.lstrip("\ufeff")]))
         if missing := [name for name in columns if name not in names]:
             raise ValueError(f"{paths[0]} lacks the columns {missing}")
         schema = ", ".join([*(f"field{place} string" for place in range(len(names))), "broken string"])

@@ -32,7 +32,9 @@ def read_features(spark: SparkSession, path: str, properties: Mapping[str, str],
     """
     lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS text").where(r"text RLIKE r'\S'")
     # In one JSON value, a line that ends in a brace is never followed by one that opens with a brace.
-    tally = lines.groupBy("file").agg(F.count("*").alias("lines"), F.count_if(F.rlike("text", F.lit(_OBJECT))).alias("whole"))
+    tally = lines.groupBy("file").agg(
+        F.count("*").alias("lines"), F.count_if(F.rlike("text", F.lit(_OBJECT))).alias("whole")
+    )
     documents = tally.where("whole < lines AND whole <= lines - whole + 1").agg(F.collect_list("file")).first()[0]
     parsed = _parsed(lines.where(~F.col("file").isin(documents)))
     if documents:

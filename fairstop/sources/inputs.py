@@ -8,7 +8,8 @@ INPUT_SCHEMAS = {
     "gtfs_routes": "route_id string, feed_rank int, agency_id string, route_long_name string",
     "gtfs_trips": "trip_id string, feed_rank int, route_id string, service_id string, direction_id string",
     "gtfs_stop_times": (
-        "trip_id string, feed_rank int, stop_id string, departure_time string, arrival_time string, stop_sequence string"
+        "trip_id string, feed_rank int, stop_id string, departure_time string, "
+        "arrival_time string, stop_sequence string"
     ),
     "gtfs_stops": "stop_id string, feed_rank int, line_no bigint, stop_name string, stop_lat string, stop_lon string",
     "stored_routes": "route_id string, route_name string, active boolean",

@@ -29,7 +29,9 @@ class Records(NamedTuple):
         """Part `parsed` by whether a row has a `_problem`, a struct of file, reason and record."""
         written, found = materialize_measured(parsed, problems=F.count("_problem"), example=F.min("_problem"))
         if found["problems"]:
-            logger.warning("%d records of %s are unreadable, such as %.400s", found["problems"], source, found["example"])
+            logger.warning(
+                "%d records of %s are unreadable, such as %.400s", found["problems"], source, found["example"]
+            )
         unreadable = written.where("_problem IS NOT NULL").select("_problem.*")
         return cls(written.where("_problem IS NULL").drop("_problem"), unreadable, found["problems"])
 

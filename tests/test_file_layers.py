@@ -15,7 +15,9 @@ COLUMNS = {"id": "string", "name": "string", "score": "double"}
 
 
 def feature(geometry=None, **properties) -> dict:
-    return {"type": "Feature", "properties": properties, "geometry": geometry or {"type": "Point", "coordinates": [1, 2]}}
+    return {
+        "type": "Feature", "properties": properties, "geometry": geometry or {"type": "Point", "coordinates": [1, 2]}
+    }
 
 
 def lines(ids, **properties) -> str:
@@ -39,7 +41,11 @@ def folder(path, *texts) -> str:
         ([lines([0], unused=math.nan) + lines(range(1, 100))], range(100), []),
         ([collection(range(100), indent=2), lines(range(100, 150))], range(150), []),
         ([collection(range(5), indent=1), lines(range(5, 105)), collection([]), ""], range(105), []),
-        (["﻿" + collection([0], indent=1), "﻿" + lines([1]), collection([2]) + "\n" + lines([3])], range(4), []),
+        (
+            ["\ufeff" + collection([0], indent=1), "\ufeff" + lines([1]), collection([2]) + "\n" + lines([3])],
+            range(4),
+            [],
+        ),
         ([lines([0])[:30] + "\n" + lines(range(1, 100))], range(1, 100), [lines([0])[:30]]),
         (["cut off}\n" + lines([1]) + '{"a": 1}\n[]\n'], [1], ["[]", "cut off}", '{"a": 1}']),
         (['{"features": [\n' + lines(range(3)).replace("\n", ",\n")], range(3), ['{"features": [']),
@@ -49,11 +55,12 @@ def folder(path, *texts) -> str:
 def test_every_feature_is_read_or_reported(spark, tmp_path, texts, ids, unreadable):
     read = read_features(spark, folder(tmp_path / "layer", *texts), {"id": "int"})
     assert rows_of(read.rows, "id") == [(number,) for number in ids]
-    assert rows_of(read.unreadable, "record") == [(text,) for text in unreadable] and read.n_unreadable == len(unreadable)
+    assert rows_of(read.unreadable, "record") == [(text,) for text in unreadable]
+    assert read.n_unreadable == len(unreadable)
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
-    first = '﻿id,name,score\n007,"two\nlines, ""quoted""",0.5\n008,,n/a\n009,short\n,keyless,1\n'
+    first = '\ufeffid,name,score\n007,"two\nlines, ""quoted""",0.5\n008,,n/a\n009,short\n,keyless,1\n'
     read = read_csv(spark, folder(tmp_path / "csv", first, "score,extra,name,id\r\n1,x,é,010\r\n", ""), COLUMNS)
     assert_rows(read.rows, [("007", 'two\nlines, "quoted"', 0.5), ("008", None, None), ("010", "é", 1.0)])
     assert rows_of(read.unreadable, "reason") == [("no_key",), ("wrong_field_count",)]

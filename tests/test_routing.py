@@ -37,7 +37,9 @@ def walks_by_brute_force(first_legs, ways, last_legs):
                 for neighbour, step in onward[node]:
                     heapq.heappush(queue, (meters + step, neighbour))
         for layer in LAYERS:
-            walks = [(reached[node] + leg, site) for node, site, own, leg in last_legs if own == layer and node in reached]
+            walks = [
+                (reached[node] + leg, site) for node, site, own, leg in last_legs if own == layer and node in reached
+            ]
             yield stop, layer, min(walks, default=[None])[0], len({site for meters, site in walks if meters <= 400})
 
 
@@ -69,7 +71,9 @@ def test_a_creek_forces_a_detour(spark, tiles):
         return meters / METERS_PER_DEGREE
 
     nodes = [(1, 0.0, 0.0), (2, 0.0, east(350)), (3, east(2000), 0.0), (4, 0.0, east(-320)), (5, 95.0, 0.0)]
-    closed = [(1, 2, "expressway", 350), (1, 2, "street", 0), (1, 5, "street", 1), (5, 2, "street", 1), (1, None, None, 1)]
+    closed = [
+        (1, 2, "expressway", 350), (1, 2, "street", 0), (1, 5, "street", 1), (5, 2, "street", 1), (1, None, None, 1)
+    ]
     ways = [(1, 3, "street", 2000), (2, 3, None, 2100), (4, 1, "footpath", 400), (1, 4, "street", 900), *closed]
     segments = frame(spark, "street_segments", [(number, *way) for number, way in enumerate(ways)] * 2)
     places = [("school", 450), ("library", -320), ("library", -320), ("library", -321), ("park", 501)]
@@ -103,7 +107,7 @@ def test_street_walks_match_a_search_from_every_stop(spark, tiny_data_dir):
            SELECT node_id::VARCHAR AS stop_id, 0 AS feed_rank, node_id AS line_no, '' AS stop_name,
                   latitude::VARCHAR AS stop_lat, longitude::VARCHAR AS stop_lon FROM nodes"""
     )
-    last = f"SELECT stop_id::BIGINT, amenity_id, layer, meters FROM ({statement('amenity_distances')}) WHERE meters <= 150"
+    last = f"SELECT stop_id::BIGINT, * EXCLUDE stop_id FROM ({statement('amenity_distances')}) WHERE meters <= 150"
     expected = list(walks_by_brute_force(first_legs, ways, database.sql(last).fetchall()))
     assert any(row[3] for row in expected)
     assert_rows(access.street_walk_access(spark, tiny_data_dir), expected)
@@ -129,8 +133,9 @@ def test_travel_times_match_a_search_from_every_stop(spark, tiny_data_dir):
     calls = f"""SELECT DISTINCT c.feed_rank, c.trip_id, stop_id, try_cast(stop_sequence AS BIGINT),
                        epoch(try_cast(arrival_time AS INTERVAL))::INT, epoch(try_cast(departure_time AS INTERVAL))::INT
                 FROM ({statement("selected_routes")}) r
-                JOIN gtfs_trips t ON t.route_id = r.timetable_id AND t.feed_rank = r.feed_rank AND service_id = 'Weekday'
-                JOIN gtfs_stop_times c ON c.trip_id = t.trip_id AND c.feed_rank = t.feed_rank"""
+                JOIN gtfs_trips t ON t.route_id = r.timetable_id AND t.feed_rank = r.feed_rank
+                JOIN gtfs_stop_times c ON c.trip_id = t.trip_id AND c.feed_rank = t.feed_rank
+                WHERE service_id = 'Weekday'"""
     stops = {row[0] for row in database.sql(f"SELECT stop_id FROM ({statement('served_stops')})").fetchall()}
     goals = set(database.sql(f"SELECT stop_id, layer FROM ({statement('stop_amenity_pairs')})").fetchall())
     usable = [call for call in database.sql(calls).fetchall() if None not in call and call[2] in stops]
@@ -141,7 +146,9 @@ def test_travel_times_match_a_search_from_every_stop(spark, tiny_data_dir):
 def test_trips_count_from_twelve_hours_before_noon_and_run_past_midnight(spark):
     # Clocks in New York go forward on this Sunday, so its service day begins at 04:00 UTC, on Saturday evening.
     sunday = 4 * 1440
-    times = {"late": ["23:00:00", "24:15:00", "bad"], "early": ["00:00:01", "01:20:00"], "idle": ["00:00:00", "47:00:00"]}
+    times = {
+        "late": ["23:00:00", "24:15:00", "bad"], "early": ["00:00:01", "01:20:00"], "idle": ["00:00:00", "47:00:00"]
+    }
     services = {"late": "Saturday", "early": "Sunday", "idle": "Weekday"}
     trips = frame(spark, "gtfs_trips", [(trip, 0, "A", service) for trip, service in services.items()] * 2)
     calls = frame(spark, "gtfs_stop_times", [(trip, 0, None, time) for trip, own in times.items() for time in own])
@@ -149,5 +156,9 @@ def test_trips_count_from_twelve_hours_before_noon_and_run_past_midnight(spark):
     positions = frame(spark, "vehicle_positions", [*seen, position(2, sunday + 300), position(3, sunday + 300, "B")])
     assert_rows(
         delivery.daily_delivery(trips, calls, positions, "America/New_York"),
-        [("A", date(2026, 3, 7), 1, 0, 0, 0.0), ("A", date(2026, 3, 8), 3, 4, 2, 2 / 3), ("B", date(2026, 3, 8), 0, 1, 0, None)],
+        [
+            ("A", date(2026, 3, 7), 1, 0, 0, 0.0),
+            ("A", date(2026, 3, 8), 3, 4, 2, 2 / 3),
+            ("B", date(2026, 3, 8), 0, 1, 0, None),
+        ],
     )

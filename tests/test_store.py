@@ -95,7 +95,9 @@ def test_damage_to_stored_tables_is_counted_and_logged(spark, city, tmp_path):
     store = shutil.copytree(city[1], tmp_path / "store", ignore=shutil.ignore_patterns("stops", "census_tracts"))
     stops = [("1", "90", 180.0), ("x", "91", float("nan")), ("x", None, float("nan")), (None, "n/a", None)]
     write_file(store / "stops" / "part-0.parquet", "stop_id string, latitude string, longitude double", stops)
-    write_file(store / "stop_routes" / "part-x.parquet", schemas.STOP_ROUTES.ddl, [("y", "z"), ("y", "z"), (None, None)])
+    write_file(
+        store / "stop_routes" / "part-x.parquet", schemas.STOP_ROUTES.ddl, [("y", "z"), ("y", "z"), (None, None)]
+    )
     logged = spark.read.parquet(f"{store}/monitoring_log").count()
     checks = monitoring.log_table_checks(spark, str(store), refresh.TABLES, at(0))
     assert_rows(

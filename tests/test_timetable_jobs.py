@@ -135,7 +135,9 @@ def test_files_are_split_and_keep_their_line_order(spark, feeds, tmp_path):
         stops = gtfs.read_feeds(spark, [str(tmp_path)], "stops")
         assert_rows(stops.select("stop_id", "line_no"), [(f"stop{n}", n) for n in range(1, 501)])
         (tmp_path / "routes.txt").write_text("route_id\n" + "Q1\n" * 500)
-        reads = [gtfs.read_feeds(spark, [str(tmp_path)], "routes", quoted_newlines=told) for told in (None, False, True)]
+        reads = [
+            gtfs.read_feeds(spark, [str(tmp_path)], "routes", quoted_newlines=told) for told in (None, False, True)
+        ]
         assert [read.selectExpr("spark_partition_id()").distinct().count() > 1 for read in reads] == [True, True, False]
         assert ("two\nlines",) in rows_of(gtfs.read_feeds(spark, feeds, "routes"), "route_long_name")
     finally:

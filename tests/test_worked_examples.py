@@ -105,7 +105,9 @@ def test_concentration_by_dependency_tract_and_neighbourhood(overlay, frequencie
             ("nta", "N2", "not_dependent", 1.0, 0.0, 0.0, 0.0),
         ],
     )
-    assert_rows(equity.concentration(overlay.where("stop_id = 'b'"), frequencies, ["tract_id"]), [("T1", 1, 0, 0.0, None)])
+    assert_rows(
+        equity.concentration(overlay.where("stop_id = 'b'"), frequencies, ["tract_id"]), [("T1", 1, 0, 0.0, None)]
+    )
 
 
 def test_scorecard_weighs_stops_by_overlap(overlay, frequencies, overlaps, ntas):
@@ -143,8 +145,12 @@ def test_weights_can_flip_a_stop(spark):
 
 def test_walk_coverage_probes_even_the_smallest_tract(spark):
     step = 1 / equity.PROBES_PER_DEGREE
-    rows = [("four probes", True, 40, square(0, 2 * step)), ("sliver", False, 7, square(0, step / 9)), ("unmapped", None, 1)]
-    tracts = frame(spark, "tract_id string, transit_dependent boolean, zero_vehicle_households long, geometry string", rows)
+    rows = [
+        ("four probes", True, 40, square(0, 2 * step)), ("sliver", False, 7, square(0, step / 9)), ("unmapped", None, 1)
+    ]
+    tracts = frame(
+        spark, "tract_id string, transit_dependent boolean, zero_vehicle_households long, geometry string", rows
+    )
     stops = frame(spark, SPOTS, [("corner", 1.0, 0.0), ("twin", 1.0, 1e-6)])
     assert_rows(
         equity.walk_coverage(tracts, census.index_layer(tracts, "tract_id"), stops, 100),
@@ -168,7 +174,9 @@ def test_frequencies_count_each_bus_once_per_observed_slot(spark):
 
 
 def test_gaps_between_sightings_run_from_slot_to_slot(spark):
-    seen = history(spark, *(position(n, minute) for n, minute in enumerate([0, 1, 29, 45, 165])), position(9, 0, stop="2"))
+    seen = history(
+        spark, *(position(n, minute) for n, minute in enumerate([0, 1, 29, 45, 165])), position(9, 0, stop="2")
+    )
     assert_rows(service.sighting_gaps(seen), [("1", 4, 55.0, 30.0, 120), ("2", 1, None, None, None)])
 
 
@@ -180,7 +188,9 @@ def test_a_pause_of_exactly_thirty_minutes_still_links_two_stops(spark):
 
 def test_redesign_compares_rates_and_starts_at_its_very_instant(spark, dependency):
     minutes = {"a": [0, 60, 75], "b": [0, 15, 90], "c": [15, 60, 75, 105], "d": [15], "g": [60]}
-    seen = history(spark, *(position(0, minute, bus=stop, stop=stop) for stop, own in minutes.items() for minute in own))
+    seen = history(
+        spark, *(position(0, minute, bus=stop, stop=stop) for stop, own in minutes.items() for minute in own)
+    )
     changes = service.compare_periods(seen, at(60))
     assert_rows(
         changes,
@@ -203,13 +213,17 @@ def test_redesign_compares_rates_and_starts_at_its_very_instant(spark, dependenc
 
 def test_a_frozen_spell_must_last_a_full_hour_by_the_clock(spark):
     minutes = {"short": [14, 30, 45, 60], "exact": [14, 30, 60, 74], "paused": [0, 15, 60, 75]}
-    seen = history(spark, *(position(f"{bus}{minute}", minute, bus=bus) for bus, own in minutes.items() for minute in own))
+    seen = history(
+        spark, *(position(f"{bus}{minute}", minute, bus=bus) for bus, own in minutes.items() for minute in own)
+    )
     assert_rows(monitoring.frozen_buses(seen), [("exact", clock(14), clock(74), "A", 40.5, -73.5, 4)])
 
 
 @pytest.fixture(scope="module")
 def schedule(spark):
-    trips = [(trip, 0, "Q1", "Weekday", "0") for trip in ("t1", "t2", "t3", "t3", "idle")] + [("lost", 0, "Q9"), (None, 0)]
+    trips = [(trip, 0, "Q1", "Weekday", "0") for trip in ("t1", "t2", "t3", "t3", "idle")] + [
+        ("lost", 0, "Q9"), (None, 0)
+    ]
     times = {"t1": "23:30:00", "t2": "23:40:00", "t3": "24:30:00"}
     calls = [(trip, 0, "1", time) for trip, time in times.items()] * 2 + [("t1", 0, "2", "soon"), ("ghost", 0, None)]
     routes = frame(spark, "gtfs_routes", [("Q1", 0), (None, 0)])
@@ -218,7 +232,9 @@ def schedule(spark):
 
 def test_timetable_headways_and_their_comparison_with_sightings(spark, schedule):
     route = "MTABC_Q1"
-    assert_rows(timetable.scheduled_headways(*schedule, DEFAULTS.routes), [(route, "0", "1", "Weekday", 3, 1.0, 30.0, 50.0)])
+    assert_rows(
+        timetable.scheduled_headways(*schedule, DEFAULTS.routes), [(route, "0", "1", "Weekday", 3, 1.0, 30.0, 50.0)]
+    )
     seen = history(spark, position(1, 0, route), position(2, 0, route, stop="3"))
     assert_rows(
         service.scheduled_vs_observed(timetable.scheduled_calls(*schedule, DEFAULTS.routes), seen),
@@ -234,7 +250,9 @@ def test_feed_violations_count_rows(spark, schedule):
 
 
 def test_positions_are_resolved_once_whether_they_match_or_not(spark):
-    seen = history(spark, position(1, 0), position(1, 0), position(2, 0, "B", stop="MTA_MTA_1"), position(3, 0, "C", stop=None))
+    seen = history(
+        spark, position(1, 0), position(1, 0), position(2, 0, "B", stop="MTA_MTA_1"), position(3, 0, "C", stop=None)
+    )
     routes = frame(spark, "stored_routes", [("A", "z", True), ("A", "y", False), ("B", None, None)])
     assert_rows(
         positions.resolve(seen, routes, frame(spark, "stop_id string, stop_name string", [("1", "Main St")])),
@@ -249,11 +267,17 @@ def test_positions_are_resolved_once_whether_they_match_or_not(spark):
 def test_a_bus_on_a_border_counts_for_the_first_tract_and_for_no_borough(spark, ntas):
     places = [(0.005, 44.9), (0.005, 45.0), (0.01, 360.0), (0.015, 361.0)]
     rows = [position(n, 15 * n, lat=1.005, lon=lon, bearing=bearing) for n, (lon, bearing) in enumerate(places)]
-    seen, tracts = history(spark, *rows, rows[0], position(9, 0, lat=0.0, lon=0.0)), ntas.withColumnRenamed("nta_code", "tract_id")
+    seen = history(spark, *rows, rows[0], position(9, 0, lat=0.0, lon=0.0))
+    tracts = ntas.withColumnRenamed("nta_code", "tract_id")
     by_tract = presence.tract_presence(seen, tracts, census.index_layer(tracts, "tract_id"))
     assert_rows(by_tract, [("N1", 3, 1, 1, 3), ("N2", 1, 1, 1, 1), ("N3", 0, 0, 0, 0)])
-    boroughs = timetable.index_boroughs(frame(spark, "borough_shapes", [(1, "West", square(0)), (2, "East", square(0.01))]))
-    assert_rows(presence.route_borough_shares(seen, boroughs), [("A", "West", 2, 0.5), ("A", "East", 1, 0.25), ("A", None, 1, 0.25)])
+    boroughs = timetable.index_boroughs(
+        frame(spark, "borough_shapes", [(1, "West", square(0)), (2, "East", square(0.01))])
+    )
+    assert_rows(
+        presence.route_borough_shares(seen, boroughs),
+        [("A", "West", 2, 0.5), ("A", "East", 1, 0.25), ("A", None, 1, 0.25)],
+    )
     cells = [(1, 257, 2, 1, 1, 1, 0, 0), (2, 257, 1, 1, 1, 0, 0, 0), (3, 257, 1, 1, 0, 0, 0, 0)]
     assert_rows(presence.heat_grid(seen), cells)
 
@@ -265,7 +289,9 @@ def test_amenity_audit_and_the_buses_that_reach_each_amenity(spark, ntas):
     records = frame(spark, "amenity_records", rows)
     audit = amenities.audit_layers(records, census.index_layer(ntas, "nta_code"), recent)
     assert_rows(audit, [("school", 2, 1, 1, 2), ("park", 1, 0, 0, 0)])
-    stops = frame(spark, SPOTS, [(str(meters), 1.005 + meters / METERS_PER_DEGREE, 0.01) for meters in (1, 100, 399, 401)])
+    stops = frame(
+        spark, SPOTS, [(str(meters), 1.005 + meters / METERS_PER_DEGREE, 0.01) for meters in (1, 100, 399, 401)]
+    )
     links = frame(spark, STOP_ROUTES.ddl, [("100", "A"), ("399", "A"), ("399", "B"), ("401", "C")])
     reach = access.bus_access(amenities.amenity_table(records), stops, links, 400)
     assert_rows(reach, [(1, "school", 2, 2, 100.0), (3, "park", 0, 0, None)])

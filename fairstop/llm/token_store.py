@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -39,7 +40,7 @@ from fairstop.sources.scratch import discard, materialize
 
 MAX_TOKENIZER_BYTES = 64 << 20
 _ENTRIES = "doc_id long, file string, offset long, n_bytes long, n_tokens long, start long"
-_ENCODE_CHUNK_BYTES = 8 << 20
+_ENCODE_CHUNK_BYTES = 4 << 20
 _LEAST_FILE_BYTES = 1 << 20
 _READ_AHEAD_BYTES = 1 << 20
 _DOCUMENT_OVERHEAD_BYTES = 64
@@ -133,6 +134,8 @@ def _with_global_start(entries: DataFrame) -> DataFrame:
 
 def _write_frames(batches: Iterator[pa.RecordBatch], folder: str, shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Write one data file and report its index rows. Each attempt has a file of its own, so retries are harmless."""
+    # A task has one core, so the library's own threads would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     definition, end_id, dictionary = shared.value
     encoder = Encoder(definition, end_id)
     compressor = zstandard.ZstdCompressor(
@@ -159,6 +162,9 @@ def _write_frames(batches: Iterator[pa.RecordBatch], folder: str, shared: Broadc
                     "start": starts[:-1],
                 }
             )
+    # The worker outlives the task, and Arrow would otherwise keep the encoder's memory for it.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _read_frames(

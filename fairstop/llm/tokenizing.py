@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,55 +13,104 @@ from tokenizers import Tokenizer
 
 from fairstop.llm import arrays
 
-_REMEMBERED_BYTES = 48 << 20
-_PROBE_WORDS = ("Word", "it's", "'s", "2024", "3.5", "...", "a-b", "É", "́e", "ΟΔΟΣ", "日本語", "🙂", "New", "York")
+_REMEMBERED_WORDS = 1_000_000
+_LIBRARY_CHUNK_BYTES = 1 << 15
+_CLOSING_MARKS = ".,;:!?"
+# Beyond Latin-1, normalizing can turn a letter into a letter and an accent, which would join the closing marks.
+_PLAIN_WORD = rf"^\pL*[A-Za-zÀ-ÖØ-öø-ÿ][{_CLOSING_MARKS}]*$"
+_PROBE_WORDS = "Word. it's 's 2024 3.5 ... a-b Éa, Café!? \u0301e ΟΔΟΣ 日本語 🙂 NEW York:".split()
 
 
 class Encoder:
     """Encodes texts, without special tokens, as little-endian unsigned ids followed by `end_id`.
 
     Many tokenizers drop white space and never look across it. With those, each distinct word is encoded once and
-    remembered, which gives the same ids several times faster.
+    remembered, which gives the same ids several times faster. If a tokenizer also ignores case and parts letters
+    from the marks after them, `Word,` and `word` share an entry. Both properties are established on probe texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.dtype = "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self.by_word = self._stops_at_white_space()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.by_word = self._gives_same_ids(self._remembered)
+        self._shares_stems = self.by_word and self._gives_same_ids(self._by_stem)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. Null is the empty text."""
         texts = texts.cast(pa.string()).fill_null("")
-        ids = self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        if self.by_word:
+            ids = _word_by_word(texts, self._by_stem if self._shares_stems else self._remembered)
+        else:
+            ids = self._by_library(texts)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _stops_at_white_space(self) -> bool:
-        pairs = itertools.product(_PROBE_WORDS, repeat=2)
+    def _gives_same_ids(self, encode_words: Callable[[pa.Array], pa.Array]) -> bool:
         blanks = itertools.cycle([*string.whitespace, "  ", " \n\n"])
-        probes = pa.array([string.whitespace, *(blank.join(pair) for blank, pair in zip(blanks, pairs))])
-        return self._encode_by_word(probes).equals(self._encode_whole(probes))
-
-    def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        packed, sizes = [], []
-        for part in arrays.slices(texts):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            packed.append(np.fromiter(itertools.chain.from_iterable(ids), self.dtype).tobytes())
-            sizes += map(len, ids)
-        offsets = (arrays.offsets_of(sizes) * np.dtype(self.dtype).itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, (offsets, b"".join(packed)))])
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            # The words that were met first tend to be the frequent ones.
-            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
-        split, known = pc.ascii_split_whitespace(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_whole(self._words[known:])])
-        word_ids = pa.ListArray.from_arrays(split.offsets, self._word_ids.take(numbered.indices[known:]))
-        return pc.binary_join(word_ids, b"")
+        pairs = [blank.join(pair) for blank, pair in zip(blanks, itertools.product(_PROBE_WORDS, repeat=2))]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([string.whitespace, *pairs, *added, *map(str.upper, added)])
+        return _word_by_word(probes, encode_words).equals(self._by_library(probes))
+
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        packed = [pa.array([], pa.binary())]
+        for part in arrays.slices(texts, _LIBRARY_CHUNK_BYTES):
+            ids = self._ids(texts[part].to_pylist())
+            flat = np.fromiter(itertools.chain.from_iterable(ids), self.dtype)
+            packed.append(_packed(flat, arrays.offsets_of([len(own) for own in ids])))
+        return pa.concat_arrays(packed)
+
+    def _by_library_at_once(self, words: pa.Array) -> pa.Array:
+        """Encode words of letters as one text, which costs half as much, wherever the ids show where each one ends."""
+        packed = [pa.array([], pa.binary())]
+        for part in arrays.slices(words, _LIBRARY_CHUNK_BYTES):
+            ids = np.array(self._ids([" ".join(words[part].to_pylist())])[0], self.dtype)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            one_end_each = len(ends) == len(words[part])
+            packed.append(_packed(ids, np.append(0, ends)) if one_end_each else self._by_library(words[part]))
+        return pa.concat_arrays(packed)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        # Those that were met first stay, since they tend to be the frequent ones.
+        known, known_ids = self._known[:_REMEMBERED_WORDS], self._known_ids[:_REMEMBERED_WORDS]
+        numbered = words.dictionary_encode()
+        wanted = pc.index_in(known, numbered.dictionary).fill_null(-1).to_numpy()
+        entry = np.full(len(numbered.dictionary), -1)
+        entry[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        missing = np.flatnonzero(entry < 0)
+        new = numbered.dictionary.take(missing)
+        at_once = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        entry[np.append(missing[at_once], missing[~at_once])] = len(known) + np.arange(len(new))
+        letters, others = new.filter(at_once), new.filter(~at_once)
+        self._known = pa.concat_arrays([known, letters, others])
+        self._known_ids = pa.concat_arrays([known_ids, self._by_library_at_once(letters), self._by_library(others)])
+        return self._known_ids.take(entry).take(numbered.indices)
+
+    def _by_stem(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), words)
+        data, offsets = arrays.concatenated(words)
+        marks = arrays.substrings(data, offsets[:-1] + arrays.byte_lengths(stems), offsets[1:]).cast(pa.string())
+        ids = self._remembered(pa.concat_arrays([stems, marks]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+
+def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    split = pc.ascii_split_whitespace(texts)
+    numbered = split.flatten().dictionary_encode()
+    word_ids = encode_words(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -26,10 +26,12 @@ def read(spark, path, where="true"):
 def test_encoder_gives_the_ids_of_whole_texts(tokenizer_dir, name, by_word):
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
     encoder = Encoder(tokenizer.to_str(), 2)
-    pieces = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "Σ", "'s", "<|endoftext|>"]) | st.text(max_size=4)
+    awkward = [*" \n\x0b\x1c\u00a0\u0301\u030cΣİJa.,!'", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = st.sampled_from(awkward) | st.text(max_size=4)
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(pieces).map("".join), min_size=1, max_size=4))
+    @example(["İ. \u0958, J\u030c", *(f"Ab{chr(code)}., {chr(code)}!" for code in range(0x300))])
     def check(texts):
         found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
         assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]

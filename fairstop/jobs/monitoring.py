@@ -48,6 +48,7 @@ def log_table_checks(spark: SparkSession, store: str, specs: Sequence[TableSpec]
     """
     tables = {spec.name: StoredTable.under(spark, store, spec).read_as_written() for spec in specs}
     counts = reduce(DataFrame.union, run_together(spark, *(partial(check_table, spec, tables) for spec in specs)))
+    detail = F.format_string("Table %s, rule %s: %s violations", "table_name", "rule_name", "violations")
     checks = materialize(
         counts.select(
             "table_name",
@@ -56,7 +57,7 @@ def log_table_checks(spark: SparkSession, store: str, specs: Sequence[TableSpec]
             F.lit(checked_at).alias("checked_at"),
             F.lit("schema_violation").alias("check_type"),
             "result",
-            F.format_string("Table %s, rule %s: %s violations", "table_name", "rule_name", "violations").alias("detail"),
+            detail.alias("detail"),
         )
     )
     StoredTable.under(spark, store, MONITORING_LOG).append_missing(checks)

@@ -61,7 +61,9 @@ def report(
     return reduce(DataFrame.union, parts)
 
 
-def _rows(name: str, rows: DataFrame, subject: str, slot="NULL", value="NULL", label="NULL", cluster="NULL") -> DataFrame:
+def _rows(
+    name: str, rows: DataFrame, subject: str, slot="NULL", value="NULL", label="NULL", cluster="NULL"
+) -> DataFrame:
     return rows.selectExpr(
         f"'{name}' AS report",
         f"{subject} AS subject_id",

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fairstop.llm import plans, sql
+from fairstop.llm.__main__ import main
 from fairstop.plans.sql import statement
 from tests.comparing import assert_matches_sql
 
@@ -50,3 +51,8 @@ def awkward_dir(tmp_path_factory):
 def test_plan_matches_its_sql(spark, request, folder, plan, name, unstated):
     folder = request.getfixturevalue(folder)
     assert_matches_sql(plan(spark, folder).drop(*unstated), statement(name, sql.FOLDER), folder)
+
+
+def test_command_line_writes_the_whole_result(spark, awkward_dir, tmp_path):
+    main(["license_labels", awkward_dir, str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == 302

@@ -211,7 +211,9 @@ def _identify(texts: pa.Array, shared: Broadcast) -> pa.StructArray:
         return arrays.struct_of(language=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
     data, row, start, end = _letter_words(texts)
     number, example = _distinct(_word_keys(data, start, end))
-    sums = [np.bincount(row, own[number], len(texts)) for own in _word_scores(model, data, start[example], end[example])]
+    sums = [
+        np.bincount(row, own[number], len(texts)) for own in _word_scores(model, data, start[example], end[example])
+    ]
     means = np.stack(sums) / np.maximum(np.bincount(row, minlength=len(texts)), 1)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     return arrays.struct_of(

@@ -111,7 +111,9 @@ def _posteriors(texts: DataFrame, labelled: DataFrame, mixture: Mixture) -> Data
     counts = materialize(_word_buckets(examples).groupBy("domain", "bucket").count().where("bucket IS NOT NULL"))
     words = dict(counts.groupBy("domain").sum("count").collect())
     # With add-one smoothing, a word adds log(count + 1) - log(words + buckets) to a domain.
-    model = counts.groupBy("bucket").agg(*(F.expr(f"sum(if(domain = {at}, log1p(count), 0)) AS d{at}") for at in numbers))
+    model = counts.groupBy("bucket").agg(
+        *(F.expr(f"sum(if(domain = {at}, log1p(count), 0)) AS d{at}") for at in numbers)
+    )
     sums = (
         _word_buckets(texts)
         .join(F.broadcast(model), "bucket", "left")

@@ -29,7 +29,7 @@ SIGNALS = {
     "short_words": ("-word_chars / n_words", 0.1),
 }
 CUTOFFS = tuple(2 ** (step / 4) for step in range(4, 29))
-_REFERENCE_SHARE = 0.25
+_SCALE_SHARE = 0.25
 # Beyond so many standard deviations from its mean, a binomial distribution has no mass that a double can hold.
 _BINOMIAL_REACH = 40
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -106,14 +106,14 @@ def calibrate_rules(
         raise ValueError("max_false_rejection and confidence must lie between 0 and 1.")
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS good"))
     labelled = materialize(measured.where("NOT base_failed").join(verdicts, "doc_id").distinct())
-    for_reference = uniform_draw("doc_id") < _REFERENCE_SHARE
+    for_scales = uniform_draw("doc_id") < _SCALE_SHARE
     moments = (
         F.expr(f"struct(avg({value}) AS mean, greatest(stddev_pop({value}), {least}) AS deviation) AS {name}")
         for name, (value, least) in SIGNALS.items()
     )
-    scales = materialize(labelled.where(for_reference & F.col("good")).groupBy("stratum").agg(*moments))
+    scales = materialize(labelled.where(for_scales & F.col("good")).groupBy("stratum").agg(*moments))
     trials, found = materialize_measured(
-        _with_severity(labelled.where(~for_reference), scales)
+        _with_severity(labelled.where(~for_scales), scales)
         .where("severity IS NOT NULL")
         .withColumn("cutoff", F.explode(F.lit(list(CUTOFFS))))
         .groupBy("stratum", "cutoff")

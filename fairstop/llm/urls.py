@@ -43,7 +43,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         tried.where(F.col("fit").isNotNull() | (F.col("token") == _ANY_URL))
         .groupBy("page_id", "url", "host", "path")
         .agg(F.max("fit").alias("fit"))
-        .select("page_id", "url", "host", "path", "fit.rule", F.coalesce("fit.verdict", F.lit(default)).alias("verdict"))
+        .select(
+            "page_id", "url", "host", "path", "fit.rule", F.coalesce("fit.verdict", F.lit(default)).alias("verdict")
+        )
     )
 
 
@@ -56,7 +58,9 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     offered = usable.withColumn("token", F.explode(_tokens(open_ended, "(?<![a-z0-9*])[a-z0-9]++(?![*])")))
     frequencies = url_tokens.groupBy("token").agg(F.count("*").alias("urls"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token")
-    filed = offered.join(frequencies, "token", "left").groupBy("rule", "verdict").agg(F.min(rarity).token.alias("token"))
+    filed = offered.join(frequencies, "token", "left").groupBy("rule", "verdict").agg(
+        F.min(rarity).token.alias("token")
+    )
     return materialize(filed.withColumn("regex", _regex(rule)))
 
 

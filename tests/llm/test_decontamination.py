@@ -39,7 +39,9 @@ def test_hits_match_brute_force_in_one_pass_or_several(spark, broadcast_bytes):
     rng = random.Random(1)
 
     def text(words):
-        return "".join(rng.choice(["a", "B", "b", "é", "É", "7"]) + rng.choice([" ", ", ", "\n_"]) for _ in range(words))
+        return "".join(
+            rng.choice(["a", "B", "b", "é", "É", "7"]) + rng.choice([" ", ", ", "\n_"]) for _ in range(words)
+        )
 
     benchmark = [(number * 5, text(rng.choice([3, 4, 9, 12]))) for number in range(12)]
     benchmark += [(None, text(6)), (99, None), (98, "?!"), (97, "w" * 300), benchmark[0], (96, benchmark[1][1])]

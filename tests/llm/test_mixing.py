@@ -42,7 +42,9 @@ def test_odd_rows_and_empty_tables(spark):
     unlabelled, mixture = documents(spark, [], domain=[]), Mixture({"a": 1, "b": 1})
     docs = documents(spark, [None, " ", "a b", "a b", "a", "w " * 300_000], [1, 2, 3, 3, None, 4], source=[None] * 6)
     rows = by_id(fit_rates(docs, unlabelled, mixture))
-    assert {key: (row.n_tokens, row.rate) for key, row in rows.items()} == {1: (0, 0), 2: (0, 0), 3: (4, 1), 4: (300_000, 1)}
+    assert {key: (row.n_tokens, row.rate) for key, row in rows.items()} == {
+        1: (0, 0), 2: (0, 0), 3: (4, 1), 4: (300_000, 1)
+    }
     assert mix_documents(docs.limit(0), unlabelled, mixture).collect() == []
     with pytest.raises(ValueError):
         Mixture({"a": 0})

@@ -26,11 +26,17 @@ def awkward_dir(tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     words = ["CC", "by", "cc-BY", "All rights reserved", "general public", "license", "İ", "é", "🙂", "$|", "a a a"]
     gaps = [" ", " ", "\n", "\r\n", "\t", "\x0b", "\x0c", "\x1c", "\u00a0", "\u2028", "\0", "_", "", "\n \n"]
-    parts = ["://", "/", "?", "#", ".", "example", "org", "com", "/es/", "/en/1", "/de/", "/FR/", "\n", "É", ":80", ".exe"]
-    sites = ["", "x://", "x://Example.ORG", "x://a.example.org", "x://myexample.org", "x://com", "x://b.com", "x://a.net"]
+    parts = [
+        "://", "/", "?", "#", ".", "example", "org", "com", "/es/", "/en/1", "/de/", "/FR/", "\n", "É", ":80", ".exe"
+    ]
+    sites = [
+        "", "x://", "x://Example.ORG", "x://a.example.org", "x://myexample.org", "x://com", "x://b.com", "x://a.net"
+    ]
 
     def texts(count, most):
-        made = ("".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(1, most))) for _ in range(count))
+        made = (
+            "".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(1, most))) for _ in range(count)
+        )
         return [None, "", *made]
 
     urls = [None, *(rng.choice(sites) + "".join(rng.choices(parts, k=rng.randint(0, 4))) for _ in range(1500))]

@@ -84,7 +84,9 @@ def test_no_merge_gets_more_runs_than_allowed(spark, monkeypatch):
 
     monkeypatch.setattr(repeats.tasks, "merge_runs", guarded)
     line = prose(rng, 40)[:180]
-    assert_exact(spark, [prose(rng, 30) + line + prose(rng, 30) for _ in range(300)], 200, group_rows=8, shard_bytes=900)
+    assert_exact(
+        spark, [prose(rng, 30) + line + prose(rng, 30) for _ in range(300)], 200, group_rows=8, shard_bytes=900
+    )
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):

@@ -109,6 +109,8 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 def _links(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (`src`, `dst`) that connect every two similar documents that share a bucket."""
     members = _families(entries.withColumn("label", F.col("doc_id")))
+    # This is the only time that the corpus is shuffled. Most documents are in no family and end here.
+    texts = materialize(texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id"))
     sizes, found = materialize_measured(
         members.groupBy("family").agg(F.count("*").alias("size"), _blocks(similarity).alias("blocks")),
         most_blocks=F.max("blocks"),
@@ -117,10 +119,11 @@ def _links(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     deals = "explode(sequence(1, least(blocks, 2))) AS deal"
     block = "xxhash64(family, deal, pmod(xxhash64(doc_id, deal), blocks)) AS block"
     links = _verify(members.selectExpr("*", deals).selectExpr("doc_id", block), texts, similarity)
-    if (found["most_blocks"] or 0) <= 1:
-        return links
-    large = members.where("blocks > 1").select("family", "doc_id")
-    return links.union(_remaining_links(large, links, texts, similarity))
+    if (found["most_blocks"] or 0) > 1:
+        large = members.where("blocks > 1").select("family", "doc_id")
+        links = links.union(_remaining_links(large, links, texts, similarity))
+    discard(texts, sizes)
+    return links
 
 
 def _families(entries: DataFrame) -> DataFrame:

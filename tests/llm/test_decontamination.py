@@ -10,7 +10,7 @@ import pytest
 from fairstop.llm import decontamination
 from fairstop.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
 from fairstop.llm.words import ALPHANUMERIC, split_words
-from tests.llm.building import by_id, documents, prose
+from tests.llm.building import by_id, documents
 
 
 def items(spark, rows):

@@ -39,7 +39,8 @@ def test_words_pairs_and_skipping_pairs_are_learned_compactly(spark, shard_entri
     pairs = [(text(phrase), label) for phrase, label in phrases.items() for _ in range(100)]
     model = train_toxicity(examples(spark, [*pairs, (None, "0"), ("zork", None)]), shard_entries=shard_entries)
     assert len(model.hashes) < 200
-    assert [str(int(score >= 0.7)) for score in scores(spark, model, list(map(text, phrases)))] == list(phrases.values())
+    verdicts = [str(int(score >= 0.7)) for score in scores(spark, model, list(map(text, phrases)))]
+    assert verdicts == list(phrases.values())
     long = prose(rng, 200_000, "stuvwxy")
     null, empty, harmless, insulting = scores(spark, model, [None, "", long, f"{long} ZORK!"])
     assert null == empty == harmless < 0.1 and insulting > 0.9

@@ -4,7 +4,8 @@ A tile is split until it owns few enough sites. That alone would not shrink it,
 reaches might matter. But a site in a crowd matters only close by. Lay a grid of side `s` over the map and call a
 cell *full* if it holds `min_samples` points. If the 7 x 7 cells around a site are full, then whatever lies beyond
 them has `min_samples` points that are closer than the site, and that are tied to it by shorter links. So the site
-is neither a nearest neighbour nor a forest neighbour of anything further than `4 s` along either axis.
+is neither a nearest neighbour nor a forest neighbour of anything further than `4 s` along either axis. Only the rim
+of a crowd, which grows with the square root of its size, goes to all the tiles within reach.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import EARTH_RADIUS_METERS, METERS_PER_DEGREE
 from fairstop.functions.grid import POINT_BOUNDS, Grid
+from fairstop.operators.density.forest import MIN_METERS
 from fairstop.operators.joins import lookup_join
 from fairstop.sources.scratch import materialize, materialize_measured
 
@@ -24,9 +26,8 @@ SITES_PER_TILE = 100_000
 _AXES = ("x", "y", "z")
 _FINEST_CELL_METERS = 0.25
 _SPLITS_PER_AXIS = 3
-# In cell sides: how long a link of a site amid 7 x 7 full cells can be, and how far a site amid 11 x 11 matters.
-# The sites whose core distance depends on the latter lie amid 7 x 7 themselves.
-_LINK_CELLS, _MARGIN_CELLS = 6, 10
+# In cell sides, rounded up: the longest link of a site amid full cells, and its longest core distance.
+_LINK_CELLS, _CORE_CELLS = 6, 1.5
 
 
 def deal_tiles(sites: DataFrame, tile_meters: float, min_samples: int, max_meters: float, most: int) -> DataFrame:
@@ -51,7 +52,8 @@ def deal_tiles(sites: DataFrame, tile_meters: float, min_samples: int, max_meter
         return copies.withColumn("longest", F.lit(float(max_meters)))
     radii = _radii_in_crowds(lookup_join(homes, crowded, "tile", "left_semi"), min_samples, max_meters)
     copies = copies.join(radii, "site", "left").fillna({"longest": max_meters, "margin": 2 * max_meters})
-    ready, side = [], tile_meters
+    # Even a tile that is not cut must shed the crowd next door.
+    copies, ready, side = _split(copies, EARTH_RADIUS_METERS), [], tile_meters
     while True:
         copies = materialize(copies)
         crowded, found = materialize_measured(_crowded(copies.where("own"), most), tiles=F.count("*"))
@@ -78,8 +80,8 @@ def _split(copies: DataFrame, side: float) -> DataFrame:
 
 def _radii_in_crowds(sites: DataFrame, min_samples: int, max_meters: float) -> DataFrame:
     """The `longest` link and the `margin` of each site amid full cells, by the finest grid in which it is."""
-    doublings = max(math.floor(math.log2(max_meters / _LINK_CELLS / _FINEST_CELL_METERS)), 0)
-    sides = [_FINEST_CELL_METERS * 2**doubling for doubling in range(doublings + 1)]
+    steps = max(math.floor(2 * math.log2(max_meters / _LINK_CELLS / _FINEST_CELL_METERS)), 0)
+    sides = [_FINEST_CELL_METERS * 2 ** (step / 2) for step in range(steps + 1)]
     # Within a band of latitude, cells of one width in degrees are nearly square.
     placed = sites.withColumn("side", F.explode(F.lit(sides))).selectExpr(
         "site",
@@ -91,18 +93,18 @@ def _radii_in_crowds(sites: DataFrame, min_samples: int, max_meters: float) -> D
     )
     cell = ["side", "band", "north", "east"]
     full = placed.groupBy(cell).agg(F.sum("size").alias("points")).where(F.col("points") >= min_samples)
-    around = full.selectExpr("*", "explode(sequence(-5, 5)) AS up").selectExpr("*", "explode(sequence(-5, 5)) AS over")
-    amid = (
-        around.withColumns({"north": F.expr("north + up"), "east": F.expr("east + over")})
-        .groupBy(cell)
-        .agg(F.expr("count_if(abs(up) <= 3 AND abs(over) <= 3) AS near"), F.count("*").alias("far"))
-        .where("near = 7 * 7")
-    )
+    amid = _amid(_amid(full.withColumn("deep", F.lit(True)), cell, "east"), cell, "north")
+    # The sites whose core distance depends on one amid 11 x 11 full cells lie amid 7 x 7 themselves.
+    margin = f"{_LINK_CELLS} * side + greatest({_CORE_CELLS} * side, {MIN_METERS}D)"
     return (
         lookup_join(placed, amid, cell, "inner")
         .groupBy("site")
-        .agg(
-            F.expr(f"{_LINK_CELLS} * min(side) AS longest"),
-            F.expr(f"{_MARGIN_CELLS} * min(if(far = 11 * 11, side, NULL)) AS margin"),
-        )
+        .agg(F.expr(f"{_LINK_CELLS} * min(side) AS longest"), F.expr(f"min(if(deep, {margin}, NULL)) AS margin"))
     )
+
+
+def _amid(cells: DataFrame, key: list[str], axis: str) -> DataFrame:
+    """The `cells` that have three more on either side along `axis`; they stay `deep` amid five deep ones."""
+    around = cells.selectExpr("*", "explode(sequence(-5, 5)) AS step").withColumn(axis, F.expr(f"{axis} + step"))
+    tallies = F.expr("count_if(abs(step) <= 3) = 7 AS amid"), F.expr("count_if(deep) = 11 AS deep")
+    return around.groupBy(key).agg(*tallies).where("amid")

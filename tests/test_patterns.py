@@ -31,6 +31,11 @@ def density_labels(spark, meters, *parameters, **options):
     return found, brute_force.hdbscan(points, *parameters)
 
 
+def as_sites(spark, meters):
+    rows = [(site, 1, *point) for site, point in enumerate(np.array([40.7, -73.8]) + meters / METERS_PER_DEGREE)]
+    return frame(spark, "site long, size long, latitude double, longitude double", rows)
+
+
 def assert_same_clusters(found, exact):
     assert [label == -1 for label in found] == [label == -1 for label in exact]
     assert groups_of(enumerate(found)) == groups_of(enumerate(exact))
@@ -70,27 +75,25 @@ def test_no_task_gets_a_whole_crowded_tile_or_region(spark, monkeypatch):
     rng = np.random.default_rng(2)
     blobs = [rng.uniform(0, 200, 2) + rng.normal(0, rng.uniform(1, 8), (150, 2)) for _ in range(20)]
     meters = np.vstack([*blobs, rng.uniform(-2000, 2000, (300, 2))])
-    density_labels(spark, meters, 4, 8, 20)
-    crowded = largest.pop("tile"), largest.pop("region")
+    crowded = deal_tiles(as_sites(spark, meters), 240, 4, 20, len(meters)).groupBy("tile").count()
     found, exact = density_labels(spark, meters, 4, 8, 20, links_per_task=300, sites_per_tile=300)
-    assert min(crowded) > len(meters) / 2 and largest["tile"] < crowded[0] / 2 and largest["region"] <= 300
+    assert largest["tile"] < len(meters) / 2 < crowded.agg({"count": "max"}).first()[0] and largest["region"] <= 300
     assert len(set(exact)) > 10
     assert_same_clusters(found, exact)
 
 
 def test_a_crowd_narrower_than_the_reach_is_split_and_keeps_its_forest(spark):
-    meters = np.random.default_rng(3).uniform(0, 300, (30_000, 2))
-    rows = [(site, 1, *(40.7 + point / METERS_PER_DEGREE)) for site, point in enumerate(meters)]
-    sites = frame(spark, "site long, size long, latitude double, longitude double", rows)
+    sites = as_sites(spark, np.random.default_rng(3).uniform(0, 300, (30_000, 2)))
 
     def largest_tile_and_links(most):
         tiles = [tile for _, tile in deal_tiles(sites, 3000, 1, 1000, most).toArrow().to_pandas().groupby("tile")]
-        tiles = [tile for tile in tiles if tile["own"].any()]
-        links = (tile_links(tile, 1, 5, 1000)[["src", "dst"]].itertuples(index=False) for tile in tiles)
-        return max(map(len, tiles)), set().union(*links)
+        assert max(tile["own"].sum() for tile in tiles) <= most
+        links = (tile_links(tile, 1, 5, 1000) for tile in tiles if tile["own"].any())
+        return max(map(len, tiles)), {link for own in links for link in zip(own["src"], own["dst"])}
 
     (whole, forest), (largest, links) = map(largest_tile_and_links, (30_000, 6000))
-    assert whole == 30_000 and largest < whole / 2 and forest <= links
+    # A third of so small a crowd is its rim, which every tile gets.
+    assert whole == 30_000 and largest < 0.75 * whole and forest <= links
 
 
 def test_points_less_than_a_meter_apart_keep_their_own_places(spark):

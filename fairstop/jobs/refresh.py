@@ -73,10 +73,14 @@ def table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write(study: Study, out_dir: str, spec: schemas.TableSpec) -> None:
+    table = StoredTable.under(study.spark, out_dir, spec)
     if spec is schemas.VEHICLE_POSITIONS:
         import_history(study.spark, input_path(study.data_dir, "vehicle_positions"), out_dir)
         collect(study.read("vehicle_responses"), study.read("stored_routes"), out_dir)
     elif spec is schemas.MONITORING_LOG:
         log_health_checks(study.positions, study.read("stored_routes"), out_dir)
     else:
-        StoredTable.under(study.spark, out_dir, spec).replace(_REPLACED[spec.name](study))
+        table.replace(_REPLACED[spec.name](study))
+    # An append of no rows starts no table, but readers of the store expect all eight.
+    if not table.exists():
+        table.replace(table.read())

@@ -54,6 +54,13 @@ def test_outcomes_of_odd_responses(spark):
     assert_rows(outcomes.select("response_id", "outcome", "activity_count"), expected)
 
 
+def test_parsing_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    response_outcomes(frame(session, "vehicle_responses", []))
+    assert session.conf.getAll == before
+
+
 def test_fields_of_odd_activities(spark):
     activities = [
         journey(DirectionRef=1, Bearing="12.5", VehicleLocation={"Latitude": "95.25", "Longitude": -73}),

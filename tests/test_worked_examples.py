@@ -249,6 +249,14 @@ def test_feed_violations_count_rows(spark, schedule):
     assert dict(rows_of(found.where("feed_rank = 0"), "rule_name", "violations")) == expected
 
 
+def test_a_sweep_is_answered_by_any_readable_response_and_late_only_after_thirty_minutes(spark):
+    polls = [("A", 1, 31, 500, "{}"), ("A", 2, 32.5, 200, "{}"), ("B", 3.5, 4, 200, "{"), ("retired", 9, 99, 200, "{}")]
+    rows = [(n, route, at(polled), at(landed), *reply) for n, (route, polled, landed, *reply) in enumerate(polls)]
+    routes = frame(spark, "stored_routes", [(route, None, route != "retired") for route in ("A", "B", "C", "retired")])
+    health = monitoring.sweep_health(frame(spark, "vehicle_responses", rows), routes)
+    assert_rows(health, [(clock(0), 1, 1, 1, 1, 150.0)])
+
+
 def test_positions_are_resolved_once_whether_they_match_or_not(spark):
     seen = history(
         spark, position(1, 0), position(1, 0), position(2, 0, "B", stop="MTA_MTA_1"), position(3, 0, "C", stop=None)

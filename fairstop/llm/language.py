@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fairstop.llm import arrays
@@ -36,6 +36,7 @@ _LONGEST_GRAM = 4
 _WHOLE_WORD = 0
 _CHUNK_BYTES = 2 << 20
 _UNSEEN_COUNT = 0.5
+_PACKED_TABLE = "lang string, size long, total long, keys binary, frequencies binary"
 
 
 class LanguageModel(NamedTuple):
@@ -68,7 +69,8 @@ def train_languages(docs: DataFrame, max_entries: int = 4_000_000) -> LanguageMo
         .agg(F.expr("min(if(fits, count, NULL)) AS least"), F.expr("sum(count * entries) AS total"))
     )
     kept = lookup_join(counts, limits, ["lang", "size"], "inner").where("count >= least")
-    model = _assemble(kept.select("lang", "size", "total", "key", "count").toArrow())
+    tables = kept.groupBy("lang", "size", "total").applyInArrow(_pack_table, _PACKED_TABLE)
+    model = _assemble(tables.collect())
     discard(words, counts, histogram)
     return model
 
@@ -101,16 +103,21 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
-def _assemble(entries: pa.Table) -> LanguageModel:
-    grouped = entries.sort_by("key").group_by(["lang", "size", "total"], use_threads=False)
-    lists = grouped.aggregate([("key", "list"), ("count", "list")])
-    tables, words = {}, {}
-    for at, table in enumerate(lists.select(["lang", "size", "total"]).to_pylist()):
-        keys, counts = (lists[name][at].values.to_numpy() for name in ("key_list", "count_list"))
-        tables[table["lang"], table["size"]] = keys, np.log(counts / table["total"]).astype(np.float32)
-        words[table["lang"]] = table["total"] if table["size"] == _WHOLE_WORD else words.get(table["lang"], 0)
-    penalty = math.log(_UNSEEN_COUNT / max(lists["total"].to_pylist(), default=1))
-    return LanguageModel(sorted(words, key=lambda language: (-words[language], language)), tables, penalty)
+def _pack_table(entries: pa.Table) -> pa.Table:
+    entries = entries.sort_by("key")
+    frequencies = np.log(entries["count"].to_numpy() / entries["total"].to_numpy()).astype(np.float32)
+    packed = {"keys": entries["key"].to_numpy().tobytes(), "frequencies": frequencies.tobytes()}
+    return pa.Table.from_pylist([entries.select(["lang", "size", "total"])[:1].to_pylist()[0] | packed])
+
+
+def _assemble(packed: list[Row]) -> LanguageModel:
+    tables = {
+        (table.lang, table.size): (np.frombuffer(table.keys, np.int64), np.frombuffer(table.frequencies, np.float32))
+        for table in packed
+    }
+    words = {table.lang: table.total for table in packed if table.size == _WHOLE_WORD}
+    languages = sorted({table.lang for table in packed}, key=lambda language: (-words.get(language, 0), language))
+    return LanguageModel(languages, tables, math.log(_UNSEEN_COUNT / max((table.total for table in packed), default=1)))
 
 
 def _fold(code: int) -> int:

@@ -20,6 +20,7 @@ import math
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -69,12 +70,14 @@ def write_tokens(
     if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every task.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder, folder = Encoder(definition, end_id), _qualified(spark, path)
+    tokenizer, folder = spark.sparkContext.broadcast((definition, end_id)), _qualified(spark, path)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     size = F.octet_length("text") + _DOCUMENT_OVERHEAD_BYTES
 
-    sample = bounded_sample(texts, uniform_draw("doc_id"), size, sample_text_bytes).toArrow().sort_by("text")
-    dictionary = _train_dictionary(encoder.encode(sample["text"].combine_chunks()).to_pylist(), dictionary_bytes)
+    sample = bounded_sample(texts, uniform_draw("doc_id"), size, sample_text_bytes)
+    gathered = sample.agg(F.sort_array(F.collect_list("text")).alias("texts"))
+    train = partial(_train_dictionary, tokenizer=tokenizer, size=dictionary_bytes)
+    ((dictionary, dtype),) = gathered.mapInArrow(train, "dictionary binary, dtype string").collect()
     system, root = FileSystem.from_uri(folder)
     system.create_dir(f"{root}/data")
     _write_file(folder, "dictionary.zstd", dictionary)
@@ -84,14 +87,13 @@ def write_tokens(
     # Copies of one row are interchangeable, so their running number may spread them over several files.
     ranked = texts.select("*", F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("copy"))
     ordered = ranked.repartitionByRange(max(math.ceil(total / file_text_bytes), busy_cores, 1), "doc_id", "tie", "copy")
-    shared = spark.sparkContext.broadcast((definition, end_id, dictionary))
-    write = partial(_write_frames, folder=folder, shared=shared)
+    write = partial(_write_frames, folder=folder, tokenizer=tokenizer, dictionary=dictionary)
     entries = materialize(ordered.sortWithinPartitions("doc_id", "tie").drop("tie", "copy").mapInArrow(write, _ENTRIES))
     _with_global_start(entries).write.parquet(f"{path}/index")
     discard(entries)
 
     manifest = {
-        "dtype": encoder.dtype,
+        "dtype": dtype,
         "end_id": end_id,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
@@ -118,11 +120,25 @@ def read_tokens(spark: SparkSession, path: str, where: Column | str = "true") ->
     return in_order.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _train_dictionary(samples: list[bytes], size: int) -> bytes:
+@contextmanager
+def _task_encoder(tokenizer: Broadcast) -> Iterator[Encoder]:
+    # A task has one core, so the library's own threads would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder = Encoder(*tokenizer.value)
+    yield encoder
+    # The worker outlives the task, and Arrow would otherwise keep the remembered words' memory for it.
+    encoder.forget()
+    pa.default_memory_pool().release_unused()
+
+
+def _train_dictionary(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
+    with _task_encoder(tokenizer) as encoder:
+        samples = [ids for batch in batches for ids in encoder.encode(batch["texts"].flatten()).to_pylist()]
     try:
-        return zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes()
+        dictionary = zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        dictionary = b""
+    yield pa.record_batch({"dictionary": [dictionary], "dtype": [encoder.dtype]})
 
 
 def _with_global_start(entries: DataFrame) -> DataFrame:
@@ -132,19 +148,17 @@ def _with_global_start(entries: DataFrame) -> DataFrame:
     return lookup_join(entries, files, "file").withColumn("start", F.expr("start + before")).select(*entries.columns)
 
 
-def _write_frames(batches: Iterator[pa.RecordBatch], folder: str, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _write_frames(
+    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: Broadcast, dictionary: bytes
+) -> Iterator[pa.RecordBatch]:
     """Write one data file and report its index rows. Each attempt has a file of its own, so retries are harmless."""
-    # A task has one core, so the library's own threads would only take memory.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    definition, end_id, dictionary = shared.value
-    encoder = Encoder(definition, end_id)
     compressor = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
     system, root = FileSystem.from_uri(folder)
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.zst"
     tokens_written = 0
-    with system.open_output_stream(f"{root}/data/{name}", compression=None) as file:
+    with _task_encoder(tokenizer) as encoder, system.open_output_stream(f"{root}/data/{name}", compression=None) as file:
         for docs in arrays.chunks(batches, "text", _ENCODE_CHUNK_BYTES):
             ids = encoder.encode(docs["text"])
             frames = [compressor.compress(packed) for packed in ids.to_pylist()]
@@ -162,9 +176,6 @@ def _write_frames(batches: Iterator[pa.RecordBatch], folder: str, shared: Broadc
                     "start": starts[:-1],
                 }
             )
-    # The worker outlives the task, and Arrow would otherwise keep the encoder's memory for it.
-    del encoder
-    pa.default_memory_pool().release_unused()
 
 
 def _read_frames(

@@ -38,7 +38,7 @@ class Encoder:
         self._end = np.array([end_id], self.dtype).tobytes()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.forget()
         self.by_word = self._gives_same_ids(self._remembered)
         self._shares_stems = self.by_word and self._gives_same_ids(self._by_stem)
 
@@ -51,6 +51,10 @@ class Encoder:
             ids = self._by_library(texts)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
     def _gives_same_ids(self, encode_words: Callable[[pa.Array], pa.Array]) -> bool:
         blanks = itertools.cycle([*string.whitespace, "  ", " \n\n"])
         pairs = [blank.join(pair) for blank, pair in zip(blanks, itertools.product(_PROBE_WORDS, repeat=2))]

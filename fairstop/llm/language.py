@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -36,7 +37,7 @@ _LONGEST_GRAM = 4
 _WHOLE_WORD = 0
 _CHUNK_BYTES = 2 << 20
 _UNSEEN_COUNT = 0.5
-_PACKED_TABLE = "lang string, size long, total long, keys binary, frequencies binary"
+_PACKED_ENTRIES = "lang string, size int, total long, keys binary, frequencies binary"
 
 
 class LanguageModel(NamedTuple):
@@ -69,8 +70,7 @@ def train_languages(docs: DataFrame, max_entries: int = 4_000_000) -> LanguageMo
         .agg(F.expr("min(if(fits, count, NULL)) AS least"), F.expr("sum(count * entries) AS total"))
     )
     kept = lookup_join(counts, limits, ["lang", "size"], "inner").where("count >= least")
-    tables = kept.groupBy("lang", "size", "total").applyInArrow(_pack_table, _PACKED_TABLE)
-    model = _assemble(tables.collect())
+    model = _assemble(kept.mapInArrow(_pack_entries, _PACKED_ENTRIES).collect())
     discard(words, counts, histogram)
     return model
 
@@ -103,21 +103,29 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
-def _pack_table(entries: pa.Table) -> pa.Table:
-    entries = entries.sort_by("key")
-    frequencies = np.log(entries["count"].to_numpy() / entries["total"].to_numpy()).astype(np.float32)
-    packed = {"keys": entries["key"].to_numpy().tobytes(), "frequencies": frequencies.tobytes()}
-    return pa.Table.from_pylist([entries.select(["lang", "size", "total"])[:1].to_pylist()[0] | packed])
+def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one row per language and size, with twelve bytes for an entry."""
+    for entries in filter(len, batches):
+        entries = entries.sort_by([("lang", "ascending"), ("size", "ascending")])
+        edges = arrays.run_edges(entries["lang"].dictionary_encode().indices.to_numpy(), entries["size"].to_numpy())
+        frequencies = np.log(entries["count"].to_numpy() / entries["total"].to_numpy()).astype(np.float32)
+        packed = entries.select(["lang", "size", "total"]).take(edges[:-1])
+        for name, values in (("keys", entries["key"].to_numpy()), ("frequencies", frequencies)):
+            packed = packed.append_column(name, pa.array([part.tobytes() for part in np.split(values, edges[1:-1])]))
+        yield packed
 
 
 def _assemble(packed: list[Row]) -> LanguageModel:
-    tables = {
-        (table.lang, table.size): (np.frombuffer(table.keys, np.int64), np.frombuffer(table.frequencies, np.float32))
-        for table in packed
-    }
-    words = {table.lang: table.total for table in packed if table.size == _WHOLE_WORD}
-    languages = sorted({table.lang for table in packed}, key=lambda language: (-words.get(language, 0), language))
-    return LanguageModel(languages, tables, math.log(_UNSEEN_COUNT / max((table.total for table in packed), default=1)))
+    parts, tables = defaultdict(list), {}
+    for part in packed:
+        parts[part.lang, part.size].append(part)
+    for name, own in parts.items():
+        keys = np.frombuffer(b"".join(part.keys for part in own), np.int64)
+        order = np.argsort(keys)
+        tables[name] = keys[order], np.frombuffer(b"".join(part.frequencies for part in own), np.float32)[order]
+    words = {part.lang: part.total for part in packed if part.size == _WHOLE_WORD}
+    languages = sorted({part.lang for part in packed}, key=lambda language: (-words.get(language, 0), language))
+    return LanguageModel(languages, tables, math.log(_UNSEEN_COUNT / max((part.total for part in packed), default=1)))
 
 
 def _fold(code: int) -> int:

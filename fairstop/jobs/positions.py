@@ -21,7 +21,7 @@ from fairstop.schemas import (
 )
 from fairstop.session import run_together
 from fairstop.sources.inputs import INPUT_SCHEMAS
-from fairstop.sources.scratch import materialize, materialize_measured
+from fairstop.sources.scratch import materialize_measured
 from fairstop.sources.siri import parse_activities
 from fairstop.sources.tables import StoredTable, days_of
 
@@ -135,9 +135,9 @@ def _append_new_responses(
     history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, COLLECTED_RESPONSES))
     new = positions.with_collected_date(usable)
     if record.exists():
-        new = materialize(new.join(record.read(days), list(COLLECTED_RESPONSES.columns), "left_anti"))
+        new = new.join(record.read(days).where(same_polls), list(COLLECTED_RESPONSES.columns), "left_anti")
     # A run that died before it recorded its responses has left rows behind, which must not be doubled.
-    rows, appended = history.append_missing(new, search=same_polls)
+    rows, appended = history.append_missing(new, same_polls, days)
     if appended or not new.isEmpty():
         record.append(COLLECTED_RESPONSES.conform(new).distinct())
     return rows, appended

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fairstop.functions.geometry import clockwise_area, ring_edges
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import spread
+from fairstop.operators.sizing import spread, written_lookup
 from fairstop.session import run_together
 from fairstop.sources.scratch import materialize
 
@@ -33,10 +33,11 @@ def area_shares(
     ours, theirs = run_together(
         left.sparkSession,
         lambda: materialize(_strips(left, left_key, per_degree)),
-        lambda: materialize(_strips(right, right_key, per_degree)),
+        lambda: written_lookup(_strips(right, right_key, per_degree)),
     )
-    theirs = theirs.selectExpr("strip", "row", right_key, "edges AS other_edges", "first_row AS other_first_row")
-    met = lookup_join(spread(ours), theirs, ["strip", "row"], "inner")
+    kept = {name: name for name in ("strip", "row", right_key)}
+    renamed = {"edges": "other_edges", "first_row": "other_first_row"}
+    met = lookup_join(spread(ours), theirs, ["strip", "row"], "inner", columns=kept | renamed)
     # Two strips may share several rows; the first shared row stands for them all.
     met = met.where("row = greatest(first_row, other_first_row)")
     pair = [left_key, right_key, "area"]

@@ -24,7 +24,9 @@ def estimated_bytes(frame: DataFrame) -> int:
 def memory_bytes(table: DataFrame) -> int:
     """The size of the rows of `table` as Spark holds them in memory. A frame is read for this at most once."""
     if table not in _measured:
-        _measured[table] = table.agg(_total_bytes(table)).first()[0]
+        # A small table is summed up by one task, which saves a shuffle.
+        rows = table.coalesce(1) if estimated_bytes(table) <= _BYTES_PER_SCAN_TASK else table
+        _measured[table] = rows.agg(_total_bytes(table)).first()[0]
     return _measured[table]
 
 

@@ -123,17 +123,21 @@ class StoredTable:
         observed.write.parquet(self.path, mode="append", partitionBy=self.spec.partition)
         return Appended(**written.get)
 
-    def append_missing(self, rows: DataFrame, search: Column | None = None) -> tuple[DataFrame, int]:
+    def append_missing(
+        self, rows: DataFrame, search: Column | None = None, days: Collection[date] | None = None
+    ) -> tuple[DataFrame, int]:
         """Add the `rows` that are not stored yet, and return them and their number. With none, nothing is written.
 
         Repeated rows are matched one for one, so a rerun completes an interrupted append exactly. Only the
         partitions that `rows` fall in are compared, and in them only the stored rows that pass `search`.
-        `rows` is read twice and should be cheap to read.
+        `rows` should be cheap to read, since it takes a pass to find those partitions unless `days` names them.
         """
         self.recover()
         missing = self.spec.conform(rows)
         if self.exists():
-            stored = self.read(days_of(missing, self.spec.partition) if self.spec.partition else None)
+            if days is None and self.spec.partition:
+                days = days_of(missing, self.spec.partition)
+            stored = self.read(days)
             unmatched = missing.exceptAll(stored if search is None else stored.where(search))
             missing, found = materialize_measured(unmatched, rows=F.count("*"))
             return missing, found["rows"] and self.append(missing).rows

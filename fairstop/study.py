@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairstop.analysis import access, amenities, census, equity, network, positions, service, timetable
 from fairstop.operators.containment import PolygonIndex
+from fairstop.operators.sizing import written_lookup
 from fairstop.schemas import (
     CENSUS_TRACTS,
     PROXIMITY_SCORES,
@@ -178,7 +179,7 @@ class Study:
 
     @_layer
     def nearby_amenities(self) -> DataFrame:
-        return materialize(access.count_nearby(self.feed_stops, self.amenities, self.settings.walk_meters))
+        return written_lookup(access.count_nearby(self.feed_stops, self.amenities, self.settings.walk_meters))
 
     @_layer
     @_stored_as(PROXIMITY_SCORES)

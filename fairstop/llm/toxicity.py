@@ -1,7 +1,8 @@
 """Scoring toxicity by logistic regression over hashed word n-grams and skip-grams, trained by FTRL-proximal.
 
 A feature is present in a text or not, so a few insults weigh as much in a long text as in a short one. Features
-keep their whole 64-bit hash: folded into a small table, a long harmless text would collide with some insult.
+keep their whole 64-bit hash: folded into a small table, a long harmless text would collide with some insult. Single
+words also count by their stems (see `grams`), which catches forms of an insult that no example has.
 
 A feature gets a coordinate if it is significantly more frequent in toxic texts, and its value grows with that
 evidence, so the optimizer is not swamped by chance n-grams. The L1 penalty then leaves few weights to broadcast.
@@ -23,20 +24,18 @@ from pyspark.sql import functions as F
 from fairstop.llm import arrays
 from fairstop.llm.frames import bounded_sample, shuffle_files_freed, text_function
 from fairstop.llm.ftrl import Ftrl, sigmoid
-from fairstop.llm.hashing import GOLDEN, sieve_of, sifted
-from fairstop.llm.words import ALPHANUMERIC, split_words
+from fairstop.llm.grams import Grams
+from fairstop.llm.hashing import sieve_of, sifted
 from fairstop.operators.sizing import spread
 from fairstop.sources.scratch import discard, materialize, materialize_measured
 
-# The words of a feature, by their distance from its first: single words, pairs, and pairs that skip a word.
-GRAMS = ((0,), (0, 1), (0, 2))
 _EVIDENCE_DEVIATIONS = 2.5
 
 
 class ToxicityModel(NamedTuple):
     """The log odds of a text are `bias` plus the `weights` of those of the sorted feature `hashes` that it has."""
 
-    grams: tuple[tuple[int, ...], ...]
+    grams: Grams
     hashes: np.ndarray
     weights: np.ndarray
     bias: float
@@ -44,7 +43,7 @@ class ToxicityModel(NamedTuple):
 
 def train_toxicity(
     examples: DataFrame,
-    grams: tuple[tuple[int, ...], ...] = GRAMS,
+    grams: Grams = Grams(),
     optimizer: Ftrl = Ftrl(),
     max_features: int = 1_000_000,
     shard_entries: int = 8_000_000,
@@ -56,23 +55,20 @@ def train_toxicity(
     the weights are averaged. Repeated rows count once, and a null text is empty. Without examples of both kinds,
     every text scores the smoothed share of toxic examples.
     """
-    spark = examples.sparkSession
-    with shuffle_files_freed(spark):
-        texts = materialize(examples.where("toxic IS NOT NULL").selectExpr("text", "toxic = 1 AS toxic"))
-    hashes = _candidates(spread(texts).where("toxic"), grams, max_features)
-    shared = spark.sparkContext.broadcast((grams, hashes, sieve_of(hashes)))
-    numbers = text_function(partial(_feature_numbers, shared=shared), "array<int>")
-    rows, seen = materialize_measured(
-        spread(texts).select(F.xxhash64("text").alias("digest"), "toxic", numbers("text").alias("features")).distinct(),
-        toxic=F.count_if("toxic"),
-        harmless=F.count_if(~F.col("toxic")),
-    )
-    weights = np.append(np.zeros(len(hashes)), math.log((seen["toxic"] + 1) / (seen["harmless"] + 1)))
-    if seen["toxic"] and seen["harmless"]:
-        values, entries = _evidence(rows, len(hashes), seen["toxic"] / sum(seen.values()))
-        weights = values * _fit(rows, values, optimizer, math.ceil((entries + sum(seen.values())) / shard_entries))
-    discard(texts, rows)
-    shared.destroy()
+    # Two steps, so that whatever shuffle made the examples is freed before they are shuffled again.
+    with shuffle_files_freed(examples.sparkSession):
+        labelled = examples.where("toxic IS NOT NULL").selectExpr("coalesce(text, '') AS text", "toxic = 1 AS toxic")
+        labelled = materialize(labelled)
+        texts, seen = materialize_measured(labelled.distinct(), toxic=F.count_if("toxic"), all=F.count("*"))
+        discard(labelled)
+    hashes = np.empty(0, np.uint64)
+    weights = np.log([(seen["toxic"] + 1) / (seen["all"] - seen["toxic"] + 1)])
+    if 0 < seen["toxic"] < seen["all"]:
+        candidates = _candidates(spread(texts).where("toxic"), grams, max_features)
+        hashes, values, entries = _evidence(spread(texts), grams, candidates, seen["toxic"] / seen["all"])
+        shards = math.ceil((entries + seen["all"]) / shard_entries)
+        weights = _fit(spread(texts), grams, hashes, values, optimizer, shards)
+    discard(texts)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(grams, hashes[used], weights[used], float(weights[-1]))
 
@@ -87,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return spread(docs.select("doc_id", "text")).select("doc_id", score("text").alias("score"))
 
 
-def _candidates(toxic: DataFrame, grams: tuple, most: int) -> np.ndarray:
+def _candidates(toxic: DataFrame, grams: Grams, most: int) -> np.ndarray:
     """The sorted hashes of the features that the most toxic texts have, two at least."""
     features = text_function(partial(_feature_hashes, grams=grams), "array<long>")
     listed = toxic.select(features("text").alias("features")).select(F.explode("features").alias("hash"))
@@ -97,61 +93,53 @@ def _candidates(toxic: DataFrame, grams: tuple, most: int) -> np.ndarray:
     return np.sort(frequent["hash"].to_numpy().view(np.uint64))
 
 
-def _evidence(rows: DataFrame, features: int, base_rate: float) -> tuple[np.ndarray, int]:
-    """The value of each feature followed by that of the bias, and how often features with a value occur.
+def _evidence(
+    texts: DataFrame, grams: Grams, candidates: np.ndarray, base_rate: float
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The sorted hashes of the `candidates` that have a value, those values, and how often these features occur.
 
     A value runs from 0 to 1 as Wilson's lower bound on the toxic share of a feature's texts rises above the base rate.
     """
-    occurrences = rows.select("toxic", F.explode("features").alias("feature"))
-    counts = occurrences.groupBy("feature").agg(F.count_if("toxic"), F.count("*")).toArrow()
-    feature, toxic, total = (column.to_numpy() for column in counts.columns)
-    z = _EVIDENCE_DEVIATIONS
-    bound = (toxic + z**2 / 2 - z * np.sqrt(toxic * (1 - toxic / total) + z**2 / 4)) / (total + z**2)
-    values = np.append(np.zeros(features), 1.0)
-    values[feature] = np.maximum(bound - base_rate, 0) / (1 - base_rate)
-    return values, int(total[bound > base_rate].sum())
-
+    shared = texts.sparkSession.sparkContext.broadcast((grams, candidates, sieve_of(candidates)))
+    tallies = texts.mapInArrow(partial(_count_features, shared=shared), "feature long, toxic long, total long")
+    counts = tallies.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    toxic, total, z = F.col("toxic"), F.col("total"), _EVIDENCE_DEVIATIONS
+    bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / total) + z**2 / 4)) / (total + z**2)
+    valued = counts.withColumn("value", (bound - base_rate) / (1 - base_rate)).where("value > 0")
+    found = valued.toArrow().sort_by("feature")
+    shared.destroy()
+    return candidates[found["feature"].to_numpy()], found["value"].to_numpy(), int(found["total"].to_numpy().sum())
 
-def _fit(rows: DataFrame, values: np.ndarray, optimizer: Ftrl, shards: int) -> np.ndarray:
-    shared = rows.sparkSession.sparkContext.broadcast(values)
 
-    def valued(features: pa.Array) -> pa.Array:
-        numbers = features.flatten().to_numpy()
-        row, useful = np.repeat(np.arange(len(features)), features.value_lengths()), shared.value[numbers] > 0
-        return arrays.lists_by_row(row[useful], pa.array(numbers[useful]), len(features))
+def _fit(
+    texts: DataFrame, grams: Grams, hashes: np.ndarray, values: np.ndarray, optimizer: Ftrl, shards: int
+) -> np.ndarray:
+    """What each feature adds to the log odds, followed by the bias."""
+    context, values = texts.sparkSession.sparkContext, np.append(values, 1.0)
+    shared, shared_values = context.broadcast((grams, hashes, sieve_of(hashes))), context.broadcast(values)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("digest", "ascending"), ("toxic", "ascending")])
         features = shard["features"].combine_chunks()
         offsets = arrays.offsets_of(features.value_lengths())
-        weights = optimizer.fit(offsets, features.flatten().to_numpy(), shared.value, shard["toxic"].to_numpy())
+        weights = optimizer.fit(offsets, features.flatten().to_numpy(), shared_values.value, shard["toxic"].to_numpy())
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    with_bias = F.array_append(F.arrow_udf(valued, "array<int>")("features"), len(values) - 1)
+    numbers = text_function(partial(_feature_numbers, shared=shared), "array<int>")
+    rows = texts.select(F.xxhash64("text").alias("digest"), "toxic", numbers("text").alias("features"))
+    with_bias = F.array_append("features", len(hashes))
     dealt = rows.withColumns({"features": with_bias, "shard": F.pmod("digest", F.lit(shards))})
     fitted = dealt.groupBy("shard").applyInArrow(fit_shard, "feature long, weight double")
     feature, total = fitted.groupBy("feature").sum("weight").toArrow().columns
     shared.destroy()
-    return np.bincount(feature.to_numpy(), total.to_numpy() / shards, len(values))
+    shared_values.destroy()
+    return values * np.bincount(feature.to_numpy(), total.to_numpy() / shards, len(values))
 
 
-def _features(texts: pa.Array, grams: tuple) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of gram, the row and hash of its every occurrence."""
-    words = split_words(texts, ALPHANUMERIC)
-    word_hashes = words.hashes()
-    for kind, distances in enumerate(grams):
-        whole = words.within_text(distances[-1] + 1)
-        hashes = np.full(len(whole), kind, np.uint64)
-        for distance in distances:
-            hashes *= GOLDEN
-            hashes += word_hashes[distance : distance + len(whole)]
-        yield words.row[: len(whole)][whole], hashes[whole]
-
-
-def _known_features(texts: pa.Array, grams: tuple, known: np.ndarray, sieve: np.ndarray) -> tuple:
+def _known_features(texts: pa.Array, grams: Grams, known: np.ndarray, sieve: np.ndarray) -> tuple:
     """The distinct pairs of a row and the position of one of its features among the `known`, in order."""
     pairs = []
-    for row, hashes in _features(texts, grams):
+    for row, hashes in grams.of(texts):
         likely = sifted(sieve, hashes)
         # Looking hashes up in order keeps the search within the processor's cache.
         likely = likely[np.argsort(hashes[likely])]
@@ -162,8 +150,20 @@ def _known_features(texts: pa.Array, grams: tuple, known: np.ndarray, sieve: np.
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _feature_hashes(texts: pa.Array, grams: tuple) -> pa.Array:
-    row, hashes = map(np.concatenate, zip(*_features(texts, grams)))
+def _count_features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each known feature, how many of a task's texts have it, and how many of those are toxic."""
+    grams, known, sieve = shared.value
+    toxic, total = np.zeros((2, len(known)), np.int64)
+    for examples in arrays.chunks(batches, "text"):
+        row, number = _known_features(examples["text"], grams, known, sieve)
+        np.add.at(total, number, 1)
+        np.add.at(toxic, number[examples["toxic"].to_numpy(zero_copy_only=False)[row]], 1)
+    present = np.flatnonzero(total)
+    yield pa.record_batch({"feature": present, "toxic": toxic[present], "total": total[present]})
+
+
+def _feature_hashes(texts: pa.Array, grams: Grams) -> pa.Array:
+    row, hashes = map(np.concatenate, zip(*grams.of(texts)))
     order = np.lexsort([hashes, row])
     order = order[arrays.run_edges(row[order], hashes[order])[:-1]]
     return arrays.lists_by_row(row[order], pa.array(hashes[order].view(np.int64)), len(texts))

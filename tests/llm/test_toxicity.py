@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fairstop.llm import plans
 from fairstop.llm.ftrl import Ftrl
+from fairstop.llm.grams import Grams
 from fairstop.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.building import documents, prose
 
@@ -46,11 +49,43 @@ def test_words_pairs_and_skipping_pairs_are_learned_compactly(spark, shard_entri
     assert null == empty == harmless < 0.1 and insulting > 0.9
 
 
+def test_texts_share_exactly_the_features_that_they_share_when_spelled_out():
+    rng = random.Random(2)
+    texts = [None, "", "ab", *(prose(rng, rng.randint(1, 40), "aé") for _ in range(30))]
+
+    def spelled(text):
+        words = (text or "").encode().split()
+        stems = Counter(word[:size] for word in words for size in range(4, 9) if len(word) >= size)
+        uses = {(stem, use) for stem, count in stems.items() for use in range(min(count, 3))}
+        return {*words, *uses, *((gap, *pair) for gap in (1, 2) for pair in zip(words, words[gap:]))}
+
+    row, hashes = map(np.concatenate, zip(*Grams().of(pa.array(texts))))
+    hashed, expected = [set(hashes[row == at]) for at in range(len(texts))], list(map(spelled, texts))
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in expected for b in expected]
+    with pytest.raises(ValueError):
+        Grams(stem_bytes=(9,))
+
+
+def test_stems_catch_unseen_forms_and_tell_one_use_from_several(spark):
+    rng = random.Random(3)
+
+    # The insult is made up for the test. No two of its forms are alike, and one of them alone is harmless.
+    def text(uses):
+        return " ".join([prose(rng, 20), *(f"zork{prose(rng, 9)}" for _ in range(uses))])
+
+    labelled = examples(spark, [(text(uses), str(int(uses > 1))) for uses in (0, 0, 1, 3) * 60])
+    none, once, often = scores(spark, train_toxicity(labelled), [text(0), text(1), text(4)])
+    assert max(none, once) < 0.1 and often > 0.9
+    assert scores(spark, train_toxicity(labelled, Grams(stem_bytes=())), [text(4)])[0] < 0.5
+
+
 def test_missing_labels_repeated_rows_and_empty_tables(spark):
     untrained = train_toxicity(examples(spark, []))
     assert scores(spark, untrained, ["a", "a", "b"], [1, 1, None]) == [0.5] * 3 and scores(spark, untrained, []) == []
     one_sided = train_toxicity(examples(spark, [("a", "0")] * 9 + [("b", "0")]))
     assert scores(spark, one_sided, ["a"]) == pytest.approx([0.25])
+    wordless = train_toxicity(examples(spark, [(None, "0"), ("", "0"), ("", "1")]))
+    assert scores(spark, wordless, ["a"]) == pytest.approx([0.5])
 
 
 def test_plan_is_accurate_on_held_out_documents(spark, data_dir):

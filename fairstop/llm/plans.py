@@ -21,7 +21,7 @@ from fairstop.llm.near_duplicates import Similarity, group_near_duplicates
 from fairstop.llm.repeats import remove_repeats
 from fairstop.llm.token_store import read_tokens, write_tokens
 from fairstop.llm.toxicity import score_toxicity, train_toxicity
-from fairstop.llm.urls import judge_urls
+from fairstop.llm.urls import is_site_rule, judge_urls
 from fairstop.sources.inputs import input_path
 from fairstop.sources.scratch import scratch_path
 
@@ -31,6 +31,13 @@ TABLES = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url"),
 }
+# Words that mark the hosts of gambling, pornography, drug spam and advertising.
+BLOCKED_HOST_WORDS = (
+    "casino", "poker", "bets", "betting", "jackpot",
+    "porn", "xxx", "adult", "escort",
+    "pills", "viagra", "cialis",
+    "ads", "adserver", "spam",
+)
 URL_RULES = {
     "org/": "allow",
     "example.org/es/": "block",
@@ -48,6 +55,7 @@ URL_RULES = {
     "*.exe": "block",
     "*.apk": "block",
     "*.torrent": "block",
+    **{f"~{word}": "block" for word in BLOCKED_HOST_WORDS},
 }
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -126,15 +134,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict under `URL_RULES`, with the site `rule` or else the `wildcard` rule that decided it."""
+    """Each page's verdict under `URL_RULES`, with the site `rule` or else the wildcard or word rule that decided it."""
     rules = spark.createDataFrame(pa.table({"rule": list(URL_RULES), "verdict": list(URL_RULES.values())}))
-    return judge_urls(read_table(spark, data_dir, "pages"), rules).selectExpr(
+    rule = F.col("rule")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).select(
         "page_id",
         "host",
         "path",
-        "if(startswith(rule, '*'), NULL, rule) AS rule",
+        F.when(is_site_rule(rule), rule).alias("rule"),
         "verdict",
-        "if(startswith(rule, '*'), rule, NULL) AS wildcard",
+        F.when(~is_site_rule(rule), rule).alias("wildcard"),
     )
 
 

@@ -1,10 +1,11 @@
 """Allowing and blocking URLs by pattern rules, in DataFrame operations only.
 
-A rule is written in one of two ways:
+A rule is written in one of three ways:
 
 - A *site rule* such as `example.org/es/` fits that host and its subdomains, if the path starts with the rule's.
 - A *wildcard rule* begins with `*`, such as `*/wp-admin/*`, and must fit host, path and query as a whole. Every
   `*` in it stands for any text.
+- A *word rule* begins with `~`, such as `~casino`, and fits a host that has this word between dots or hyphens.
 
 Each rule is filed under the one of its literal tokens that the fewest URLs have. The tokens of a URL fetch the
 rules filed under them, and only those run their regular expression, so the cost hardly grows with the rules.
@@ -28,7 +29,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """Judge `pages` (`page_id`, `url`) by `rules` (`rule`, `verdict`).
 
     Returns `page_id`, `url`, `host`, `path`, the deciding `rule` and its `verdict`; without a rule that fits, null
-    and `default`. Site rules win over wildcard rules, then the longer rule wins, then `block` over `allow`.
+    and `default`. Site rules win over the others, then the longer rule wins, then `block` over `allow`.
 
     The host follows the first `://` and has A-Z lower-cased; paths and queries are compared as written, at any
     length. A URL that is null or has no `://` has an empty host and path. Repeated rows of `pages` are reported
@@ -37,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     urls = _split(pages)
     tokens = urls.withColumn("token", F.explode(_tokens(F.col("address"), "[a-z0-9]+")))
     candidates = lookup_join(tokens, index_rules(rules, tokens), "token", fans_out=True)
-    precedence = F.struct(~F.col("rule").startswith("*"), F.length("rule"), "verdict", "rule")
+    precedence = F.struct(is_site_rule(F.col("rule")), F.length("rule"), "verdict", "rule")
     tried = candidates.withColumn("fit", F.when(F.regexp_like("address", "regex"), precedence))
     return (
         tried.where(F.col("fit").isNotNull() | (F.col("token") == _ANY_URL))
@@ -52,9 +53,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each `rule` and `verdict` with its `regex` and the `token` of it that is rarest in `url_tokens`."""
     rule = F.col("rule")
-    usable = rules.select("rule", "verdict").where("rule != '' AND verdict IS NOT NULL")
+    usable = rules.select("rule", "verdict").where("rule NOT IN ('', '~') AND verdict IS NOT NULL")
     # A token that touches a wildcard, or the open end of a site rule, may be only part of the URL's token.
-    open_ended = F.when(rule.startswith("*"), rule).otherwise(F.concat(rule, F.lit("*")))
+    open_ended = F.when(is_site_rule(rule), F.concat(rule, F.lit("*"))).otherwise(rule)
     offered = usable.withColumn("token", F.explode(_tokens(open_ended, "(?<![a-z0-9*])[a-z0-9]++(?![*])")))
     frequencies = url_tokens.groupBy("token").agg(F.count("*").alias("urls"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token")
@@ -64,6 +65,11 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return materialize(filed.withColumn("regex", _regex(rule)))
 
 
+def is_site_rule(rule: Column) -> Column:
+    """Whether `rule` names a site, rather than being a wildcard or a word rule."""
+    return ~F.substring(rule, 1, 1).isin("*", "~")
+
+
 def _split(pages: DataFrame) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     host, path, query = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)([^#]*)", group) for group in (1, 2, 3))
@@ -75,7 +81,10 @@ def _regex(rule: Column) -> Column:
     wildcard = F.concat(F.array_join(F.transform(F.split(rule, "[*]"), _quoted), ".*"), F.lit(r"\z"))
     host, path = (F.regexp_extract(rule, "(?s)([^/]*)(.*)", group) for group in (1, 2))
     site = F.concat(F.lit("(?:[^/?]*[.])?"), _quoted(_lower(host)), F.lit("(?![^/?])"), _quoted(path))
-    return F.concat(F.lit("(?s)^"), F.when(rule.startswith("*"), wildcard).otherwise(site))
+    word = _quoted(_lower(F.substr(rule, F.lit(2))))
+    in_host = F.concat(F.lit("(?:[^/?]*[.-])?"), word, F.lit("(?![^/?:.-])"))
+    body = F.when(is_site_rule(rule), site).when(rule.startswith("*"), wildcard).otherwise(in_host)
+    return F.concat(F.lit("(?s)^"), body)
 
 
 def _tokens(text: Column, pattern: str) -> Column:

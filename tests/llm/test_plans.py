@@ -30,7 +30,8 @@ def awkward_dir(tmp_path_factory):
         "://", "/", "?", "#", ".", "example", "org", "com", "/es/", "/en/1", "/de/", "/FR/", "\n", "É", ":80", ".exe"
     ]
     sites = [
-        "", "x://", "x://Example.ORG", "x://a.example.org", "x://myexample.org", "x://com", "x://b.com", "x://a.net"
+        "", "x://", "x://Example.ORG", "x://a.example.org", "x://myexample.org", "x://com", "x://b.com", "x://a.net",
+        "x://ADS", "x://roads.net", "x://a-poker.com",
     ]
 
     def texts(count, most):

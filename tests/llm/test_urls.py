@@ -14,6 +14,8 @@ RULES = [
     ("*/ads/*.gif", "block"),
     ("*casino*", "block"),
     ("*?a+b=(1)", "block"),
+    ("~Bets", "block"),
+    ("~", "block"),
     (None, "block"),
     ("", "block"),
     ("net", None),
@@ -33,6 +35,11 @@ CASES = {
     "https://bestcasinos.net/": ("*casino*", "block"),
     "https://casino.org/": ("org/", "allow"),
     "https://a.net/?a+b=(1)": ("*?a+b=(1)", "block"),
+    "https://top-BETS.a.net/x": ("~Bets", "block"),
+    "https://bets:80": ("~Bets", "block"),
+    "https://bets.org/": ("org/", "allow"),
+    "https://alphabets.net/a.bets.b": (None, "allow"),
+    "https://betsy.net?a-bets": (None, "allow"),
     "example.org/es/casino": (None, "allow"),
     "": (None, "allow"),
     None: (None, "allow"),
@@ -66,6 +73,7 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
     tokens = spark.createDataFrame(["", "org", "example"] * 3 + ["", "org", "es", "ads"] + ["en"] * 4, "string")
     filed = {row.rule: row.token for row in index_rules(rules(spark), tokens.toDF("token")).collect()}
     assert [filed[rule] for rule, _ in RULES[:3] + RULES[5:7]] == ["org", "es", "example", "gif", ""]
+    assert filed["~Bets"] == "bets"
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):

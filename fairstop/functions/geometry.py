@@ -84,6 +84,19 @@ def bounds(positions: Column) -> dict[str, Column]:
     }
 
 
+def trimmed_shape(west: str, south: str, east: str, north: str) -> Column:
+    """A row's `shape`, unchanged within the box of the named columns, but without its detail beyond it.
+
+    A run of vertices beyond one side is cut short to its two ends. The new edge lies beyond that side as well,
+    so no point of the box changes from inside to outside. A ring that lies wholly beyond a side becomes empty.
+    """
+    rings = "piece"
+    for beyond in (f"[1] < {south}", f"[1] > {north}", f"[0] < {west}", f"[0] > {east}"):
+        skipped = f"v{beyond} AND ring[pmod(i - 1, size(ring))]{beyond} AND ring[(i + 1) % size(ring)]{beyond}"
+        rings = f"transform({rings}, ring -> filter(ring, (v, i) -> NOT ({skipped})))"
+    return F.expr(f"transform(shape, piece -> {rings})")
+
+
 def ring_edges(ring: str) -> str:
     """SQL for the (x1, y1, x2, y2) edges of a ring. The last vertex joins the first, so open rings close."""
     return f"""transform({ring}, (v, i) -> named_struct(

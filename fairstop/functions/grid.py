@@ -33,13 +33,9 @@ class Grid:
 
     def explode_cells(self, boxes: DataFrame, reach_meters: float, box: tuple[str, ...] = BOX_BOUNDS) -> DataFrame:
         """Repeat each row once for every cell that may hold a point within `reach_meters` of its box."""
-        west, south, east, north = box
-        lat_reach = f"{reach_meters / METERS_PER_DEGREE + 1e-9}D"
-        polemost = f"least(90, greatest(abs({south}), abs({north})) + {lat_reach})"
-        lon_reach = f"least(180, {lat_reach} / cos(radians({polemost})))"
-        rows = f"sequence({self._row(f'{south} - {lat_reach}')}, {self._row(f'{north} + {lat_reach}')})"
-        first = self._column(f"{west} - {lon_reach}", "cell_y")
-        last = self._column(f"{east} + {lon_reach}", "cell_y")
+        west, south, east, north = _widened(box, reach_meters)
+        rows = f"sequence({self._row(south)}, {self._row(north)})"
+        first, last = self._column(west, "cell_y"), self._column(east, "cell_y")
         width = self._width("cell_y")
         return (
             boxes.withColumn("cell_y", F.explode(F.expr(rows)))
@@ -47,6 +43,13 @@ class Grid:
             .withColumn("cell_x", F.expr(f"int(pmod(cell_x, {width}))"))
         )
 
+    def surroundings(self, reach_meters: float) -> tuple[str, ...]:
+        """SQL for the west, south, east and north bounds of all that lies within `reach_meters` of a row's cell."""
+        south, north = (f"(cell_y + {side}) * 180D / {self._rows} - 90" for side in (0, 1))
+        west, east = (f"(cell_x + {side}) * 360D / {self._width('cell_y')} - 180" for side in (0, 1))
+        # Longitude 180 wraps into the first cell of a row.
+        return _widened((west, south, f"if(cell_x = 0, 180, {east})", north), reach_meters)
+
     @property
     def _rows(self) -> int:
         return math.ceil(180 * METERS_PER_DEGREE / self.meters)
@@ -59,3 +62,11 @@ class Grid:
 
     def _column(self, longitude: str, row: str) -> str:
         return f"floor(({longitude} + 180) / 360 * {self._width(row)})"
+
+
+def _widened(box: tuple[str, ...], meters: float) -> tuple[str, ...]:
+    west, south, east, north = box
+    lat_reach = f"{meters / METERS_PER_DEGREE + 1e-9}D"
+    polemost = f"least(90, greatest(abs({south}), abs({north})) + {lat_reach})"
+    lon_reach = f"least(180, {lat_reach} / cos(radians({polemost})))"
+    return f"{west} - {lon_reach}", f"{south} - {lat_reach}", f"{east} + {lon_reach}", f"{north} + {lat_reach}"

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_meters, vertices
+from fairstop.functions.geometry import METERS_PER_DEGREE, bounds, great_circle_meters, trimmed_shape, vertices
 from fairstop.functions.grid import CELL, Grid
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import spread, written_lookup
@@ -26,7 +26,8 @@ from fairstop.sources.scratch import materialize
 class PlaceIndex:
     """Places, each listed in every grid cell that it can reach within `meters`.
 
-    A point lies in one cell, so each pair of point and place arises once and no deduplication follows.
+    A point lies in one cell, so each pair of point and place arises once and no deduplication follows. A cell
+    holds only the nearby edges of a shape, so a point costs no more beside a large park than beside a small one.
     """
 
     cells: DataFrame
@@ -39,7 +40,9 @@ class PlaceIndex:
         """Index `places`. Their columns other than `point` and `shape` are passed on to the pairs."""
         grid = Grid(max(2 * meters, 1.0))
         boxed = _with_both_kinds(places).withColumns({**bounds(vertices()), "_shape_hash": F.xxhash64("shape")})
-        cells = written_lookup(grid.explode_cells(boxed, meters))
+        sides = dict(zip(("_west", "_south", "_east", "_north"), map(F.expr, grid.surroundings(meters))))
+        listed = grid.explode_cells(boxed, meters).withColumns(sides)
+        cells = written_lookup(listed.withColumn("shape", trimmed_shape(*sides)).drop(*sides))
         return cls(cells, places.drop("point", "shape").columns, grid, meters)
 
     def near_a_point(self, points: DataFrame) -> DataFrame:

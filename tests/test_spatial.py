@@ -147,6 +147,25 @@ def test_distance_to_a_shape_is_zero_inside_and_to_the_edge_outside(spark):
     assert found == pytest.approx({0: 0, 1: 0, 2: 200, 4: 399, 6: math.hypot(200, 200)})
 
 
+def test_cells_hold_only_the_nearby_edges_of_a_large_shape_and_distances_stay_exact(spark):
+    rng, angles = np.random.default_rng(4), np.linspace(0, 2 * np.pi, 1200, endpoint=False)
+    wavy = (1 + 0.2 * np.sin(9 * angles))[:, None] * np.c_[2 * np.cos(angles), np.sin(angles)]
+    rings = [(10, 60) + size * wavy for size in (0.03, 0.012)]
+    spots = (10, 60) + rng.uniform(-1, 1, (1500, 2)) * (0.08, 0.04)
+    index = PlaceIndex.build(frame(spark, SHAPES, [("park", [[ring.tolist() for ring in rings]])]), 200)
+    assert index.cells.selectExpr("max(size(flatten(flatten(shape))))").first()[0] < 400
+
+    expected = {}
+    for number, spot in enumerate(spots):
+        scale = METERS_PER_DEGREE * np.array([math.cos(math.radians(spot[1])), 1])
+        a, b = ((np.vstack([np.roll(ring, shift, 0) for ring in rings]) - spot) * scale for shift in (0, 1))
+        along = (-(a * (b - a)).sum(1) / ((b - a) ** 2).sum(1)).clip(0, 1)
+        turns = np.angle((b @ (1, 1j)) / (a @ (1, 1j))).sum() / (2 * np.pi)
+        expected[number] = 0 if round(turns) % 2 else np.hypot(*(a + along[:, None] * (b - a)).T).min()
+    found = dict(rows_of(index.pairs(frame(spark, POINTS, numbered(spots[:, ::-1].tolist()))), "id", "meters"))
+    assert found == pytest.approx({number: meters for number, meters in expected.items() if meters <= 200})
+
+
 @pytest.mark.parametrize("slices", [2, 6])
 def test_links_give_the_components_of_all_close_pairs(spark, slices):
     rng = np.random.default_rng(slices)

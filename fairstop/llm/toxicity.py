@@ -78,8 +78,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts score the bias alone. Repeated rows and null ids are reported as they come.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model), sieve_of(model.hashes)))
-    score = text_function(partial(_score, shared=shared), "double")
+    shared = docs.sparkSession.sparkContext.broadcast((model.hashes, sieve_of(model.hashes), model.weights))
+    score = text_function(partial(_score, grams=model.grams, shared=shared, bias=model.bias), "double")
     return spread(docs.select("doc_id", "text")).select("doc_id", score("text").alias("score"))
 
 
@@ -100,8 +100,9 @@ def _evidence(
 
     A value runs from 0 to 1 as Wilson's lower bound on the toxic share of a feature's texts rises above the base rate.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((grams, candidates, sieve_of(candidates)))
-    tallies = texts.mapInArrow(partial(_count_features, shared=shared), "feature long, toxic long, total long")
+    shared = texts.sparkSession.sparkContext.broadcast((candidates, sieve_of(candidates)))
+    tally = partial(_count_features, grams=grams, shared=shared)
+    tallies = texts.mapInArrow(tally, "feature long, toxic long, total long")
     counts = tallies.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, total, z = F.col("toxic"), F.col("total"), _EVIDENCE_DEVIATIONS
     bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / total) + z**2 / 4)) / (total + z**2)
@@ -116,7 +117,7 @@ def _fit(
 ) -> np.ndarray:
     """What each feature adds to the log odds, followed by the bias."""
     context, values = texts.sparkSession.sparkContext, np.append(values, 1.0)
-    shared, shared_values = context.broadcast((grams, hashes, sieve_of(hashes))), context.broadcast(values)
+    shared, shared_values = context.broadcast((hashes, sieve_of(hashes))), context.broadcast(values)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("digest", "ascending"), ("toxic", "ascending")])
@@ -125,7 +126,7 @@ def _fit(
         weights = optimizer.fit(offsets, features.flatten().to_numpy(), shared_values.value, shard["toxic"].to_numpy())
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    numbers = text_function(partial(_feature_numbers, shared=shared), "array<int>")
+    numbers = text_function(partial(_feature_numbers, grams=grams, shared=shared), "array<int>")
     rows = texts.select(F.xxhash64("text").alias("digest"), "toxic", numbers("text").alias("features"))
     with_bias = F.array_append("features", len(hashes))
     dealt = rows.withColumns({"features": with_bias, "shard": F.pmod("digest", F.lit(shards))})
@@ -150,9 +151,9 @@ def _known_features(texts: pa.Array, grams: Grams, known: np.ndarray, sieve: np.
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _count_features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterator[pa.RecordBatch], grams: Grams, shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """For each known feature, how many of a task's texts have it, and how many of those are toxic."""
-    grams, known, sieve = shared.value
+    known, sieve = shared.value
     toxic, total = np.zeros((2, len(known)), np.int64)
     for examples in arrays.chunks(batches, "text"):
         row, number = _known_features(examples["text"], grams, known, sieve)
@@ -169,12 +170,12 @@ def _feature_hashes(texts: pa.Array, grams: Grams) -> pa.Array:
     return arrays.lists_by_row(row[order], pa.array(hashes[order].view(np.int64)), len(texts))
 
 
-def _feature_numbers(texts: pa.Array, shared: Broadcast) -> pa.Array:
-    row, number = _known_features(texts, *shared.value)
+def _feature_numbers(texts: pa.Array, grams: Grams, shared: Broadcast) -> pa.Array:
+    row, number = _known_features(texts, grams, *shared.value)
     return arrays.lists_by_row(row, pa.array(number), len(texts))
 
 
-def _score(texts: pa.Array, shared: Broadcast) -> pa.Array:
-    (grams, hashes, weights, bias), sieve = shared.value
+def _score(texts: pa.Array, grams: Grams, shared: Broadcast, bias: float) -> pa.Array:
+    hashes, sieve, weights = shared.value
     row, number = _known_features(texts, grams, hashes, sieve)
     return pa.array(sigmoid(bias + np.bincount(row, weights[number], len(texts))))

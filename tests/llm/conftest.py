@@ -1,10 +1,25 @@
 from __future__ import annotations
 
 import os
+import pickle
 
 import pytest
+from pyspark import SparkContext
 
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> str:
     return os.environ.get("TOKENIZER_DIR") or pytest.skip("Set TOKENIZER_DIR to the folder of tokenizer files.")
+
+
+@pytest.fixture(autouse=True)
+def plain_broadcasts(monkeypatch):
+    """Unlike a task, a broadcast carries no code, so an executor without this package could not load our classes."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        if b"fairstop." in pickle.dumps(value):
+            pytest.fail("A broadcast value names a class of this package.")
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)

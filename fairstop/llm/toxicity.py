@@ -46,14 +46,18 @@ def train_toxicity(
     grams: Grams = Grams(),
     optimizer: Ftrl = Ftrl(),
     max_features: int = 1_000_000,
+    min_value: float = 0.05,
     shard_entries: int = 8_000_000,
 ) -> ToxicityModel:
     """Learn from the whole `text` of all `examples` whose `toxic` is not null; 1 is toxic.
 
-    At most `max_features` features, the most frequent in toxic texts, are considered, which bounds the model. The
-    examples are dealt into shards of about `shard_entries` feature occurrences; each is fitted in its own task and
-    the weights are averaged. Repeated rows count once, and a null text is empty. Without examples of both kinds,
-    every text scores the smoothed share of toxic examples.
+    At most `max_features` features, the most frequent in toxic texts, are considered, which bounds the model. Those
+    whose value stays below `min_value` are left out: with many examples, even a faint link to a text's length or
+    language becomes significant. The examples are dealt into shards of about `shard_entries` feature occurrences;
+    each is fitted in its own task and the weights are averaged.
+
+    Repeated rows count once, and a null text is empty. Without examples of both kinds, every text scores the smoothed
+    share of toxic examples.
     """
     # Two steps, so that whatever shuffle made the examples is freed before they are shuffled again.
     with shuffle_files_freed(examples.sparkSession):
@@ -65,7 +69,7 @@ def train_toxicity(
     weights = np.log([(seen["toxic"] + 1) / (seen["all"] - seen["toxic"] + 1)])
     if 0 < seen["toxic"] < seen["all"]:
         candidates = _candidates(spread(texts).where("toxic"), grams, max_features)
-        hashes, values, entries = _evidence(spread(texts), grams, candidates, seen["toxic"] / seen["all"])
+        hashes, values, entries = _evidence(spread(texts), grams, candidates, seen["toxic"] / seen["all"], min_value)
         shards = math.ceil((entries + seen["all"]) / shard_entries)
         weights = _fit(spread(texts), grams, hashes, values, optimizer, shards)
     discard(texts)
@@ -94,9 +98,9 @@ def _candidates(toxic: DataFrame, grams: Grams, most: int) -> np.ndarray:
 
 
 def _evidence(
-    texts: DataFrame, grams: Grams, candidates: np.ndarray, base_rate: float
+    texts: DataFrame, grams: Grams, candidates: np.ndarray, base_rate: float, min_value: float
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The sorted hashes of the `candidates` that have a value, those values, and how often these features occur.
+    """The sorted hashes of the `candidates` valued above `min_value`, their values, and how often they occur.
 
     A value runs from 0 to 1 as Wilson's lower bound on the toxic share of a feature's texts rises above the base rate.
     """
@@ -106,8 +110,8 @@ def _evidence(
     counts = tallies.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, total, z = F.col("toxic"), F.col("total"), _EVIDENCE_DEVIATIONS
     bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / total) + z**2 / 4)) / (total + z**2)
-    valued = counts.withColumn("value", (bound - base_rate) / (1 - base_rate)).where("value > 0")
-    found = valued.toArrow().sort_by("feature")
+    valued = counts.withColumn("value", (bound - base_rate) / (1 - base_rate)).where(F.col("value") > min_value)
+    found = valued.selectExpr("int(feature) AS feature", "float(value) AS value", "total").toArrow().sort_by("feature")
     shared.destroy()
     return candidates[found["feature"].to_numpy()], found["value"].to_numpy(), int(found["total"].to_numpy().sum())
 

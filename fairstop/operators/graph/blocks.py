@@ -7,13 +7,20 @@ the resolution divided by the total strength of the whole graph.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict, deque
+from collections.abc import Collection
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A move must gain more than rounding can explain.
 _NOISE = 1e-12
+NO_ID = -1
+_ID_COLUMNS = ("node", "community", "hub", "label")
 
 
 class Block:
@@ -33,40 +40,47 @@ class Block:
         inside = self.ids.get_indexer(arcs["dst"])
         ends = np.where(inside >= 0, inside, len(nodes) + self.names.get_indexer(arcs["dst_community"]))
         weights = arcs["weight"].groupby([self.ids.get_indexer(arcs["src"]), ends]).sum()
-        self.links = [[] for _ in self.ids]
-        for (node, end), weight in weights.items():
-            if node != end:
-                self.links[node].append((end, weight))
+        starts, ends = (weights.index.get_level_values(place).to_numpy() for place in (0, 1))
+        apart = starts != ends
+        borders = np.searchsorted(starts[apart], np.arange(len(nodes) + 1)).tolist()
+        links = list(zip(ends[apart].tolist(), weights.to_numpy()[apart].tolist()))
+        self.links = [links[first:last] for first, last in pairwise(borders)]
 
     def communities(self) -> pd.Index:
         """The community of each node of `ids`."""
         return self.names[self.community[: len(self.ids)]]
 
-    def move_nodes(self, toward_larger: bool = True) -> pd.Index:
+    def move_nodes(self, toward_larger: bool = True, resting: Collection = ()) -> tuple[list[bool], list[float]]:
         """Move nodes to the neighbouring community that gains most, until none gains.
 
         Other blocks move their nodes at the same time. So that two nodes cannot swap places for ever, moves
-        into another block's community all go one way: to larger communities, or to smaller ones. Returns the
-        communities that a later sweep must look at: those of a node whose best move lay the other way, and those
-        at both ends of an arc that leaves the block from a node that moved.
+        into another block's community all go one way: to larger communities, or to smaller ones. The `resting`
+        communities are in no block, and open to all. Returns for each node whether its best move lay the other
+        way, and its slack: the weight by which its community leads every other, linked to it or not.
         """
         community, total, size = self.community, self.total, len(self.ids)
-        local, origin = set(community[:size]), community[:size]
-        withheld = [False] * size
+        local, origin = {*community[:size], *self.names.get_indexer(list(resting)).tolist()}, community[:size]
+        withheld, slack = [False] * size, [0.0] * size
         rank = np.argsort(np.argsort(total, kind="stable")).tolist()
         queue, queued = deque(range(size)), [True] * len(community)
         while queue:
             node = queue.popleft()
             queued[node] = False
             home, strength = community[node], self.strength[node]
-            weight_to = defaultdict(float, {home: _NOISE * strength})
+            weight_to = {home: _NOISE * strength}
             for end, weight in self.links[node]:
-                weight_to[community[end]] += weight
+                other = community[end]
+                weight_to[other] = weight_to.get(other, 0.0) + weight
             total[home] -= strength
-            gains = {other: weight - self.scale * strength * total[other] for other, weight in weight_to.items()}
-            allowed = (to for to in gains if to in local or (rank[to] > rank[origin[node]]) == toward_larger)
-            best = max(allowed, key=gains.get)
-            withheld[node] = max(gains.values()) > gains[best]
+            pull = self.scale * strength
+            best, lead, rival = home, weight_to.pop(home) - pull * total[home], -math.inf
+            for other, weight in weight_to.items():
+                gain = weight - pull * total[other]
+                if gain > lead and (other in local or (rank[other] > rank[origin[node]]) == toward_larger):
+                    best, lead, gain = other, gain, lead
+                if gain > rival:
+                    rival = gain
+            withheld[node], slack[node] = rival > lead, max(lead - max(rival, 0.0), 0.0)
             total[best] += strength
             if best != home:
                 community[node] = best
@@ -74,9 +88,7 @@ class Block:
                     if not queued[end] and community[end] != best:
                         queued[end] = True
                         queue.append(end)
-        moved = (node for node in range(size) if community[node] != origin[node])
-        across = {community[own] for node in moved for end, _ in self.links[node] if end >= size for own in (node, end)}
-        return self.names[sorted(across | {community[node] for node in range(size) if withheld[node]})]
+        return withheld, slack
 
     def refine(self) -> pd.Index:
         """Leiden's refinement: grow pieces inside each community by adding lone, well-connected nodes.
@@ -109,6 +121,57 @@ class Block:
         return self.ids[piece]
 
 
+def unpack(table: pa.Table) -> tuple[pd.DataFrame, pd.DataFrame, pa.Array]:
+    """The rows and the arcs of a block, with ids replaced by their places in the sorted ids that are returned last.
+
+    Every row names a `community` and its `total`. One with `ends` and `weights` is a `node` of the block, and marked
+    as its `own`. One without tells where a neighbour stands. One without a node is the summed `weight` from a `hub`
+    to that community.
+    """
+    texts = {name: table[name] for name in _ID_COLUMNS if name in table.column_names}
+    texts["dst"] = pc.list_flatten(table["ends"])
+    encoded = pa.concat_arrays([text.combine_chunks() for text in texts.values()]).dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary)
+    places = np.append(np.argsort(order.to_numpy()), NO_ID)[encoded.indices.fill_null(-1).to_numpy()]
+    numbers = dict(zip(texts, np.split(places, len(table) * np.arange(1, len(texts)))))
+    dst, counts = numbers.pop("dst"), pc.list_value_length(table["ends"]).fill_null(0).to_numpy()
+    rows = table.drop_columns([*numbers, "ends", "weights"]).to_pandas().assign(**numbers, own=counts > 0)
+
+    starts = {"src": "node", "src_community": "community", "src_total": "total", "strength": "strength"}
+    nodes = rows.loc[rows["own"], list(starts.values())].astype("int64").set_axis(list(starts), axis=1)
+    others = rows[~rows["own"]].rename(columns={"node": "dst", "community": "dst_community", "total": "dst_total"})
+    arcs = nodes.take(np.repeat(np.arange(len(nodes)), counts[counts > 0]))
+    arcs = arcs.assign(dst=dst, weight=pc.list_flatten(table["weights"]).to_numpy())
+    ends = ["dst", "dst_community", "dst_total"]
+    arcs = arcs.merge(others[ends], "left", "dst")
+    if "hub" in rows:
+        summed = others[["hub", "weight", *ends]].rename(columns={"hub": "src"}).merge(nodes, on="src")
+        arcs = pd.concat([arcs, summed.astype({"weight": "int64"})], ignore_index=True)
+    return rows, arcs, encoded.dictionary.take(order)
+
+
+def with_ids(found: pd.DataFrame, ids: pa.Array) -> pa.Table:
+    """`found` with the text `ids` back in place of the numbers that `unpack` gave them."""
+    columns = {name: pa.array(values) for name, values in found.items()}
+    for name in found.columns.intersection(_ID_COLUMNS):
+        numbers = found[name].to_numpy("int64")
+        columns[name] = ids.take(pa.array(numbers, mask=numbers == NO_ID))
+    return pa.table(columns)
+
+
+def slack_losses(arcs: pd.DataFrame, community: pd.Series) -> pd.DataFrame:
+    """The most slack that each outside `node` has lost now that the block's nodes stand in their new `community`.
+
+    A neighbour that joins a rival community costs its weight, and as much again if it has left the node's own.
+    That is the `loss` of a node that stayed. For one that has moved meanwhile, only the `worst` case is safe.
+    """
+    arcs = arcs[arcs["dst"] != NO_ID].assign(to=lambda own: own["src"].map(community))
+    across = arcs[(arcs["to"] != arcs["src_community"]) & ~arcs["dst"].isin(community.index)]
+    rival, left = across["to"] != across["dst_community"], across["src_community"] == across["dst_community"]
+    losses = {"node": across["dst"], "loss": across["weight"] * rival * (1 + left), "worst": 2 * across["weight"]}
+    return pd.DataFrame(losses).groupby("node", as_index=False).sum()
+
+
 def dissolve(arcs: pd.DataFrame) -> pd.DataFrame:
     """Put every node of a block on its own, and blind it to the other blocks, which are doing the same."""
     strength = arcs.groupby("src")["strength"].first()

@@ -7,13 +7,14 @@ Once contraction has shrunk the graph to the size of one block, that block runs
 Blocks that move their nodes at the same time make mistakes along their borders, and contraction makes those
 final. So the graph is first cut up by one hasty sweep per level, whose only use is to tell which nodes belong in
 one block. The search starts afresh in these blocks, which few edges leave, and comes close to a sequential one.
+Later sweeps and levels keep these blocks together, so only their borders need more than one sweep.
 Like the order of the nodes in a sequential run, the block size decides which of many good answers is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from fairstop.operators.graph.levels import Level
 from fairstop.sources.scratch import materialize_measured
 
 ARCS_PER_BLOCK = 200_000
+# Communities grow with the graph. The hasty ones must fit a block, so they are sized as in a graph of so many blocks.
+_ROUGH_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -41,25 +44,30 @@ class CommunitySearch:
         arcs = both_ways(edges.selectExpr("src", "dst", "bigint(weight) AS weight"))
         arcs, graph = materialize_measured(arcs, size=F.count("*"), strength=F.sum("weight"))
         level = Level(arcs, graph["size"], graph["strength"] or 1, resolution, arcs_per_block)
-        rough = _climb(level, level.sweep_once(None), Level.sweep_once, refine=False)
+        finer = resolution * max(1.0, level.size / (_ROUGH_BLOCKS * arcs_per_block))
+        rough = _climb(level, level.sweep_once(None), Level.sweep_once, finer, refine=False)
         return cls(level, level.move(rough.withColumnRenamed("label", "community"), afresh=True))
 
     def louvain(self) -> DataFrame:
         """Communities of high modularity: one `label` per `node`."""
-        return _climb(self.level, self.members, Level.move, refine=False)
+        return _climb(self.level, self.members, self._move, self.level.resolution, refine=False)
 
     def leiden(self) -> DataFrame:
         """Like `louvain`, but every community is connected by its own edges."""
-        return _climb(self.level, self.members, Level.move, refine=True)
+        return _climb(self.level, self.members, self._move, self.level.resolution, refine=True)
 
+    def _move(self, level: Level, start: DataFrame | None) -> DataFrame:
+        """A contracted node is named after a node of the first level, and takes over its lot."""
+        return level.move(start, lots=self.members.select("node", "lot"))
 
-def _climb(level: Level, members: DataFrame, move: Callable, refine: bool) -> DataFrame:
+
+def _climb(level: Level, members: DataFrame, move: Callable, resolution: float, refine: bool) -> DataFrame:
     """Contract the moved `members` of `level` and carry on upward until nothing merges."""
     mappings, start = [], None
     while True:
         groups = level.refine(members) if refine else members.selectExpr("node", "community AS label")
         mappings.append(groups)
-        size_before, level = level.size, level.contract(groups)
+        size_before, level = level.size, replace(level.contract(groups), resolution=resolution)
         shrank = level.size < size_before
         if not shrank and start is None:
             return follow_labels(mappings)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import cheap_to_measure
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -16,10 +17,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *others)
 
 
-def relabel(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace each end of every edge by its `label`, if it is a `node` of `groups`."""
+def relabel(edges: DataFrame, groups: DataFrame, even: bool = False) -> DataFrame:
+    """Replace each end of every edge by its `label`, if it is a `node` of `groups`. An `even` graph has no hubs."""
+    groups = cheap_to_measure(groups)
     for end in ("src", "dst"):
-        labelled = lookup_join(edges, groups, end, columns={"node": end, "label": "label"})
+        labelled = lookup_join(edges, groups, end, columns={"node": end, "label": "label"}, even=even)
         edges = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
     return edges
 

@@ -1,11 +1,13 @@
 """One level of community detection, as Spark jobs.
 
-For a sweep of moves, Spark deals the communities out to blocks of bounded size and tells each block where its
-neighbours stand. The blocks then move their nodes in parallel (see `blocks`). The deal depends only on hashes
-of the ids, and changes with every sweep.
-
-A level ends by the rule that a block follows among its own nodes: when no node is left to look at again. A sweep
-thus takes only the communities that the one before it has left unsettled.
+For a sweep of moves, Spark deals the communities out to blocks of bounded size. A block gets one row for each of
+its nodes, with the node's links, and one for each neighbour, with where it stands. The blocks then move their nodes
+in parallel (see `blocks`). Communities of one `lot`, a part of the graph that few edges leave, go to one block.
+Without lots, the deal depends only on hashes of the ids.
+
+A level ends when no node is left to look at again. A node keeps its `slack`, the lead of its community over any
+other, and is unsettled once the moves of its neighbours may have used that up. A sweep takes only the links of the
+communities with such a node, so all sweeps but the first are small.
 """
 
 from __future__ import annotations
@@ -16,18 +18,21 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.operators.graph.blocks import Block, dissolve, finish_levels
+from fairstop.operators.graph.blocks import NO_ID, Block, dissolve, finish_levels, slack_losses, unpack, with_ids
 from fairstop.operators.graph.edges import relabel
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import shuffle_partitions, written_lookup
-from fairstop.sources.scratch import discard, materialize_measured
+from fairstop.operators.sizing import written_lookup
+from fairstop.sources.scratch import discard, materialize, materialize_measured
 
 _MIN_BLOCKS = 4
-_MEMBERS = ["node", "community", "strength", "degree"]
-_LOTS = 1 << 20
+_MEMBERS = ["node", "community", "strength", "degree", "lot", "slack"]
+_SWEPT = """node string, community string, strength long, degree long, lot int, slack double,
+            moved boolean, again boolean, loss long, worst long"""
+_DRAWS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -40,25 +45,30 @@ class Level:
     resolution: float
     arcs_per_block: int
 
-    def move(self, start: DataFrame | None, afresh: bool = False) -> DataFrame:
-        """Each node's `community` once the moves have converged, with its `strength` and `degree`.
+    def move(self, start: DataFrame | None, afresh: bool = False, lots: DataFrame | None = None) -> DataFrame:
+        """Each node's `community` once the moves have converged, with its `strength`, `degree` and `lot`.
 
-        Nodes begin in their community of `start`, or alone. With `afresh`, `start` only forms the first blocks.
+        Nodes begin in their community of `start`, or alone, and in their lot of `lots`. With `afresh`, `start` only
+        forms the first blocks, which become the lots if the graph is larger than a block.
         Blocks that move at once can undo each other's work, so whenever a sweep makes no fewer moves than the one
         before, the next takes only half as large a share of the communities. In the limit that is one block at a time.
         """
         first = self.sweep_once(start, afresh=True) if afresh else self._members(start)
+        if lots is not None:
+            first = first.drop("lot").join(lots, "node")
         placed, left = self._place(first, F.lit(True))
         share, pace, sweep = 1.0, math.inf, 0
         while left:
             sweep, blocks = sweep + 1, math.ceil(left / self.arcs_per_block)
             share = max(share, 1 / blocks)
-            chosen = F.col("unsettled") & (F.pmod(F.xxhash64("community", F.lit(-sweep)), F.lit(_LOTS)) < share * _LOTS)
-            members, moves = self._sweep(placed, chosen, blocks, sweep)
+            draw = F.pmod(F.xxhash64("community", F.lit(-sweep)), F.lit(_DRAWS))
+            chosen = F.col("unsettled") & (draw < share * _DRAWS)
+            swept, moves = self._sweep(placed, chosen, math.ceil(share * blocks), sweep)
             # A hub's block does not see its neighbours one by one, so any move unsettles it, and its own all others.
             by_hubs = self._is_hub & F.lit(moves["nodes"] > 0) | F.lit(moves["hubs"] > 0)
-            superseded, (placed, left) = placed, self._place(members, F.col("again") | by_hubs)
-            discard(superseded, members)
+            members = _after_sweep(swept, placed.where(~chosen))
+            superseded, (placed, left) = placed, self._place(members, F.expr("again OR slack < 0") | by_hubs)
+            discard(superseded, swept)
             earlier, pace = pace or math.inf, moves["nodes"] / share
             share = min(2 * share, 1.0) if pace < earlier else share / 2
         return placed
@@ -68,7 +78,7 @@ class Level:
         placed, _ = self._place(self._members(start), F.lit(True))
         members, _ = self._sweep(placed, F.lit(True), self._blocks, 0, afresh)
         discard(placed)
-        return members.where("node IS NOT NULL")
+        return members
 
     def refine(self, placed: DataFrame) -> DataFrame:
         """Each node's `community` after `move`, and as `label` the connected piece of it that the node joins."""
@@ -77,7 +87,8 @@ class Level:
 
     def contract(self, groups: DataFrame) -> Level:
         """The next level, whose nodes are the labels of `groups`. Arcs inside a group become a loop."""
-        summed = relabel(self.arcs, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        _, has_hubs = self._nodes
+        summed = relabel(self.arcs, groups, even=not has_hubs).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         arcs, measured = materialize_measured(summed, size=F.count("*"))
         return replace(self, arcs=arcs, size=measured["size"])
 
@@ -110,8 +121,18 @@ class Level:
         nodes, measured = materialize_measured(nodes, hubs=F.count_if(self._is_hub))
         return nodes, measured["hubs"] > 0
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        """One row per `node` with the `ends` and `weights` of its arcs. A hub has only a loop that weighs nothing."""
+        (nodes, has_hubs), arcs = self._nodes, self.arcs.selectExpr("src AS node", "dst", "weight")
+        if has_hubs:
+            loops = nodes.where(self._is_hub).selectExpr("node", "node AS dst", "0L AS weight")
+            arcs = lookup_join(arcs, loops.select("node"), "node", "left_anti").union(loops)
+        packed = arcs.repartition("node").groupBy("node").agg(F.expr("collect_list(struct(dst, weight)) AS links"))
+        return materialize(packed.selectExpr("node", "links.dst AS ends", "links.weight AS weights"))
+
     def _members(self, start: DataFrame | None) -> DataFrame:
-        nodes, _ = self._nodes
+        nodes = self._nodes[0].selectExpr("*", "int(NULL) AS lot", "0D AS slack")
         return nodes.withColumn("community", F.col("node")) if start is None else nodes.join(start, "node")
 
     def _place(self, members: DataFrame, unsettled: Column) -> tuple[DataFrame, int]:
@@ -119,78 +140,94 @@ class Level:
         figures = members.groupBy("community").agg(
             F.sum("strength").alias("total"),
             F.expr(f"ceil(2 * sum(degree) / {self.arcs_per_block}) AS parts"),
+            F.expr("min_by(lot, xxhash64(node)) AS lot"),
             F.bool_or(unsettled).alias("unsettled"),
         )
-        placed = members.where("node IS NOT NULL").select(_MEMBERS).join(figures, "community")
+        placed = members.select(_MEMBERS).drop("lot").join(figures, "community")
         placed, found = materialize_measured(placed, arcs=F.expr("sum(if(unsettled, degree, 0))"))
         return placed, found["arcs"] or 0
 
     def _sweep(
         self, placed: DataFrame, chosen: Column, blocks: int, sweep: int, afresh: bool = False
     ) -> tuple[DataFrame, dict[str, int]]:
-        """All nodes after the `chosen` ones have had their turn, and how many `nodes` and `hubs` moved."""
+        """The `chosen` nodes after their turn and their neighbours' losses, and how many `nodes` and `hubs` moved."""
         task = partial(_move_block, self._scale, sweep, afresh)
-        schema = "node string, community string, strength long, degree long, moved boolean, again boolean"
-        waiting = placed.where(~chosen).selectExpr(*_MEMBERS, "false AS moved", "unsettled AS again")
         return materialize_measured(
-            self._per_block(placed, chosen, blocks, sweep, task, schema).union(waiting),
+            self._per_block(placed, chosen, blocks, sweep, task, _SWEPT, afresh),
             nodes=F.count_if("moved"),
             hubs=F.count_if(F.col("moved") & self._is_hub),
         )
 
     def _per_block(
-        self, placed: DataFrame, chosen: Column, blocks: int, deal: int, task: Callable, schema: str
+        self, placed: DataFrame, chosen: Column, blocks: int, deal: int, task: Callable, schema: str, afresh=False
     ) -> DataFrame:
         """Run `task` on `blocks` blocks of the `chosen` nodes. A community stays in one unless it would fill half."""
-        block = f"(pmod(xxhash64(community, {deal}), {blocks}) + pmod(xxhash64(node, {deal}), parts)) % {blocks}"
-        starts = lookup_join(self.arcs.withColumnRenamed("src", "node"), placed, "node", "inner").where(chosen)
-        arcs = starts.selectExpr(
-            "node AS src",
-            "dst",
-            "weight",
-            "community AS src_community",
-            "total AS src_total",
-            "strength",
-            "degree",
-            f"int({block}) AS block",
+        first = f"pmod(coalesce(lot, xxhash64(community, {deal})), {blocks})"
+        block = f"int(({first} + pmod(xxhash64(node, {deal}), parts)) % {blocks})"
+        lot = block if afresh and self.size > self.arcs_per_block else "lot"
+        nodes = placed.where(chosen).selectExpr(
+            "node", "community", "total", "strength", "degree", f"{lot} AS lot", f"{block} AS block"
         )
-        ends = {"node": "dst", "community": "dst_community", "total": "dst_total"}
-        arcs = lookup_join(arcs, placed, "dst", "inner", columns=ends)
-        _, has_hubs = self._nodes
-        if has_hubs:
-            arcs = self._condense_hubs(arcs)
-        by_block = arcs.repartitionById(min(blocks, shuffle_partitions(arcs)), "block").groupBy("block")
-        return by_block.applyInPandas(lambda rows: task(rows), schema)
-
-    def _condense_hubs(self, arcs: DataFrame) -> DataFrame:
-        """Weigh all links of a hub in Spark, community by community.
+        rows = lookup_join(self._links, nodes, "node", "inner", even=True)
+        if not afresh:
+            standing = placed.select("node", "community", "total", (~chosen).alias("resting"))
+            wanted = rows.selectExpr("explode(ends) AS node", "block")
+            readers = wanted.groupBy("node").agg(F.collect_set("block").alias("block"))
+            neighbours = readers.join(standing.hint("merge"), "node").withColumn("block", F.explode("block"))
+            _, has_hubs = self._nodes
+            if has_hubs:
+                neighbours = neighbours.unionByName(self._condense_hubs(nodes, standing), allowMissingColumns=True)
+            # Long runs of null lists are far slower to hand to Python than empty ones.
+            unlinked = neighbours.withColumns({"ends": F.array(), "weights": F.array()})
+            rows = rows.unionByName(unlinked, allowMissingColumns=True)
+        by_block = rows.repartitionById(blocks, "block").groupBy("block")
+        return by_block.applyInArrow(lambda table: task(table), schema)
+
+    def _condense_hubs(self, nodes: DataFrame, standing: DataFrame) -> DataFrame:
+        """Weigh all links of the hubs among `nodes` in Spark, community by community.
 
         A node either stays or moves to the community that gains most, so those two sums are all that its block needs.
         """
-        node = ["src", "src_community", "src_total", "strength", "degree", "block"]
+        hubs = nodes.where(self._is_hub).selectExpr("node AS hub", "community AS home", "strength", "block")
+        arcs = self.arcs.where("src != dst").selectExpr("src AS hub", "dst AS node", "weight")
         links = (
-            arcs.where(self._is_hub & F.expr("src != dst"))
-            .groupBy(*node, "dst_community", "dst_total")
+            lookup_join(arcs, hubs, "hub", "inner")
+            .join(standing.hint("merge"), "node")
+            .groupBy(*hubs.columns, "community", "total", "resting")
             .agg(F.sum("weight").alias("weight"))
         )
-        gain = F.col("weight") - F.lit(self._scale) * F.col("strength") * F.col("dst_total")
-        best = links.groupBy(*node, F.expr("src_community = dst_community")).agg(
-            F.max(F.struct(gain, "dst_community", "dst_total", "weight")).alias("link")
+        gain = F.col("weight") - F.lit(self._scale) * F.col("strength") * F.col("total")
+        best = links.groupBy("hub", "block", F.expr("home = community")).agg(
+            F.max(F.struct(gain, "community", "total", "resting", "weight")).alias("link")
         )
-        condensed = best.select(*node, "link.dst_community", "link.dst_total", "link.weight")
-        return arcs.where(~self._is_hub).unionByName(condensed, allowMissingColumns=True)
+        return best.select("hub", "block", "link.community", "link.total", "link.resting", "link.weight")
 
 
-def _move_block(scale: float, sweep: int, afresh: bool, arcs: pd.DataFrame) -> pd.DataFrame:
-    block = Block(dissolve(arcs) if afresh else arcs, scale, seed=sweep)
-    again = block.move_nodes(toward_larger=sweep % 2 == 0)
-    nodes = arcs.groupby("src")[["strength", "degree", "src_community"]].first().loc[block.ids]
-    moved = nodes.pop("src_community").to_numpy() != block.communities()
-    members = nodes.astype("Int64").assign(node=block.ids, community=block.communities(), moved=moved, again=False)
-    # A row without a node only names a community to look at again.
-    return pd.concat([members, pd.DataFrame({"community": again, "moved": False, "again": True})], ignore_index=True)
+def _after_sweep(swept: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The `swept` and the `waiting` nodes, each with the slack that its neighbours' moves have left it."""
+    waiting = waiting.selectExpr(*_MEMBERS, "false AS moved", "unsettled AS again")
+    members = swept.where("community IS NOT NULL").select(waiting.columns).union(waiting)
+    sums = (F.sum(name).alias(name) for name in ("loss", "worst"))
+    losses = swept.where("community IS NULL").groupBy("node").agg(*sums)
+    left = F.expr("slack - coalesce(if(moved, worst, loss), 0)")
+    return members.join(losses, "node", "left").withColumn("slack", left)
 
 
-def _refine_block(scale: float, arcs: pd.DataFrame) -> pd.DataFrame:
+def _move_block(scale: float, sweep: int, afresh: bool, table: pa.Table) -> pa.Table:
+    rows, arcs, ids = unpack(table)
+    block = Block(dissolve(arcs) if afresh else arcs, scale, seed=sweep)
+    resting = () if afresh else rows.loc[rows["resting"].eq(True), "community"].unique()
+    again, slack = block.move_nodes(sweep % 2 == 0, resting)
+    nodes = rows[rows["own"]].set_index("node").loc[block.ids]
+    members = nodes[["strength", "degree", "lot"]].assign(node=block.ids, community=block.communities(), slack=slack)
+    members = members.assign(moved=members["community"] != nodes["community"], again=again, loss=0, worst=0)
+    if sweep and len(losses := slack_losses(arcs, members["community"])):
+        # A row without a community only tells the next sweep what a node outside the block has lost.
+        members = pd.concat([members, losses.assign(community=NO_ID, moved=False, again=False)], ignore_index=True)
+    return with_ids(members.astype({"strength": "Int64", "degree": "Int64", "lot": "Int32"}), ids)
+
+
+def _refine_block(scale: float, table: pa.Table) -> pa.Table:
+    _, arcs, ids = unpack(table)
     block = Block(arcs, scale)
-    return pd.DataFrame({"node": block.ids, "community": block.communities(), "label": block.refine()})
+    return with_ids(pd.DataFrame({"node": block.ids, "community": block.communities(), "label": block.refine()}), ids)

@@ -22,12 +22,14 @@ def lookup_join(
     condition: Column | None = None,
     fans_out: bool = False,
     columns: Mapping[str, str] | None = None,
+    even: bool = False,
 ) -> DataFrame:
     """Join `facts` to `table`. `how` is inner, left, left_semi or left_anti.
 
     Rows match if their `keys` are equal and `condition`, if given, holds. Set `fans_out` if the table may have
     many rows for one key. `columns` picks columns of the table and gives them new names, so that one table can
-    be joined in several roles and be measured only once.
+    be joined in several roles and be measured only once. Set `even` if the facts are known to have no hot key,
+    which saves the pass that looks for one.
 
     The table's size in memory is measured. Within the session's broadcast limit it is broadcast, and the facts
     stay where they are. Beyond it both sides are shuffled, with the hot keys of the facts salted.
@@ -38,7 +40,10 @@ def lookup_join(
     if fits_broadcast(table):
         return _join(facts, F.broadcast(picked), keys, how, condition)
     # Without the hint, Spark would still broadcast a table whose compressed files are small.
-    return salted_join(facts, picked.hint("merge"), keys, how, condition, fans_out)
+    picked = picked.hint("merge")
+    if even:
+        return _join(facts, picked, keys, how, condition)
+    return salted_join(facts, picked, keys, how, condition, fans_out)
 
 
 def salted_join(

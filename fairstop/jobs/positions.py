@@ -27,6 +27,8 @@ from fairstop.sources.tables import StoredTable, days_of
 
 logger = logging.getLogger(__name__)
 
+MIN_ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class CollectionReport:
@@ -77,7 +79,8 @@ def collect(responses: DataFrame, routes: DataFrame, out_dir: str) -> Collection
 def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
     """Add the positions in the Parquet files at `source`, repeats included, and return how many were new.
 
-    The files are recorded by path, size and time of change, and a recorded file is not imported again.
+    The files are recorded by path, size and time of change, and a recorded file is not imported again. Rows that
+    lie together by day, so that they make files of `MIN_ROWS_PER_FILE` on average, start a history without a shuffle.
     """
     history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, IMPORTED_FILES))
     rows, identity = spark.read.schema(INPUT_SCHEMAS["vehicle_positions"]).parquet(source), list(IMPORTED_FILES.columns)
@@ -87,8 +90,10 @@ def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
     )
     if not found["paths"]:
         return 0
-    unseen = rows.where(F.col("_metadata.file_path").isin(found["paths"]))
-    _, imported = history.append_missing(positions.with_collected_date(unseen))
+    unseen = positions.with_collected_date(rows.where(F.col("_metadata.file_path").isin(found["paths"])))
+    pieces = unseen.select(F.spark_partition_id().alias("task"), "collected_date").groupBy("task", "collected_date")
+    rows_per_file = pieces.count().agg(F.avg("count")).first()[0]
+    _, imported = history.append_missing(unseen, rebalance=(rows_per_file or 0) < MIN_ROWS_PER_FILE)
     record.append(new)
     return imported
 

@@ -230,3 +230,16 @@ def test_a_refresh_interrupted_after_every_table_ends_with_the_right_tables(spar
     for path in Path(tiny_data_dir).glob("*.parquet"):
         (with_collected / path.name).symlink_to(tmp_path / path.stem if path.stem == "vehicle_positions" else path)
     assert_matches_sql(from_tables, statement("neighborhood_scorecard"), str(with_collected))
+
+
+@pytest.mark.parametrize(("minutes_apart", "shuffled"), [(1, False), (1440, True)])
+def test_an_import_is_shuffled_only_to_avoid_small_files(spark, tmp_path, monkeypatch, minutes_apart, shuffled):
+    kind, hints = type(spark.range(0)), []
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda rows, name, *rest: hints.append(name) or hint(rows, name, *rest))
+    monkeypatch.setattr(jobs, "MIN_ROWS_PER_FILE", 5)
+    source = tmp_path / "history.parquet"
+    write_file(source, "vehicle_positions", [position(n, n * minutes_apart) for n in range(4)] * 2)
+    assert jobs.import_history(spark, str(source), str(tmp_path / "store")) == 8
+    assert_rows(stored(spark, tmp_path / "store").select("position_id"), [(str(n),) for n in range(4)] * 2)
+    assert ("rebalance" in hints) == shuffled

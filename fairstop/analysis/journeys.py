@@ -4,6 +4,7 @@ The search runs backwards from the goals, one ride per round, as in the RAPTOR a
 Werneck, 2012). A rider who is at a stop at some time has a *prospect* for each kind of goal: the earliest arrival
 there, and the fewest rides that achieve it, packed into one number that orders the same way. Prospects are kept
 only for the times at which a bus calls, so their number follows the timetable and not the pairs of stops.
+A round follows up only the prospects that the one before has improved: their trips, and the stops that those leave.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from fairstop.analysis.timetable import on_trips
 from fairstop.functions.values import timetable_seconds
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import written_lookup
-from fairstop.sources.scratch import discard, materialize_measured
+from fairstop.operators.sizing import fits_broadcast, written_lookup
+from fairstop.sources.scratch import discard, materialize, materialize_measured
 
 _RIDE_BITS = 24
 _TRIP = ["feed_rank", "trip_id"]
@@ -55,12 +56,16 @@ def travel_times(calls: DataFrame, stops: DataFrame, goals: DataFrame, layers: S
     moments = moments.union(stops.select("stop_id", F.lit(start))).distinct()
     at_goal = (F.expr(f"if({layer}, shiftleft(bigint(time), {_RIDE_BITS}), NULL) AS {layer}") for layer in layers)
     prospects = written_lookup(lookup_join(moments, flags, "stop_id").select("stop_id", "time", *at_goal))
+    gains, place_bits = prospects.dropna(how="all", subset=list(layers)), (found["last_place"] or 0).bit_length()
     while True:
-        superseded = prospects
-        boardings = _boardings(calls, prospects, layers, (found["last_place"] or 0).bit_length())
-        improved = _wait_for_best(prospects, boardings, layers)
-        prospects, measured = materialize_measured(improved, gains=F.count_if("gained"))
-        discard(superseded)
+        arriving, _ = _part_by(calls, gains, ["stop_id"])
+        riding, _ = _part_by(calls, arriving, _TRIP)
+        boardings = materialize(_boardings(riding, gains, layers, place_bits).dropna(how="all", subset=list(layers)))
+        offered, resting = _part_by(prospects, boardings, ["stop_id"])
+        improved = _wait_for_best(offered, boardings, layers).unionByName(resting.withColumn("gained", F.lit(False)))
+        superseded, (prospects, measured) = prospects, materialize_measured(improved, gains=F.count_if("gained"))
+        discard(superseded, boardings)
+        gains = prospects.where("gained")
         if not measured["gains"]:
             break
     answers = prospects.where(F.col("time") == start).unpivot("stop_id", list(layers), "layer", "prospect")
@@ -68,6 +73,15 @@ def travel_times(calls: DataFrame, stops: DataFrame, goals: DataFrame, layers: S
     return answers.selectExpr("stop_id", "layer", f"{seconds} AS seconds", f"{rides} AS rides")
 
 
+def _part_by(rows: DataFrame, touched: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without shuffling them, into those whose `keys` may be in `touched` and those whose keys are not."""
+    marks = written_lookup(touched.select(F.xxhash64(*keys).alias("mark")).distinct())
+    if not fits_broadcast(marks):
+        return rows, rows.limit(0)
+    marks, marked = F.broadcast(marks), F.xxhash64(*keys) == F.col("mark")
+    return rows.join(marks, marked, "left_semi"), rows.join(marks, marked, "left_anti")
+
+
 def _later_calls() -> WindowSpec:
     return Window.partitionBy(_TRIP).orderBy(F.desc("sequence")).rangeBetween(Window.unboundedPreceding, -1)
 
@@ -75,7 +89,7 @@ def _later_calls() -> WindowSpec:
 def _boardings(calls: DataFrame, prospects: DataFrame, layers: Sequence[str], place_bits: int) -> DataFrame:
     """The prospects of boarding at each call, by `stop_id` and `time`: one ride more than the best place to alight."""
     roles = {"stop_id": "stop_id", "time": "arrival", **{layer: layer for layer in layers}}
-    alightings = lookup_join(calls, prospects, ["stop_id", "arrival"], "inner", columns=roles)
+    alightings = lookup_join(calls, prospects, ["stop_id", "arrival"], columns=roles)
     onward = ((F.min(layer).over(_later_calls()) + 1).alias(layer) for layer in layers)
     regular = alightings.where("NOT irregular").select("stop_id", F.col("departure").alias("time"), *onward)
     if not place_bits:

@@ -162,3 +162,21 @@ def test_trips_count_from_twelve_hours_before_noon_and_run_past_midnight(spark):
             ("B", date(2026, 3, 8), 0, 1, 0, None),
         ],
     )
+
+
+def test_later_rounds_ride_only_the_trips_that_can_gain(spark, monkeypatch):
+    ridden, boardings = [], journeys._boardings
+
+    def record_and_board(calls, *rest):
+        ridden.append(calls.count())
+        return boardings(calls, *rest)
+
+    monkeypatch.setattr(journeys, "_boardings", record_and_board)
+    chain = [(0, f"t{n}", f"s{n + end}", end, 10 * n + end, 10 * n + end) for n in range(3) for end in (0, 1)]
+    apart = [(0, f"u{n}", f"far{end}", end, n + end, n + end) for n in range(20) for end in (0, 1)]
+    stops = frame(spark, "stop_id string", [("s0",), ("s1",), ("s2",), ("s3",), ("far0",), ("far1",)])
+    goals = frame(spark, "stop_id string, layer string", [("s3", "park")])
+    found = journeys.travel_times(frame(spark, CALLS, chain + apart), stops, goals, ["park"], 0)
+    reached = [("s0", 21, 3), ("s1", 21, 2), ("s2", 21, 1), ("s3", 0, 0), ("far0", None, None), ("far1", None, None)]
+    assert_rows(found.drop("layer"), reached)
+    assert max(ridden) <= 4

@@ -3,18 +3,22 @@
 Rows are ordered by `fields`, whose leading members must tell different rows apart; identical rows count once.
 If every key is small, one window per key does the work. Otherwise rows are sorted within one key and
 `stretch`, a coarse non-decreasing function of the order such as the hour, and only the ends of the
-stretches are brought together per key.
+stretches are brought together per key. The number of tasks grows with the rows, so that their memory does not.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairstop.operators.sizing import shuffle_partitions
+
 ROWS_PER_KEY = 250_000
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -37,9 +41,13 @@ class Sequences:
     ) -> Sequences:
         """Count the rows per key, which reads only the key columns, and choose the parts."""
         keys, fields, rows = list(keys), list(fields), frame.select(*keys, *fields)
-        if rows.groupBy(keys).count().where(F.col("count") > rows_per_key).isEmpty():
-            return cls(rows.repartition(*keys).distinct(), keys, fields, keys)
-        return cls(rows.distinct().withColumn("_stretch", stretch), keys, fields, [*keys, "_stretch"])
+        largest, total = rows.groupBy(keys).count().agg(F.max("count"), F.sum("count")).first()
+        parts, tasks = keys, math.ceil((total or 0) / ROWS_PER_TASK)
+        if (largest or 0) > rows_per_key:
+            # Copies of one row are folded first, since they would all fall in one stretch.
+            rows, parts = rows.distinct().withColumn("_stretch", stretch), [*keys, "_stretch"]
+        dealt = rows.repartition(tasks, *parts) if tasks > shuffle_partitions(rows) else rows.repartition(*parts)
+        return cls(dealt.distinct() if parts == keys else dealt, keys, fields, parts)
 
     def pairs(self) -> DataFrame:
         """Every two neighbouring rows of a key, as structs `previous` and `current`."""

@@ -94,3 +94,13 @@ def test_pairs_and_runs_do_not_depend_on_how_keys_are_cut(spark, stretch, rows_p
         for number, run in enumerate((list(run) for _, run in groupby(own, key=lambda row: row[2])), start=1)
     ]
     assert_rows(runs.selectExpr("key", "run_no", "first.time AS a", "last.time AS b", "size"), expected)
+
+
+@pytest.mark.parametrize("rows_per_key", [5, 1000])
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch, rows_per_key):
+    monkeypatch.setattr("fairstop.operators.sequences.ROWS_PER_TASK", 100)
+    events = spark.range(2000).selectExpr("id % 200 AS key", "id AS time")
+    rows = Sequences.of(events, ["key"], ["time"], F.floor(F.col("time") / 500), rows_per_key).rows
+    by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for size, in rows_of(by_task.count(), "count")]
+    assert sum(sizes) == 2000 and max(sizes) <= 250

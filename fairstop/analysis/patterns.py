@@ -39,7 +39,9 @@ def dense_position_clusters(
     positions: DataFrame, min_samples: int = 10, min_cluster_size: int = 50, max_meters: float = 100.0
 ) -> DataFrame:
     """HDBSCAN clusters of all distinct positions with a fix, which mark hubs and busy corridors."""
-    fixes = materialize(positions.where(has_fix()).select("position_id", "latitude", "longitude").distinct())
+    distinct = positions.where(has_fix()).select("position_id", "latitude", "longitude").distinct()
+    # Unique text ids make up most of this table, and Snappy cannot shrink those.
+    fixes = materialize(distinct, compression="zstd")
     return hdbscan(fixes, min_samples, min_cluster_size, max_meters).select("position_id", "cluster_id")
 
 

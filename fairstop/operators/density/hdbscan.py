@@ -19,7 +19,7 @@ from fairstop.functions.geometry import METERS_PER_DEGREE
 from fairstop.operators.density.forest import LINK_SCHEMA, tile_links
 from fairstop.operators.density.hierarchy import LINKS_PER_TASK, select_clusters
 from fairstop.operators.density.merging import NOISE
-from fairstop.operators.density.tiles import SITES_PER_TILE, deal_tiles
+from fairstop.operators.density.tiles import IN_SPACE, SITES_PER_TILE, deal_tiles
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import shuffle_partitions
 from fairstop.sources.scratch import discard, materialize
@@ -45,27 +45,32 @@ def hdbscan(
     """
     north, east = (f"floor(({axis}) * {_STEPS_PER_DEGREE} + 0.5D)" for axis in ("latitude + 90", "longitude + 180"))
     placed = points.withColumn("site", F.expr(f"shiftleft({north}, 32) + {east}"))
-    sites = materialize(
-        placed.groupBy("site").agg(
-            F.count("*").alias("size"),
-            F.expr(f"(site >> 32) / {_STEPS_PER_DEGREE} - 90 AS latitude"),
-            F.expr(f"(site & {2**32 - 1}) / {_STEPS_PER_DEGREE} - 180 AS longitude"),
-        )
-    )
+    sites = materialize(placed.groupBy("site").agg(F.count("*").alias("size")))
     tile_meters = _TILE_REACHES * max_meters
-    tiles = deal_tiles(sites, tile_meters, min_samples, max_meters, sites_per_tile)
+    tiles = deal_tiles(_located(sites), tile_meters, min_samples, max_meters, sites_per_tile)
+    # A site's id tells where it is, so its coordinates are neither written nor shuffled.
+    tiles = tiles.select("tile", "site", "size", "own", "longest")
     # Tiles are small in bytes and heavy in work, so their tasks must not be merged by size.
-    by_tile = tiles.repartition(shuffle_partitions(sites), "tile").groupBy("tile")
+    dealt = tiles.repartition(shuffle_partitions(sites), "tile")
+    by_tile = _located(dealt).selectExpr(*tiles.columns, *IN_SPACE).groupBy("tile")
     links = by_tile.applyInPandas(lambda tile: tile_links(tile, min_samples, min_cluster_size, max_meters), LINK_SCHEMA)
     first_bits = math.ceil(math.log2(tile_meters / METERS_PER_DEGREE * _STEPS_PER_DEGREE))
     regions = [_region_mask(bits) for bits in range(first_bits, 32, 3)]
     patches = [_region_mask(bits) for bits in (first_bits - 8, first_bits - 4)]
     clusters = select_clusters(links, regions, min_cluster_size, links_per_task, patches)
     discard(sites)
-    labelled = lookup_join(placed, clusters, "site")
+    labelled = lookup_join(placed, clusters.where(F.col("cluster_id") != NOISE), "site")
     return labelled.select(*points.columns, F.coalesce("cluster_id", F.lit(NOISE)).alias("cluster_id"))
 
 
+def _located(sites: DataFrame) -> DataFrame:
+    return sites.selectExpr(
+        "*",
+        f"(site >> 32) / {_STEPS_PER_DEGREE} - 90 AS latitude",
+        f"(site & {2**32 - 1}) / {_STEPS_PER_DEGREE} - 180 AS longitude",
+    )
+
+
 def _region_mask(bits: int) -> int:
     """Clears the low `bits` of both coordinates in a place's id, leaving the id of the region around it."""
     kept = (2**32 - 1) >> bits << bits

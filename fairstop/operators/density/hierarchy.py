@@ -53,11 +53,15 @@ def select_clusters(
 
 
 def _open_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The links between different groups, with the groups as their new ends."""
+    """The links between different groups, with the groups as their new ends.
+
+    All links of an end have just been in one task, so no end is a hot key.
+    """
     links = links.select(*ENDS, "meters")
     for end in ENDS:
         state = {"site": end, "label": "label", **{name: f"{end}_{name}" for name in STATE}}
-        links = lookup_join(links, outcomes, end, "inner", columns=state).drop(end).withColumnRenamed("label", end)
+        links = lookup_join(links, outcomes, end, "inner", columns=state, even=True)
+        links = links.drop(end).withColumnRenamed("label", end)
     return links.where("src != dst")
 
 

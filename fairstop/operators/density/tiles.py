@@ -23,6 +23,11 @@ from fairstop.operators.joins import lookup_join
 from fairstop.sources.scratch import materialize, materialize_measured
 
 SITES_PER_TILE = 100_000
+IN_SPACE = (
+    f"{EARTH_RADIUS_METERS}D * cos(radians(latitude)) * cos(radians(longitude)) AS x",
+    f"{EARTH_RADIUS_METERS}D * cos(radians(latitude)) * sin(radians(longitude)) AS y",
+    f"{EARTH_RADIUS_METERS}D * sin(radians(latitude)) AS z",
+)
 _AXES = ("x", "y", "z")
 _FINEST_CELL_METERS = 0.25
 _SPLITS_PER_AXIS = 3
@@ -42,9 +47,7 @@ def deal_tiles(sites: DataFrame, tile_meters: float, min_samples: int, max_meter
         "site",
         "size",
         "cell_y = home_y AND cell_x = home_x AS own",
-        f"{EARTH_RADIUS_METERS}D * cos(radians(latitude)) * cos(radians(longitude)) AS x",
-        f"{EARTH_RADIUS_METERS}D * cos(radians(latitude)) * sin(radians(longitude)) AS y",
-        f"{EARTH_RADIUS_METERS}D * sin(radians(latitude)) AS z",
+        *IN_SPACE,
     )
     homes = grid.with_cell(sites).withColumn("tile", F.xxhash64("cell_y", "cell_x"))
     crowded = _crowded(homes, most)

@@ -46,11 +46,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(made, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and return the written copy."""
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute `frame` now and return the written copy. `compression` overrides the session's Parquet codec."""
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     copy = spark.read.schema(frame.schema).parquet(path)
     _written[copy] = path
     return copy

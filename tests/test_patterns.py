@@ -213,3 +213,17 @@ def test_daily_cuts_are_close_to_terciles(spark, data_dir):
         counts = np.array([row[2] for row in rows if row[0] == day])
         for q, cut in zip((1 / 3, 2 / 3), cuts):
             assert cut in counts and (counts < cut).mean() <= q + 0.01 and (counts <= cut).mean() >= q - 0.01
+
+
+def test_tiles_are_shuffled_without_coordinates(spark, monkeypatch):
+    kind, shuffled = type(spark.range(0)), []
+    repartition = kind.repartition
+
+    def record_and_repartition(rows, *arguments):
+        shuffled.extend(rows.columns)
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(kind, "repartition", record_and_repartition)
+    meters = [(start + 3 * step, 0) for start in (0, 5000) for step in range(8)] + [(2500, 0)]
+    assert_same_clusters(*density_labels(spark, meters, 3, 5, 100.0))
+    assert "tile" in shuffled and not {"x", "y", "z", "latitude", "longitude"} & set(shuffled)

@@ -2,24 +2,28 @@
 
 The nodes are dealt into tiles. In each round, every tile that was offered a shorter way to one of its nodes runs
 Dijkstra's algorithm over its own arcs, and offers what it finds to the tiles beyond its border. The number of
-rounds thus follows the tiles that a path crosses, not its arcs.
+rounds thus follows the tiles that a path crosses, not its arcs. Sources are dealt into batches, and the labels of a
+batch without an offer in the tile stay where they are.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import shuffle_partitions
+from fairstop.operators.sizing import shuffle_partitions, written_lookup
 from fairstop.sources.scratch import discard, materialize_measured
 
 _LABELS = "tile long, node long, source string, length double, longest double, offered boolean"
+_ARCS = ["tile", "src", "dst", "length", "dst_tile"]
+_SOURCE_BATCHES = 32
 
 
 def shortest_paths(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -32,36 +36,60 @@ def shortest_paths(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
     shortest = seeds.groupBy("tile", "node", "source", "longest").agg(F.min("length").alias("length"))
     labels, left = materialize_measured(shortest.withColumn("offered", F.lit(True)), offers=F.count("*"))
     while left["offers"]:
-        busy = labels.where("offered").select("tile").distinct()
+        batched = labels.withColumn("batch", F.pmod(F.xxhash64("source"), F.lit(_SOURCE_BATCHES)))
+        busy = written_lookup(batched.where("offered").select("tile", "batch").distinct())
+        active, resting = (
+            lookup_join(batched, busy, busy.columns, how).drop("batch") for how in ("left_semi", "left_anti")
+        )
         # Tiles are small in bytes and heavy in work, so their tasks must not be merged by size.
         own_labels, own_arcs = (
-            lookup_join(rows, busy, "tile", "left_semi").repartition(shuffle_partitions(arcs), "tile").groupBy("tile")
-            for rows in (labels, arcs)
+            rows.repartition(shuffle_partitions(arcs), "tile").groupBy("tile")
+            for rows in (active, lookup_join(arcs.select(_ARCS), busy, "tile", "left_semi"))
         )
-        relaxed = own_labels.cogroup(own_arcs).applyInPandas(_relax_tile, _LABELS)
-        superseded, resting = labels, lookup_join(labels, busy, "tile", "left_anti")
+        superseded, relaxed = labels, own_labels.cogroup(own_arcs).applyInPandas(_relax_tile, _LABELS)
         labels, left = materialize_measured(relaxed.unionByName(resting), offers=F.count_if("offered"))
-        discard(superseded)
+        discard(superseded, busy)
     return labels.select("node", "source", "length")
 
 
 def _relax_tile(key: tuple, labels: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
     """The tile's labels after taking up all offers, and its own offers to other tiles."""
-    (tile,), onward = key, defaultdict(list)
-    for src, dst, length in zip(*(arcs[name].tolist() for name in ("src", "dst", "length"))):
+    labels = labels[labels["length"] <= labels["longest"]]
+    # An offer stands only if it is strictly shorter than the known way.
+    labels = labels.sort_values(["length", "offered"]).drop_duplicates(["node", "source"])
+    searching = labels["source"].isin(labels.loc[labels["offered"], "source"])
+    if not searching.any():
+        return labels
+    (tile,), onward, reached, queues = key, defaultdict(list), defaultdict(dict), defaultdict(list)
+    for src, dst, length in _rows(arcs, "src", "dst", "length"):
         onward[src].append((dst, length))
-    tile_of, longest = dict(zip(arcs["dst"], arcs["dst_tile"])), dict(zip(labels["source"], labels["longest"]))
-    known, offers = (labels[labels["offered"] == offered] for offered in (False, True))
-    best = dict(zip(zip(known["node"], known["source"]), known["length"]))
-    queue = sorted(zip(offers["length"], offers["node"], offers["source"]))
+    for source, node, length, offered in _rows(labels[searching], "source", "node", "length", "offered"):
+        reached[source][node] = length
+        if offered:
+            queues[source].append((length, node))
+    searches = labels.loc[searching, ["source", "longest"]].drop_duplicates("source")
+    ways = [_search(onward, reached[name], queues[name], longest) for name, longest in _rows(searches, *searches)]
+    found = searches.loc[searches.index.repeat(list(map(len, ways)))].reset_index(drop=True)
+    nodes, tile_of = list(chain.from_iterable(ways)), dict(_rows(arcs, "dst", "dst_tile"))
+    lengths = list(chain.from_iterable(map(dict.values, ways)))
+    found = found.assign(node=nodes, length=lengths, tile=[tile_of.get(node, tile) for node in nodes])
+    return pd.concat([found.assign(offered=found["tile"] != tile), labels[~searching]], ignore_index=True)
+
+
+def _search(onward: dict[int, list], best: dict[int, float], queue: list, longest: float) -> dict[int, float]:
+    """One source's `best` length to each node, after following up the (length, node) pairs in `queue`."""
+    heapq.heapify(queue)
     while queue:
-        length, node, source = heapq.heappop(queue)
-        if length >= best.get((node, source), math.inf) or length > longest[source]:
+        length, node = heapq.heappop(queue)
+        if length > best[node]:
             continue
-        best[node, source] = length
         for neighbour, step in onward.get(node, ()):
-            if length + step < best.get((neighbour, source), math.inf):
-                heapq.heappush(queue, (length + step, neighbour, source))
-    rows = [(tile_of.get(node, tile), node, source, length, longest[source]) for (node, source), length in best.items()]
-    found = pd.DataFrame(rows, columns=["tile", "node", "source", "length", "longest"])
-    return found.assign(offered=found["tile"] != tile)
+            further = length + step
+            if further <= longest and (neighbour not in best or further < best[neighbour]):
+                best[neighbour] = further
+                heapq.heappush(queue, (further, neighbour))
+    return best
+
+
+def _rows(table: pd.DataFrame, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].tolist() for name in names))

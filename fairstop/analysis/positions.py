@@ -44,6 +44,11 @@ def usable_positions(activities: DataFrame) -> DataFrame:
     return usable.withColumn("position_id", position_id).select(*ORIGIN, *VEHICLE_POSITIONS.columns)
 
 
+def has_collected_id() -> Column:
+    """Whether `position_id` begins like those that `usable_positions` gives. No other row can equal one of them."""
+    return F.col("position_id").startswith(F.concat_ws(":", F.unix_micros("collected_at")))
+
+
 def with_origin(positions: DataFrame) -> DataFrame:
     """Put the `response_id` and `activity_index` behind stored positions first; null for imported rows."""
     return positions.selectExpr(

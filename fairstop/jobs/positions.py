@@ -142,7 +142,7 @@ def _append_new_responses(
     if record.exists():
         new = new.join(record.read(days).where(same_polls), list(COLLECTED_RESPONSES.columns), "left_anti")
     # A run that died before it recorded its responses has left rows behind, which must not be doubled.
-    rows, appended = history.append_missing(new, same_polls, days)
+    rows, appended = history.append_missing(new, same_polls & positions.has_collected_id(), days)
     if appended or not new.isEmpty():
         record.append(COLLECTED_RESPONSES.conform(new).distinct())
     return rows, appended

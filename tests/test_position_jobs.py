@@ -243,3 +243,14 @@ def test_an_import_is_shuffled_only_to_avoid_small_files(spark, tmp_path, monkey
     assert jobs.import_history(spark, str(source), str(tmp_path / "store")) == 8
     assert_rows(stored(spark, tmp_path / "store").select("position_id"), [(str(n),) for n in range(4)] * 2)
     assert ("rebalance" in hints) == shuffled
+
+
+def test_collected_positions_are_not_compared_with_imported_ones(spark, tmp_path, monkeypatch, routes):
+    source, store = tmp_path / "history.parquet", str(tmp_path / "store")
+    write_file(source, "vehicle_positions", [position(f"imported{n}", 0) for n in range(5)])
+    jobs.import_history(spark, str(source), store)
+    compared, except_all = [], type(routes).exceptAll
+    monkeypatch.setattr(type(routes), "exceptAll", lambda a, b: compared.append(b.count()) or except_all(a, b))
+    responses = frame(spark, "vehicle_responses", [response(1, body([journey()]))])
+    assert jobs.collect(responses, routes, store).appended == 1
+    assert stored(spark, store).count() == 6 and compared == [0]

@@ -91,9 +91,9 @@ def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
     if not found["paths"]:
         return 0
     unseen = positions.with_collected_date(rows.where(F.col("_metadata.file_path").isin(found["paths"])))
-    pieces = unseen.select(F.spark_partition_id().alias("task"), "collected_date").groupBy("task", "collected_date")
-    rows_per_file = pieces.count().agg(F.avg("count")).first()[0]
-    _, imported = history.append_missing(unseen, rebalance=(rows_per_file or 0) < MIN_ROWS_PER_FILE)
+    if not history.exists() and _rows_per_file(unseen) >= MIN_ROWS_PER_FILE:
+        history = StoredTable(spark, history.path, history.spec, rebalance=False)
+    _, imported = history.append_missing(unseen)
     record.append(new)
     return imported
 
@@ -132,6 +132,12 @@ def update_daily_service(history: DataFrame, out_dir: str, arrived: DataFrame |
     return table.read()
 
 
+def _rows_per_file(rows: DataFrame) -> float:
+    """The mean number of rows in a file, if every task writes one for each day that it holds."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), "collected_date").groupBy("task", "collected_date")
+    return pieces.count().agg(F.avg("count")).first()[0] or 0.0
+
+
 def _append_new_responses(
     usable: DataFrame, out_dir: str, days: Collection[date], same_polls: Column
 ) -> tuple[DataFrame, int]:

@@ -40,12 +40,16 @@ class Appended(NamedTuple):
 
 
 class StoredTable:
-    """The table that `spec` declares, in the folder `path`."""
+    """The table that `spec` declares, in the folder `path`.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    Rows are shuffled by partition before they are written. Without `rebalance`, each task writes those it holds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, rebalance: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
+        self.rebalance = rebalance
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, spec: TableSpec) -> StoredTable:
@@ -114,29 +118,23 @@ class StoredTable:
         writer = self._arrange(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.spec.partition)
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> Appended:
-        """Add `rows`, whatever the table holds. Without `rebalance`, each task writes its rows where they are."""
+    def append(self, rows: DataFrame) -> Appended:
+        """Add `rows`, whatever the table holds."""
         self.recover()
         written = Observation()
         partitions = [F.collect_set(self.spec.partition).alias("partitions")] if self.spec.partition else []
-        rows = self._arrange(rows) if rebalance else self.spec.conform(rows)
-        observed = rows.observe(written, F.count("*").alias("rows"), *partitions)
+        observed = self._arrange(rows).observe(written, F.count("*").alias("rows"), *partitions)
         observed.write.parquet(self.path, mode="append", partitionBy=self.spec.partition)
         return Appended(**written.get)
 
     def append_missing(
-        self,
-        rows: DataFrame,
-        search: Column | None = None,
-        days: Collection[date] | None = None,
-        rebalance: bool = True,
+        self, rows: DataFrame, search: Column | None = None, days: Collection[date] | None = None
     ) -> tuple[DataFrame, int]:
         """Add the `rows` that are not stored yet, and return them and their number. With none, nothing is written.
 
         Repeated rows are matched one for one, so a rerun completes an interrupted append exactly. Only the
         partitions that `rows` fall in are compared, and in them only the stored rows that pass `search`.
         `rows` should be cheap to read, since it takes a pass to find those partitions unless `days` names them.
-        `rebalance` is as in `append`, for the rows that start a table; later ones are shuffled to be compared.
         """
         self.recover()
         missing = self.spec.conform(rows)
@@ -147,7 +145,7 @@ class StoredTable:
             unmatched = missing.exceptAll(stored if search is None else stored.where(search))
             missing, found = materialize_measured(unmatched, rows=F.count("*"))
             return missing, found["rows"] and self.append(missing).rows
-        return missing, 0 if missing.isEmpty() else self.append(missing, rebalance).rows
+        return missing, 0 if missing.isEmpty() else self.append(missing).rows
 
     def recover(self) -> None:
         """Rename checked content into place. Jobs call this before reading a table they are about to change."""
@@ -198,7 +196,7 @@ class StoredTable:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Conform `rows`, and rebalance them so that small partitions get one file and large ones many."""
         rows = self.spec.conform(rows)
-        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
+        return rows.hint("rebalance", self.spec.partition) if self.spec.partition and self.rebalance else rows
 
     def _scan(self, folder: str, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl)

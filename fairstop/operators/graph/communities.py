@@ -5,8 +5,8 @@ communities into connected pieces and contracts those. Every level's moves run u
 Once contraction has shrunk the graph to the size of one block, that block runs the last levels by the same rule.
 
 Blocks that move their nodes at the same time make mistakes along their borders, and contraction makes those
-final. So the graph is first cut up by one hasty sweep per level, whose only use is to tell which nodes belong in
-one block. The search starts afresh in these blocks, which few edges leave, and comes close to a sequential one.
+final. So the graph is first cut up hastily, along its heaviest links, only to tell which nodes belong in one block.
+The search starts afresh in these blocks, which few edges leave, and comes close to a sequential one.
 Later sweeps and levels keep these blocks together, so only their borders need more than one sweep.
 Like the order of the nodes in a sequential run, the block size decides which of many good answers is found.
 """
@@ -26,6 +26,8 @@ from fairstop.sources.scratch import materialize_measured
 ARCS_PER_BLOCK = 200_000
 # Communities grow with the graph. The hasty ones must fit a block, so they are sized as in a graph of so many blocks.
 _ROUGH_BLOCKS = 16
+# A hasty group joins no other once it has this share of the weight of a block.
+_FULL_GROUP = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,7 @@ class CommunitySearch:
         arcs = both_ways(edges.selectExpr("src", "dst", "bigint(weight) AS weight"))
         arcs, graph = materialize_measured(arcs, size=F.count("*"), strength=F.sum("weight"))
         level = Level(arcs, graph["size"], graph["strength"] or 1, resolution, arcs_per_block)
-        finer = resolution * max(1.0, level.size / (_ROUGH_BLOCKS * arcs_per_block))
-        rough = _climb(level, level.sweep_once(None), Level.sweep_once, finer, refine=False)
-        return cls(level, level.move(rough.withColumnRenamed("label", "community"), afresh=True))
+        return cls(level, level.move(_cut_up(level).withColumnRenamed("label", "community"), afresh=True))
 
     def louvain(self) -> DataFrame:
         """Communities of high modularity: one `label` per `node`."""
@@ -61,6 +61,14 @@ class CommunitySearch:
         return level.move(start, lots=self.members.select("node", "lot"))
 
 
+def _cut_up(level: Level) -> DataFrame:
+    """One `label` per `node`, shared by nodes that belong in one block."""
+    blocks = max(1.0, level.size / level.arcs_per_block)
+    full, finer = _FULL_GROUP * level.strength / blocks, level.resolution * max(1.0, blocks / _ROUGH_BLOCKS)
+    groups = level.gather(full) if blocks > 1 else level.sweep_once(None)
+    return _climb(level, groups, lambda coarser, _: coarser.gather(full), finer, refine=False)
+
+
 def _climb(level: Level, members: DataFrame, move: Callable, resolution: float, refine: bool) -> DataFrame:
     """Contract the moved `members` of `level` and carry on upward until nothing merges."""
     mappings, start = [], None

@@ -33,6 +33,7 @@ _MEMBERS = ["node", "community", "strength", "degree", "lot", "slack"]
 _SWEPT = """node string, community string, strength long, degree long, lot int, slack double,
             moved boolean, again boolean, loss long, worst long"""
 _DRAWS = 1 << 20
+_WALK_DOUBLINGS = 2
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,26 @@ class Level:
         discard(placed)
         return members
 
+    def gather(self, full: float) -> DataFrame:
+        """A hasty `community` for each `node`: where it gets by following the heaviest link a few times.
+
+        Such walks soon end in two nodes that choose each other, or in one that stays because its strength is `full`.
+        A node needs only its own links to choose, so no arc is shuffled. A hash picks one of the last two nodes of
+        a walk, which shrinks even a long chain of ever heavier links by a fixed share.
+        """
+        link = "struct(other != node, weight, xxhash64(least(node, other), greatest(node, other)), other AS id)"
+        heaviest = F.expr(f"array_max(zip_with(ends, weights, (other, weight) -> {link})).id")
+        stays = F.expr("aggregate(weights, 0L, (total, weight) -> total + weight)") >= full
+        walks = self._links.select("node", F.when(stays, F.col("node")).otherwise(heaviest).alias("last"))
+        walks, (_, has_hubs) = walks.withColumn("before", F.col("node")), self._nodes
+        for _ in range(_WALK_DOUBLINGS):
+            walks = written_lookup(walks)
+            onward = {"node": "via", "before": "before", "last": "last"}
+            halfway = walks.selectExpr("node", "last AS via")
+            walks = lookup_join(halfway, walks, "via", "inner", columns=onward, even=not has_hubs).drop("via")
+        drawn = f"if(xxhash64(before, {self.size}) < xxhash64(last, {self.size}), before, last)"
+        return materialize(walks.selectExpr("node", f"{drawn} AS community"))
+
     def refine(self, placed: DataFrame) -> DataFrame:
         """Each node's `community` after `move`, and as `label` the connected piece of it that the node joins."""
         task, schema = partial(_refine_block, self._scale), "node string, community string, label string"

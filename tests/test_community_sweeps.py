@@ -7,6 +7,8 @@ import pytest
 
 from fairstop.operators.graph import blocks
 from fairstop.operators.graph.communities import CommunitySearch
+from fairstop.operators.graph.edges import both_ways
+from fairstop.operators.graph.levels import Level
 from tests.building import frame
 from tests.comparing import groups_of, rows_of
 
@@ -15,6 +17,11 @@ BRIDGES = [(clique[0], CLIQUES[place - 1][1], 1) for place, clique in enumerate(
 EDGES = [(a, b, 5) for clique in CLIQUES for a, b in combinations(clique, 2)] + BRIDGES
 
 
+def level_of(spark, edges, arcs_per_block=200):
+    arcs = both_ways(frame(spark, "src string, dst string, weight long", edges))
+    return Level(arcs, 2 * len(edges), 2 * sum(weight for *_, weight in edges), 1.0, arcs_per_block)
+
+
 @pytest.fixture(scope="module")
 def ring(spark):
     """A search on a ring of cliques that fills several blocks, and the rows that each of its sweeps dealt out."""
@@ -44,3 +51,22 @@ def test_a_weak_neighbour_moving_leaves_a_node_settled():
     other = pd.DataFrame([(3, 1, 1, 1, 1), (3, 4, 5, 1, 4), (3, 6, 3, 1, 6)], columns=columns)
     losses = blocks.slack_losses(other, pd.Series({3: 4}))
     assert losses.to_numpy().tolist() == [[1, 2, 2], [4, 0, 10], [6, 3, 6]]
+
+
+def test_blocks_are_formed_without_dealing_out_neighbours(ring):
+    _, dealt = ring
+    assert dealt[0] == sum(map(len, CLIQUES))
+
+
+def test_hasty_groups_follow_heavy_links_and_stop_when_full(spark):
+    level = level_of(spark, EDGES)
+    groups = groups_of(rows_of(level.gather(full=1000)))
+    assert len(groups) <= 3 * len(CLIQUES)
+    assert all(any(group <= set(clique) for clique in CLIQUES) for group in groups)
+    assert all(node == group for node, group in rows_of(level.gather(full=1)))
+
+
+def test_hasty_groups_shrink_a_chain_of_ever_heavier_links(spark):
+    chain = [(f"{n:03}", f"{n + 1:03}", n + 1) for n in range(299)]
+    groups = dict(rows_of(level_of(spark, chain).gather(full=1000)))
+    assert len(groups) == 300 and len(set(groups.values())) < 225

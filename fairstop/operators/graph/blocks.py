@@ -180,6 +180,13 @@ def dissolve(arcs: pd.DataFrame) -> pd.DataFrame:
     return arcs.assign(dst=dst, dst_community=dst, **alone)
 
 
+def confine(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Blind every node to other communities. An end whose community the block does not know lies in another."""
+    community = arcs["dst"].map(arcs.groupby("src")["src_community"].first()).fillna(arcs["dst_community"])
+    dst = arcs["dst"].where(community == arcs["src_community"], arcs["src"])
+    return arcs.assign(dst=dst, dst_community=arcs["src_community"], dst_total=arcs["src_total"])
+
+
 def finish_levels(arcs: pd.DataFrame, scale: float, refine: bool) -> pd.DataFrame:
     """Run the remaining levels on a contracted graph that fits one block. Gives each `node` its `label`."""
     community = arcs.groupby("src")["src_community"].first()

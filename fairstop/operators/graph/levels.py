@@ -22,7 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstop.operators.graph.blocks import NO_ID, Block, dissolve, finish_levels, slack_losses, unpack, with_ids
+from fairstop.operators.graph.blocks import (
+    NO_ID,
+    Block,
+    confine,
+    dissolve,
+    finish_levels,
+    slack_losses,
+    unpack,
+    with_ids,
+)
 from fairstop.operators.graph.edges import relabel
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import written_lookup
@@ -32,6 +41,7 @@ _MIN_BLOCKS = 4
 _MEMBERS = ["node", "community", "strength", "degree", "lot", "slack"]
 _SWEPT = """node string, community string, strength long, degree long, lot int, slack double,
             moved boolean, again boolean, loss long, worst long"""
+_UNSETTLED_ARCS = "coalesce(sum(if(unsettled, degree, 0)), 0)"
 _DRAWS = 1 << 20
 _WALK_DOUBLINGS = 2
 
@@ -59,12 +69,12 @@ class Level:
             first = first.drop("lot").join(lots, "node")
         placed, left = self._place(first, F.lit(True))
         share, pace, sweep = 1.0, math.inf, 0
-        while left:
-            sweep, blocks = sweep + 1, math.ceil(left / self.arcs_per_block)
+        while left["arcs"]:
+            sweep, blocks = sweep + 1, math.ceil(left["arcs"] / self.arcs_per_block)
             share = max(share, 1 / blocks)
             draw = F.pmod(F.xxhash64("community", F.lit(-sweep)), F.lit(_DRAWS))
             chosen = F.col("unsettled") & (draw < share * _DRAWS)
-            swept, moves = self._sweep(placed, chosen, math.ceil(share * blocks), sweep)
+            swept, moves = self._sweep(placed, chosen, left, math.ceil(share * blocks), sweep)
             # A hub's block does not see its neighbours one by one, so any move unsettles it, and its own all others.
             by_hubs = self._is_hub & F.lit(moves["nodes"] > 0) | F.lit(moves["hubs"] > 0)
             members = _after_sweep(swept, placed.where(~chosen))
@@ -76,8 +86,8 @@ class Level:
 
     def sweep_once(self, start: DataFrame | None, afresh: bool = False) -> DataFrame:
         """Like `move`, after a single sweep over all nodes."""
-        placed, _ = self._place(self._members(start), F.lit(True))
-        members, _ = self._sweep(placed, F.lit(True), self._blocks, 0, afresh)
+        placed, left = self._place(self._members(start), F.lit(True))
+        members, _ = self._sweep(placed, F.lit(True), left, self._blocks, 0, afresh)
         discard(placed)
         return members
 
@@ -102,9 +112,17 @@ class Level:
         return materialize(walks.selectExpr("node", f"{drawn} AS community"))
 
     def refine(self, placed: DataFrame) -> DataFrame:
-        """Each node's `community` after `move`, and as `label` the connected piece of it that the node joins."""
+        """Each node's `community` after `move`, and as `label` the connected piece of it that the node joins.
+
+        Only links inside a community count, so neighbours are looked up only for one that is split between blocks.
+        """
         task, schema = partial(_refine_block, self._scale), "node string, community string, label string"
-        return written_lookup(self._per_block(placed, F.lit(True), self._blocks, 0, task, schema))
+        nodes, split = placed.agg(F.count("*"), F.count_if(F.col("parts") > 1)).first()
+        rows = self._deal(placed, nodes, self._blocks, 0)
+        if split:
+            readers = self._deal(placed.where("parts > 1"), split, self._blocks, 0)
+            rows = _beside(rows, self._neighbours(readers, self.size, placed.where("parts > 1"), F.lit(True)))
+        return written_lookup(_per_block(rows, self._blocks, task, schema))
 
     def contract(self, groups: DataFrame) -> Level:
         """The next level, whose nodes are the labels of `groups`. Arcs inside a group become a loop."""
@@ -156,8 +174,8 @@ class Level:
         nodes = self._nodes[0].selectExpr("*", "int(NULL) AS lot", "0D AS slack")
         return nodes.withColumn("community", F.col("node")) if start is None else nodes.join(start, "node")
 
-    def _place(self, members: DataFrame, unsettled: Column) -> tuple[DataFrame, int]:
-        """The nodes with the figures of their community, and how many arcs the `unsettled` communities have."""
+    def _place(self, members: DataFrame, unsettled: Column) -> tuple[DataFrame, dict[str, int]]:
+        """The nodes with the figures of their community, and the `nodes` and `arcs` of the `unsettled` communities."""
         figures = members.groupBy("community").agg(
             F.sum("strength").alias("total"),
             F.expr(f"ceil(2 * sum(degree) / {self.arcs_per_block}) AS parts"),
@@ -165,44 +183,48 @@ class Level:
             F.bool_or(unsettled).alias("unsettled"),
         )
         placed = members.select(_MEMBERS).drop("lot").join(figures, "community")
-        placed, found = materialize_measured(placed, arcs=F.expr("sum(if(unsettled, degree, 0))"))
-        return placed, found["arcs"] or 0
+        return materialize_measured(placed, nodes=F.count_if("unsettled"), arcs=F.expr(_UNSETTLED_ARCS))
 
     def _sweep(
-        self, placed: DataFrame, chosen: Column, blocks: int, sweep: int, afresh: bool = False
+        self, placed: DataFrame, chosen: Column, left: dict[str, int], blocks: int, sweep: int, afresh: bool = False
     ) -> tuple[DataFrame, dict[str, int]]:
         """The `chosen` nodes after their turn and their neighbours' losses, and how many `nodes` and `hubs` moved."""
-        task = partial(_move_block, self._scale, sweep, afresh)
-        return materialize_measured(
-            self._per_block(placed, chosen, blocks, sweep, task, _SWEPT, afresh),
+        rows = own = self._deal(placed.where(chosen), left["nodes"], blocks, sweep)
+        if not afresh:
+            # The rows are read twice, which must not shuffle all links twice.
+            own = materialize(own) if left["nodes"] > self.arcs_per_block else own
+            rows = _beside(own, self._neighbours(own, left["arcs"], placed, chosen))
+        elif self.size > self.arcs_per_block:
+            rows = own.withColumn("lot", F.col("block"))
+        swept = materialize_measured(
+            _per_block(rows, blocks, partial(_move_block, self._scale, sweep, afresh), _SWEPT),
             nodes=F.count_if("moved"),
             hubs=F.count_if(F.col("moved") & self._is_hub),
         )
+        discard(own)
+        return swept
 
-    def _per_block(
-        self, placed: DataFrame, chosen: Column, blocks: int, deal: int, task: Callable, schema: str, afresh=False
-    ) -> DataFrame:
-        """Run `task` on `blocks` blocks of the `chosen` nodes. A community stays in one unless it would fill half."""
+    def _deal(self, placed: DataFrame, count: int, blocks: int, deal: int) -> DataFrame:
+        """At most `count` nodes with their links and `block`. A community stays in one unless it would fill half."""
         first = f"pmod(coalesce(lot, xxhash64(community, {deal})), {blocks})"
         block = f"int(({first} + pmod(xxhash64(node, {deal}), parts)) % {blocks})"
-        lot = block if afresh and self.size > self.arcs_per_block else "lot"
-        nodes = placed.where(chosen).selectExpr(
-            "node", "community", "total", "strength", "degree", f"{lot} AS lot", f"{block} AS block"
-        )
-        rows = lookup_join(self._links, nodes, "node", "inner", even=True)
-        if not afresh:
-            standing = placed.select("node", "community", "total", (~chosen).alias("resting"))
-            wanted = rows.selectExpr("explode(ends) AS node", "block")
-            readers = wanted.groupBy("node").agg(F.collect_set("block").alias("block"))
-            neighbours = readers.join(standing.hint("merge"), "node").withColumn("block", F.explode("block"))
-            _, has_hubs = self._nodes
-            if has_hubs:
-                neighbours = neighbours.unionByName(self._condense_hubs(nodes, standing), allowMissingColumns=True)
-            # Long runs of null lists are far slower to hand to Python than empty ones.
-            unlinked = neighbours.withColumns({"ends": F.array(), "weights": F.array()})
-            rows = rows.unionByName(unlinked, allowMissingColumns=True)
-        by_block = rows.repartitionById(blocks, "block").groupBy("block")
-        return by_block.applyInArrow(lambda table: task(table), schema)
+        nodes = placed.selectExpr("node", "community", "total", "strength", "degree", "lot", f"{block} AS block")
+        return self._links.join(self._join_side(nodes, count), "node")
+
+    def _neighbours(self, rows: DataFrame, arcs: int, placed: DataFrame, chosen: Column) -> DataFrame:
+        """Where the neighbours of the dealt `rows` stand, once for each block. The rows have at most `arcs` links."""
+        standing = placed.select("node", "community", "total", (~chosen).alias("resting"))
+        wanted = rows.selectExpr("explode(ends) AS node", "block")
+        readers = self._join_side(wanted.groupBy("node").agg(F.collect_set("block").alias("block")), arcs)
+        neighbours = standing.join(readers, "node").withColumn("block", F.explode("block"))
+        _, has_hubs = self._nodes
+        if has_hubs:
+            neighbours = neighbours.unionByName(self._condense_hubs(rows, standing), allowMissingColumns=True)
+        return neighbours
+
+    def _join_side(self, table: DataFrame, rows: int) -> DataFrame:
+        """A table of no more `rows` than a block has is broadcast, so that what it is joined to stays where it is."""
+        return F.broadcast(table) if rows <= self.arcs_per_block else table.hint("merge")
 
     def _condense_hubs(self, nodes: DataFrame, standing: DataFrame) -> DataFrame:
         """Weigh all links of the hubs among `nodes` in Spark, community by community.
@@ -224,6 +246,16 @@ class Level:
         return best.select("hub", "block", "link.community", "link.total", "link.resting", "link.weight")
 
 
+def _beside(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
+    # Long runs of null lists are far slower to hand to Python than empty ones.
+    unlinked = neighbours.withColumns({"ends": F.array(), "weights": F.array()})
+    return rows.unionByName(unlinked, allowMissingColumns=True)
+
+
+def _per_block(rows: DataFrame, blocks: int, task: Callable, schema: str) -> DataFrame:
+    return rows.repartitionById(blocks, "block").groupBy("block").applyInArrow(lambda table: task(table), schema)
+
+
 def _after_sweep(swept: DataFrame, waiting: DataFrame) -> DataFrame:
     """The `swept` and the `waiting` nodes, each with the slack that its neighbours' moves have left it."""
     waiting = waiting.selectExpr(*_MEMBERS, "false AS moved", "unsettled AS again")
@@ -250,5 +282,5 @@ def _move_block(scale: float, sweep: int, afresh: bool, table: pa.Table) -> pa.T
 
 def _refine_block(scale: float, table: pa.Table) -> pa.Table:
     _, arcs, ids = unpack(table)
-    block = Block(arcs, scale)
+    block = Block(confine(arcs), scale)
     return with_ids(pd.DataFrame({"node": block.ids, "community": block.communities(), "label": block.refine()}), ids)

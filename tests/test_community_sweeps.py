@@ -37,6 +37,20 @@ def ring(spark):
         return CommunitySearch.start(edges, arcs_per_block=200), dealt
 
 
+@pytest.fixture
+def deals(spark, monkeypatch):
+    """The number of rows of every deal to blocks that the test makes."""
+    kind, dealt = type(spark.range(0)), []
+    deal = kind.repartitionById
+
+    def count_and_deal(rows, *arguments):
+        dealt.append(rows.count())
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(kind, "repartitionById", count_and_deal)
+    return dealt
+
+
 def test_a_sweep_shuffles_rows_for_nodes_and_not_for_arcs(ring):
     search, dealt = ring
     assert groups_of(rows_of(search.members, "node", "community")) == set(map(frozenset, CLIQUES))
@@ -70,3 +84,10 @@ def test_hasty_groups_shrink_a_chain_of_ever_heavier_links(spark):
     chain = [(f"{n:03}", f"{n + 1:03}", n + 1) for n in range(299)]
     groups = dict(rows_of(level_of(spark, chain).gather(full=1000)))
     assert len(groups) == 300 and len(set(groups.values())) < 225
+
+
+def test_refining_whole_communities_looks_up_no_neighbours(ring, deals):
+    search, _ = ring
+    pieces = groups_of(rows_of(search.level.refine(search.members), "node", "label"))
+    assert deals == [sum(map(len, CLIQUES))]
+    assert all(len(piece) > 1 and any(piece <= set(clique) for clique in CLIQUES) for piece in pieces)

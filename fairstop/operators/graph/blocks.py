@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 # A move must gain more than rounding can explain.
 _NOISE = 1e-12
 NO_ID = -1
-_ID_COLUMNS = ("node", "community", "hub", "label")
+_ID_COLUMNS = ("node", "community", "hub", "label", "home")
 
 
 class Block:
@@ -180,6 +180,15 @@ def dissolve(arcs: pd.DataFrame) -> pd.DataFrame:
     return arcs.assign(dst=dst, dst_community=dst, **alone)
 
 
+def lead_over_hidden(arcs: pd.DataFrame, community: pd.Series, scale: float) -> pd.Series:
+    """The least by which each node's new `community` leads those that `dissolve` hid: all may be a single one."""
+    own, other = arcs["src"].map(community), arcs["dst"].map(community)
+    side = ((own == other) & (arcs["src"] != arcs["dst"])).astype("int64") - other.isna()
+    strength = arcs.groupby("src")["strength"].first()
+    rest = strength.groupby(community).transform("sum") - strength
+    return ((arcs["weight"] * side).groupby(arcs["src"]).sum() - scale * strength * rest).loc[community.index]
+
+
 def confine(arcs: pd.DataFrame) -> pd.DataFrame:
     """Blind every node to other communities. An end whose community the block does not know lies in another."""
     community = arcs["dst"].map(arcs.groupby("src")["src_community"].first()).fillna(arcs["dst_community"])

@@ -7,7 +7,8 @@ Without lots, the deal depends only on hashes of the ids.
 
 A level ends when no node is left to look at again. A node keeps its `slack`, the lead of its community over any
 other, and is unsettled once the moves of its neighbours may have used that up. A sweep takes only the links of the
-communities with such a node, so all sweeps but the first are small.
+communities with such a node, and only the communities that it touches are summed up again. So all sweeps but the
+first are small, and they shuffle nothing of the rest of the graph.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from fairstop.operators.graph.blocks import (
     confine,
     dissolve,
     finish_levels,
+    lead_over_hidden,
     slack_losses,
     unpack,
     with_ids,
@@ -40,7 +42,8 @@ from fairstop.sources.scratch import discard, materialize, materialize_measured
 _MIN_BLOCKS = 4
 _MEMBERS = ["node", "community", "strength", "degree", "lot", "slack"]
 _SWEPT = """node string, community string, strength long, degree long, lot int, slack double,
-            moved boolean, again boolean, loss long, worst long"""
+            moved boolean, again boolean, loss long, worst long, home string"""
+_TOUCHED = "coalesce(community, home)"
 _UNSETTLED_ARCS = "coalesce(sum(if(unsettled, degree, 0)), 0)"
 _DRAWS = 1 << 20
 _WALK_DOUBLINGS = 2
@@ -60,14 +63,15 @@ class Level:
         """Each node's `community` once the moves have converged, with its `strength`, `degree` and `lot`.
 
         Nodes begin in their community of `start`, or alone, and in their lot of `lots`. With `afresh`, `start` only
-        forms the first blocks, which become the lots if the graph is larger than a block.
+        forms the first blocks, which become the lots if the graph is larger than a block. Then only the communities
+        that links between lots could disturb get a second sweep.
         Blocks that move at once can undo each other's work, so whenever a sweep makes no fewer moves than the one
         before, the next takes only half as large a share of the communities. In the limit that is one block at a time.
         """
         first = self.sweep_once(start, afresh=True) if afresh else self._members(start)
         if lots is not None:
             first = first.drop("lot").join(lots, "node")
-        placed, left = self._place(first, F.lit(True))
+        placed, left = self._place(first, F.lit(not afresh) | F.expr("lot IS NULL OR slack < 0") | self._is_hub)
         share, pace, sweep = 1.0, math.inf, 0
         while left["arcs"]:
             sweep, blocks = sweep + 1, math.ceil(left["arcs"] / self.arcs_per_block)
@@ -77,8 +81,9 @@ class Level:
             swept, moves = self._sweep(placed, chosen, left, math.ceil(share * blocks), sweep)
             # A hub's block does not see its neighbours one by one, so any move unsettles it, and its own all others.
             by_hubs = self._is_hub & F.lit(moves["nodes"] > 0) | F.lit(moves["hubs"] > 0)
-            members = _after_sweep(swept, placed.where(~chosen))
-            superseded, (placed, left) = placed, self._place(members, F.expr("again OR slack < 0") | by_hubs)
+            waiting, untouched = self._set_aside(placed.where(~chosen), swept, moves["communities"])
+            members, unsettled = _after_sweep(swept, waiting), F.expr("again OR slack < 0") | by_hubs
+            superseded, (placed, left) = placed, self._place(members, unsettled, untouched)
             discard(superseded, swept)
             earlier, pace = pace or math.inf, moves["nodes"] / share
             share = min(2 * share, 1.0) if pace < earlier else share / 2
@@ -174,8 +179,21 @@ class Level:
         nodes = self._nodes[0].selectExpr("*", "int(NULL) AS lot", "0D AS slack")
         return nodes.withColumn("community", F.col("node")) if start is None else nodes.join(start, "node")
 
-    def _place(self, members: DataFrame, unsettled: Column) -> tuple[DataFrame, dict[str, int]]:
-        """The nodes with the figures of their community, and the `nodes` and `arcs` of the `unsettled` communities."""
+    def _set_aside(self, waiting: DataFrame, swept: DataFrame, touched: int) -> tuple[DataFrame, DataFrame | None]:
+        """The `waiting` nodes whose figures a sweep may have changed, and the others if they are cheap to tell."""
+        _, has_hubs = self._nodes
+        if has_hubs or touched > self.arcs_per_block:
+            return waiting, None
+        communities = F.broadcast(swept.selectExpr(f"{_TOUCHED} AS community").distinct())
+        return waiting.join(communities, "community", "left_semi"), waiting.join(communities, "community", "left_anti")
+
+    def _place(
+        self, members: DataFrame, unsettled: Column, untouched: DataFrame | None = None
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """The nodes with the figures of their community, and the `nodes` and `arcs` of the `unsettled` communities.
+
+        The `untouched` nodes keep the figures that they have.
+        """
         figures = members.groupBy("community").agg(
             F.sum("strength").alias("total"),
             F.expr(f"ceil(2 * sum(degree) / {self.arcs_per_block}) AS parts"),
@@ -183,12 +201,17 @@ class Level:
             F.bool_or(unsettled).alias("unsettled"),
         )
         placed = members.select(_MEMBERS).drop("lot").join(figures, "community")
+        if untouched is not None:
+            placed = placed.unionByName(untouched)
         return materialize_measured(placed, nodes=F.count_if("unsettled"), arcs=F.expr(_UNSETTLED_ARCS))
 
     def _sweep(
         self, placed: DataFrame, chosen: Column, left: dict[str, int], blocks: int, sweep: int, afresh: bool = False
     ) -> tuple[DataFrame, dict[str, int]]:
-        """The `chosen` nodes after their turn and their neighbours' losses, and how many `nodes` and `hubs` moved."""
+        """The `chosen` nodes after their turn and their neighbours' losses, and how many `nodes` and `hubs` moved.
+
+        About so many `communities` hold any of these nodes or neighbours.
+        """
         rows = own = self._deal(placed.where(chosen), left["nodes"], blocks, sweep)
         if not afresh:
             # The rows are read twice, which must not shuffle all links twice.
@@ -200,6 +223,7 @@ class Level:
             _per_block(rows, blocks, partial(_move_block, self._scale, sweep, afresh), _SWEPT),
             nodes=F.count_if("moved"),
             hubs=F.count_if(F.col("moved") & self._is_hub),
+            communities=F.approx_count_distinct(F.expr(_TOUCHED)),
         )
         discard(own)
         return swept
@@ -273,9 +297,12 @@ def _move_block(scale: float, sweep: int, afresh: bool, table: pa.Table) -> pa.T
     again, slack = block.move_nodes(sweep % 2 == 0, resting)
     nodes = rows[rows["own"]].set_index("node").loc[block.ids]
     members = nodes[["strength", "degree", "lot"]].assign(node=block.ids, community=block.communities(), slack=slack)
-    members = members.assign(moved=members["community"] != nodes["community"], again=again, loss=0, worst=0)
+    members = members.assign(moved=members["community"] != nodes["community"], again=again, loss=0, worst=0, home=NO_ID)
+    if afresh:
+        members["slack"] = members["slack"].clip(upper=lead_over_hidden(arcs, members["community"], scale))
     if sweep and len(losses := slack_losses(arcs, members["community"])):
-        # A row without a community only tells the next sweep what a node outside the block has lost.
+        # A row without a community only tells the next sweep what a node outside the block has lost, and its `home`.
+        losses["home"] = losses["node"].map(arcs.groupby("dst")["dst_community"].first())
         members = pd.concat([members, losses.assign(community=NO_ID, moved=False, again=False)], ignore_index=True)
     return with_ids(members.astype({"strength": "Int64", "degree": "Int64", "lot": "Int32"}), ids)
 

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.operators.graph.edges import both_ways
-from fairstop.operators.joins import lookup_join
+from fairstop.operators.joins import ROWS_PER_SALT, lookup_join
+from fairstop.operators.sizing import written_lookup
 
 
 def modularity(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The `cluster_count` and `modularity` of each `labelling`, all in one pass over the edges.
 
-    `labels` gives every `node` of the graph one non-null `label` per `labelling`.
+    `labels` gives every `node` of the graph one non-null `label` per `labelling`. They travel together, so an edge
+    is shuffled once for each end however many labellings there are.
     """
-    starts = lookup_join(edges, labels.selectExpr("node AS src", "labelling", "label AS src_label"), "src", "inner")
-    ends = labels.selectExpr("node AS dst", "labelling", "label AS dst_label")
-    between = lookup_join(starts, ends, ["dst", "labelling"], "inner").selectExpr(
-        "src_label AS src", "dst_label AS dst", "labelling", "double(weight) AS weight"
+    own = F.expr("sort_array(collect_list(struct(labelling, label))) AS own")
+    packed = written_lookup(labels.groupBy("node").agg(own))
+    even = both_ways(edges).groupBy("src").count().where(F.col("count") > ROWS_PER_SALT).isEmpty()
+    starts = lookup_join(edges, packed, "src", "inner", columns={"node": "src", "own.label": "starts"}, even=even)
+    ends = lookup_join(starts, packed, "dst", "inner", columns={"node": "dst", "own": "ends"}, even=even)
+    between = ends.selectExpr("inline(arrays_zip(starts, ends))", "weight").selectExpr(
+        "starts AS src", "ends.label AS dst", "ends.labelling", "double(weight) AS weight"
     )
     clusters = (
         both_ways(between)

@@ -91,3 +91,26 @@ def test_refining_whole_communities_looks_up_no_neighbours(ring, deals):
     pieces = groups_of(rows_of(search.level.refine(search.members), "node", "label"))
     assert deals == [sum(map(len, CLIQUES))]
     assert all(len(piece) > 1 and any(piece <= set(clique) for clique in CLIQUES) for piece in pieces)
+
+
+def test_blocks_that_no_link_leaves_are_swept_once(spark, deals):
+    islands = frame(spark, "src string, dst string, weight long", [edge for edge in EDGES if edge not in BRIDGES])
+    search = CommunitySearch.start(islands, arcs_per_block=200)
+    assert groups_of(rows_of(search.members, "node", "community")) == set(map(frozenset, CLIQUES))
+    assert len(deals) == 1
+
+
+def test_a_heavy_link_to_another_block_unsettles_its_node():
+    rows = [(1, 2, 5, 7), (1, 8, 2, 7), (2, 1, 5, 12), (2, 8, 3, 12), (2, 9, 4, 12)]
+    arcs = pd.DataFrame(rows, columns=["src", "dst", "weight", "strength"])
+    leads = blocks.lead_over_hidden(arcs, pd.Series({2: 1, 1: 1}), scale=0.01)
+    assert leads.to_dict() == pytest.approx({1: 5 - 2 - 0.84, 2: 5 - 7 - 0.84})
+
+
+def test_only_touched_communities_are_summed_up_again(spark, ring):
+    search, _ = ring
+    community = dict(rows_of(search.members, "node", "community"))
+    swept = frame(spark, "community string, home string", [(community["0-0"], None), (None, community["1-0"])])
+    touched, untouched = search.level._set_aside(search.members, swept, 2)
+    assert sorted(node for node, in rows_of(touched, "node")) == CLIQUES[0] + CLIQUES[1]
+    assert untouched.count() == sum(map(len, CLIQUES[2:]))

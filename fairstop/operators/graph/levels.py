@@ -37,7 +37,7 @@ from fairstop.operators.graph.blocks import (
 from fairstop.operators.graph.edges import relabel
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.sizing import written_lookup
-from fairstop.sources.scratch import discard, materialize, materialize_measured
+from fairstop.sources.scratch import discard, materialize, materialize_bucketed, materialize_measured
 
 _MIN_BLOCKS = 4
 _MEMBERS = ["node", "community", "strength", "degree", "lot", "slack"]
@@ -130,10 +130,21 @@ class Level:
         return written_lookup(_per_block(rows, self._blocks, task, schema))
 
     def contract(self, groups: DataFrame) -> Level:
-        """The next level, whose nodes are the labels of `groups`. Arcs inside a group become a loop."""
+        """The next level, whose nodes are the labels of `groups`. Arcs inside a group become a loop.
+
+        One arc of each edge is relabelled, with the weight of both, and the other is restored after the sum.
+        """
         _, has_hubs = self._nodes
-        summed = relabel(self.arcs, groups, even=not has_hubs).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        arcs, measured = materialize_measured(summed, size=F.count("*"))
+        unpacked = self._links.selectExpr("node AS src", "inline(arrays_zip(ends, weights)) AS (dst, weight)")
+        edges = (self.arcs if has_hubs else unpacked).where("src <= dst")
+        edges = edges.withColumn("weight", F.expr("if(src = dst, weight, 2 * weight)"))
+        ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        summed = relabel(edges, groups, even=not has_hubs).groupBy(*ends).agg(F.sum("weight").alias("weight"))
+        restored = summed.selectExpr(
+            "inline(array_distinct(array(struct(src, dst), struct(dst AS src, src AS dst))))",
+            "if(src = dst, weight, weight div 2) AS weight",
+        )
+        arcs, measured = materialize_measured(restored, size=F.count("*"))
         return replace(self, arcs=arcs, size=measured["size"])
 
     def finish(self, start: DataFrame | None, refine: bool) -> DataFrame:
@@ -167,13 +178,18 @@ class Level:
 
     @cached_property
     def _links(self) -> DataFrame:
-        """One row per `node` with the `ends` and `weights` of its arcs. A hub has only a loop that weighs nothing."""
+        """One row per `node` with the `ends` and `weights` of its arcs. A hub has only a loop that weighs nothing.
+
+        The rows are bucketed by node, so that only the other side of each join with them is shuffled.
+        """
         (nodes, has_hubs), arcs = self._nodes, self.arcs.selectExpr("src AS node", "dst", "weight")
         if has_hubs:
             loops = nodes.where(self._is_hub).selectExpr("node", "node AS dst", "0L AS weight")
             arcs = lookup_join(arcs, loops.select("node"), "node", "left_anti").union(loops)
-        packed = arcs.repartition("node").groupBy("node").agg(F.expr("collect_list(struct(dst, weight)) AS links"))
-        return materialize(packed.selectExpr("node", "links.dst AS ends", "links.weight AS weights"))
+        by_node = arcs.repartition(self._blocks, "node").groupBy("node")
+        packed = by_node.agg(F.expr("collect_list(struct(dst, weight)) AS links"))
+        links = packed.selectExpr("node", "links.dst AS ends", "links.weight AS weights")
+        return materialize_bucketed(links, "node", self._blocks)
 
     def _members(self, start: DataFrame | None) -> DataFrame:
         nodes = self._nodes[0].selectExpr("*", "int(NULL) AS lot", "0D AS slack")
@@ -212,21 +228,17 @@ class Level:
 
         About so many `communities` hold any of these nodes or neighbours.
         """
-        rows = own = self._deal(placed.where(chosen), left["nodes"], blocks, sweep)
+        rows = self._deal(placed.where(chosen), left["nodes"], blocks, sweep)
         if not afresh:
-            # The rows are read twice, which must not shuffle all links twice.
-            own = materialize(own) if left["nodes"] > self.arcs_per_block else own
-            rows = _beside(own, self._neighbours(own, left["arcs"], placed, chosen))
+            rows = _beside(rows, self._neighbours(rows, left["arcs"], placed, chosen))
         elif self.size > self.arcs_per_block:
-            rows = own.withColumn("lot", F.col("block"))
-        swept = materialize_measured(
+            rows = rows.withColumn("lot", F.col("block"))
+        return materialize_measured(
             _per_block(rows, blocks, partial(_move_block, self._scale, sweep, afresh), _SWEPT),
             nodes=F.count_if("moved"),
             hubs=F.count_if(F.col("moved") & self._is_hub),
             communities=F.approx_count_distinct(F.expr(_TOUCHED)),
         )
-        discard(own)
-        return swept
 
     def _deal(self, placed: DataFrame, count: int, blocks: int, deal: int) -> DataFrame:
         """At most `count` nodes with their links and `block`. A community stays in one unless it would fill half."""

@@ -63,6 +63,24 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def materialize_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, for a table that joins on `key` need not shuffle. Partition `frame` likewise beforehand.
+
+    Spark keeps buckets only for tables of its catalog. The copy is listed there just long enough to be opened.
+    """
+    spark = frame.sparkSession
+    path, name = scratch_path(spark, "step"), f"fairstop_step_{uuid.uuid4().hex}"
+    # The catalog would take a relative path to lie in the warehouse.
+    system, place = hadoop_path(spark, path)
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=system.makeQualified(place).toString())
+    try:
+        copy = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _written[copy] = path
+    return copy
+
+
 def is_written(frame: DataFrame) -> bool:
     """Whether `frame` is a table that `materialize` returned."""
     return frame in _written

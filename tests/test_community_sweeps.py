@@ -5,7 +5,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
-from fairstop.operators.graph import blocks
+from fairstop.operators.graph import blocks, levels
 from fairstop.operators.graph.communities import CommunitySearch
 from fairstop.operators.graph.edges import both_ways
 from fairstop.operators.graph.levels import Level
@@ -114,3 +114,26 @@ def test_only_touched_communities_are_summed_up_again(spark, ring):
     touched, untouched = search.level._set_aside(search.members, swept, 2)
     assert sorted(node for node, in rows_of(touched, "node")) == CLIQUES[0] + CLIQUES[1]
     assert untouched.count() == sum(map(len, CLIQUES[2:]))
+
+
+def test_contraction_relabels_each_edge_once_and_keeps_all_weights(spark, monkeypatch, no_broadcast):
+    relabelled, relabel = [], levels.relabel
+
+    def count_and_relabel(edges, *arguments, **options):
+        relabelled.append(edges.count())
+        return relabel(edges, *arguments, **options)
+
+    monkeypatch.setattr(levels, "relabel", count_and_relabel)
+    level = level_of(spark, [("a", "b", 3), ("b", "c", 1), ("d", "a", 4), ("c", "d", 7), ("d", "e", 9)])
+    level = level.contract(frame(spark, "node string, label string", list(zip("abcde", "zzyye"))))
+    expected = [("e", "y", 9), ("y", "e", 9), ("y", "y", 14), ("y", "z", 5), ("z", "y", 5), ("z", "z", 6)]
+    assert sorted(rows_of(level.arcs)) == expected
+    level = level.contract(frame(spark, "node string, label string", list(zip("zye", "zze"))))
+    assert sorted(rows_of(level.arcs)) == [("e", "z", 9), ("z", "e", 9), ("z", "z", 30)]
+    assert relabelled == [5, 4]
+
+
+def test_links_are_not_shuffled_to_meet_their_nodes(ring, no_broadcast, capsys):
+    search, _ = ring
+    search.level._links.join(search.members, "node").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

refresh_all_tables: don't redo finished work after a restart

Symptom: A restarted refresh derived the stop-route links again from all stop times, and compared replayed responses with the position history although none of them was new.
Evidence: On 0.11 GB the query read 24.0 million rows in 105 scans and 208 stages, and shuffled 434 MB. Stop times were scanned four times, and the replayed activities six times.
Fix: A restart builds on the links that its own run has published. Collecting finds the unrecorded positions once and stops if there are none, and picks rejected activities and failed polls in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1980 -> 1806 s, shuffle 4.90 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.16 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6622 -> 5270 s, shuffle 32.24 -> 16.58 GB, spill 0.00 -> 0.00 GB, read 22.18 -> 18.61 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 604 -> 814 MB; with hot keys, at 1 GB of input CPU 2050 -> 1636 s, shuffle 4.24 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.14 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -63,11 +63,10 @@ def collect(responses: DataFrame, routes: DataFrame, out_dir: str) -> Collection
     )
     same_polls = F.col("collected_at").between(*(F.timestamp_micros(F.lit(seen[end])) for end in ("first", "last")))
     quarantine, failures = (StoredTable.under(spark, out_dir, spec) for spec in (REJECTED_ACTIVITIES, FAILED_POLLS))
-    (rows, appended), *_ = run_together(
+    (rows, appended), _ = run_together(
         spark,
         lambda: _append_new_responses(positions.usable_positions(activities), out_dir, seen["days"], same_polls),
-        lambda: quarantine.append_missing(activities.where("reason IS NOT NULL")),
-        lambda: failures.append_missing(activities.where("outcome IN ('failed', 'malformed')")),
+        lambda: _set_aside(activities, quarantine, failures),
     )
     report = CollectionReport(appended, seen["rejected"], seen["failed"], seen["malformed"], rows)
     if report.failed or report.malformed:
@@ -138,6 +137,21 @@ def _rows_per_file(rows: DataFrame) -> float:
     return pieces.count().agg(F.avg("count")).first()[0] or 0.0
 
 
+def _set_aside(activities: DataFrame, quarantine: StoredTable, failures: StoredTable) -> None:
+    """Store the rejected activities and the failed polls. One pass over `activities` finds both, and their days."""
+    rejected, failed = F.isnotnull("reason"), F.col("outcome").isin("failed", "malformed")
+    bad, days = materialize_measured(
+        activities.where(rejected | failed).select(*(quarantine.spec.stored_columns | failures.spec.stored_columns)),
+        rejected=F.collect_set(F.when(rejected, F.col("collected_date"))),
+        failed=F.collect_set(F.when(failed, F.col("collected_date"))),
+    )
+    run_together(
+        bad.sparkSession,
+        lambda: quarantine.append_missing(bad.where(rejected), days=days["rejected"]),
+        lambda: failures.append_missing(bad.where(failed), days=days["failed"]),
+    )
+
+
 def _append_new_responses(
     usable: DataFrame, out_dir: str, days: Collection[date], same_polls: Column
 ) -> tuple[DataFrame, int]:
@@ -146,7 +160,11 @@ def _append_new_responses(
     history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, COLLECTED_RESPONSES))
     new = positions.with_collected_date(usable)
     if record.exists():
-        new = new.join(record.read(days).where(same_polls), list(COLLECTED_RESPONSES.columns), "left_anti")
+        unrecorded = new.join(record.read(days).where(same_polls), list(COLLECTED_RESPONSES.columns), "left_anti")
+        new, found = materialize_measured(unrecorded, rows=F.count("*"))
+        if not found["rows"]:
+            history.recover()
+            return VEHICLE_POSITIONS.conform(new), 0
     # A run that died before it recorded its responses has left rows behind, which must not be doubled.
     rows, appended = history.append_missing(new, same_polls & positions.has_collected_id(), days)
     if appended or not new.isEmpty():

@@ -43,9 +43,10 @@ _REPLACED: dict[str, Callable[[Study], DataFrame]] = {
 def refresh(study: Study, out_dir: str, run_id: str, on_written: Callable[[str], None] | None = None) -> None:
     """Write the eight tables under `out_dir`, calling `on_written` with each table's name.
 
-    Starting again with the same `run_id` skips the tables that run has finished. Every step is also safe to
-    repeat, so it does not matter where a run was interrupted, and a new `run_id` doubles nothing. The tables
-    are built from the raw inputs, even if the study's settings name stored ones.
+    Starting again with the same `run_id` skips the tables that run has finished, and builds on the stop-route
+    links it has written. Every step is also safe to repeat, so it does not matter where a run was interrupted, and
+    a new `run_id` doubles nothing. The tables are built from the raw inputs, even if the study's settings name
+    stored ones.
     """
     study = study.from_inputs()
 
@@ -53,6 +54,9 @@ def refresh(study: Study, out_dir: str, run_id: str, on_written: Callable[[str],
         finished = f"{out_dir}/_runs/{run_id}/{spec.name}"
         if files.exists(study.spark, finished):
             logger.info("Run %s has already written %s", run_id, spec.name)
+            table = StoredTable.under(study.spark, out_dir, spec)
+            if spec is schemas.STOP_ROUTES and table.exists():
+                study.reuse("stop_routes", table.read())
             return
         _write(study, out_dir, spec)
         if on_written:

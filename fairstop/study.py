@@ -36,9 +36,9 @@ def _layer(build: Callable) -> property:
     @wraps(build)
     def once(study: Study):
         with study._locks[build]:
-            if build not in study._layers:
-                study._layers[build] = build(study)
-        return study._layers[build]
+            if build.__name__ not in study._layers:
+                study._layers[build.__name__] = build(study)
+        return study._layers[build.__name__]
 
     return property(once)
 
@@ -87,6 +87,10 @@ class Study:
         """The named layers, built side by side."""
         return run_together(self.spark, *(partial(getattr, self, name) for name in names))
 
+    def reuse(self, layer: str, rows: DataFrame) -> None:
+        """Take `rows` that were built from the same inputs and settings as the named `layer`."""
+        self._layers[layer] = rows
+
     @property
     def positions(self) -> DataFrame:
         """The history within the settings' range of days."""

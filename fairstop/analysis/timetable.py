check_stored_tables: trim the passes that only prepare the work

Symptom: Filling and checking a store read and shuffled whole tables just to learn file names, hot join keys or a parent table's ids.
Evidence: On 0.11 GB the query read 16.8 million rows in 99 scans and 200 stages, and shuffled 322 MB. Listing the history's files read all 1.7 million positions, and looking for hot trips shuffled 30 MB.
Fix: Files are listed without opening them. Hot keys are counted in one aggregation, and not where keys are unique. Copies of stop times are folded only if a trip is hot. Each parent's ids are listed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1614 -> 1505 s, shuffle 3.59 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.26 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6233 -> 4337 s, shuffle 22.45 -> 16.10 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 19.34 GB, longest task 47 -> 32 s, peak JVM execution memory of a task 604 -> 814 MB; with hot keys, at 1 GB of input CPU 1696 -> 1464 s, shuffle 3.24 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.26 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from fairstop.functions.geometry import on_globe, point_of, with_geometry
 from fairstop.functions.values import finite_number, timetable_seconds
 from fairstop.operators.containment import PolygonIndex
 from fairstop.operators.joins import lookup_join
-from fairstop.operators.sizing import cheap_to_measure, fits_broadcast, spread
+from fairstop.operators.sizing import spread
 from fairstop.schemas import STOPS
 from fairstop.settings import RouteSelection
 
@@ -66,10 +66,9 @@ def on_trips(calls: DataFrame, trips: DataFrame, keys: list[str]) -> DataFrame:
     """Join stop times to `trips`, for results in which repeated calls count once.
 
     Stop times are by far the largest table of a feed. They stay where they are if the trips can be broadcast.
-    Otherwise their copies are folded first, since salting cannot tell those apart.
+    Otherwise they are shuffled once, unless a trip is so large that it has to be salted.
     """
-    trips = cheap_to_measure(trips)
-    return lookup_join(calls if fits_broadcast(trips) else calls.distinct(), trips, keys, "inner", fans_out=True)
+    return lookup_join(calls, trips, keys, "inner", fans_out=True, fold_copies=True)
 
 
 def scheduled_calls(
@@ -139,8 +138,8 @@ def first_stop_rows(feed_stops: DataFrame) -> DataFrame:
 
 
 def served_stops(stops: DataFrame, links: DataFrame) -> DataFrame:
-    """The `stops` that some route of the stop-route `links` calls at."""
-    return lookup_join(stops, links.select("stop_id").distinct(), "stop_id", "left_semi")
+    """The `stops` that some route of the stop-route `links` calls at. With a row per stop, no id is hot."""
+    return lookup_join(stops, links.select("stop_id").distinct(), "stop_id", "left_semi", even=True)
 
 
 def index_boroughs(boroughs: DataFrame, only: str | None = None) -> PolygonIndex:

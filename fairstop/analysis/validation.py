@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fairstop.analysis.census import PERCENTAGES
 from fairstop.functions.values import pass_or_fail, stop_of
 from fairstop.operators.joins import lookup_join
+from fairstop.operators.sizing import written_lookup
 from fairstop.schemas import VEHICLE_POSITIONS, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -54,8 +55,21 @@ def check_columns(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return _with_result(counts.unpivot([], None, "column_name", "violations"))
 
 
-def check_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The violations of one of the stored `tables`, by rule.
+def parent_keys(specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """The ids that the foreign keys of `specs` may hold, by key and parent table. Each list is made once."""
+    links = {link for spec in specs for link in FOREIGN_KEYS.get(spec.name, {}).items()}
+
+    def known(key: str, parent: str) -> DataFrame:
+        ids = _plain_values(tables[parent], {key: "string"}).distinct()
+        return written_lookup(ids.withColumn(f"{key}_known", F.lit(True)))
+
+    return {link: known(*link) for link in sorted(links)}
+
+
+def check_table(
+    spec: TableSpec, tables: Mapping[str, DataFrame], parents: Mapping[tuple[str, str], DataFrame] | None = None
+) -> DataFrame:
+    """The violations of one of the stored `tables`, by rule. Checks can share their `parent_keys` as `parents`.
 
     'columns' counts the declared columns that are missing or of another type. 'required', 'range' and 'reference'
     count rows, each once, by the values that the declared types would hold.
@@ -67,9 +81,10 @@ def check_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr(f"count_if({incomplete or 'false'}) AS required"),
         F.expr(f"count_if({RANGE_RULES.get(spec.name, 'false')}) AS range"),
     )
+    parents = parents or parent_keys([spec], tables)
     for key, parent in keys.items():
-        known = _plain_values(tables[parent], {key: "string"}).distinct().withColumn(f"{key}_known", F.lit(True))
-        by_keys = lookup_join(by_keys, known, key)
+        # Grouped by a single key, the table has one row for each value and need not be searched for a hot one.
+        by_keys = lookup_join(by_keys, parents[key, parent], key, even=len(keys) == 1)
     orphaned = " OR ".join(f"{key} IS NOT NULL AND {key}_known IS NULL" for key in keys)
     totals = by_keys.selectExpr(
         f"'{spec.name}' AS table_name",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstop.analysis.monitoring import MAX_GAP_SLOTS, daily_checks, volume_checks
-from fairstop.analysis.validation import check_table
+from fairstop.analysis.validation import check_table, parent_keys
 from fairstop.schemas import MONITORING_LOG, TableSpec
 from fairstop.session import run_together
 from fairstop.sources.scratch import materialize, materialize_measured
@@ -47,7 +47,8 @@ def log_table_checks(spark: SparkSession, store: str, specs: Sequence[TableSpec]
     A failing check is just a row, and a table that is absent lacks all its columns.
     """
     tables = {spec.name: StoredTable.under(spark, store, spec).read_as_written() for spec in specs}
-    counts = reduce(DataFrame.union, run_together(spark, *(partial(check_table, spec, tables) for spec in specs)))
+    check = partial(check_table, tables=tables, parents=parent_keys(specs, tables))
+    counts = reduce(DataFrame.union, run_together(spark, *(partial(check, spec) for spec in specs)))
     detail = F.format_string("Table %s, rule %s: %s violations", "table_name", "rule_name", "violations")
     checks = materialize(
         counts.select(

@@ -83,7 +83,8 @@ def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
     """
     history, record = (StoredTable.under(spark, out_dir, spec) for spec in (VEHICLE_POSITIONS, IMPORTED_FILES))
     rows, identity = spark.read.schema(INPUT_SCHEMAS["vehicle_positions"]).parquet(source), list(IMPORTED_FILES.columns)
-    offered = rows.select(*(f"_metadata.{name}" for name in identity)).distinct()
+    # This source gives one row per file, and opens none of them as long as their content is not selected.
+    offered = spark.read.format("binaryFile").load(source).select(*(f"_metadata.{name}" for name in identity))
     new, found = materialize_measured(
         offered.join(record.read(), identity, "left_anti"), paths=F.collect_set("file_path")
     )
@@ -93,7 +94,9 @@ def import_history(spark: SparkSession, source: str, out_dir: str) -> int:
     if not history.exists() and _rows_per_file(unseen) >= MIN_ROWS_PER_FILE:
         history = StoredTable(spark, history.path, history.spec, rebalance=False)
     _, imported = history.append_missing(unseen)
-    record.append(new)
+    # Files without any rows start neither a history nor a record.
+    if history.exists():
+        record.append(new)
     return imported
 
 

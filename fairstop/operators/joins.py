@@ -23,13 +23,15 @@ def lookup_join(
     fans_out: bool = False,
     columns: Mapping[str, str] | None = None,
     even: bool = False,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """Join `facts` to `table`. `how` is inner, left, left_semi or left_anti.
 
     Rows match if their `keys` are equal and `condition`, if given, holds. Set `fans_out` if the table may have
     many rows for one key. `columns` picks columns of the table and gives them new names, so that one table can
     be joined in several roles and be measured only once. Set `even` if the facts are known to have no hot key,
-    which saves the pass that looks for one.
+    which saves the pass that looks for one. Set `fold_copies` if the facts may have identical rows, and it does not
+    matter how many of them come out.
 
     The table's size in memory is measured. Within the session's broadcast limit it is broadcast, and the facts
     stay where they are. Beyond it both sides are shuffled, with the hot keys of the facts salted.
@@ -39,11 +41,9 @@ def lookup_join(
     picked = table.selectExpr(*(f"{old} AS {new}" for old, new in columns.items())) if columns else table
     if fits_broadcast(table):
         return _join(facts, F.broadcast(picked), keys, how, condition)
-    # Without the hint, Spark would still broadcast a table whose compressed files are small.
-    picked = picked.hint("merge")
     if even:
-        return _join(facts, picked, keys, how, condition)
-    return salted_join(facts, picked, keys, how, condition, fans_out)
+        return _join(facts, _shuffled(picked), keys, how, condition)
+    return salted_join(facts, picked, keys, how, condition, fans_out, fold_copies=fold_copies)
 
 
 def salted_join(
@@ -54,32 +54,43 @@ def salted_join(
     condition: Column | None = None,
     fans_out: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its rows, or pairs, call for.
 
     Only the table rows of hot keys are repeated. The list of hot keys is broadcast, so it holds the
     `SALTED_KEYS` hottest; any other key has less than that fraction of the work, and joins whole. The salt is a
-    hash of the row, which a retried task reproduces, so callers fold identical rows together beforehand.
+    hash of the row, which a retried task reproduces, so callers fold identical rows together beforehand. With
+    `fold_copies` that is done here, and its shuffle is only paid for if some key is hot.
     """
-    work = facts.groupBy(*keys).agg(F.expr("double(count(*)) AS _rows"))
+    keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     if fans_out:
-        partners = table.groupBy(*keys).agg(F.count("*").alias("_partners"))
-        work = work.join(partners, keys, "left").selectExpr(*keys, "_rows * coalesce(_partners, 1) AS _rows")
+        sides = facts.selectExpr(*keys, "true AS _fact").union(table.where(~keyless).selectExpr(*keys, "false"))
+        work = sides.groupBy(*keys).agg(F.expr("double(count_if(_fact)) * greatest(count_if(NOT _fact), 1) AS _rows"))
+    else:
+        work = facts.groupBy(*keys).agg(F.expr("double(count(*)) AS _rows"))
     crowded = work.where(F.col("_rows") > rows_per_salt)
     salts = f"least(ceil(_rows / {rows_per_salt}), {4 * shuffle_partitions(facts)}) AS _salts"
     hottest = crowded.orderBy(F.desc("_rows")).limit(SALTED_KEYS).selectExpr(*keys, salts)
     hot, measured = materialize_measured(hottest, keys=F.count("*"))
+    table = _shuffled(table)
     if not measured["keys"]:
         return _join(facts, table, keys, how, condition)
+    if fold_copies:
+        facts = facts.distinct()
     hot, row_hash = F.broadcast(hot), F.xxhash64(*facts.columns)
     # A null key matches nothing, so those rows may go to any task.
-    keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     salt = F.when(keyless, row_hash).otherwise(F.pmod(row_hash, F.expr("coalesce(_salts, 1)")))
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     repeated = table.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
     return _join(salted, repeated.drop("_salts"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Without the hint, Spark would still broadcast a table whose compressed files are small."""
+    return table.hint("merge")
+
+
 def _join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return facts.join(table, keys, how)

@@ -1,29 +1,20 @@
 """Jobs do their work once, and odd rows come out as ever. All inputs, broken ones too, are made up for the tests."""
 
+import re
+
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from fairstop import schemas
-from fairstop.jobs import positions, refresh
+from fairstop.analysis import timetable
+from fairstop.jobs import monitoring, positions, refresh
+from fairstop.operators.joins import ROWS_PER_SALT, salted_join
+from fairstop.settings import DEFAULTS
 from fairstop.sources.tables import StoredTable
 from fairstop.study import Study
-from tests.building import Crash, body, frame, journey, response, write_inputs
+from tests.building import Crash, at, body, frame, journey, position, response, write_file, write_inputs
 from tests.comparing import assert_rows, rows_of
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The physical plan of every frame that gets written."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *args, **kwargs):
-        plans.append(spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
-
-
 def stored(spark, folder, spec):
     return StoredTable.under(spark, str(folder), spec).read()
 
@@ -64,3 +55,70 @@ def test_replayed_responses_are_not_compared_with_the_history(spark, tmp_path, m
     assert_rows(stored(spark, tmp_path, schemas.REJECTED_ACTIVITIES).select("response_id"), [(1,), (1,)])
     assert_rows(stored(spark, tmp_path, schemas.FAILED_POLLS).select("response_id"), [(2,), (3,)])
     assert schemas.VEHICLE_POSITIONS not in opened
+
+
+def test_imported_files_are_recognised_without_reading_their_rows(spark, tmp_path, written_plans):
+    source, store = tmp_path / "old history", tmp_path / "store"
+    write_file(source / "empty.parquet", "vehicle_positions", [])
+    assert positions.import_history(spark, str(source), str(store)) == 0 and not store.exists()
+    write_file(source / "day 1.parquet", "vehicle_positions", [position(1, 0, bus=None)] * 2)
+    (source / "_SUCCESS").write_text("done")
+    assert positions.import_history(spark, str(source), str(store)) == 2
+    as_read = spark.read.parquet(str(source)).select(*(f"_metadata.{name}" for name in schemas.IMPORTED_FILES.columns))
+    assert as_read.subtract(stored(spark, store, schemas.IMPORTED_FILES)).isEmpty()
+    written_plans.clear()
+    assert positions.import_history(spark, str(source), str(store)) == 0
+    (listing,) = written_plans
+    assert "Scan binaryFile" in listing and "content" not in listing
+
+
+def test_stop_times_are_only_counted_in_the_search_for_hot_trips(spark, no_broadcast, written_plans):
+    routes = frame(spark, "gtfs_routes", [("Q1", 0), ("Q2", 1)])
+    trips = frame(spark, "gtfs_trips", [("t", 0, "Q1"), ("t", 0, "Q1"), ("t", 1, "Q2"), (None, 0, "Q1")])
+    calls = [("t", 0, "1"), ("t", 0, "1"), ("t", 0, ""), ("t", 0, None), (None, 0, "2"), ("unknown", 0, "3")]
+    links = timetable.stop_routes(routes, trips, frame(spark, "gtfs_stop_times", calls), DEFAULTS.routes)
+    assert_rows(links, [("1", "MTABC_Q1"), ("1", "MTABC_Q2")])
+    searches = "".join(plan for plan in written_plans if "_salts" in plan)
+    assert "hashpartitioning(trip_id" in searches and not re.search(r"hashpartitioning\(.*stop_id", searches)
+    assert "Join" not in searches
+
+
+def test_the_copies_of_a_hot_trip_are_folded_and_its_calls_salted(spark, no_broadcast):
+    calls = spark.range(2 * ROWS_PER_SALT).selectExpr("if(id > 0, 'hot', NULL) AS trip_id", "id % 2 AS stop_id")
+    joined = timetable.on_trips(calls, frame(spark, "trip_id string, route_id string", [("hot", "A")]), ["trip_id"])
+    assert_rows(joined, [("hot", 0, "A"), ("hot", 1, "A")])
+    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("key", "salted"), [("shared", True), (None, False)])
+def test_a_key_is_hot_by_its_pairs_and_null_keys_make_none(spark, key, salted):
+    facts = frame(spark, "id int, key string", enumerate([key] * 3))
+    table = frame(spark, "value int, key string", enumerate([key] * 3 + ["unused"] * 9))
+    joined = salted_join(facts, table, ["key"], "left", fans_out=True, rows_per_salt=8)
+    assert_rows(joined, rows_of(facts.join(table, "key", "left")))
+    assert ("_salt" in joined._jdf.queryExecution().executedPlan().toString()) == salted
+
+
+def test_checks_read_positions_once_and_share_the_ids_of_a_parent(spark, tmp_path, no_broadcast, written_plans):
+    history = [position(1, 0), *[position(2, 0, route="gone", lat=91.0)] * 2, position(3, 0, route=None)]
+    contents = [
+        (schemas.ROUTES, [("A",), ("A",), (None,)]),
+        (schemas.STOPS, []),
+        (schemas.STOP_ROUTES, [("1", "gone"), ("1", "A"), (None, "A")]),
+        (schemas.VEHICLE_POSITIONS, history),
+    ]
+    for spec, rows in contents:
+        write_file(tmp_path / spec.name / "part-0.parquet", spec.ddl, rows)
+    checks = monitoring.log_table_checks(spark, str(tmp_path), [spec for spec, _ in contents], at(0))
+    assert_rows(
+        checks.where("result = 'fail'").select("table_name", "rule_name", "violations"),
+        [
+            ("routes", "required", 1),
+            ("stop_routes", "required", 1),
+            ("stop_routes", "reference", 2),
+            ("vehicle_positions", "range", 2),
+            ("vehicle_positions", "reference", 2),
+        ],
+    )
+    assert sum("true AS route_id_known" in plan for plan in written_plans) == 1
+    assert all("stop_id" in plan for plan in written_plans if "_salts" in plan)

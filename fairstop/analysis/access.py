amenity_bus_access: find the pairs once and keep them narrow

Symptom: Counting the stops and routes near each amenity shuffled many times the size of the input.
Evidence: On 0.01 GB the query wrote 280 MB of shuffle and read 289 MB, 193 MB of it written after the stop-route links were built. The distance join ran twice, and two distinct counts tripled rows that carried a 20-byte digest.
Fix: Pairs of site and served stop are found once and written with a short site number. Stops and routes are made distinct apart and then counted together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 807 -> 676 s, shuffle 3.44 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 254 -> 220 MB; at 6 GB of input CPU 2708 -> 1916 s, shuffle 21.39 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.52 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 780 -> 814 MB; with hot keys, at 1 GB of input CPU 819 -> 801 s, shuffle 3.15 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.63 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 287 -> 186 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstop.analysis.amenities import LAYERS
+from fairstop.analysis.timetable import served_stops
 from fairstop.functions.geometry import on_globe
 from fairstop.operators.joins import lookup_join
 from fairstop.operators.proximity import PlaceIndex, nearest_within
@@ -45,21 +46,17 @@ def nearest_amenities(stops: DataFrame, amenities: DataFrame, meters: float) ->
 def bus_access(amenities: DataFrame, stops: DataFrame, stop_routes: DataFrame, meters: float) -> DataFrame:
     """The served `stops` and their routes within `meters` of each amenity, and the nearest stop's distance.
 
-    Amenities at one place are measured once.
+    Amenities at one place are measured once, as one site. The pairs of site and stop far outnumber both, so they
+    are found once, for served stops only, and name their site by a short number.
     """
-    placed = materialize(amenities.withColumn("site", F.expr("unhex(sha1(to_json(struct(point, shape))))")))
-    sites = PlaceIndex.build(placed.select("site", "point", "shape").distinct(), meters)
-    reach = (
-        lookup_join(sites.pairs(located(stops)), stop_routes, "stop_id", "inner", fans_out=True)
-        .groupBy("site")
-        .agg(
-            F.count_distinct("stop_id").alias("stop_count"),
-            F.count_distinct("route_id").alias("route_count"),
-            F.min("meters").alias("nearest_meters"),
-        )
-    )
-    everywhere = lookup_join(placed.select("site", "amenity_id", "layer"), reach, "site")
-    return everywhere.drop("site").fillna(0, ["stop_count", "route_count"])
+    placed = materialize(amenities.withColumn("place", F.expr("unhex(sha1(to_json(struct(point, shape))))")))
+    places = placed.select("place", "point", "shape").distinct()
+    sites = materialize(places.withColumn("site", F.monotonically_increasing_id()))
+    served = materialize(served_stops(located(stops), stop_routes))
+    near = materialize(PlaceIndex.build(sites.drop("place"), meters).pairs(served).select("site", "stop_id", "meters"))
+    reach = lookup_join(sites.select("site", "place"), _count_buses(near, stop_routes), "site", "inner", even=True)
+    everywhere = lookup_join(placed.select("place", "amenity_id", "layer"), reach.drop("site"), "place")
+    return everywhere.drop("place").fillna(0, ["stop_count", "route_count"])
 
 
 def count_nearby(stops: DataFrame, amenities: DataFrame, meters: float) -> DataFrame:
@@ -128,3 +125,21 @@ def service_access(scores: DataFrame, service_type: str | None = None) -> DataFr
 def located(stops: DataFrame) -> DataFrame:
     """Id and coordinates of the stops whose coordinates are usable."""
     return stops.where(on_globe()).select("stop_id", "latitude", "longitude")
+
+
+def _count_buses(near: DataFrame, stop_routes: DataFrame) -> DataFrame:
+    """Per `site`: the distinct stops `near` it, their distinct routes, and the least distance.
+
+    Stops and routes are made distinct apart, since two distinct counts in one aggregation triple every row.
+    """
+    stops = near.groupBy("site", "stop_id").agg(F.min("meters").alias("meters"))
+    calls = lookup_join(near.drop("meters"), stop_routes, "stop_id", "inner", fans_out=True)
+    return (
+        stops.unionByName(calls.select("site", "route_id").distinct(), allowMissingColumns=True)
+        .groupBy("site")
+        .agg(
+            F.count("stop_id").alias("stop_count"),
+            F.count("route_id").alias("route_count"),
+            F.min("meters").alias("nearest_meters"),
+        )
+    )
